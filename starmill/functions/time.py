@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmill.functions.values import floor_div
 
 DAY_SECONDS = 86_400
+START_OF_2024 = 1_704_067_200
 
 
 def day_number(seconds: str) -> Column:

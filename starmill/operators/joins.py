@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.values import bucket_of
+from starmill.session import broadcast_limit
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
@@ -16,8 +17,7 @@ ROWS_PER_PIECE = 5_000
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's planned size is within the session's broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return int(str(size)) <= broadcast_limit(table.sparkSession)
 
 
 def lookup_join(

@@ -19,6 +19,9 @@ PACKAGES = (
     "store",
     "profiling",
     "quality",
+    "recommend",
+    "graph",
+    "streaming",
 )
 
 

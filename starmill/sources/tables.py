@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.schemas import TABLES
 
+BATCH_BYTES = 64 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files."""
@@ -16,7 +18,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow a table as a stream of its files, old and new, about ``batch_bytes`` per batch."""
     # A file source accepts a single file only when it is named by a pattern.

@@ -8,12 +8,6 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at ``path``."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted names of the files and folders that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
@@ -26,6 +20,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends. Fails if it exists."""
     file_system, location = _resolve(spark, path)
