@@ -1,9 +1,10 @@
-"""Handling users and movies in a single pass over a table."""
+"""Operators that treat the users and the movies of a table alike."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.values import present
+from starmill.operators.joins import lookup_join
 from starmill.schemas import ENTITIES
 
 
@@ -21,3 +22,11 @@ def entity_row_counts(table: DataFrame) -> DataFrame:
         .groupBy("entity", "entity_id")
         .agg(F.count("*").alias("n"))
     )
+
+
+def with_both_sides(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the columns of a user table and a movie table, prefixed by ``user_`` and ``movie_``."""
+    for side, table in zip(ENTITIES, (users, movies)):
+        names = {name: f"{side.name}_{name}" for name in table.columns if name != side.id_column}
+        rows = lookup_join(rows, table.withColumnsRenamed(names), side.id_column)
+    return rows

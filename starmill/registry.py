@@ -5,8 +5,10 @@ If SQL can state its result, the package's ``sql`` module holds it under the nam
 """
 
 import inspect
+from collections import ChainMap
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,7 @@ PACKAGES = (
     "quality",
     "recommend",
     "graph",
+    "models",
     "streaming",
 )
 
@@ -39,9 +42,6 @@ def jobs() -> dict[str, Job]:
 
 def sql_statements() -> dict[str, str]:
     """The DuckDB SQL of every job that has one, over views named like the tables."""
-    statements = {}
-    for name, job in jobs().items():
-        module = import_module(job.__module__.removesuffix("queries") + "sql")
-        if hasattr(module, name.upper()):
-            statements[name] = getattr(module, name.upper())
-    return statements
+    names = (f"starmill.{package}.sql" for package in PACKAGES)
+    constants = ChainMap(*(vars(import_module(name)) for name in names if find_spec(name)))
+    return {name: constants[name.upper()] for name in jobs() if name.upper() in constants}
