@@ -27,7 +27,7 @@ def genre_tokens(genres: Column | str = "genres") -> Column:
 
 def genre_labels(genres: Column | str = "genres") -> Column:
     """The labels that a movie has, each once and in vocabulary order."""
-    return F.array_intersect(F.lit(list(GENRES)), _tokens_or_blank(genres))
+    return F.array_intersect(F.lit(list(GENRES)), genre_tokens(F.coalesce(genres, F.lit(""))))
 
 
 def genre_flags(genres: Column | str = "genres") -> list[Column]:
@@ -45,10 +45,7 @@ def genre_mask(genres: Column | str = "genres") -> Column:
     return total_of(F.shiftleft(flag, bit) for bit, flag in enumerate(_indicators(genres)))
 
 
-def _tokens_or_blank(genres: Column | str) -> Column:
-    return genre_tokens(F.coalesce(genres, F.lit("")))
-
-
 def _indicators(genres: Column | str) -> list[Column]:
-    tokens = _tokens_or_blank(genres)
-    return [F.array_contains(tokens, label).cast("long") for label in GENRES]
+    """With a pipe at both ends, a substring search finds whole tokens without splitting."""
+    delimited = F.concat(F.lit("|"), F.coalesce(genres, F.lit("")), F.lit("|"))
+    return [delimited.contains(f"|{label}|").cast("long") for label in GENRES]

@@ -28,9 +28,8 @@ def fit_genre_effects(ratings: DataFrame, movies: DataFrame, penalty: float = 1.
         .join(movies, "movie_id")
         .groupBy(with_intercept.alias("mask"))
         .agg(*sums)
-        .withColumn("terms", terms)
-        .withColumn("row", F.explode("terms"))
-        .withColumn("column", F.explode("terms"))
+        .withColumn("row", F.explode(terms))
+        .withColumn("column", F.explode(terms))
         .groupBy("row", "column")
         .agg(*sums)
         .collect()

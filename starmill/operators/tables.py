@@ -3,10 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """The given expressions, evaluated once."""
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

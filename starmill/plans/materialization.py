@@ -19,16 +19,18 @@ def materialize_from_csv(
     ratings_paths: str | Sequence[str],
     movies_paths: str | Sequence[str],
     store_root: str,
+    run_id: str = "",
     sample_id: int = 1,
 ) -> dict[str, dict]:
     """Load both exports, refresh the store, and return a user and a movie as read back from it.
 
-    The typed inputs and the rejected records are kept under ``<store_root>/inputs``.
+    The typed inputs and the rejected records are kept under ``<store_root>/inputs``. A run that
+    stopped can simply be started again; with the same ``run_id`` it skips the completed steps.
     """
-    ratings = load_csv(spark, ratings_paths, RATINGS_CSV, f"{store_root}/inputs/ratings")
-    movies = load_csv(spark, movies_paths, MOVIES_CSV, f"{store_root}/inputs/movies")
+    ratings = load_csv(spark, ratings_paths, RATINGS_CSV, f"{store_root}/inputs/ratings", run_id)
+    movies = load_csv(spark, movies_paths, MOVIES_CSV, f"{store_root}/inputs/movies", run_id)
     store = FeatureStore(spark, store_root)
-    refresh_store(store, ratings.accepted, movies.accepted, catalog_order=POSITION)
+    refresh_store(store, ratings.accepted, movies.accepted, POSITION, run_id)
 
     samples = {entity.name: store.get(entity, sample_id) for entity in ENTITIES}
     logger.info("Read back id %d from %s: %s", sample_id, store_root, samples)

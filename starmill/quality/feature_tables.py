@@ -1,14 +1,14 @@
 """Validation and description of the two feature tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.features.statistics import rating_statistics
 from starmill.functions.ratings import MAX_STARS, MIN_STARS
 from starmill.operators.distributions import exact_medians
-from starmill.operators.tables import select_by_prefix, union_all
+from starmill.operators.tables import select_by_prefix, single_row, union_all
 from starmill.quality import checks
-from starmill.schemas import FLAG_PREFIX, GENRE_FLAGS, MOVIE, USER, Entity
+from starmill.schemas import ENTITIES, FLAG_PREFIX, GENRE_FLAGS, MOVIE, USER, Entity
 
 MEAN_TOLERANCE = 0.001
 
@@ -85,18 +85,21 @@ def _row_per_entity(features: DataFrame, ratings: DataFrame, entity: Entity) ->
     return checks.as_report(features.groupBy().count().select(difference.alias("row_per_entity")))
 
 
+def numeric_features(spark: SparkSession, entity: Entity) -> DataFrame:
+    """A row of ``entity`` and ``feature`` for each numeric feature, flags aside."""
+    names = F.explode(F.lit(_numeric_names(entity))).alias("feature")
+    return for_entity(entity, single_row(spark, names))
+
+
 def numeric_cells(features: DataFrame, entity: Entity) -> DataFrame:
-    """One row of ``feature`` and ``value`` per cell of the numeric features, flags aside."""
-    names = [n for n, kind in entity.features.items() if kind != "string" and n not in GENRE_FLAGS]
-    numbers = features.select(*(F.col(name).cast("double") for name in names))
-    return numbers.unpivot([], names, "feature", "value")
+    """A row of ``entity``, ``feature`` and ``value`` for each cell of the numeric features."""
+    numbers = features.select(*(F.col(name).cast("double") for name in _numeric_names(entity)))
+    return for_entity(entity, numbers.unpivot([], None, "feature", "value"))
 
 
 def describe_features(user_features: DataFrame, movie_features: DataFrame) -> DataFrame:
     """Missing values, mean, spread, range and exact median of each numeric feature."""
-    cells = for_entity(USER, numeric_cells(user_features, USER)).unionByName(
-        for_entity(MOVIE, numeric_cells(movie_features, MOVIE))
-    )
+    cells = numeric_cells(user_features, USER).unionByName(numeric_cells(movie_features, MOVIE))
     column = ["entity", "feature"]
     summary = cells.groupBy(*column).agg(
         F.count("value").alias("n_values"),
@@ -107,6 +110,14 @@ def describe_features(user_features: DataFrame, movie_features: DataFrame) -> Da
         F.max("value").alias("max_value"),
     )
     *leading, last = summary.columns
-    return summary.join(exact_medians(cells, column, "value"), column, "left").select(
-        *leading, F.col("median").alias("median_value"), last
+    return (
+        union_all(numeric_features(cells.sparkSession, entity) for entity in ENTITIES)
+        .join(summary, column, "left")
+        .join(exact_medians(cells, column, "value"), column, "left")
+        .fillna({"n_values": 0, "n_nulls": 0})
+        .select(*leading, F.col("median").alias("median_value"), last)
     )
+
+
+def _numeric_names(entity: Entity) -> list[str]:
+    return [n for n, kind in entity.features.items() if kind != "string" and n not in GENRE_FLAGS]

@@ -63,17 +63,9 @@ def measure_drift(features: DataFrame, entries: DataFrame, entity: Entity) -> Da
     """How far each numeric feature's distribution differs between the store and a fresh build."""
     stored = feature_tables.numeric_cells(stored_records(entries, entity), entity)
     fresh = feature_tables.numeric_cells(features, entity)
-    # A row of nulls adds no value, but keeps every feature listed when both sides are empty.
-    blank = features.sparkSession.range(0, 1, numPartitions=1).withColumns(
-        {name: F.lit(None) for name in entity.features}
-    )
     cells = materialize(
-        union_all(
-            [
-                stored.withColumn("is_stored", F.lit(True)),
-                fresh.withColumn("is_stored", F.lit(False)),
-                feature_tables.numeric_cells(blank, entity),
-            ]
+        stored.withColumn("is_stored", F.lit(True)).unionByName(
+            fresh.withColumn("is_stored", F.lit(False))
         )
     )
     is_stored, value = F.col("is_stored"), F.col("value")
@@ -84,4 +76,10 @@ def measure_drift(features: DataFrame, entries: DataFrame, entity: Entity) -> Da
         F.avg(F.when(~is_stored, value)).alias("mean_fresh"),
     )
     distances = ks_distances(cells, ["feature"], F.round(value, DRIFT_DECIMALS), is_stored)
-    return summary.join(distances, "feature", "left")
+    return (
+        feature_tables.numeric_features(cells.sparkSession, entity)
+        .join(summary, "feature", "left")
+        .join(distances, "feature", "left")
+        .fillna({"n_stored": 0, "n_fresh": 0})
+        .drop("entity")
+    )

@@ -83,12 +83,19 @@ class CsvLoad(NamedTuple):
 
 
 def load_csv(
-    spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout, destination: str
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    layout: CsvLayout,
+    destination: str,
+    run_id: str = "",
 ) -> CsvLoad:
-    """Parse the files once into a typed table and a quarantine, which appear together."""
+    """Parse the files once into a typed table and a quarantine, which appear together.
+
+    A load that completed under the same ``run_id`` is reused.
+    """
     outcome = F.when(F.col("rejected_text").isNull(), "accepted").otherwise("rejected")
     records = read_csv(spark, paths, layout).withColumn("outcome", outcome)
-    stored = VersionedTable(spark, destination).replace(records, partition_by=["outcome"])
+    stored = VersionedTable(spark, destination).replace(records, run_id, partition_by=["outcome"])
     return CsvLoad(
         accepted=stored.where(F.col("outcome") == "accepted").drop("outcome", "rejected_text"),
         rejected=stored.where(F.col("outcome") == "rejected").select("rejected_text"),
@@ -129,7 +136,8 @@ def _read_lines(spark: SparkSession, paths: list[str], layout: CsvLayout) -> Dat
 
 def _parse_raw_text(records: DataFrame, layout: CsvLayout) -> DataFrame:
     raw_text = F.col("raw_text")
-    split = records.where(raw_text.isNull() | ~raw_text.isin("", layout.header)).withColumn(
+    skipped = (raw_text == "") | (F.replace(raw_text, F.lit('"')) == layout.header)
+    split = records.where(raw_text.isNull() | ~skipped).withColumn(
         "split", F.from_csv(raw_text, layout.schema(as_text=True), _DIALECT)
     )
 

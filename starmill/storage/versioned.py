@@ -68,9 +68,14 @@ class VersionedTable:
         """Whether a write with this label has completed."""
         return bool(label) and any(commit.label == label for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes do not affect the returned DataFrame."""
+    def read(self, or_empty: str | None = None) -> DataFrame:
+        """The table as of now; later writes do not affect the returned DataFrame.
+
+        A table that was never written is an error, unless ``or_empty`` gives a schema for it.
+        """
         parts = _live_parts(self.commits())
+        if not parts and or_empty:
+            return self.spark.createDataFrame([], or_empty).limit(0)
         if not parts:
             raise FileNotFoundError(f"No table has been saved at {self.root}")
         if self._merge is None or len(parts) == 1:

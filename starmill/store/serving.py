@@ -37,9 +37,7 @@ class ServingStore:
 
     def entries(self) -> DataFrame:
         """All keys and payloads as of the last completed publish."""
-        if self._entries.exists():
-            return self._entries.read()
-        return self._spark.createDataFrame([], TABLES["online_store"])
+        return self._entries.read(or_empty=TABLES["online_store"])
 
     def publish(
         self,

@@ -14,6 +14,11 @@ from starmill.storage.versioned import VersionedTable
 from starmill.streaming.ingest import MAX_DELAY_SECONDS, on_time
 from starmill.streaming.job import StreamJob
 
+_LEADERS = "period_start bigint, pos bigint, movie_id bigint, n bigint, avg_rating double"
+_SESSIONS = (
+    "user_id bigint, first_ts bigint, last_ts bigint, n_events bigint, n_rated bigint, total double"
+)
+
 
 class TrendingMovies(StreamJob):
     """The ``k`` most rated movies of every one-day period, with a new period every six hours.
@@ -50,10 +55,11 @@ class TrendingMovies(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._leaders.add(self._top(batch), label)
+        # A replayed batch must run again to commit its state; merging it twice changes nothing.
+        self._leaders.add(self._top(batch))
 
     def result(self) -> DataFrame:
-        return self._leaders.read()
+        return self._leaders.read(or_empty=_LEADERS)
 
     def _merge_leaders(self, parts: Sequence[DataFrame]) -> DataFrame:
         return self._top(latest_per_key(union_all(parts), ["period_start", "movie_id"], ["n"]))
@@ -87,4 +93,5 @@ class RatingSessions(StreamJob):
 
     def result(self) -> DataFrame:
         mean = F.try_divide("total", "n_rated").alias("avg_rating")
-        return self._sessions.read().select("user_id", "first_ts", "last_ts", "n_events", mean)
+        sessions = self._sessions.read(or_empty=_SESSIONS)
+        return sessions.select("user_id", "first_ts", "last_ts", "n_events", mean)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.functions.ratings import has_stars
 from starmill.functions.values import present
@@ -16,6 +17,14 @@ from starmill.streaming.job import StreamJob
 
 OUTCOME_SECONDS = 3_600
 
+_ANSWERS = (
+    "request_id bigint, user_found boolean, movie_found boolean, avg_rating_given double, "
+    "user_ratings bigint, avg_rating_received double, movie_ratings bigint, title string"
+)
+_OUTCOMES = (
+    "request_id bigint, outcome struct<wait_seconds: bigint, event_id: bigint, rating: double>"
+)
+
 
 class RequestLookups(StreamJob):
     """Appends the stored user and movie features for each request to a table, exactly once."""
@@ -35,19 +44,10 @@ class RequestLookups(StreamJob):
             answers = look_up(answers, self._entries, entity, fields).withColumnsRenamed(
                 {"found": f"{entity.name}_found", "total_ratings": f"{entity.name}_ratings"}
             )
-        self._answers.add(answers, label)
+        self._answers.add(answers.to(StructType.fromDDL(_ANSWERS)), label)
 
     def result(self) -> DataFrame:
-        return self._answers.read().select(
-            "request_id",
-            "user_found",
-            "movie_found",
-            "avg_rating_given",
-            "user_ratings",
-            "avg_rating_received",
-            "movie_ratings",
-            "title",
-        )
+        return self._answers.read(or_empty=_ANSWERS)
 
 
 class RequestOutcomes(StreamJob):
@@ -75,7 +75,7 @@ class RequestOutcomes(StreamJob):
         self._outcomes.add(next_ratings(affected, self._within), label)
 
     def result(self) -> DataFrame:
-        return self._outcomes.read().select(
+        return self._outcomes.read(or_empty=_OUTCOMES).select(
             "request_id", "outcome.event_id", "outcome.rating", "outcome.wait_seconds"
         )
 

@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -66,41 +65,6 @@ def assert_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert [(f.name, f.type.id) for f in actual.schema] == [
-        (f.name, f.type.id) for f in expected.schema
-    ]
-    assert_rows(actual, expected)
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def as_on_a_cluster(spark):
-    """Plan small tables like huge ones: nothing fits a broadcast or a single partition."""
-    return settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    )
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
