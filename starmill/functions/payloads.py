@@ -5,12 +5,19 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_IS_NUMBER = "schema_of_variant({0}) LIKE ANY ('BIGINT', 'DECIMAL%', 'DOUBLE')"
-_AS_DOUBLE = "try_cast({0} AS double)"
-_IS_READABLE_AS = {
-    "string": "schema_of_variant({0}) = 'STRING'",
-    "double": f"{_IS_NUMBER} AND NOT isnan({_AS_DOUBLE})",
-    "bigint": f"{_IS_NUMBER} AND {_AS_DOUBLE} % 1 = 0",
+_STRICT_JSON = {"allowSingleQuotes": "false"}
+_EXACT_IN_DOUBLE = 2**53
+
+# Spark reads 7.0 into no integer type, and any value into a string. So each type is parsed as one
+# that keeps those cases apart, and then converted.
+_PARSED_AS = {"string": "variant", "double": "double", "bigint": "double"}
+_CONVERSIONS = {
+    "string": "if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)",
+    "double": "nanvl({value}, NULL)",
+    "bigint": (
+        "if({value} = rint({value}),"
+        " nvl2({exact}, try_cast({exact} AS bigint), try_cast({value} AS bigint)), NULL)"
+    ),
 }
 
 
@@ -41,15 +48,22 @@ def with_payload_fields(
     """
     # Spark ignores whatever follows a JSON value. A closing field proves that nothing did.
     envelope = F.concat(F.lit('{"record":'), payload, F.lit(',"complete":true}'))
-    record = ", ".join(f"`{name}`: variant" for name in fields)
-    parsed = F.from_json(
-        envelope, f"record struct<{record}>, complete boolean", {"allowSingleQuotes": "false"}
-    )
-    typed = {name: _typed_field(name, kind) for name, kind in fields.items()}
-    return entries.withColumn("_json", parsed).withColumns(typed).drop("_json")
+    record = ", ".join(f"`{name}`: {_PARSED_AS[kind]}" for name, kind in fields.items())
+    parsed = F.from_json(envelope, f"record struct<{record}>, complete boolean", _STRICT_JSON)
 
+    # Only a record with an integer too large for a double is parsed again, for its exact digits.
+    sizes = [f"abs(_record.`{name}`)" for name, kind in fields.items() if kind == "bigint"]
+    too_large = F.expr(f"array_max(array({', '.join(sizes)})) >= {_EXACT_IN_DOUBLE}")
+    digits = ", ".join(f"`{name}` decimal(38, 0)" for name in fields)
 
-def _typed_field(name: str, kind: str) -> Column:
-    value = f"_json.record.`{name}`"
-    readable = _IS_READABLE_AS[kind].format(value)
-    return F.expr(f"CASE WHEN _json.complete AND {readable} THEN try_cast({value} AS {kind}) END")
+    typed = {
+        name: F.expr(_CONVERSIONS[kind].format(value=f"_record.`{name}`", exact=f"_exact.`{name}`"))
+        for name, kind in fields.items()
+    }
+    return (
+        entries.withColumn("_parsed", parsed)
+        .withColumn("_record", F.when(F.col("_parsed.complete"), F.col("_parsed.record")))
+        .withColumn("_exact", F.when(too_large, F.from_json(payload, digits, _STRICT_JSON)))
+        .withColumns(typed)
+        .drop("_parsed", "_record", "_exact")
+    )

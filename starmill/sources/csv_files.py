@@ -13,10 +13,7 @@ from starmill.storage.versioned import VersionedTable
 
 # The ways in which the exports write a missing value.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
-NUMBER_PATTERNS = {
-    "bigint": r"\A[+-]?[0-9]+\z",
-    "double": r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
-}
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 POSITION = "file_position"
 
 # A quote inside a field is doubled, and a backslash is an ordinary character.
@@ -54,6 +51,11 @@ class CsvLayout:
         """The column names of the typed table."""
         return [field.column for field in self.fields]
 
+    @property
+    def has_text(self) -> bool:
+        """Whether any field is free text."""
+        return any(field.kind == "string" for field in self.fields)
+
     def schema(self, as_text: bool = False) -> str:
         """The fields as a DDL string, followed by a column for the text of a bad record."""
         fields = (f"{f.header} {'string' if as_text else f.kind}" for f in self.fields)
@@ -137,23 +139,21 @@ def _read_lines(spark: SparkSession, paths: list[str], layout: CsvLayout) -> Dat
 def _parse_raw_text(records: DataFrame, layout: CsvLayout) -> DataFrame:
     raw_text = F.col("raw_text")
     skipped = (raw_text == "") | (F.replace(raw_text, F.lit('"')) == layout.header)
-    split = records.where(raw_text.isNull() | ~skipped).withColumn(
-        "split", F.from_csv(raw_text, layout.schema(as_text=True), _DIALECT)
-    )
+    split = _split_quoted if layout.has_text else _split_plain
 
-    values, conditions = {}, [F.col("split.raw_text").isNull()]
+    values, conditions = {}, [raw_text.isNull() | F.col("complete")]
     for field in layout.fields:
-        text, typed = F.col(f"split.{field.header}"), F.col(field.header)
+        text, typed = F.col(f"{field.header}_text"), F.col(field.header)
         if field.kind == "string":
             values[field.column] = _unless_missing(F.coalesce(text, typed))
         else:
-            number = F.when(text.rlike(NUMBER_PATTERNS[field.kind]), text.try_cast(field.kind))
-            values[field.column] = F.coalesce(number, typed)
-            conditions.append(_unless_missing(text).isNull() | F.col(field.column).isNotNull())
+            values[field.column] = F.coalesce(_as_number(text, field.kind), typed)
+            conditions.append(F.col(field.column).isNotNull() | _unless_missing(text).isNull())
 
     accepted = F.col("accepted")
     return (
-        split.withColumns(values)
+        split(records.where(raw_text.isNull() | ~skipped), layout)
+        .withColumns(values)
         .withColumn("accepted", reduce(and_, conditions))
         .select(
             *(F.when(accepted, F.col(name)).alias(name) for name in layout.columns),
@@ -163,5 +163,30 @@ def _parse_raw_text(records: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def _split_quoted(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add each field's text, and whether the record is ``complete`` with no field to spare."""
+    fields = F.from_csv("raw_text", layout.schema(as_text=True), _DIALECT)
+    texts = {f"{field.header}_text": F.col(f"fields.{field.header}") for field in layout.fields}
+    complete = F.col("fields.raw_text").isNull()
+    return records.withColumn("fields", fields).withColumns({**texts, "complete": complete})
+
+
+def _split_plain(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Like ``_split_quoted`` but much faster, for records in which no valid field has a comma."""
+
+    def unquoted(text: Column) -> Column:
+        return F.when(text.like('"%"'), text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
+
+    texts = {f"{f.header}_text": unquoted(F.get("fields", i)) for i, f in enumerate(layout.fields)}
+    complete = F.size("fields") == len(layout.fields)
+    fields = F.split("raw_text", ",")
+    return records.withColumn("fields", fields).withColumns({**texts, "complete": complete})
+
+
+def _as_number(text: Column, kind: str) -> Column:
+    number = text.try_cast(kind)
+    return F.when(text.rlike(DECIMAL_NUMBER), number) if kind == "double" else number
+
+
 def _unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
