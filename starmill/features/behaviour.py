@@ -30,7 +30,7 @@ def standardized_ratings(ratings: DataFrame) -> DataFrame:
     result = rated.where(present("user_id", "movie_id"))
     for entity in ENTITIES:
         varies = (F.min("rating") < F.max("rating")).alias("varies")
-        statistics = rating_statistics(rated, entity, varies)
+        statistics = materialize(rating_statistics(rated, entity, varies))
         z_score = F.try_divide(F.col("rating") - F.col(entity.mean_column), "rating_std")
         result = (
             lookup_join(result, statistics, entity.id_column)

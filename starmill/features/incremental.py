@@ -46,10 +46,10 @@ class IncrementalUserFeatures:
         The feed must hold complete days. Their summaries are written side by side and then
         committed in date order.
         """
-        by_day = materialize(feed.withColumn("day", utc_date("received_ts")), ["day"])
-        days = sorted(row.day for row in by_day.select("day").distinct().collect())
-        applied = {commit.label for commit in self._state.commits()}
-        missing = [day for day in days if day.isoformat() not in applied]
+        applied = [commit.label for commit in self._state.commits()]
+        dated = feed.withColumn("day", utc_date("received_ts"))
+        by_day = materialize(dated.where(~F.col("day").cast("string").isin(applied)), ["day"])
+        missing = sorted(by_day.agg(F.collect_set("day")).head()[0])
 
         def stage(day: datetime.date) -> str:
             events = distinct_events(by_day.where(F.col("day") == day))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starmill.functions.values import present
 from starmill.operators import joins
 from starmill.operators.entities import entity_row_counts
+from starmill.operators.sizing import broadcast_limit, task_count
 from starmill.schemas import MOVIE, USER, Entity
-from starmill.session import broadcast_limit, shuffle_partitions
 from starmill.storage.scratch import materialize
 
 BYTES_PER_NODE = 32
@@ -44,11 +44,11 @@ class BipartiteGraph:
     """
 
     def __init__(self, edges: DataFrame):
-        self._spark = edges.sparkSession
         self.edges = materialize(edges)
         self._degrees = materialize(entity_row_counts(self.edges))
         self.node_count = self._degrees.count()
-        self._fits_broadcast = self.node_count * BYTES_PER_NODE <= broadcast_limit(self._spark)
+        node_bytes = self.node_count * BYTES_PER_NODE
+        self._fits_broadcast = node_bytes <= broadcast_limit(edges.sparkSession)
         self._layouts: dict[str, DataFrame] = {}
         self._hot_nodes: dict[str, DataFrame] = {}
 
@@ -81,7 +81,7 @@ class BipartiteGraph:
 
     def _layout(self, sender: Entity) -> DataFrame:
         if sender.name not in self._layouts:
-            partitions, key = shuffle_partitions(self._spark), [sender.id_column]
+            partitions, key = task_count(self.edges), [sender.id_column]
             if self._fits_broadcast:
                 layout = self.edges.repartition(partitions, opposite(sender).id_column)
             else:

@@ -2,11 +2,10 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +28,13 @@ class FeatureModel(ABC):
     """
 
     output: str
+    fitted_type: type
     untrained_estimate: float
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._features = FeatureStore(spark, f"{folder}/features")
-        self._pipeline_path = f"{folder}/pipeline"
+        self._model_path = f"{folder}/model"
 
     def fit(self, training: DataFrame, movies: DataFrame) -> None:
         """Build the feature tables from the training rows, train on those rows, and save."""
@@ -43,17 +43,16 @@ class FeatureModel(ABC):
         if training.isEmpty():
             return
         inputs = _model_inputs(own_rating=F.col("rating"))
-        examples = self._with_features(training).withColumns({**inputs, "label": self._label()})
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        Pipeline(stages=[assembler, self._estimator()]).fit(examples).save(self._pipeline_path)
+        examples = self._with_features(training).select(inputs, self._label().alias("label"))
+        self._estimator().fit(examples).save(self._model_path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``cold``, true if the user or the movie had no training row, and the estimate."""
         known = self._with_features(rows)
         estimate = F.lit(self.untrained_estimate)
-        if files.list_names(self._spark, self._pipeline_path):
-            pipeline = PipelineModel.load(self._pipeline_path)
-            known, estimate = pipeline.transform(known.withColumns(_model_inputs())), self._read()
+        if files.list_names(self._spark, self._model_path):
+            model = self.fitted_type.load(self._model_path)
+            known, estimate = model.transform(known.select("*", _model_inputs())), self._read()
         cold = F.isnull("user_total_ratings") | F.isnull("movie_total_ratings")
         return known.select(*rows.columns, cold.alias("cold"), estimate.alias(self.output))
 
@@ -77,6 +76,7 @@ class RatingRegression(FeatureModel):
     """Predicts the stars that a user will give a movie."""
 
     output = "prediction"
+    fitted_type = LinearRegressionModel
     untrained_estimate = (MIN_STARS + MAX_STARS) / 2
 
     def _label(self) -> Column:
@@ -93,6 +93,7 @@ class LikeClassifier(FeatureModel):
     """Predicts the chance that a user will give a movie four stars or more."""
 
     output = "probability"
+    fitted_type = LogisticRegressionModel
     untrained_estimate = 0.5
 
     def _label(self) -> Column:
@@ -119,8 +120,8 @@ def area_under_roc(scored: DataFrame, decimals: int = 5) -> float | None:
     return wins.agg(F.try_divide(F.sum("wins"), F.sum("likes") * F.sum("others"))).head()[0]
 
 
-def _model_inputs(own_rating: Column | None = None) -> dict[str, Column]:
-    """Numbers without nulls from the feature columns.
+def _model_inputs(own_rating: Column | None = None) -> Column:
+    """The ``features`` vector, without nulls, from the feature columns.
 
     A training row's own rating is taken out of the means. Otherwise the mean of a movie rated
     once would be the label itself, and the model would learn to trust such means.
@@ -140,4 +141,5 @@ def _model_inputs(own_rating: Column | None = None) -> dict[str, Column]:
     inputs["active_time"] = F.log1p("user_activity_span_days")
     inputs["years_after_2000"] = F.when(year.between(1880, 2100), year - 2000)
     inputs.update({flag: F.col(f"movie_{flag}") for flag in GENRE_FLAGS})
-    return {f"input_{name}": F.coalesce(value, F.lit(0.0)) for name, value in inputs.items()}
+    numbers = F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs.values()))
+    return array_to_vector(numbers).alias("features")

@@ -26,11 +26,18 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def best_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Indices of each row's ``k`` highest scores in a sparse matrix; earlier entries win ties."""
-    order = np.lexsort((-scores, rows))
-    ordered_rows = rows[order]
+    """Indices of each row's ``k`` highest positive scores in a sparse matrix.
+
+    Earlier entries win ties. A fast sort on coarse scores first discards most of the entries.
+    """
+    coarse = rows << 32 | ~scores.astype(np.float32).view(np.uint32)
+    lengths = np.bincount(rows)
+    kth_place = np.cumsum(lengths) - np.maximum(lengths - k, 0) - 1
+    contenders = np.flatnonzero(coarse <= np.sort(coarse)[kth_place][rows])
+
+    order = contenders[np.lexsort((-scores[contenders], rows[contenders]))]
     keep = np.ones(len(order), dtype=bool)
-    keep[k:] = ordered_rows[k:] != ordered_rows[:-k]
+    keep[k:] = rows[order[k:]] != rows[order[:-k]]
     return order[keep]
 
 

@@ -1,4 +1,4 @@
-"""Joins from a large table, in which one key may dominate, to a table with one row per key."""
+"""Joins from a large table, in which one key may dominate, to one with few rows per key."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.values import bucket_of
-from starmill.session import broadcast_limit
+from starmill.operators.sizing import fits_broadcast
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
@@ -14,19 +14,13 @@ MAX_PIECES = 4_096
 ROWS_PER_PIECE = 5_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's planned size is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(table.sparkSession)
-
-
 def lookup_join(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``facts`` to the ``dimension`` row of their key: left, inner, semi or anti.
+    """Join ``facts`` to the ``dimension`` rows of their key: left, inner, semi or anti.
 
     A small dimension is broadcast. Otherwise each hot key's facts are split into pieces, and
-    only that key's dimension row is repeated, once per piece.
+    only that key's dimension rows are repeated, once per piece.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from starmill.concurrency import map_concurrently
 from starmill.functions.payloads import with_payload_fields
 from starmill.functions.values import present
+from starmill.operators.tables import union_all
 from starmill.plans.exploration import explore
 from starmill.plans.materialization import materialize_from_csv, refresh_store
 from starmill.plans.previews import preview_movies, preview_users
 from starmill.schemas import ENTITIES, GENRE_FLAGS, MOVIE, USER
 from starmill.sources.archive import restore_export
 from starmill.sources.tables import read_table, read_tables
-from starmill.storage.scratch import work_folder
+from starmill.storage.scratch import materialize, work_folder
 from starmill.store.feature_store import FeatureStore
 from starmill.store.reports import served_contents
 
@@ -54,9 +55,11 @@ def materialize_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(InterruptedError):
         stopping = FeatureStore(spark, store.root, audit=stop_movie_publish)
         refresh_store(stopping, ratings, movies, run_id="drill")
-    after_stop = served_totals("total_after_stop").withColumn("found", F.lit(True))
+    after_stop = materialize(served_totals("total_after_stop")).withColumn("found", F.lit(True))
 
     refresh_store(FeatureStore(spark, store.root), ratings, movies, run_id="drill")
+    if not union_all(map(store.out_of_step, ENTITIES)).isEmpty():
+        raise RuntimeError("The restart left the offline and the serving store out of step")
     return (
         served_totals("total_after_restart")
         .join(after_stop, "store_key", "left")

@@ -31,13 +31,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which the session allows a table to be broadcast."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,5 +1,9 @@
 """File operations through Hadoop, so that a path may be local, on HDFS or in an object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +30,25 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends. Fails if it exists."""
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name below ``parent``. It is removed when the application ends."""
+    path, file_system, location = _create_unique_folder(spark, parent)
+    file_system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def scoped_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name below ``parent``. It is removed when the block ends."""
+    path, file_system, location = _create_unique_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def _create_unique_folder(spark: SparkSession, parent: str):
+    path = f"{parent.rstrip('/')}/starmill-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    return path, file_system, location

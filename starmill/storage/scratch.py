@@ -8,7 +8,9 @@ else, is removed when the application ends.
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ from starmill.storage import files
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _fallback_root(spark: SparkSession) -> str:
@@ -33,21 +36,30 @@ def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         if key not in _run_folders:
             root = configured or _fallback_root(spark)
-            folder = f"{root.rstrip('/')}/starmill-{uuid.uuid4().hex}"
-            files.create_temporary_folder(spark, folder)
-            _run_folders[key] = folder
+            _run_folders[key] = files.create_temporary_folder(spark, root)
         return _run_folders[key]
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts as long as the application, or the enclosing ``scratch_scope``."""
+    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the block's intermediate tables at its end, so that an endless job piles none up."""
+    with files.scoped_folder(spark, _run_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give the context a checkpoint folder if it has none; MLlib cuts its lineage there."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmill.functions.payloads import encode_payload, entity_key
 from starmill.schemas import Entity
 from starmill.storage.scratch import materialize
 from starmill.storage.versioned import VersionedTable
@@ -58,5 +60,20 @@ class FeatureStore:
         """Add ``found`` and the served features to every row of ``requests``."""
         return look_up(requests, self.serving.entries(), entity, fields)
 
+    def out_of_step(self, entity: Entity) -> DataFrame:
+        """The keys of the offline snapshot that the serving store lacks or serves differently."""
+        snapshot = self.load_offline(entity)
+        expected = snapshot.select(
+            entity_key(entity.name, entity.id_column).alias("store_key"),
+            encode_payload(snapshot.columns).alias("expected"),
+        )
+        return (
+            expected.join(self.serving.entries(), "store_key", "left")
+            .groupBy("store_key")
+            .agg(F.count_if(F.col("expected") == F.col("payload")).alias("rows_served"))
+            .where(F.col("rows_served") == 0)
+            .select("store_key")
+        )
+
     def _snapshot(self, entity: Entity) -> VersionedTable:
         return VersionedTable(self._spark, f"{self.root}/offline/{entity.name}_features")

@@ -24,7 +24,6 @@ class ServingStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, audit: Audit | None = None):
-        self._spark = spark
         self._audit = audit
         self._entries = VersionedTable(
             spark, f"{root}/entries", lambda parts: upsert(parts, ["store_key"])

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmill.storage.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs live under one root folder.
@@ -38,7 +40,7 @@ class StreamJob(ABC):
             self.transform(*sources)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch-{number}"))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -47,3 +49,7 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(*sources).awaitTermination()
         return self.result()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, f"batch-{number}")

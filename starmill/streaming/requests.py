@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.functions.ratings import has_stars
-from starmill.functions.values import present
+from starmill.functions.values import floor_div, present
+from starmill.operators.joins import lookup_join
 from starmill.operators.ranking import running
 from starmill.operators.tables import union_all
 from starmill.schemas import MOVIE, USER
@@ -55,7 +56,7 @@ class RequestOutcomes(StreamJob):
 
     A stream-stream join would need a watermark, which drops late events, and would pair every
     request of a hot user and movie with every one of their ratings. Instead both streams go to
-    one log. Each batch matches again the stretch of the log that it can affect, and the stored
+    one log. Each batch matches again the rows of the log that it can affect, and the stored
     outcome of a request is the earliest match that any batch found.
     """
 
@@ -70,15 +71,26 @@ class RequestOutcomes(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._log.add(batch, label)
-        start, end = batch.agg(F.min("ts") - self._within, F.max("ts") + self._within).head()
-        affected = self._log.read().where(F.col("ts").between(start, end))
-        self._outcomes.add(next_ratings(affected, self._within), label)
+        self._outcomes.add(next_ratings(self._logged_near(batch), self._within), label)
 
     def result(self) -> DataFrame:
         return self._outcomes.read(or_empty=_OUTCOMES).select(
             "request_id", "outcome.event_id", "outcome.rating", "outcome.wait_seconds"
         )
 
+    def _logged_near(self, batch: DataFrame) -> DataFrame:
+        """The logged rows with a batch row's user and movie, in the same or a neighbouring slot."""
+        slot = floor_div(F.col("ts"), self._within)
+
+        def place(offset: int) -> Column:
+            return F.xxhash64("user_id", "movie_id", slot + offset)
+
+        touched = batch.select(F.explode(F.array(*map(place, (-1, 0, 1)))).alias("place"))
+        start, end = batch.agg(F.min("ts") - self._within, F.max("ts") + self._within).head()
+        in_range = self._log.read().where(F.col("ts").between(start, end))
+        placed = in_range.withColumn("place", place(0))
+        return lookup_join(placed, touched.distinct(), "place", "left_semi").drop("place")
+
 
 def request_timeline(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """All requests, and the feed events that could answer one, in a single table or stream."""

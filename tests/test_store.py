@@ -1,11 +1,13 @@
 """Saving, publishing and looking up features."""
 
 import json
+import uuid
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from starmill.schemas import MOVIE, USER
+from starmill.store.export import export_entries
 from starmill.store.feature_store import FeatureStore
 from starmill.store.queries import serving_publish
 from starmill.store.serving import ServingStore
@@ -65,10 +67,12 @@ def test_a_stopped_publish_shows_nothing_and_a_restart_reuses_the_snapshot(store
     with pytest.raises(InterruptedError):
         FeatureStore(spark, store.root, audit=refuse).save(USER, fresh, run_id="night-1")
     assert_rows(served_means(store, spark, 1, 2), [(1, True, 1.0), (2, False, None)])
+    assert_rows(store.out_of_step(USER), [("user:1",), ("user:2",)])
 
     FeatureStore(spark, store.root).save(USER, users(spark, []), run_id="night-1")
     assert_rows(store.load_offline(USER), fresh)
     assert_rows(served_means(store, spark, 1, 2), [(1, True, 5.0), (2, True, 2.0)])
+    assert store.out_of_step(USER).isEmpty()
 
 
 @pytest.mark.parametrize(("ids", "complaint"), [((1, 1), "repeats"), ((1, None), "without")])
@@ -95,6 +99,21 @@ def test_a_published_value_replaces_the_old_one_whole(spark, tmp_path):
     assert dict(tuples(serving.entries()))["user:2"] == '{"cut'
 
 
+def test_an_export_sends_every_entry_in_small_batches(spark, tmp_path):
+    class RecordingClient:
+        def mset(self, values):
+            (tmp_path / uuid.uuid4().hex).write_text(json.dumps(values))
+
+        def close(self):
+            pass
+
+    entries = odd_tables()["online_store"]
+    sent = export_entries(table(spark, "online_store", entries), RecordingClient, 2, batch_size=9)
+    batches = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
+    assert sent == len(entries) and max(map(len, batches)) == 9
+    assert_rows([entry for batch in batches for entry in batch.items()], entries)
+
+
 def test_the_last_logged_edit_survives_the_round_trip_exactly(cluster, tmp_path):
     edits = odd_tables()["movie_edits"]
     published = serving_publish(cluster, write_data_folder(tmp_path, movie_edits=edits))
