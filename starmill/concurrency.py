@@ -1,8 +1,9 @@
-"""Running independent Spark actions side by side."""
+"""Running independent Spark actions side by side, so that one's tail leaves no executor idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,10 +15,18 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 4
 ) -> list[Result]:
-    """Run ``action`` on each item, a few at a time, so one job's tail leaves no executor idle.
+    """Run ``action`` on each item, a few at a time, and return the results in the items' order.
 
-    Results come in the order of ``items``, and the jobs inherit the caller's job group and tags.
+    The actions inherit the caller's job group, job tags and scratch scope.
     """
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run all the steps at once and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps, workers=len(steps))

@@ -33,7 +33,7 @@ def standardized_ratings(ratings: DataFrame) -> DataFrame:
         statistics = materialize(rating_statistics(rated, entity, varies))
         z_score = F.try_divide(F.col("rating") - F.col(entity.mean_column), "rating_std")
         result = (
-            lookup_join(result, statistics, entity.id_column)
+            lookup_join(result, statistics, entity.id_column, keys_from=rated)
             .withColumn(f"{entity.name}_z", F.when(F.col("varies"), z_score).otherwise(0.0))
             .drop("rating_std", "total_ratings", "varies")
         )
@@ -88,6 +88,6 @@ def top_tags(tags: DataFrame, k: int = 5) -> DataFrame:
     spread = usage.groupBy("tag").agg(F.count("*").alias("movies_with_tag"))
     leading = top_k(usage, ["movie_id"], [F.desc("n_users"), "tag"], k)
     weight = F.col("n_users") * F.ln(tagged_movies / F.col("movies_with_tag"))
-    return lookup_join(leading, spread, "tag").select(
+    return lookup_join(leading, spread, "tag", keys_from=usage).select(
         "movie_id", "pos", "tag", "n_users", weight.alias("weight")
     )

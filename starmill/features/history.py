@@ -7,7 +7,7 @@ from starmill.features.users import with_day_counts
 from starmill.functions.ratings import has_stars
 from starmill.functions.time import day_number, days_between, utc_year
 from starmill.functions.values import present
-from starmill.operators.moments import as_statistics, merge_summaries, summarize
+from starmill.operators.moments import accumulate_summaries, as_statistics, summarize
 from starmill.operators.ranking import running
 from starmill.operators.tables import union_all
 from starmill.schemas import USER, Entity
@@ -18,8 +18,8 @@ from starmill.storage.scratch import materialize
 def yearly_user_snapshots(ratings: DataFrame) -> DataFrame:
     """The user feature table as of the end of every year that has a rating.
 
-    The ratings are read once, into a summary per user and year. A snapshot merges the summaries
-    up to its year, and its "now" is that year's newest rating.
+    The ratings are read once, into a summary per user and year. A user's accumulated summary
+    stands in every snapshot until their next active year. A snapshot's "now" is its newest rating.
     """
     yearly = materialize(
         summarize(ratings.where(present("ts")), ["user_id", utc_year("ts").alias("year")])
@@ -30,14 +30,16 @@ def yearly_user_snapshots(ratings: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("snapshot_year", "now")))
         .scalar()
     )
-    contributions = (
-        yearly.where(present("user_id"))
-        .withColumn("year_ends", year_ends)
-        .select(*yearly.columns, F.inline("year_ends"))
-        .where(F.col("year") <= F.col("snapshot_year"))
+    by_year = Window.partitionBy("user_id").orderBy("year")
+    snapshot_year = F.col("snapshot_year")
+    standing = (
+        accumulate_summaries(yearly.where(present("user_id")), by_year)
+        .withColumns({"next_year": F.lead("year").over(by_year), "year_ends": year_ends})
+        .select(*yearly.columns, "next_year", F.inline("year_ends"))
+        .where(snapshot_year >= F.col("year"))
+        .where(F.isnull("next_year") | (snapshot_year < F.col("next_year")))
     )
-    merged = merge_summaries(contributions, ["snapshot_year", "now", "user_id"])
-    features = with_day_counts(as_statistics(merged, USER.mean_column), F.col("now"))
+    features = with_day_counts(as_statistics(standing, USER.mean_column), F.col("now"))
     return features.select("snapshot_year", *USER.columns)
 
 

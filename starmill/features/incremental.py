@@ -3,10 +3,9 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.concurrency import map_concurrently
 from starmill.features.catalog import StoredCatalog
 from starmill.features.movies import with_catalog_features
 from starmill.features.users import with_day_counts
@@ -29,7 +28,6 @@ class IncrementalUserFeatures:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
         self._state = VersionedTable(spark, root, _merge_user_state)
 
     def initialize(self, ratings: DataFrame) -> None:
@@ -43,21 +41,14 @@ class IncrementalUserFeatures:
     def catch_up(self, feed: DataFrame) -> list[datetime.date]:
         """Apply the days of a feed that are still missing, and return them.
 
-        The feed must hold complete days. Their summaries are written side by side and then
-        committed in date order.
+        The feed must hold complete days. It is read once however many are missing, and each day
+        is then committed as a batch of its own, in date order.
         """
         applied = [commit.label for commit in self._state.commits()]
-        dated = feed.withColumn("day", utc_date("received_ts"))
-        by_day = materialize(dated.where(~F.col("day").cast("string").isin(applied)), ["day"])
-        missing = sorted(by_day.agg(F.collect_set("day")).head()[0])
-
-        def stage(day: datetime.date) -> str:
-            events = distinct_events(by_day.where(F.col("day") == day))
-            return self._state.stage(_user_state(events, day))
-
-        for day, part in zip(missing, map_concurrently(self._spark, stage, missing)):
-            self._state.commit(part, label=day.isoformat())
-        return missing
+        day = utc_date("received_ts")
+        events = distinct_events(feed.where(~day.cast("string").isin(applied)))
+        labels = self._state.add_each(_user_state(events, day), label_column="last_batch")
+        return [datetime.date.fromisoformat(label) for label in labels]
 
     def features(self) -> DataFrame:
         """The current feature table, with the date of each user's last batch."""
@@ -67,8 +58,8 @@ class IncrementalUserFeatures:
         return with_day_counts(statistics, now).select(*USER.columns, "last_batch")
 
 
-def _user_state(ratings: DataFrame, day: datetime.date | None) -> DataFrame:
-    return summarize(ratings, ["user_id"]).withColumn("last_batch", F.lit(day).cast("date"))
+def _user_state(ratings: DataFrame, day: Column | datetime.date | None) -> DataFrame:
+    return summarize(ratings, ["user_id", F.lit(day).cast("date").alias("last_batch")])
 
 
 def _merge_user_state(parts: Sequence[DataFrame]) -> DataFrame:

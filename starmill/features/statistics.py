@@ -8,21 +8,24 @@ from starmill.functions.values import present
 from starmill.schemas import Entity
 
 
-def rating_statistics(ratings: DataFrame, entity: Entity, *extra: Column) -> DataFrame:
-    """Mean, sample deviation and count of the ratings of every user or movie with a row.
+def rating_aggregates(entity: Entity) -> list[Column]:
+    """Mean, sample deviation and count of a group's ratings, under the entity's column names.
 
-    Null and NaN ratings are skipped, and the deviation of fewer than two ratings is 0. Spark
-    aggregates within each task first, so a hot id adds one row per task to the shuffle. The input
-    may be a stream.
+    Null and NaN ratings are skipped, and the deviation of fewer than two ratings is 0.
     """
     rating = stars()
-    return (
-        ratings.where(present(entity.id_column))
-        .groupBy(entity.id_column)
-        .agg(
-            F.avg(rating).alias(entity.mean_column),
-            F.coalesce(F.stddev_samp(rating), F.lit(0.0)).alias("rating_std"),
-            F.count(rating).alias("total_ratings"),
-            *extra,
-        )
-    )
+    return [
+        F.avg(rating).alias(entity.mean_column),
+        F.coalesce(F.stddev_samp(rating), F.lit(0.0)).alias("rating_std"),
+        F.count(rating).alias("total_ratings"),
+    ]
+
+
+def rating_statistics(ratings: DataFrame, entity: Entity, *extra: Column) -> DataFrame:
+    """The rating aggregates, and any ``extra`` ones, of every user or movie with a row.
+
+    Spark aggregates within each task first, so a hot id adds one row per task to the shuffle. The
+    input may be a stream.
+    """
+    keyed = ratings.where(present(entity.id_column))
+    return keyed.groupBy(entity.id_column).agg(*rating_aggregates(entity), *extra)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.features.statistics import rating_statistics
+from starmill.features.statistics import rating_aggregates, rating_statistics
 from starmill.functions.time import days_between
+from starmill.functions.values import present
 from starmill.schemas import USER
 
 
@@ -12,22 +13,19 @@ def build_user_features(ratings: DataFrame) -> DataFrame:
     """Rating mean, spread and count, recency and activity span of every user.
 
     Recency is measured from the newest rating in the table and not from the clock, so the same
-    input always gives the same features.
+    input always gives the same features. Rows without a user count towards that moment too.
     """
-    now = newest_timestamp(ratings).scalar()
-    return with_day_counts(user_statistics(ratings), now).select(*USER.columns)
+    # The ratings are scanned once because Spark reuses this shuffle for "now". It does so only
+    # while both uses need the same rows and columns, hence the whole-row maximum and ``has_id``.
+    has_id = F.bool_and(present("user_id")).alias("has_id")
+    statistics = ratings.groupBy("user_id").agg(*rating_aggregates(USER), *_time_span(), has_id)
+    newest_row = statistics.agg(F.max(F.struct("last_ts", F.struct("*")))).scalar()
+    return with_day_counts(statistics.where("has_id"), newest_row.last_ts).select(*USER.columns)
 
 
 def user_statistics(ratings: DataFrame) -> DataFrame:
     """Rating statistics of every user, with the times of their first and last rows."""
-    return rating_statistics(
-        ratings, USER, F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-
-
-def newest_timestamp(ratings: DataFrame) -> DataFrame:
-    """One row with the greatest time in the table, rows without a user included."""
-    return ratings.agg(F.max("ts").alias("latest_ts"))
+    return rating_statistics(ratings, USER, *_time_span())
 
 
 def with_day_counts(statistics: DataFrame, now: Column) -> DataFrame:
@@ -43,3 +41,7 @@ def with_day_counts(statistics: DataFrame, now: Column) -> DataFrame:
 def activity_span_days() -> Column:
     """Whole days from a user's first row to their last."""
     return days_between(F.col("first_ts"), F.col("last_ts"))
+
+
+def _time_span() -> list[Column]:
+    return [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]

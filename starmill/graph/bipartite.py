@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.values import present
-from starmill.operators import joins
 from starmill.operators.entities import entity_row_counts
+from starmill.operators.joins import SALT, HotKeys
 from starmill.operators.sizing import broadcast_limit, task_count
 from starmill.schemas import MOVIE, USER, Entity
 from starmill.storage.scratch import materialize
@@ -50,7 +50,7 @@ class BipartiteGraph:
         node_bytes = self.node_count * BYTES_PER_NODE
         self._fits_broadcast = node_bytes <= broadcast_limit(edges.sparkSession)
         self._layouts: dict[str, DataFrame] = {}
-        self._hot_nodes: dict[str, DataFrame] = {}
+        self._hot_nodes: dict[str, HotKeys] = {}
 
     def __enter__(self) -> "BipartiteGraph":
         return self
@@ -75,19 +75,21 @@ class BipartiteGraph:
         if self._fits_broadcast:
             messages = edges.join(F.broadcast(values), key)
         else:
-            repeated = joins.repeat_hot_keys(values, self._hot_nodes[side.name], key)
-            messages = edges.join(repeated.hint("shuffle_hash"), [*key, joins.SALT])
+            repeated = self._hot_nodes[side.name].repeat(values)
+            messages = edges.join(repeated.hint("shuffle_hash"), [*key, SALT])
         return messages.groupBy(opposite(side).id_column).agg(*aggregates)
 
     def _layout(self, sender: Entity) -> DataFrame:
         if sender.name not in self._layouts:
-            partitions, key = task_count(self.edges), [sender.id_column]
+            partitions = task_count(self.edges)
+            key, receiver = sender.id_column, opposite(sender).id_column
+            # A task's own nodes are few. Sorting by the others makes it visit each of them once.
             if self._fits_broadcast:
-                layout = self.edges.repartition(partitions, opposite(sender).id_column)
+                layout = self.edges.repartition(partitions, receiver).sortWithinPartitions(key)
             else:
-                hot = self._hot_nodes[sender.name] = materialize(joins.hot_keys(self.edges, key))
-                salted = joins.split_hot_keys(self.edges, hot, key)
-                layout = salted.repartition(partitions, *key, joins.SALT)
+                hot = self._hot_nodes[sender.name] = HotKeys(self.edges, [key])
+                pieces = hot.split(self.edges).repartition(partitions, key, SALT)
+                layout = pieces.sortWithinPartitions(receiver)
             self._layouts[sender.name] = layout.persist()
             # The planner relies on a cached table's partitioning only once it is filled.
             layout.count()

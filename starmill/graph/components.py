@@ -1,8 +1,8 @@
 """The islands of the rating graph, found by repeated contraction.
 
-Each round merges all nodes that pick the same neighbour and keeps only the links between
-different groups. With picks by a fresh hash the graph shrinks by a constant factor per round, so
-even a long chain takes a logarithmic number of rounds (Bögeholz, Brand and Todor, 2020).
+Each step merges all nodes that pick the same neighbour and keeps only the links between
+different groups. With picks by a fresh hash the graph shrinks by a constant factor per step, so
+even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, 2020).
 """
 
 import logging
@@ -38,17 +38,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(links: DataFrame) -> DataFrame:
     """For every linked ``node``, a ``root`` that it shares with exactly its component."""
-    rounds = []
+    steps = []
     while not links.isEmpty():
-        logger.info("Contraction round %d", len(rounds) + 1)
-        picks = _picks(links, seed=len(rounds))
-        rounds.append(picks)
+        logger.info("Contraction step %d", len(steps) + 1)
+        picks = _picks(links, seed=len(steps))
+        steps.append(picks)
+        moved = links
         for end in ("a", "b"):
-            links = lookup_join(links, picks.toDF(end, f"new_{end}"), end)
-        links = _distinct_links(links, "new_a", "new_b")
+            moved = lookup_join(moved, picks.toDF(end, f"new_{end}"), end, keys_from=links)
+        links = _distinct_links(moved, "new_a", "new_b")
 
-    roots = rounds.pop() if rounds else links.toDF("node", "root")
-    for picks in reversed(rounds):
+    roots = steps.pop() if steps else links.toDF("node", "root")
+    for picks in reversed(steps):
         roots = materialize(_follow(picks, roots))
     return roots
 

@@ -12,7 +12,7 @@ from starmill.storage.scratch import materialize
 def dense_core(edges: DataFrame, min_degree: int = 10) -> DataFrame:
     """The largest set of nodes in which each has ``min_degree`` edges to others of the set.
 
-    The two sides take turns dropping their nodes with too few remaining partners, until a round
+    The two sides take turns dropping their nodes with too few remaining partners, until a step
     drops no user.
     """
     with BipartiteGraph(edges) as graph:

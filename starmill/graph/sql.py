@@ -1,7 +1,7 @@
-"""The graph jobs with a fixed number of rounds, unrolled in DuckDB SQL for the tests."""
+"""The graph jobs with a fixed number of steps, unrolled in DuckDB SQL for the tests."""
 
 
-def _bias_round(i: int) -> str:
+def _bias_step(i: int) -> str:
     return f"""
 movies_{i} AS MATERIALIZED (
     SELECT movie_id, count(*) AS n, sum(rating - global_mean - bias) / (count(*) + 10) AS bias
@@ -12,7 +12,7 @@ users_{i} AS MATERIALIZED (
 """
 
 
-def _walk_round(i: int) -> str:
+def _walk_step(i: int) -> str:
     return f"""
 scores_{i} AS MATERIALIZED (
     SELECT neighbour AS node, count(*) AS degree,
@@ -26,7 +26,7 @@ WITH used AS MATERIALIZED (
     SELECT *, avg(rating) OVER () AS global_mean FROM ratings
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5),
 users_0 AS (SELECT DISTINCT user_id, 0::DOUBLE AS bias FROM used),
-{",".join(_bias_round(i) for i in range(1, 11))}
+{",".join(_bias_step(i) for i in range(1, 11))}
 SELECT *, (SELECT avg(rating) FROM used) AS global_mean
 FROM (SELECT 'user' AS entity, user_id AS entity_id, n, bias FROM users_10
       UNION ALL SELECT 'movie', * FROM movies_10)
@@ -40,7 +40,7 @@ arcs AS MATERIALIZED (
     SELECT fan AS node, movie AS neighbour FROM likes UNION ALL SELECT movie, fan FROM likes),
 scores_0 AS MATERIALIZED (
     SELECT node, count(*) AS degree, 1 / count(*) OVER () AS score FROM arcs GROUP BY node),
-{",".join(_walk_round(i) for i in range(1, 21))}
+{",".join(_walk_step(i) for i in range(1, 21))}
 SELECT TRY_CAST(node[2:] AS BIGINT) AS movie_id, degree AS fans, score
 FROM scores_20 WHERE node LIKE 'm%'
 """

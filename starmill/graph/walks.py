@@ -7,23 +7,23 @@ from starmill.graph.bipartite import BipartiteGraph, opposite
 from starmill.schemas import MOVIE, USER
 from starmill.storage.scratch import materialize
 
-ROUNDS_PER_TABLE = 5
+STEPS_PER_TABLE = 5
 
 
-def walk_scores(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``score`` and the ``degree`` of every movie after exactly ``rounds`` rounds.
+def walk_scores(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """The PageRank ``score`` and the ``degree`` of every movie after exactly ``steps`` steps.
 
-    The movies' scores depend only on the users' of the round before, and those on the movies' of
-    the round before that. So each round computes one side only, which halves the work.
+    The movies' scores depend only on the users' of the step before, and those on the movies' of
+    the step before that. So each step computes one side only, which halves the work.
     """
     with BipartiteGraph(edges) as graph:
         even_share = 1 / max(graph.node_count, 1)
         score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("degree"))
-        side = USER if rounds % 2 else MOVIE
+        side = USER if steps % 2 else MOVIE
         nodes = graph.degrees(side).withColumn("score", F.lit(even_share))
-        for remaining in reversed(range(rounds)):
+        for remaining in reversed(range(steps)):
             nodes = graph.send(side, nodes, F.count("*").alias("degree"), score.alias("score"))
             side = opposite(side)
-            if remaining % ROUNDS_PER_TABLE == 0:
+            if remaining % STEPS_PER_TABLE == 0:
                 nodes = materialize(nodes)
         return nodes

@@ -1,35 +1,35 @@
 """Linear models of a rating on the columns of the user and movie feature tables."""
 
+import math
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill.concurrency import run_concurrently
 from starmill.features.movies import build_movie_features
 from starmill.features.users import build_user_features
 from starmill.functions.ratings import MAX_STARS, MIN_STARS, clamp_to_scale, is_like
+from starmill.models.linear import LinearFit, LinearModel, fit_ridge
 from starmill.operators.entities import with_both_sides
 from starmill.schemas import ENTITIES, GENRE_FLAGS, MOVIE, USER
-from starmill.storage import files
 from starmill.store.feature_store import FeatureStore
 
 PRIOR_RATINGS = 3
 RIDGE = 1e-4
 
+_SMALLEST_SHARE = 1e-6
+
 
 class FeatureModel(ABC):
     """A model that is saved in a folder together with the feature tables it was trained on.
 
-    Scoring always uses the saved model. Each model needs a folder of its own.
+    Training takes one pass over the rows once the features are built, and scoring always uses the
+    saved model. Each model needs a folder of its own.
     """
 
     output: str
-    fitted_type: type
-    untrained_estimate: float
+    untrained: LinearModel
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -38,23 +38,23 @@ class FeatureModel(ABC):
 
     def fit(self, training: DataFrame, movies: DataFrame) -> None:
         """Build the feature tables from the training rows, train on those rows, and save."""
-        self._features.save_offline(USER, build_user_features(training))
-        self._features.save_offline(MOVIE, build_movie_features(training, movies))
-        if training.isEmpty():
-            return
+        run_concurrently(
+            self._spark,
+            lambda: self._features.save_offline(USER, build_user_features(training)),
+            lambda: self._features.save_offline(MOVIE, build_movie_features(training, movies)),
+        )
         inputs = _model_inputs(own_rating=F.col("rating"))
-        examples = self._with_features(training).select(inputs, self._label().alias("label"))
-        self._estimator().fit(examples).save(self._model_path)
+        fit = fit_ridge(self._with_features(training), inputs, self._label(), RIDGE)
+        model = self._finish(fit) if fit else self.untrained
+        model.save(self._spark, self._model_path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``cold``, true if the user or the movie had no training row, and the estimate."""
-        known = self._with_features(rows)
-        estimate = F.lit(self.untrained_estimate)
-        if files.list_names(self._spark, self._model_path):
-            model = self.fitted_type.load(self._model_path)
-            known, estimate = model.transform(known.select("*", _model_inputs())), self._read()
+        score = LinearModel.load(self._spark, self._model_path).score(_model_inputs())
         cold = F.isnull("user_total_ratings") | F.isnull("movie_total_ratings")
-        return known.select(*rows.columns, cold.alias("cold"), estimate.alias(self.output))
+        return self._with_features(rows).select(
+            *rows.columns, cold.alias("cold"), self._estimate(score).alias(self.output)
+        )
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         return with_both_sides(rows, *(self._features.load_offline(side) for side in ENTITIES))
@@ -64,46 +64,52 @@ class FeatureModel(ABC):
         """What to predict."""
 
     @abstractmethod
-    def _estimator(self) -> Estimator:
-        """The learner."""
+    def _finish(self, fit: LinearFit) -> LinearModel:
+        """The model to keep, from the least-squares fit of the label."""
 
     @abstractmethod
-    def _read(self) -> Column:
-        """The estimate, from the columns that the fitted learner adds."""
+    def _estimate(self, score: Column) -> Column:
+        """The estimate, from the kept model's score."""
 
 
 class RatingRegression(FeatureModel):
     """Predicts the stars that a user will give a movie."""
 
     output = "prediction"
-    fitted_type = LinearRegressionModel
-    untrained_estimate = (MIN_STARS + MAX_STARS) / 2
+    untrained = LinearModel((MIN_STARS + MAX_STARS) / 2, {})
 
     def _label(self) -> Column:
         return F.col("rating")
 
-    def _estimator(self) -> Estimator:
-        return LinearRegression(solver="normal", regParam=RIDGE)
+    def _finish(self, fit: LinearFit) -> LinearModel:
+        return fit.model
 
-    def _read(self) -> Column:
-        return clamp_to_scale(F.col("prediction"))
+    def _estimate(self, score: Column) -> Column:
+        return clamp_to_scale(score)
 
 
 class LikeClassifier(FeatureModel):
-    """Predicts the chance that a user will give a movie four stars or more."""
+    """Predicts the chance that a user will give a movie four stars or more.
+
+    This is linear discriminant analysis. Its log odds are the least-squares fit of the 0/1 label,
+    rescaled (Hastie, Tibshirani and Friedman, 2009), so it needs none of the repeated passes that
+    a logistic regression makes.
+    """
 
     output = "probability"
-    fitted_type = LogisticRegressionModel
-    untrained_estimate = 0.5
+    untrained = LinearModel(0.0, {})
 
     def _label(self) -> Column:
-        return is_like().cast("double")
+        return is_like().cast("byte")
 
-    def _estimator(self) -> Estimator:
-        return LogisticRegression(family="binomial", regParam=RIDGE, maxIter=20, tol=1e-4)
+    def _finish(self, fit: LinearFit) -> LinearModel:
+        liked = min(max(fit.label_mean, _SMALLEST_SHARE), 1 - _SMALLEST_SHARE)
+        between_the_classes = liked + fit.explained * (0.5 - liked)
+        slope = 1 / (max(1 - fit.explained, _SMALLEST_SHARE) * liked * (1 - liked))
+        return fit.model.rescaled(slope, math.log(liked / (1 - liked)) - slope * between_the_classes)
 
-    def _read(self) -> Column:
-        return vector_to_array(F.col("probability"))[1]
+    def _estimate(self, score: Column) -> Column:
+        return 1 / (1 + F.exp(-score))
 
 
 def area_under_roc(scored: DataFrame, decimals: int = 5) -> float | None:
@@ -120,8 +126,8 @@ def area_under_roc(scored: DataFrame, decimals: int = 5) -> float | None:
     return wins.agg(F.try_divide(F.sum("wins"), F.sum("likes") * F.sum("others"))).head()[0]
 
 
-def _model_inputs(own_rating: Column | None = None) -> Column:
-    """The ``features`` vector, without nulls, from the feature columns.
+def _model_inputs(own_rating: Column | None = None) -> dict[str, Column]:
+    """The inputs by name, without nulls, from the feature columns.
 
     A training row's own rating is taken out of the means. Otherwise the mean of a movie rated
     once would be the label itself, and the model would learn to trust such means.
@@ -141,5 +147,4 @@ def _model_inputs(own_rating: Column | None = None) -> Column:
     inputs["active_time"] = F.log1p("user_activity_span_days")
     inputs["years_after_2000"] = F.when(year.between(1880, 2100), year - 2000)
     inputs.update({flag: F.col(f"movie_{flag}") for flag in GENRE_FLAGS})
-    numbers = F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs.values()))
-    return array_to_vector(numbers).alias("features")
+    return {name: F.zeroifnull(value) for name, value in inputs.items()}

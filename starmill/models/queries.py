@@ -16,7 +16,7 @@ from starmill.models.rating_factors import FactorRatingModel, select_settings
 from starmill.models.segments import segment_users
 from starmill.models.tag_genres import TagGenreModel, tagged_movies
 from starmill.models.two_stage import recommend_in_two_stages
-from starmill.recommend.interactions import fan_counts, liked_movies, likes_among, seen_movies
+from starmill.recommend.interactions import Interactions, fan_counts, liked_movies
 from starmill.recommend.publishing import publish_lists, published_lists
 from starmill.sources.tables import read_table, read_tables
 from starmill.storage.scratch import materialize, work_folder
@@ -43,9 +43,9 @@ def factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten published recommendations per user, from the likes in four fifths of the ratings."""
     folder = work_folder(spark, "like-factors")
     ratings = read_table(spark, data_dir, "ratings")
-    seen = seen_movies(ratings.where(~holdout.every_fifth_second()))
-    factors = fit_like_factors(likes_among(seen)).save(folder)
-    return _published(spark, recommend_from_factors(factors, seen))
+    history = Interactions.of(ratings.where(~holdout.every_fifth_second()))
+    factors = fit_like_factors(history.likes).save(folder)
+    return _published(spark, recommend_from_factors(factors, history.seen))
 
 
 def two_stage_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

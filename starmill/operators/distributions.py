@@ -19,7 +19,9 @@ def histogram(table: DataFrame, value: Column, bins: int) -> DataFrame:
     x = F.col("x")
     values = table.select(value.cast("double").alias("x")).where(F.abs(x) < float("inf"))
     margin = F.when(F.min(x) == F.max(x), 0.5).otherwise(0.0)
-    span = values.agg(
+    # The range is taken from the counts, which Spark computes once if both uses need ``n``.
+    counts = values.groupBy(x).agg(F.count("*").alias("n")).where(F.col("n") > 0)
+    span = counts.agg(
         F.struct(
             F.coalesce(F.min(x) - margin, F.lit(0.0)).alias("lo"),
             F.coalesce(F.max(x) + margin, F.lit(1.0)).alias("hi"),
@@ -40,9 +42,7 @@ def histogram(table: DataFrame, value: Column, bins: int) -> DataFrame:
         .otherwise(guess)
     )
     filled = (
-        values.groupBy(x)
-        .agg(F.count("*").alias("n"))
-        .withColumn("span", span)
+        counts.withColumn("span", span)
         .withColumn("guess", F.least(F.floor(F.try_divide(x - lo, step)), F.lit(bins - 1)))
         .select(corrected.alias("bin"), "n")
     )
@@ -70,7 +70,7 @@ def exact_medians(table: DataFrame, group: Sequence[str], value: str) -> DataFra
     cumulative = running(counts.withColumn("upto", F.col("count")), group, [value], {"upto": F.sum})
     in_the_middle = F.col("size").between(2 * (F.col("upto") - F.col("count")), 2 * F.col("upto"))
     return (
-        lookup_join(cumulative, sizes, group, "inner")
+        lookup_join(cumulative, sizes, group, "inner", keys_from=counts)
         .where(in_the_middle)
         .groupBy(*group)
         .agg(F.avg(value).alias("median"))
@@ -90,7 +90,7 @@ def ks_distances(
     cumulative = running(counts, group, ["x"], {"a": F.sum, "b": F.sum})
     gap = F.abs(F.try_divide("a", "a_size") - F.try_divide("b", "b_size"))
     return (
-        lookup_join(cumulative, sizes, group, "inner")
+        lookup_join(cumulative, sizes, group, "inner", keys_from=counts)
         .groupBy(*group)
         .agg(F.max(gap).alias("ks_distance"))
     )

@@ -26,7 +26,9 @@ def entity_row_counts(table: DataFrame) -> DataFrame:
 
 def with_both_sides(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the columns of a user table and a movie table, prefixed by ``user_`` and ``movie_``."""
+    joined = rows
     for side, table in zip(ENTITIES, (users, movies)):
         names = {name: f"{side.name}_{name}" for name in table.columns if name != side.id_column}
-        rows = lookup_join(rows, table.withColumnsRenamed(names), side.id_column)
-    return rows
+        prefixed = table.withColumnsRenamed(names)
+        joined = lookup_join(joined, prefixed, side.id_column, keys_from=rows)
+    return joined

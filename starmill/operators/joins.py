@@ -12,57 +12,75 @@ SALT = "_salt"
 MAX_HOT_KEYS = 1_000
 MAX_PIECES = 4_096
 ROWS_PER_PIECE = 5_000
+SAMPLES_PER_PIECE = 25
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to the ``dimension`` rows of their key: left, inner, semi or anti.
 
-    A small dimension is broadcast. Otherwise each hot key's facts are split into pieces, and
-    only that key's dimension rows are repeated, once per piece.
+    A dimension within the broadcast limit is broadcast. Otherwise each hot key's facts are split
+    into pieces, and only that key's dimension rows are repeated, once per piece.
+
+    Finding the hot keys takes a pass over the key columns. If ``facts`` is costly to compute,
+    ``keys_from`` can name a cheaper table in which the keys are spread alike.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = hot_keys(facts, keys)
-    salted = split_hot_keys(facts, hot, keys)
-    return salted.join(repeat_hot_keys(dimension, hot, keys), [*keys, SALT], how).drop(SALT)
-
-
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent keys, with the number of pieces to split each into.
-
-    The result has at most ``MAX_HOT_KEYS`` rows and so is safe to broadcast. Any key that it
-    leaves out holds less than a thousandth of the rows, and is joined unsplit.
-    """
-    counts = facts.groupBy(*keys).count().where(F.col("count") > ROWS_PER_PIECE)
-    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
-    return (
-        counts.orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), pieces.alias("_pieces"))
-    )
+    hot = HotKeys(facts if keys_from is None else keys_from, keys)
+    if not hot.count:
+        return facts.join(dimension, keys, how)
+    return hot.split(facts).join(hot.repeat(dimension), [*keys, SALT], how).drop(SALT)
 
 
-def split_hot_keys(facts: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the piece that each fact falls in.
+class HotKeys:
+    """The most frequent keys of a table, each with the number of pieces to split it into.
 
-    The input partition enters the hash so that exact copies of a row are spread too. Nothing
-    random does, so a task that is run again sends every row where it went before.
+    They are estimated once, from a sample, and affect only how rows are spread over tasks. There
+    are at most ``MAX_HOT_KEYS``, so they are safe to broadcast. Any other key holds less than a
+    thousandth of the rows and is joined in one piece.
     """
-    piece = bucket_of(F.col("_pieces"), F.spark_partition_id(), *facts.columns)
-    salt = F.coalesce(piece, F.lit(0))
-    return _with_pieces(facts, hot, keys).select(*facts.columns, salt.alias(SALT))
-
-
-def repeat_hot_keys(dimension: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row once per piece of its key."""
-    last = F.coalesce(F.col("_pieces") - 1, F.lit(0)).cast("int")
-    salt = F.explode(F.sequence(F.lit(0), last))
-    return _with_pieces(dimension, hot, keys).select(*dimension.columns, salt.alias(SALT))
-
 
-def _with_pieces(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    return table.join(F.broadcast(hot), same_key, "left")
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        share = min(1.0, SAMPLES_PER_PIECE / ROWS_PER_PIECE)
+        pieces = F.ceil(F.col("count") / (share * ROWS_PER_PIECE))
+        found = (
+            table.select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
+            .sample(share, seed=0)
+            .groupBy(*(f"_hot_{key}" for key in keys))
+            .count()
+            .where(pieces > 1)
+            .orderBy(F.desc("count"))
+            .limit(MAX_HOT_KEYS)
+            .withColumn("_pieces", F.least(pieces, F.lit(MAX_PIECES)).cast("int"))
+            .drop("count")
+            .toArrow()
+        )
+        self.count = len(found)
+        self._keys = keys
+        self._pieces = table.sparkSession.createDataFrame(found)
+
+    def split(self, facts: DataFrame) -> DataFrame:
+        """Add the piece that each fact falls in.
+
+        The input partition enters the hash so that exact copies of a row are spread too. Nothing
+        random does, so a task that is run again sends every row where it went before.
+        """
+        piece = bucket_of(F.col("_pieces"), F.spark_partition_id(), *facts.columns)
+        salt = F.coalesce(piece, F.lit(0))
+        return self._with_pieces(facts).select(*facts.columns, salt.alias(SALT))
+
+    def repeat(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row once per piece of its key."""
+        salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0))))
+        return self._with_pieces(dimension).select(*dimension.columns, salt.alias(SALT))
+
+    def _with_pieces(self, table: DataFrame) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys]
+        return table.join(F.broadcast(self._pieces), same_key, "left")

@@ -6,7 +6,7 @@ times ``first_ts`` and ``last_ts``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmill.functions.ratings import stars
@@ -47,6 +47,23 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], *extra: Column) -
     )
 
 
+def accumulate_summaries(summaries: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Merge each summary with those before it in a window that holds few summaries."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_n, own_total = F.col("n"), F.col("total")
+    n, total = F.sum(own_n).over(so_far), F.sum(own_total).over(so_far)
+    gap = F.try_divide(own_total, own_n) - F.try_divide(total - own_total, n - own_n)
+    added = F.col("m2") + F.coalesce(F.pow(gap, 2) * own_n * F.try_divide(n - own_n, n), F.lit(0.0))
+    counted = summaries.withColumns({"n": n, "total": total, "m2": added})
+    return counted.withColumns(
+        {
+            "m2": F.sum("m2").over(so_far),
+            "first_ts": F.min("first_ts").over(so_far),
+            "last_ts": F.max("last_ts").over(so_far),
+        }
+    )
+
+
 def as_statistics(summaries: DataFrame, mean_column: str) -> DataFrame:
     """Turn ``n``, ``total`` and ``m2`` into the mean, ``rating_std`` and ``total_ratings``."""
     n = F.col("n")

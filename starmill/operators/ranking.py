@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmill.storage.scratch import materialize
 
 Order = Sequence[Column | str]
+Measures = Mapping[str, Callable[[str], Column]]
 
 
 def top_k(table: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -27,12 +28,7 @@ def first_rows(table: DataFrame, order: Order, k: int) -> DataFrame:
     return table.orderBy(*order).limit(k).select(place.alias("pos"), *table.columns)
 
 
-def running(
-    table: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    measures: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
+def running(table: DataFrame, group: Sequence[str], order: Order, measures: Measures) -> DataFrame:
     """Replace each measure by its sum, minimum or maximum over the group's rows so far.
 
     A plain window would sort a whole group in one task. Here the rows are cut into even,
@@ -40,23 +36,11 @@ def running(
     hands it one carry row with the aggregates so far, and the window stays inside a slice.
     Rows that tie in ``order`` share a slice, so the order should end in something unique.
     """
-    # Range boundaries come from a sample; storing the slices pins them for both uses below.
+    # Range boundaries come from a sample; storing the slices pins them for all uses below.
     sliced = materialize(
         table.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
-    slice_totals = sliced.groupBy(*group, "_slice").agg(
-        *(combine(name).alias(name) for name, combine in measures.items())
-    )
-    earlier = (
-        Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carries = slice_totals.select(
-        *group,
-        "_slice",
-        *(combine(name).over(earlier).alias(name) for name, combine in measures.items()),
-        (F.count("*").over(earlier) > 0).alias("_carry"),
-    ).where("_carry")
-
+    carries = _carries(sliced, group, measures)
     so_far = (
         Window.partitionBy(*group, "_slice")
         .orderBy(F.desc_nulls_last("_carry"), *order)
@@ -74,3 +58,24 @@ def numbered(table: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Every row with its place in its group, from 1, in ``pos``. No group means the whole table."""
     ones = table.select(F.lit(1).cast("long").alias("pos"), *table.columns)
     return running(ones, group, order, {"pos": F.sum})
+
+
+def _carries(sliced: DataFrame, group: Sequence[str], measures: Measures) -> DataFrame:
+    """For each slice that continues a group, the aggregates of the group's earlier slices."""
+    if group:
+        # Only a slice's first group can be continued, which leaves one row per slice to broadcast.
+        openers = sliced.groupBy("_slice").agg(F.min(F.struct(*group)).alias("_opener"))
+        opens_a_slice = [F.col(name).eqNullSafe(F.col(f"_opener.{name}")) for name in group]
+        sliced = sliced.join(F.broadcast(openers.select("_opener")), opens_a_slice, "left_semi")
+    slice_totals = sliced.groupBy(*group, "_slice").agg(
+        *(combine(name).alias(name) for name, combine in measures.items())
+    )
+    earlier = (
+        Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return slice_totals.select(
+        *group,
+        "_slice",
+        *(combine(name).over(earlier).alias(name) for name, combine in measures.items()),
+        (F.count("*").over(earlier) > 0).alias("_carry"),
+    ).where("_carry")

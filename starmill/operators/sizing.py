@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MIN_TASK_BYTES = 2**18
 FULL_TASK_BYTES = 2**24
+BUCKET_BYTES = 2**22
+MAX_BUCKETS = 2**30
 
 
 def planned_bytes(table: DataFrame) -> int:
@@ -27,13 +29,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return planned_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives to its largest shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(table: DataFrame) -> int:
     """How many tasks to spread work on this table over, where Spark cannot adapt it by itself.
 
     Enough to use every core and to keep tasks small, up to the session's shuffle partitions.
     """
     spark = table.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(spark)
     size = min(planned_bytes(table), most * FULL_TASK_BYTES)
     busy_cores = min(spark.sparkContext.defaultParallelism, size / MIN_TASK_BYTES)
     return min(most, math.ceil(max(1, busy_cores, size / FULL_TASK_BYTES)))
+
+
+def bucket_count(table: DataFrame) -> int:
+    """How many hash buckets to cut a stored table into, so that each fits in a task's memory."""
+    return max(task_count(table), min(-(-planned_bytes(table) // BUCKET_BYTES), MAX_BUCKETS))

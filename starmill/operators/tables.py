@@ -20,17 +20,20 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def upsert(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """For each key, the row of the last table that holds it. Keys are unique within a table.
 
-    The first table is usually far larger than the changes that follow it. It only passes through
-    an anti join, which needs no shuffle as long as the changed keys are few.
+    This is a single anti join against the keys of the later tables. The first table is usually far
+    larger than the changes that follow it, and no row is shuffled while the changed keys are few.
     """
-    base, *changes = tables
-    if not changes:
-        return base
-    changed = changes[0]
-    if len(changes) > 1:
-        numbered = union_all(t.withColumn("_order", F.lit(i)) for i, t in enumerate(changes))
-        changed = latest_per_key(numbered, keys, ["_order"]).drop("_order")
-    return base.join(changed, list(keys), "left_anti").unionByName(changed).select(*base.columns)
+    *older, newest = tables
+    if not older:
+        return newest
+    rows = union_all(table.withColumn("_order", F.lit(i)) for i, table in enumerate(older))
+    later_keys = union_all(
+        table.select(*(F.col(key).alias(f"_later_{key}") for key in keys), F.lit(i).alias("_later"))
+        for i, table in enumerate(tables[1:], start=1)
+    )
+    same_key = [F.col(key) == F.col(f"_later_{key}") for key in keys]
+    superseded = [*same_key, F.col("_order") < F.col("_later")]
+    return rows.join(later_keys, superseded, "left_anti").drop("_order").unionByName(newest)
 
 
 def latest_per_key(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.concurrency import map_concurrently
+from starmill.concurrency import map_concurrently, run_concurrently
 from starmill.operators.tables import union_all
 from starmill.profiling import overview
 from starmill.schemas import MOVIE, USER
@@ -48,18 +48,23 @@ def explore(
 def report_tables(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The report's tables by name, from the ``ratings``, ``movies`` and ``tags`` inputs."""
     ratings = inputs["ratings"]
-    activity = materialize(overview.row_counts(ratings, USER))
-    popularity = materialize(overview.row_counts(ratings, MOVIE))
+    activity, popularity, distribution, genre_counts = run_concurrently(
+        ratings.sparkSession,
+        lambda: materialize(overview.row_counts(ratings, USER)),
+        lambda: materialize(overview.row_counts(ratings, MOVIE)),
+        lambda: overview.rating_counts(ratings),
+        lambda: overview.genre_token_counts(inputs["movies"]),
+    )
     return {
         "metrics": _metrics(inputs, activity, popularity),
         "previews": overview.previews(inputs),
-        "rating_distribution": overview.rating_counts(ratings),
+        "rating_distribution": distribution,
         "rating_histogram": overview.rating_bins(ratings),
         "user_activity_histogram": overview.row_count_bins(activity, overview.USER_ACTIVITY_CAP),
         "movie_popularity_histogram": overview.row_count_bins(
             popularity, overview.MOVIE_POPULARITY_CAP
         ),
-        "genre_counts": overview.genre_token_counts(inputs["movies"]),
+        "genre_counts": genre_counts,
     }
 
 

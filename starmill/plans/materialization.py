@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.concurrency import run_concurrently
 from starmill.features.movies import build_movie_features
 from starmill.features.users import build_user_features
 from starmill.schemas import ENTITIES, MOVIE, USER
@@ -27,8 +28,11 @@ def materialize_from_csv(
     The typed inputs and the rejected records are kept under ``<store_root>/inputs``. A run that
     stopped can simply be started again; with the same ``run_id`` it skips the completed steps.
     """
-    ratings = load_csv(spark, ratings_paths, RATINGS_CSV, f"{store_root}/inputs/ratings", run_id)
-    movies = load_csv(spark, movies_paths, MOVIES_CSV, f"{store_root}/inputs/movies", run_id)
+    ratings, movies = run_concurrently(
+        spark,
+        lambda: load_csv(spark, ratings_paths, RATINGS_CSV, f"{store_root}/inputs/ratings", run_id),
+        lambda: load_csv(spark, movies_paths, MOVIES_CSV, f"{store_root}/inputs/movies", run_id),
+    )
     store = FeatureStore(spark, store_root)
     refresh_store(store, ratings.accepted, movies.accepted, POSITION, run_id)
 

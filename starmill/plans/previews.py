@@ -9,8 +9,8 @@ from starmill.features.movies import build_movie_features
 from starmill.features.users import build_user_features
 from starmill.operators.ranking import first_rows
 from starmill.schemas import MOVIE, USER, Entity
-from starmill.sources.csv_files import MOVIES_CSV, POSITION, RATINGS_CSV, load_csv
-from starmill.storage.scratch import materialize, work_folder
+from starmill.sources.csv_files import MOVIES_CSV, POSITION, RATINGS_CSV, read_accepted
+from starmill.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -21,8 +21,8 @@ def preview_users(
     spark: SparkSession, ratings_paths: str | Sequence[str], rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Build user features from CSV, log their number and types, and return the first users."""
-    ratings = load_csv(spark, ratings_paths, RATINGS_CSV, work_folder(spark, "ratings"))
-    return _preview(USER, build_user_features(ratings.accepted), ["user_id"], rows)
+    features = build_user_features(read_accepted(spark, ratings_paths, RATINGS_CSV))
+    return _preview(USER, features, ["user_id"], rows)
 
 
 def preview_movies(
@@ -32,9 +32,10 @@ def preview_movies(
     rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """Build movie features from CSV, log their number and types, and return the first rows."""
-    ratings = load_csv(spark, ratings_paths, RATINGS_CSV, work_folder(spark, "ratings"))
-    movies = load_csv(spark, movies_paths, MOVIES_CSV, work_folder(spark, "movies"))
-    features = build_movie_features(ratings.accepted, movies.accepted)
+    features = build_movie_features(
+        read_accepted(spark, ratings_paths, RATINGS_CSV),
+        read_accepted(spark, movies_paths, MOVIES_CSV),
+    )
     return _preview(MOVIE, features, ["movie_id", POSITION], rows)
 
 

@@ -23,8 +23,9 @@ from starmill.store.reports import served_contents
 def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving store after running the main job on the CSV exports."""
     store = _restored_store(spark, data_dir)
+    version_before = store.serving.version()
     materialize_from_csv(spark, *_exports(spark, data_dir, "ratings_csv", "movies_csv"), store.root)
-    return served_contents(store, ENTITIES).select(
+    return served_contents(store.serving, version_before, ENTITIES).select(
         "store_key",
         "refreshed",
         F.coalesce(USER.mean_column, MOVIE.mean_column).alias("avg_rating"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.concurrency import map_concurrently
 from starmill.features.queries import movie_features, user_features
 from starmill.quality import feature_tables, inputs, serving
 from starmill.schemas import USER
@@ -50,4 +51,5 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [materialize(build(spark, data_dir)) for build in (user_features, movie_features)]
+    tables = user_features(spark, data_dir), movie_features(spark, data_dir)
+    return map_concurrently(spark, materialize, tables)

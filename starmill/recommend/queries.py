@@ -6,7 +6,7 @@ from starmill.functions.time import START_OF_2024
 from starmill.recommend.co_likes import co_like_recommendations, co_liked_movies
 from starmill.recommend.evaluation import backtest
 from starmill.recommend.genres import genre_taste_recommendations, similar_by_genres
-from starmill.recommend.interactions import liked_movies, seen_movies
+from starmill.recommend.interactions import Interactions, liked_movies
 from starmill.recommend.popular import most_liked_unseen
 from starmill.recommend.similar_users import similar_user_pairs
 from starmill.sources.tables import read_table, read_tables
@@ -32,18 +32,18 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_popular_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten most liked catalog movies that they have not rated."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return most_liked_unseen(seen_movies(ratings), movies=movies)
+    return most_liked_unseen(Interactions.of(ratings), movies=movies)
 
 
 def recommend_by_genre_taste(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, ten unseen movies whose genres match those of the movies they like."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return genre_taste_recommendations(seen_movies(ratings), movies)
+    return genre_taste_recommendations(Interactions.of(ratings), movies)
 
 
 def recommend_by_co_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, ten unseen movies that are often liked together with those they like."""
-    return co_like_recommendations(seen_movies(read_table(spark, data_dir, "ratings")))
+    return co_like_recommendations(Interactions.of(read_table(spark, data_dir, "ratings")))
 
 
 def evaluate_popular_ranking(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.sources.csv_files import MOVIES_CSV, RATINGS_CSV, TAGS_CSV
+from starmill.sources.csv_files import MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
 from starmill.sources.tables import read_table
 from starmill.storage.scratch import work_folder
 
@@ -13,26 +13,23 @@ ARCHIVE_LAYOUTS = {"ratings_csv": RATINGS_CSV, "movies_csv": MOVIES_CSV, "tags_c
 _IDS_PER_PARTITION = 2**33
 
 
-def restore_files(records: DataFrame, header: str, folder: str) -> None:
-    """Write archived records to a new folder as CSV files that each begin with ``header``.
+def restore_files(records: DataFrame, layout: CsvLayout, folder: str) -> None:
+    """Write archived records to a new folder as CSV files that each begin with the header.
 
-    The files are of even size whatever the original ones were, and hold the records in their
-    original order when taken by name.
+    Each task writes one file, however large the original ones were. Only an ordered export takes
+    a shuffle, after which its files hold the records in their original order when taken by name.
     """
     text = F.col("raw_text")
+    records = records.where(text != layout.header)
+    if layout.ordered:
+        records = records.repartitionByRange("record_id").sortWithinPartitions("record_id")
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    (
-        records.where(text != header)
-        .repartitionByRange("record_id")
-        .sortWithinPartitions("record_id")
-        .select(F.concat_ws("\n", F.when(opens_file, header), text))
-        .write.option("maxRecordsPerFile", 0)
-        .text(folder)
-    )
+    lines = records.select(F.concat_ws("\n", F.when(opens_file, layout.header), text))
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def restore_export(spark: SparkSession, data_dir: str, name: str) -> str:
     """Restore one of a data folder's archived exports to a work folder, and return its path."""
     folder = work_folder(spark, name)
-    restore_files(read_table(spark, data_dir, name), ARCHIVE_LAYOUTS[name].header, folder)
+    restore_files(read_table(spark, data_dir, name), ARCHIVE_LAYOUTS[name], folder)
     return folder

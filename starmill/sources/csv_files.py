@@ -104,6 +104,11 @@ def load_csv(
     )
 
 
+def read_accepted(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
+    """The well-formed records, for a job that reads them only once and keeps no quarantine."""
+    return read_csv(spark, paths, layout).where(F.isnull("rejected_text")).drop("rejected_text")
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
     """One row per record other than headers and empty lines.
 

@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and its parents. Fails if the file exists."""
     file_system, location = _resolve(spark, path)

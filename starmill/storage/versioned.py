@@ -18,13 +18,14 @@ from starmill.storage import files
 
 Merge = Callable[[Sequence[DataFrame]], DataFrame]
 
-_REPLACE, _ADD = "replace", "add"
-
 
 class Commit(NamedTuple):
-    """One completed write. Its marker is named by its number and these fields, joined by dots."""
+    """One completed write: the table becomes its oldest ``keeps`` parts, followed by ``part``.
+
+    The marker is named by the write's number and these fields, joined by dots.
+    """
 
-    mode: str
+    keeps: int
     part: str
     label: str
 
@@ -32,9 +33,10 @@ class Commit(NamedTuple):
 class VersionedTable:
     """A table made of its last replacement and the parts added since.
 
-    ``merge`` turns those parts, oldest first, into the table's rows. Adding a part thus costs
-    only as much as the part, and once there are more than ``max_parts`` they are merged into a
-    new replacement. Without ``merge`` the table is simply all its parts' rows.
+    ``merge`` turns consecutive parts, oldest first, into the rows that they stand for. Adding a
+    part thus costs only as much as the part. Once there are more than ``max_parts``, the newest
+    are merged into one; a large old part is rewritten only when as much again has been added.
+    Without ``merge`` the table is simply all its parts' rows.
 
     A write may carry a label. A second write with the same label is skipped, which makes it safe
     to replay a batch or restart a job.
@@ -52,13 +54,16 @@ class VersionedTable:
 
     def commits(self) -> list[Commit]:
         """All completed writes, oldest first."""
+        commits = self._commits
         while True:
             # Markers never change, so after the first listing only the next number is looked for.
-            unseen = f"{len(self._commits):010d}.*" if self._commits else "[0-9]*"
+            unseen = f"{len(commits):010d}.*" if commits else "[0-9]*"
             markers = files.list_names(self.spark, f"{self.root}/_commits/{unseen}")
             if not markers:
-                return list(self._commits)
-            self._commits += [Commit(*marker.split(".")[1:]) for marker in markers]
+                self._commits = commits
+                return list(commits)
+            fields = (marker.split(".") for marker in markers)
+            commits = commits + [Commit(int(keeps), *rest) for _, keeps, *rest in fields]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -66,34 +71,43 @@ class VersionedTable:
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has completed."""
+        if not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"Labels may hold only letters, digits, _ and -: {label!r}")
         return bool(label) and any(commit.label == label for commit in self.commits())
 
+    def live_parts(self) -> list[str]:
+        """The parts that make up the table as of now, oldest first."""
+        parts = []
+        for commit in self.commits():
+            parts[commit.keeps :] = [commit.part]
+        return parts
+
     def read(self, or_empty: str | None = None) -> DataFrame:
         """The table as of now; later writes do not affect the returned DataFrame.
 
         A table that was never written is an error, unless ``or_empty`` gives a schema for it.
         """
-        parts = _live_parts(self.commits())
+        parts = self.live_parts()
         if not parts and or_empty:
             return self.spark.createDataFrame([], or_empty).limit(0)
         if not parts:
             raise FileNotFoundError(f"No table has been saved at {self.root}")
-        if self._merge is None or len(parts) == 1:
-            return self.read_parts(*parts)
-        return self._merge([self.read_parts(part) for part in parts])
+        return self._merged(parts)
 
     def read_parts(self, *parts: str) -> DataFrame:
         """The rows of the given parts, unmerged."""
         schema = self._schemas.get(parts[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(f"{self.root}/{part}" for part in parts))
+        rows = reader.parquet(*(f"{self.root}/{part}" for part in parts))
+        self._schemas[parts[-1]] = rows.schema
+        return rows
 
     def replace(
         self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return the table as stored."""
         if not self.has_label(label):
-            self._mark(Commit(_REPLACE, self.stage(rows, partition_by), label))
+            self._mark(Commit(0, self.stage(rows, partition_by), label))
         return self.read()
 
     def add(self, rows: DataFrame, label: str = "") -> None:
@@ -101,9 +115,24 @@ class VersionedTable:
         if not self.has_label(label):
             self.commit(self.stage(rows), label)
 
+    def add_each(self, rows: DataFrame, label_column: str) -> list[str]:
+        """Add one part per value of a column, labelled with it, and return the labels in order.
+
+        All parts are written in one pass over ``rows`` and then committed one after the other.
+        """
+        prefix = _new_part_name()
+        labelled = rows.withColumn(prefix, rows[label_column].cast("string"))
+        labelled.write.parquet(self.root, mode="append", partitionBy=prefix)
+        parts = files.list_names(self.spark, f"{self.root}/{prefix}=*")
+        labels = [part.removeprefix(f"{prefix}=") for part in parts]
+        for part, label in zip(parts, labels):
+            self._schemas[part] = rows.schema
+            self.commit(part, label)
+        return labels
+
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a part that readers do not see until it is committed, and return its name."""
-        part = f"part-{uuid.uuid4().hex}"
+        part = _new_part_name()
         rows.write.parquet(f"{self.root}/{part}", partitionBy=list(partition_by) or None)
         self._schemas[part] = rows.schema
         return part
@@ -112,23 +141,33 @@ class VersionedTable:
         """Add a staged part to the table."""
         if self.has_label(label):
             return
-        self._mark(Commit(_ADD, part, label))
-        if self._merge and len(_live_parts(self.commits())) > self._max_parts:
-            self.replace(self.read())
+        earlier = self.live_parts()
+        self._mark(Commit(len(earlier), part, label))
+        if self._merge and len(earlier) >= self._max_parts:
+            self._merge_newest([*earlier, part])
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded and unfinished writes, for a retention job to expire."""
-        live = set(_live_parts(self.commits()))
+        live = set(self.live_parts())
         parts = files.list_names(self.spark, f"{self.root}/part-*")
         return [f"{self.root}/{part}" for part in parts if part not in live]
 
+    def _merged(self, parts: Sequence[str]) -> DataFrame:
+        if self._merge is None or len(parts) == 1:
+            return self.read_parts(*parts)
+        return self._merge([self.read_parts(part) for part in parts])
+
+    def _merge_newest(self, parts: Sequence[str]) -> None:
+        sizes = [files.total_bytes(self.spark, f"{self.root}/{part}") for part in parts]
+        keeps = 0
+        while keeps < len(parts) - 2 and sizes[keeps] > sum(sizes[keeps + 1 :]):
+            keeps += 1
+        self._mark(Commit(keeps, self.stage(self._merged(parts[keeps:])), ""))
+
     def _mark(self, commit: Commit) -> None:
-        if not re.fullmatch(r"[\w-]*", commit.label):
-            raise ValueError(f"Labels may hold only letters, digits, _ and -: {commit.label!r}")
-        marker = ".".join([f"{len(self.commits()):010d}", *commit])
+        marker = ".".join([f"{len(self.commits()):010d}", *map(str, commit)])
         files.create_marker(self.spark, f"{self.root}/_commits/{marker}")
 
 
-def _live_parts(commits: list[Commit]) -> list[str]:
-    start = max((i for i, commit in enumerate(commits) if commit.mode == _REPLACE), default=0)
-    return [commit.part for commit in commits[start:]]
+def _new_part_name() -> str:
+    return f"part-{uuid.uuid4().hex}"

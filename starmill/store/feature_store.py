@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.payloads import encode_payload, entity_key
+from starmill.functions.payloads import encode_payload, entity_key, has_prefix
 from starmill.schemas import Entity
 from starmill.storage.scratch import materialize
 from starmill.storage.versioned import VersionedTable
@@ -23,6 +23,7 @@ class FeatureStore:
         self._spark = spark
         self.root = root
         self.serving = ServingStore(spark, f"{root}/serving", audit)
+        self._snapshots: dict[str, VersionedTable] = {}
 
     def save(
         self, entity: Entity, features: DataFrame, order_by: str | None = None, run_id: str = ""
@@ -61,19 +62,25 @@ class FeatureStore:
         return look_up(requests, self.serving.entries(), entity, fields)
 
     def out_of_step(self, entity: Entity) -> DataFrame:
-        """The keys of the offline snapshot that the serving store lacks or serves differently."""
+        """The keys of the offline snapshot that the serving store lacks or serves differently.
+
+        Values are compared by their 64-bit hashes, so that no payload is shuffled.
+        """
         snapshot = self.load_offline(entity)
         expected = snapshot.select(
             entity_key(entity.name, entity.id_column).alias("store_key"),
-            encode_payload(snapshot.columns).alias("expected"),
+            F.xxhash64(encode_payload(snapshot.columns)).alias("expected"),
         )
+        entries = self.serving.entries().where(has_prefix(entity.name))
+        served = entries.select("store_key", F.xxhash64("payload").alias("served"))
         return (
-            expected.join(self.serving.entries(), "store_key", "left")
+            expected.join(served, "store_key", "left")
             .groupBy("store_key")
-            .agg(F.count_if(F.col("expected") == F.col("payload")).alias("rows_served"))
+            .agg(F.count_if(F.col("expected") == F.col("served")).alias("rows_served"))
             .where(F.col("rows_served") == 0)
             .select("store_key")
         )
 
     def _snapshot(self, entity: Entity) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self.root}/offline/{entity.name}_features")
+        path = f"{self.root}/offline/{entity.name}_features"
+        return self._snapshots.setdefault(entity.name, VersionedTable(self._spark, path))

@@ -19,18 +19,27 @@ def stored_records(entries: DataFrame, entity: Entity, fields: Sequence[str] = (
     return with_payload_fields(entries.where(has_prefix(entity.name)), types).drop("payload")
 
 
-def look_up(
-    requests: DataFrame, entries: DataFrame, entity: Entity, fields: Sequence[str] = ()
+def requested_records(
+    requests: DataFrame, entries: DataFrame, entity: Entity, fields: Sequence[str]
 ) -> DataFrame:
-    """Add ``found`` and the stored ``fields``, by default all features, to every request.
+    """The id, a true ``found`` and the decoded ``fields`` of the entries that are asked for.
 
-    Only entries that are asked for are decoded, and each once however often it is asked for.
+    No other entry is decoded, and each only once however often it is asked for.
     """
+    ids = requests.select(entity.id_column).distinct()
+    keys = ids.select(entity_key(entity.name, entity.id_column).alias("store_key"))
+    records = stored_records(entries.join(keys, "store_key", "left_semi"), entity, fields)
+    own_id = F.substring_index("store_key", ":", -1).try_cast("long")
+    return records.select(own_id.alias(entity.id_column), F.lit(True).alias("found"), *fields)
+
+
+def look_up(
+    requests: DataFrame, entries: DataFrame, entity: Entity, fields: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``found`` and the stored ``fields``, by default all features, to every request."""
     fields = list(fields or entity.features)
-    keyed = requests.withColumn("store_key", entity_key(entity.name, entity.id_column))
-    asked_for = entries.join(keyed.select("store_key").distinct(), "store_key", "left_semi")
-    records = stored_records(asked_for, entity, fields).withColumn("found", F.lit(True))
-    return lookup_join(keyed, records, "store_key").select(
+    records = requested_records(requests, entries, entity, fields)
+    return lookup_join(requests, records, entity.id_column).select(
         *requests.columns, present("found").alias("found"), *fields
     )
 

@@ -11,7 +11,7 @@ from starmill.sources.tables import distinct_events, read_table, read_tables
 from starmill.storage.scratch import work_folder
 from starmill.store.feature_store import FeatureStore
 from starmill.store.lookups import daily_hit_rates, look_up
-from starmill.store.reports import save_outcome
+from starmill.store.reports import served_contents, with_actions
 from starmill.store.serving import ServingStore
 
 
@@ -69,8 +69,9 @@ def _save(spark: SparkSession, data_dir: str, entity: Entity, features: DataFram
     entries_before = read_table(spark, data_dir, "online_store")
     store = FeatureStore(spark, work_folder(spark, "store"))
     store.serving.restore(entries_before)
+    version_before = store.serving.version()
     store.save(entity, features)
-    return save_outcome(store, entity, entries_before)
+    return with_actions(served_contents(store.serving, version_before, [entity]), entries_before)
 
 
 def _look_up(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -1,48 +1,36 @@
-"""What a feature store holds after a save."""
+"""What a serving store holds after a save."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.payloads import entity_key, with_payload_fields
-from starmill.functions.values import present
-from starmill.operators.tables import union_all
+from starmill.functions.payloads import with_payload_fields
 from starmill.schemas import Entity
-from starmill.store.feature_store import FeatureStore
+from starmill.store.serving import ServingStore
 
 
-def served_contents(store: FeatureStore, entities: Sequence[Entity]) -> DataFrame:
-    """Every serving key, marked ``refreshed`` if it is in one of the entities' snapshots.
+def served_contents(serving: ServingStore, since: int, entities: Sequence[Entity]) -> DataFrame:
+    """Every key of the store, marked ``refreshed`` if it was written after version ``since``.
 
-    A refreshed key shows its stored fields as columns, any other its text as ``kept_payload``.
+    A refreshed key shows the entities' fields as columns, any other its text as ``kept_payload``.
     """
-    snapshot_keys = union_all(
-        store.load_offline(e).select(entity_key(e.name, e.id_column).alias("store_key"))
-        for e in entities
-    ).distinct()
-    marked = (
-        store.serving.entries()
-        .join(snapshot_keys.withColumn("refreshed", F.lit(True)), "store_key", "left")
-        .withColumn("refreshed", present("refreshed"))
-    )
     fields = {name: kind for entity in entities for name, kind in entity.columns.items()}
-    refreshed, payload = F.col("refreshed"), F.col("payload")
-    return (
-        with_payload_fields(marked, fields, F.when(refreshed, payload))
-        .withColumn("kept_payload", F.when(~refreshed, payload))
-        .drop("payload")
+    refreshed, payload = F.col("version") > since, F.col("payload")
+    decoded = with_payload_fields(serving.versioned_entries(), fields, F.when(refreshed, payload))
+    return decoded.select(
+        "store_key",
+        refreshed.alias("refreshed"),
+        *fields,
+        F.when(~refreshed, payload).alias("kept_payload"),
     )
 
 
-def save_outcome(store: FeatureStore, entity: Entity, entries_before: DataFrame) -> DataFrame:
-    """Every serving key with the ``action`` of the last save: inserted, replaced or kept."""
+def with_actions(contents: DataFrame, entries_before: DataFrame) -> DataFrame:
+    """Replace ``refreshed`` by what happened to each key: inserted, replaced or kept."""
     old_keys = entries_before.select("store_key", F.lit(True).alias("existed"))
     action = (
         F.when(~F.col("refreshed"), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
     )
-    return (
-        served_contents(store, [entity])
-        .join(old_keys, "store_key", "left")
-        .select("store_key", action.alias("action"), *entity.columns, "kept_payload")
-    )
+    columns = (action.alias("action") if name == "refreshed" else name for name in contents.columns)
+    return contents.join(old_keys, "store_key", "left").select(*columns)

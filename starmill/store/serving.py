@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.payloads import encode_payload, entity_key
 from starmill.functions.values import present
-from starmill.operators.tables import upsert
+from starmill.operators.tables import latest_per_key, upsert
 from starmill.schemas import TABLES
 from starmill.storage.versioned import VersionedTable
 
@@ -21,6 +21,9 @@ class ServingStore:
     A publish replaces the whole value of each of its keys, keeps all other keys, and writes only
     its own rows. If given, ``audit`` is called with the prefix and the written entries of every
     publish before they become visible, and stops the publish by raising.
+
+    Every write raises the store's version and stamps its entries with it, so that a copy of the
+    store can be brought up to date from ``entries(since=...)`` alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, audit: Audit | None = None):
@@ -30,13 +33,21 @@ class ServingStore:
         )
         self._unkeyed = VersionedTable(spark, f"{root}/unkeyed")
 
+    def version(self) -> int:
+        """A number that every completed write raises; 0 for a new store."""
+        return len(self._entries.commits())
+
     def restore(self, entries: DataFrame) -> None:
         """Make a dump of unique keys and their payloads the whole content of the store."""
-        self._entries.replace(_in_key_order(entries.select("store_key", "payload")))
+        self._entries.replace(self._as_part(entries.select("store_key", "payload")))
+
+    def entries(self, since: int = 0) -> DataFrame:
+        """The current keys and payloads; with ``since``, those written after that version."""
+        return self.versioned_entries().where(F.col("version") > since).drop("version")
 
-    def entries(self) -> DataFrame:
-        """All keys and payloads as of the last completed publish."""
-        return self._entries.read(or_empty=TABLES["online_store"])
+    def versioned_entries(self) -> DataFrame:
+        """All current keys and payloads, each with the ``version`` that wrote it."""
+        return self._entries.read(or_empty=f"{TABLES['online_store']}, version int")
 
     def publish(
         self,
@@ -56,10 +67,17 @@ class ServingStore:
         """
         if self._entries.has_label(label):
             return
-        entries = _as_entries(rows, prefix, id_column, order_by, fields or rows.columns)
-        part = self._entries.stage(_in_key_order(entries))
+        no_id = F.raise_error(f"Cannot publish a row without {id_column}")
+        entries = (latest_per_key(rows, [id_column], [order_by]) if order_by else rows).select(
+            F.coalesce(entity_key(prefix, id_column), no_id).alias("store_key"),
+            encode_payload(fields or rows.columns).alias("payload"),
+        )
+        part = self._entries.stage(self._as_part(entries))
+        written = self._entries.read_parts(part).drop("version")
+        if not order_by:
+            _fail_on_repeats(written, f"{id_column} repeats; name the column that orders its rows")
         if self._audit:
-            self._audit(prefix, self._entries.read_parts(part))
+            self._audit(prefix, written)
         self._entries.commit(part, label)
 
     def set_aside_unkeyed(self, rows: DataFrame, prefix: str, id_column: str) -> DataFrame:
@@ -73,33 +91,28 @@ class ServingStore:
 
     def unkeyed(self) -> DataFrame:
         """The ``prefix`` and ``payload`` of all rows that were set aside."""
-        return self._unkeyed.read()
+        return self._unkeyed.read(or_empty="prefix string, payload string")
 
     def get(self, prefix: str, entity_id: int) -> dict:
         """The record of one id; empty if the key is absent or its value is no JSON object."""
-        entry = self.entries().where(F.col("store_key") == f"{prefix}:{int(entity_id)}").head()
+        parts = self._entries.live_parts()
+        if not parts:
+            return {}
+        is_wanted = F.col("store_key") == f"{prefix}:{int(entity_id)}"
+        entry = self._entries.read_parts(*parts).where(is_wanted).orderBy(F.desc("version")).head()
         try:
             record = json.loads(entry.payload) if entry else {}
         except json.JSONDecodeError:
             return {}
         return record if isinstance(record, dict) else {}
 
+    def _as_part(self, entries: DataFrame) -> DataFrame:
+        """Sorted files let Parquet's page index answer a lookup of one key from one page each."""
+        in_key_order = entries.sortWithinPartitions("store_key")
+        return in_key_order.withColumn("version", F.lit(self.version() + 1))
+
 
-def _as_entries(
-    rows: DataFrame, prefix: str, id_column: str, order_by: str | None, fields: Sequence[str]
-) -> DataFrame:
-    key = F.coalesce(
-        entity_key(prefix, id_column), F.raise_error(f"Cannot publish a row without {id_column}")
-    )
-    payload = encode_payload(fields)
-    if order_by:
-        winner = F.max_by(payload, F.struct(order_by))
-    else:
-        repeated = F.raise_error(f"{id_column} repeats; name the column that orders its rows")
-        winner = F.when(F.count("*") == 1, F.max(payload)).otherwise(repeated)
-    return rows.groupBy(key.alias("store_key")).agg(winner.alias("payload"))
-
-
-def _in_key_order(entries: DataFrame) -> DataFrame:
-    """Sorted files let Parquet's page index answer a lookup of one key from one page each."""
-    return entries.sortWithinPartitions("store_key")
+def _fail_on_repeats(entries: DataFrame, complaint: str) -> None:
+    """Checking what was written shuffles the keys alone, and never their payloads."""
+    counts = entries.groupBy("store_key").count()
+    counts.where(F.col("count") > 1).select(F.raise_error(complaint)).collect()

@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from starmill.functions.ratings import has_stars
 from starmill.functions.values import floor_div, present
+from starmill.operators.entities import with_both_sides
 from starmill.operators.joins import lookup_join
 from starmill.operators.ranking import running
 from starmill.operators.tables import union_all
 from starmill.schemas import MOVIE, USER
 from starmill.storage.versioned import VersionedTable
-from starmill.store.lookups import look_up
+from starmill.store.lookups import requested_records
 from starmill.streaming.job import StreamJob
 
 OUTCOME_SECONDS = 3_600
@@ -22,6 +23,13 @@ _ANSWERS = (
     "request_id bigint, user_found boolean, movie_found boolean, avg_rating_given double, "
     "user_ratings bigint, avg_rating_received double, movie_ratings bigint, title string"
 )
+_ANSWER_NAMES = {
+    "user_avg_rating_given": "avg_rating_given",
+    "user_total_ratings": "user_ratings",
+    "movie_avg_rating_received": "avg_rating_received",
+    "movie_total_ratings": "movie_ratings",
+    "movie_title": "title",
+}
 _OUTCOMES = (
     "request_id bigint, outcome struct<wait_seconds: bigint, event_id: bigint, rating: double>"
 )
@@ -39,12 +47,15 @@ class RequestLookups(StreamJob):
         return requests.select("request_id", "user_id", "movie_id")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        answers = batch
-        for entity, extra_fields in ((USER, []), (MOVIE, ["title"])):
-            fields = [entity.mean_column, "total_ratings", *extra_fields]
-            answers = look_up(answers, self._entries, entity, fields).withColumnsRenamed(
-                {"found": f"{entity.name}_found", "total_ratings": f"{entity.name}_ratings"}
-            )
+        entries = self._entries
+        users = requested_records(batch, entries, USER, [USER.mean_column, "total_ratings"])
+        movie_fields = [MOVIE.mean_column, "total_ratings", "title"]
+        movies = requested_records(batch, entries, MOVIE, movie_fields)
+        answers = (
+            with_both_sides(batch, users, movies)
+            .withColumnsRenamed(_ANSWER_NAMES)
+            .fillna({"user_found": False, "movie_found": False})
+        )
         self._answers.add(answers.to(StructType.fromDDL(_ANSWERS)), label)
 
     def result(self) -> DataFrame:
@@ -63,15 +74,21 @@ class RequestOutcomes(StreamJob):
     def __init__(self, spark: SparkSession, root: str, within_seconds: int = OUTCOME_SECONDS):
         super().__init__(spark, root)
         self._within = within_seconds
-        self._log = VersionedTable(spark, f"{root}/log")
+        self._log = VersionedTable(spark, f"{root}/log", union_all)
         self._outcomes = VersionedTable(spark, f"{root}/outcomes", _earliest_outcomes)
 
     def transform(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
         return request_timeline(requests, feed)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._log.add(batch, label)
-        self._outcomes.add(next_ratings(self._logged_near(batch), self._within), label)
+        if self._log.has_label(label):
+            return
+        part = self._log.stage(batch.distinct())
+        rows = self._log.read_parts(part)
+        if self._log.exists():
+            rows = rows.unionByName(self._logged_near(rows))
+        self._outcomes.add(next_ratings(rows, self._within), label)
+        self._log.commit(part, label)
 
     def result(self) -> DataFrame:
         return self._outcomes.read(or_empty=_OUTCOMES).select(
@@ -102,7 +119,7 @@ def next_ratings(timeline: DataFrame, within_seconds: int) -> DataFrame:
     """Each request's ``outcome``, found by walking back in time with the earliest rating seen."""
     event = F.when(present("event_id"), F.struct("ts", "event_id", "rating"))
     walked = running(
-        timeline.distinct().withColumn("next", event),
+        timeline.withColumn("next", event),
         ["user_id", "movie_id"],
         [F.desc("ts"), F.asc_nulls_first("request_id"), "event_id"],
         {"next": F.min},

@@ -69,6 +69,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The plan of a DataFrame that has run, without the plans that Spark first had in mind."""
+    kept, skipped_depth = [], None
+    for line in physical_plan(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if "== Initial Plan ==" in line and skipped_depth is None:
+            skipped_depth = depth
+        elif skipped_depth is None or depth < skipped_depth:
+            skipped_depth = None
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

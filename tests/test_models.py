@@ -120,7 +120,7 @@ def test_a_model_with_next_to_no_training_still_answers(spark, tmp_path, name, t
 def test_training_hot_ids_in_shards_keeps_the_accuracy(cluster, sample):
     examples = holdout.rating_examples(read_table(cluster, sample, "ratings"))
     training, held_out = holdout.split(examples, holdout.every_fifth_second())
-    model = FactorRatingModel.fit(training, FactorSettings(max_degree=100))
+    model = FactorRatingModel.fit(training, FactorSettings(), max_degree=100)
     errors = holdout.prediction_errors(model.predict(held_out), model.global_mean)
     assert errors["rmse"] < 0.78 * errors["rmse_of_training_mean"]
 

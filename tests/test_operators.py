@@ -12,6 +12,7 @@ from starmill.operators import joins
 from starmill.operators.distributions import exact_medians, histogram
 from starmill.operators.moments import as_statistics, merge_summaries, summarize
 from starmill.operators.ranking import numbered, running, top_k
+from starmill.operators.tables import upsert
 from tests.support import NAN, assert_rows, physical_plan, table, tuples
 
 
@@ -33,17 +34,29 @@ def test_a_salted_join_equals_a_plain_one(cluster, skewed, how):
 
 def test_salting_spreads_exact_copies_and_null_keys(skewed):
     copies = skewed.select("key")
-    pieces = joins.split_hot_keys(copies, joins.hot_keys(copies, ["key"]), ["key"])
+    pieces = joins.HotKeys(copies, ["key"]).split(copies)
     largest_piece = pieces.groupBy("key", joins.SALT).count().agg(F.max("count")).head()[0]
     assert largest_piece <= 100
 
 
 def test_only_a_dimension_within_the_threshold_is_broadcast(spark):
-    facts = spark.range(100)
+    facts = spark.range(100_000).select((F.col("id") % 2).alias("id"))
     assert joins.SALT not in physical_plan(joins.lookup_join(facts, spark.range(100), "id"))
     assert joins.SALT in physical_plan(joins.lookup_join(facts, spark.range(10**9), "id"))
 
 
+def test_a_join_without_hot_keys_is_neither_salted_nor_broadcast(cluster):
+    plan = physical_plan(joins.lookup_join(cluster.range(100), cluster.range(100), "id"))
+    assert joins.SALT not in plan and "Broadcast" not in plan
+
+
+def test_an_upsert_keeps_the_last_row_of_each_key(cluster):
+    spans = (0, 9), (2, 7), (5, 8)
+    versions = [cluster.range(start, end).withColumn("v", F.lit(start)) for start, end in spans]
+    expected = [0, 0, 2, 2, 2, 5, 5, 5, 0]
+    assert_rows(upsert(versions, ["id"]), list(enumerate(expected)))
+
+
 def test_running_aggregates_equal_a_window(skewed):
     rows = skewed.withColumns({"low": F.col("x"), "high": F.col("x")})
     measures = {"x": F.sum, "low": F.min, "high": F.max}

@@ -1,9 +1,11 @@
 """The plans of the core jobs keep the shape that lets them scale."""
 
+import re
+
 import pytest
 
 from starmill import registry
-from tests.support import data_folder, physical_plan
+from tests.support import data_folder, final_plan, physical_plan
 
 
 @pytest.fixture
@@ -11,14 +13,31 @@ def plan_of(spark):
     return lambda name: physical_plan(registry.jobs()[name](spark, data_folder("sf0.001")))
 
 
+@pytest.fixture
+def final_plan_of(spark):
+    """The plan as it ran, in which a reused shuffle is a single line."""
+
+    def run(name):
+        result = registry.jobs()[name](spark, data_folder("sf0.001"))
+        result.collect()
+        return final_plan(result)
+
+    return run
+
+
 @pytest.mark.parametrize("name", ["user_features", "movie_features"])
-def test_a_feature_table_takes_one_shuffle_of_partial_aggregates(plan_of, name):
-    plan = plan_of(name)
-    _, below_shuffle = plan.split("Exchange hashpartitioning")
+def test_a_feature_table_takes_one_shuffle_of_partial_aggregates(final_plan_of, name):
+    plan = final_plan_of(name)
+    _, below_shuffle = plan.split("- Exchange hashpartitioning")
     assert "partial_avg" in below_shuffle
     assert not any(node in plan for node in ("Python", "NestedLoop", "Cartesian", "Window"))
 
 
+@pytest.mark.parametrize("name", ["user_features", "rating_histogram"])
+def test_a_table_wide_value_takes_no_second_scan(final_plan_of, name):
+    assert len(set(re.findall(r"FileScan parquet \[.*?\]", final_plan_of(name)))) == 1
+
+
 def test_counting_rows_reads_only_the_id(plan_of):
     assert "ReadSchema: struct<user_id:bigint>" in plan_of("user_activity")
 

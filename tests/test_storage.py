@@ -46,10 +46,22 @@ def test_merging_parts_keeps_the_rows_and_the_labels(spark, tmp_path):
 
     reopened = keyed_table(spark, tmp_path, max_parts=2)
     reopened.add(entries(spark, latest="replayed"), label="1")
-    assert [commit.mode for commit in reopened.commits()] == ["add"] * 3 + ["replace", "add"]
+    assert [commit.keeps for commit in reopened.commits()] == [0, 1, 2, 0, 1]
     assert_rows(reopened.read(), [("latest", "4"), *((f"k{n}", n) for n in "1234")])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    stored = keyed_table(spark, tmp_path, max_parts=2)
+    expected = {f"k{number}": str(number**3) for number in range(5_000)}
+    stored.replace(entries(spark, **expected))
+    [large] = stored.live_parts()
+    for change in ({"k1": "a", "k2": "a"}, {"k2": "b"}, {"new": "c"}):
+        stored.add(entries(spark, **change))
+        expected |= change
+    assert len(stored.live_parts()) == 2 and stored.live_parts()[0] == large
+    assert_rows(stored.read(), list(expected.items()))
+
+
 def test_a_label_cannot_hold_a_path(spark, tmp_path):
     with pytest.raises(ValueError):
         keyed_table(spark, tmp_path).add(entries(spark, a="1"), label="../elsewhere")
