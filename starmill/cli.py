@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,18 +14,26 @@ from starmill.plans.materialization import materialize_from_csv
 from starmill.plans.previews import PREVIEW_ROWS, preview_movies, preview_users
 from starmill.schemas import ENTITIES
 from starmill.session import build_session
+from starmill.store.export import export_entries, redis_connector
 from starmill.store.feature_store import FeatureStore
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
+_JOB_OPTIONS = ("root", "cutoff_ts", "user_id", "movie_id")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in registry.jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+            summary = inspect.getdoc(job).splitlines()[0]
+            print(f"{name:32}{summary} {_as_flags(registry.options(job))}".rstrip())
         return
+    if args.command == "run":
+        unknown = _given_options(args).keys() - registry.options(registry.jobs()[args.job])
+        if unknown:
+            parser.error(f"{args.job} does not take {_as_flags(unknown)}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)
     args.handler(SparkSession.getActiveSession() or build_session(f"starmill {args.command}"), args)
@@ -58,10 +66,19 @@ def _parser() -> argparse.ArgumentParser:
     get.add_argument("id", type=int)
     get.add_argument("--store", required=True, help="root folder of the feature store")
 
+    export = command("export", _export)
+    export.add_argument("--store", required=True, help="root folder of the feature store")
+    export.add_argument("--url", required=True, help="the server, as redis://host:port/database")
+    export.add_argument("--since", type=int, default=0, help="the version that it last received")
+
     run = command("run", _run)
     run.add_argument("job", choices=registry.jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    run.add_argument("--root", help="folder in which the job keeps its store, state or model")
+    run.add_argument("--cutoff-ts", type=int, help="start of the held-out period, in epoch seconds")
+    run.add_argument("--user-id", type=int, help="the user to trace")
+    run.add_argument("--movie-id", type=int, help="the movie to trace")
     return parser
 
 
@@ -91,10 +108,26 @@ def _get(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(FeatureStore(spark, args.store).get(_ENTITIES[args.entity], args.id)))
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the serving store, or its changes since a version, to a Redis server."""
+    serving = FeatureStore(spark, args.store).serving
+    version = serving.version()
+    sent = export_entries(serving.entries(args.since), redis_connector(args.url))
+    print(json.dumps({"keys": sent, "version": version}))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
-    result = registry.jobs()[args.job](spark, args.data)
+    result = registry.jobs()[args.job](spark, args.data, **_given_options(args))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
+
+
+def _given_options(args: argparse.Namespace) -> dict:
+    return {name: vars(args)[name] for name in _JOB_OPTIONS if vars(args)[name] is not None}
+
+
+def _as_flags(options: Iterable[str]) -> str:
+    return " ".join(f"--{name.replace('_', '-')}" for name in options)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.features.catalog import per_genre_and_overall
+from starmill.features.catalog import genre_totals
 from starmill.features.statistics import rating_statistics
 from starmill.functions.ratings import has_stars
 from starmill.functions.values import present
@@ -42,19 +42,18 @@ def standardized_ratings(ratings: DataFrame) -> DataFrame:
 
 def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """How much of each user's rating goes to each genre, and how it compares with their mean."""
-    totals = (
-        per_genre_and_overall(ratings.where(present("user_id") & has_stars()), movies)
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"))
-    )
-    overall = F.max(F.when(F.col("genre").isNull(), F.struct("n", "avg_rating")))
+    totals = genre_totals(ratings.where(present("user_id") & has_stars()), movies, ["user_id"])
+    n, mean = F.col("n"), F.try_divide("total", "n")
     return (
-        totals.withColumn("overall", overall.over(Window.partitionBy("user_id")))
-        .where(present("genre"))
+        totals.select("user_id", F.element_at("by_genre", -1).alias("all"), F.inline("by_genre"))
+        .where(present("genre") & (n > 0))
         .select(
-            *totals.columns,
-            (F.col("n") / F.col("overall.n")).alias("rating_share"),
-            (F.col("avg_rating") - F.col("overall.avg_rating")).alias("lift"),
+            "user_id",
+            "genre",
+            n,
+            mean.alias("avg_rating"),
+            (n / F.col("all.n")).alias("rating_share"),
+            (mean - F.col("all.total") / F.col("all.n")).alias("lift"),
         )
     )
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.catalog import genre_labels, genre_tokens, genre_vector, release_year
+from starmill.functions.catalog import genre_mask, genre_tokens, genre_vector, release_year
 from starmill.functions.ratings import stars
 from starmill.functions.values import present
 from starmill.operators.joins import lookup_join
 from starmill.operators.tables import latest_per_key, union_all
+from starmill.schemas import GENRES
 from starmill.storage.versioned import VersionedTable
 
 
@@ -33,15 +34,28 @@ def attach_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.withColumn("rating", stars()).select(*ratings.columns, "genres")
 
 
-def per_genre_and_overall(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each rating once per label of its movie, and once more with a null ``genre``.
+def genre_totals(ratings: DataFrame, movies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the number ``n`` and the ``total`` of its ratings in each ``genre``.
 
-    Grouping these rows gives the totals by genre and the overall total in a single pass.
+    These form the array ``by_genre``. Its last entry has a null genre and covers all of the key's
+    ratings, labelled or not. The labels are summed side by side, so that no rating is repeated
+    once per label.
     """
-    labelled = movies.select("movie_id", genre_labels().alias("labels"))
-    labels = F.coalesce("labels", F.array())
-    genre = F.explode(F.array_append(labels, F.lit(None).cast("string")))
-    return lookup_join(ratings, labelled, "movie_id").select(*ratings.columns, genre.alias("genre"))
+
+    def entry(label: str | None, rating: Column) -> Column:
+        sums = F.count(rating).alias("n"), F.sum(rating).alias("total")
+        return F.struct(F.lit(label).alias("genre"), *sums)
+
+    entries = [
+        entry(label, F.expr(f"if(getbit(mask, {bit}) = 1, rating, NULL)"))
+        for bit, label in enumerate(GENRES)
+    ]
+    masks = movies.select("movie_id", genre_mask().alias("mask"))
+    return (
+        lookup_join(ratings.select(*keys, "movie_id", "rating"), masks, "movie_id")
+        .groupBy(*keys)
+        .agg(F.array(*entries, entry(None, F.col("rating"))).alias("by_genre"))
+    )
 
 
 class StoredCatalog:
@@ -55,13 +69,10 @@ class StoredCatalog:
         self._table = VersionedTable(spark, root, _latest_edits)
 
     def initialize(self, movies: DataFrame) -> None:
-        """Start from a catalog that has had no edits."""
-        unedited = F.lit(None).cast("long")
-        self._table.replace(
-            movies.select(
-                "movie_id", "title", "genres", unedited.alias("ts"), unedited.alias("edit_id")
-            )
-        )
+        """Start from a catalog that has had no edits, unless that has been done."""
+        unedited = dict.fromkeys(("ts", "edit_id"), F.lit(None).cast("long"))
+        rows = movies.select("movie_id", "title", "genres").withColumns(unedited)
+        self._table.add(rows, label="catalog")
 
     def merge(self, edits: DataFrame) -> None:
         """Apply edits. Those without a movie id are ignored."""

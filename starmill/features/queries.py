@@ -1,4 +1,7 @@
-"""Feature jobs over the tables of a data folder."""
+"""Feature jobs over the tables of a data folder.
+
+A job that stores state keeps it under ``root``, or else in a work folder of its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +52,10 @@ def ratings_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.attach_genres(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_upsert(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The stored catalog after merging the edits, with what happened to each movie."""
     movies, edits = read_tables(spark, data_dir, "movies", "movie_edits")
-    stored = catalog.StoredCatalog(spark, work_folder(spark, "catalog"))
+    stored = catalog.StoredCatalog(spark, root or work_folder(spark, "catalog"))
     stored.initialize(movies)
     stored.merge(edits)
     action = (
@@ -67,17 +70,17 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_user_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """User features after applying the rating feed to the history one day at a time."""
-    job = IncrementalUserFeatures(spark, work_folder(spark, "user-state"))
+    job = IncrementalUserFeatures(spark, root or work_folder(spark, "user-state"))
     job.initialize(read_table(spark, data_dir, "ratings"))
     job.catch_up(read_table(spark, data_dir, "rating_feed"))
     return job.features()
 
 
-def incremental_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_movie_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The movie feature rows that the rating feed and the catalog edits update or insert."""
-    job = IncrementalMovieFeatures(spark, work_folder(spark, "movie-state"))
+    job = IncrementalMovieFeatures(spark, root or work_folder(spark, "movie-state"))
     job.initialize(*read_tables(spark, data_dir, "ratings", "movies"))
     before = job.features().select("movie_id", F.lit("updated").alias("action"))
     refreshed = job.apply(*read_tables(spark, data_dir, "rating_feed", "movie_edits"))
@@ -87,10 +90,10 @@ def incremental_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features_backfill(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The user feature table as of the end of each past year, stored as one folder per year."""
     snapshots = history.yearly_user_snapshots(read_table(spark, data_dir, "ratings"))
-    table = VersionedTable(spark, work_folder(spark, "user-snapshots"))
+    table = VersionedTable(spark, root or work_folder(spark, "user-snapshots"))
     return table.replace(snapshots, partition_by=["snapshot_year"]).select(*snapshots.columns)
 
 

@@ -16,7 +16,7 @@ _CONVERSIONS = {
     "double": "nanvl({value}, NULL)",
     "bigint": (
         "if({value} = rint({value}),"
-        " nvl2({exact}, try_cast({exact} AS bigint), try_cast({value} AS bigint)), NULL)"
+        " nvl2(_exact, try_cast({exact} AS bigint), try_cast({value} AS bigint)), NULL)"
     ),
 }
 
@@ -46,24 +46,29 @@ def with_payload_fields(
     field is null if it is absent, null, NaN or of another type, and all fields are null unless
     the payload is one complete JSON object. A whole number may be written like ``7.0``.
     """
-    # Spark ignores whatever follows a JSON value. A closing field proves that nothing did.
-    envelope = F.concat(F.lit('{"record":'), payload, F.lit(',"complete":true}'))
+    # Spark ignores whatever follows a JSON value. As the only element of a list that a closing
+    # field follows, the payload proves that nothing did.
+    envelope = F.concat(F.lit('{"records":['), payload, F.lit('],"closed":true}'))
     record = ", ".join(f"`{name}`: {_PARSED_AS[kind]}" for name, kind in fields.items())
-    parsed = F.from_json(envelope, f"record struct<{record}>, complete boolean", _STRICT_JSON)
+    parsed = F.from_json(envelope, f"records array<struct<{record}>>, closed boolean", _STRICT_JSON)
+    complete = F.col("_parsed.closed") & (F.size("_parsed.records") == 1)
+
+    values = {name: f"_value_{index}" for index, name in enumerate(fields)}
+    as_columns = F.inline_outer(F.when(complete, F.col("_parsed.records"))).alias(*values.values())
 
     # Only a record with an integer too large for a double is parsed again, for its exact digits.
-    sizes = [f"abs(_record.`{name}`)" for name, kind in fields.items() if kind == "bigint"]
+    sizes = [f"abs({values[name]})" for name, kind in fields.items() if kind == "bigint"]
     too_large = F.expr(f"array_max(array({', '.join(sizes)})) >= {_EXACT_IN_DOUBLE}")
     digits = ", ".join(f"`{name}` decimal(38, 0)" for name in fields)
 
     typed = {
-        name: F.expr(_CONVERSIONS[kind].format(value=f"_record.`{name}`", exact=f"_exact.`{name}`"))
+        name: F.expr(_CONVERSIONS[kind].format(value=values[name], exact=f"_exact.`{name}`"))
         for name, kind in fields.items()
     }
     return (
         entries.withColumn("_parsed", parsed)
-        .withColumn("_record", F.when(F.col("_parsed.complete"), F.col("_parsed.record")))
+        .select(*entries.columns, as_columns)
         .withColumn("_exact", F.when(too_large, F.from_json(payload, digits, _STRICT_JSON)))
         .withColumns(typed)
-        .drop("_parsed", "_record", "_exact")
+        .drop("_exact", *values.values())
     )

@@ -1,4 +1,7 @@
-"""Models trained on the tables of a data folder. Each is saved to a work folder of its own."""
+"""Models trained on the tables of a data folder.
+
+A model, its metrics and what it publishes are saved under ``root``, or else in a work folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +14,31 @@ from starmill.models import holdout
 from starmill.models.factors import FactorSettings
 from starmill.models.feature_models import LikeClassifier, RatingRegression, area_under_roc
 from starmill.models.genre_effects import fit_genre_effects
-from starmill.models.like_factors import fit_like_factors, movie_neighbours, recommend_from_factors
+from starmill.models.like_factors import (
+    factor_based_recommendations,
+    fit_like_factors,
+    movie_neighbours,
+    recommend_from_factors,
+)
 from starmill.models.rating_factors import FactorRatingModel, select_settings
 from starmill.models.segments import segment_users
 from starmill.models.tag_genres import TagGenreModel, tagged_movies
 from starmill.models.two_stage import recommend_in_two_stages
+from starmill.recommend.co_likes import co_like_recommendations
+from starmill.recommend.evaluation import compare
+from starmill.recommend.genres import genre_taste_recommendations
 from starmill.recommend.interactions import Interactions, fan_counts, liked_movies
+from starmill.recommend.popular import most_liked_unseen
 from starmill.recommend.publishing import publish_lists, published_lists
 from starmill.sources.tables import read_table, read_tables
 from starmill.storage.scratch import materialize, work_folder
 from starmill.storage.versioned import VersionedTable
-from starmill.store.serving import ServingStore
+from starmill.store.feature_store import FeatureStore
 
 
-def factor_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_rating_model(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """A held-out fifth of the ratings, predicted from biases and factors learned on the rest."""
-    folder = work_folder(spark, "rating-factors")
+    folder = root or work_folder(spark, "rating-factors")
     training, held_out = holdout.split(_examples(spark, data_dir), holdout.every_fifth_second())
     model = FactorRatingModel.fit(training, FactorSettings()).save(folder)
     scored = materialize(model.predict(held_out))
@@ -34,24 +46,39 @@ def factor_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def factor_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_model_selection(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Every cross-validation trial of the factor model's size and damping, the best marked."""
-    return select_settings(_examples(spark, data_dir), work_folder(spark, "selection"))
+    return select_settings(_examples(spark, data_dir), root or work_folder(spark, "selection"))
 
 
-def factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_recommendations(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Ten published recommendations per user, from the likes in four fifths of the ratings."""
-    folder = work_folder(spark, "like-factors")
+    folder = root or work_folder(spark, "like-factors")
     ratings = read_table(spark, data_dir, "ratings")
     history = Interactions.of(ratings.where(~holdout.every_fifth_second()))
     factors = fit_like_factors(history.likes).save(folder)
-    return _published(spark, recommend_from_factors(factors, history.seen))
+    return _published(recommend_from_factors(factors, history.seen), folder)
 
 
-def two_stage_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_stage_recommendations(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Ten published recommendations per user, retrieved three ways and ranked by a model."""
+    folder = root or work_folder(spark, "two-stage")
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    return _published(recommend_in_two_stages(ratings, movies), folder)
+
+
+def compare_recommenders(
+    spark: SparkSession, data_dir: str, cutoff_ts: int = START_OF_2024
+) -> DataFrame:
+    """How well each recommender foretells the likes after the cutoff, and how varied it is."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return _published(spark, recommend_in_two_stages(ratings, movies))
+    recommenders = {
+        "popularity": most_liked_unseen,
+        "genre_taste": lambda past, _users: genre_taste_recommendations(past, movies),
+        "co_likes": lambda past, _users: co_like_recommendations(past),
+        "factors": lambda past, _users: factor_based_recommendations(past),
+    }
+    return compare(ratings, recommenders, cutoff_ts)
 
 
 def movie_factor_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +88,10 @@ def movie_factor_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_rating_model(
-    spark: SparkSession, data_dir: str, cutoff_ts: int = START_OF_2024
+    spark: SparkSession, data_dir: str, root: str = "", cutoff_ts: int = START_OF_2024
 ) -> DataFrame:
     """The ratings from the cutoff on, predicted from the features of those before it."""
-    folder = work_folder(spark, "rating-regression")
+    folder = root or work_folder(spark, "rating-regression")
     training, held_out = holdout.split(_examples(spark, data_dir), F.col("ts") >= cutoff_ts)
     model = RatingRegression(spark, folder)
     model.fit(training, read_table(spark, data_dir, "movies"))
@@ -75,10 +102,10 @@ def feature_rating_model(
 
 
 def like_probability_model(
-    spark: SparkSession, data_dir: str, cutoff_ts: int = START_OF_2024
+    spark: SparkSession, data_dir: str, root: str = "", cutoff_ts: int = START_OF_2024
 ) -> DataFrame:
     """The ratings from the cutoff on, with the chance of a like that earlier features give."""
-    folder = work_folder(spark, "like-classifier")
+    folder = root or work_folder(spark, "like-classifier")
     training, held_out = holdout.split(_examples(spark, data_dir), F.col("ts") >= cutoff_ts)
     model = LikeClassifier(spark, folder)
     model.fit(training, read_table(spark, data_dir, "movies"))
@@ -92,10 +119,10 @@ def genre_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_genre_effects(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each user's segment, out of eight, and their distance from its centre."""
     members, segments = segment_users(user_features(spark, data_dir))
-    VersionedTable(spark, work_folder(spark, "segments")).replace(segments)
+    VersionedTable(spark, root or work_folder(spark, "segments")).replace(segments)
     return members
 
 
@@ -111,7 +138,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.rating_examples(read_table(spark, data_dir, "ratings"))
 
 
-def _published(spark: SparkSession, recommendations: DataFrame) -> DataFrame:
-    serving = ServingStore(spark, work_folder(spark, "serving"))
+def _published(recommendations: DataFrame, folder: str) -> DataFrame:
+    serving = FeatureStore(recommendations.sparkSession, folder).serving
     publish_lists(serving, recommendations)
     return published_lists(serving)

@@ -28,7 +28,8 @@ def segment_users(features: DataFrame, k: int = 8, seed: int = 7) -> Segmentatio
     There are fewer only if there are fewer distinct users. Centres are in standard deviations.
     """
     points = materialize(_standardized(features))
-    if points.isEmpty():
+    # If all users are alike, they all lie at the origin, and MLlib fails on a single point.
+    if points.where(F.exists("point", lambda x: x != 0)).isEmpty():
         clustered = points.withColumn("cluster", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.col("point")))

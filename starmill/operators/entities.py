@@ -10,18 +10,18 @@ from starmill.schemas import ENTITIES
 
 def per_entity(table: DataFrame, *keep: Column | str) -> DataFrame:
     """Each row twice, once with its user and once with its movie as ``entity, entity_id``."""
-    sides = [column for e in ENTITIES for column in (F.lit(e.name), F.col(e.id_column))]
-    return table.select(*keep, F.stack(F.lit(len(ENTITIES)), *sides).alias("entity", "entity_id"))
+    return _by_side(table).select(*keep, _entity_name(), "entity_id")
+
+
+def aggregate_per_entity(table: DataFrame, *aggregates: Column) -> DataFrame:
+    """The aggregates of every user and of every movie, from one scan."""
+    totals = _by_side(table).where(present("entity_id")).groupBy("_side", "entity_id")
+    return totals.agg(*aggregates).select(_entity_name(), "*").drop("_side")
 
 
 def entity_row_counts(table: DataFrame) -> DataFrame:
     """The number of rows ``n`` of every user and of every movie."""
-    return (
-        per_entity(table)
-        .where(present("entity_id"))
-        .groupBy("entity", "entity_id")
-        .agg(F.count("*").alias("n"))
-    )
+    return aggregate_per_entity(table, F.count("*").alias("n"))
 
 
 def with_both_sides(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -32,3 +32,12 @@ def with_both_sides(rows: DataFrame, users: DataFrame, movies: DataFrame) -> Dat
         prefixed = table.withColumnsRenamed(names)
         joined = lookup_join(joined, prefixed, side.id_column, keys_from=rows)
     return joined
+
+
+def _by_side(table: DataFrame) -> DataFrame:
+    ids = F.array(*(entity.id_column for entity in ENTITIES))
+    return table.select("*", F.posexplode(ids).alias("_side", "entity_id"))
+
+
+def _entity_name() -> Column:
+    return F.get(F.lit([entity.name for entity in ENTITIES]), "_side").alias("entity")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.values import bucket_of
-from starmill.operators.sizing import fits_broadcast
+from starmill.operators.sizing import fits_broadcast, fits_hash_join
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
@@ -33,10 +33,13 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    spare_the_sort = fits_hash_join(dimension)
     hot = HotKeys(facts if keys_from is None else keys_from, keys)
-    if not hot.count:
-        return facts.join(dimension, keys, how)
-    return hot.split(facts).join(hot.repeat(dimension), [*keys, SALT], how).drop(SALT)
+    if hot.count:
+        facts, dimension, keys = hot.split(facts), hot.repeat(dimension), [*keys, SALT]
+    if spare_the_sort:
+        dimension = dimension.hint("shuffle_hash")
+    return facts.join(dimension, keys, how).drop(SALT)
 
 
 class HotKeys:

@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether each shuffle partition's share of the table is small enough to keep in memory."""
+    return planned_bytes(table) <= shuffle_partitions(table.sparkSession) * BUCKET_BYTES
+
+
 def task_count(table: DataFrame) -> int:
     """How many tasks to spread work on this table over, where Spark cannot adapt it by itself.
 

@@ -1,11 +1,14 @@
-"""The end-to-end jobs run on a data folder. Each writes to work folders of its own."""
+"""The end-to-end jobs run on a data folder.
+
+A job delivers its store or report under ``root``, or else to a work folder of its own.
+"""
 
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.concurrency import map_concurrently
+from starmill.concurrency import map_concurrently, run_concurrently
 from starmill.functions.payloads import with_payload_fields
 from starmill.functions.values import present
 from starmill.operators.tables import union_all
@@ -20,11 +23,15 @@ from starmill.store.feature_store import FeatureStore
 from starmill.store.reports import served_contents
 
 
-def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The serving store after running the main job on the CSV exports."""
-    store = _restored_store(spark, data_dir)
+    store, exports = run_concurrently(
+        spark,
+        lambda: _store_from_dump(spark, data_dir, root),
+        lambda: _exports(spark, data_dir, "ratings_csv", "movies_csv"),
+    )
     version_before = store.serving.version()
-    materialize_from_csv(spark, *_exports(spark, data_dir, "ratings_csv", "movies_csv"), store.root)
+    materialize_from_csv(spark, *exports, store.root)
     return served_contents(store.serving, version_before, ENTITIES).select(
         "store_key",
         "refreshed",
@@ -43,7 +50,7 @@ def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what readers see after a stop in the last publish, and after a restart."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    store = _restored_store(spark, data_dir)
+    store = _store_from_dump(spark, data_dir)
 
     def stop_movie_publish(prefix: str, _written: DataFrame) -> None:
         if prefix == MOVIE.name:
@@ -83,17 +90,17 @@ def movie_features_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_movies(spark, *_exports(spark, data_dir, "ratings_csv", "movies_csv"))
 
 
-def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_report(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The headline metrics of the exploration report on the CSV exports."""
     paths = _exports(spark, data_dir, "ratings_csv", "movies_csv", "tags_csv")
-    return explore(spark, *paths, work_folder(spark, "report"))["metrics"]
+    return explore(spark, *paths, root or work_folder(spark, "report"))["metrics"]
 
 
 def _exports(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
     return map_concurrently(spark, lambda name: restore_export(spark, data_dir, name), names)
 
 
-def _restored_store(spark: SparkSession, data_dir: str) -> FeatureStore:
-    store = FeatureStore(spark, work_folder(spark, "store"))
-    store.serving.restore(read_table(spark, data_dir, "online_store"))
+def _store_from_dump(spark: SparkSession, data_dir: str, root: str = "") -> FeatureStore:
+    store = FeatureStore(spark, root or work_folder(spark, "store"))
+    store.serving.initialize(read_table(spark, data_dir, "online_store"))
     return store

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.features.catalog import per_genre_and_overall
+from starmill.features.catalog import genre_totals
 from starmill.functions.catalog import genre_labels, release_year
 from starmill.functions.ratings import has_stars, on_scale
 from starmill.functions.time import utc_year
@@ -18,16 +18,18 @@ ALL_DECADES = -1
 def yearly_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Volume, audience and mean rating of each genre per year, and the change in volume."""
     dated = ratings.where(present("ts") & has_stars()).withColumn("rating_year", utc_year("ts"))
+    n = F.col("n")
     totals = (
-        per_genre_and_overall(dated, movies)
+        genre_totals(dated, movies, ["rating_year", "user_id"])
+        .select("rating_year", "user_id", F.inline("by_genre"))
+        .where(n > 0)
         .groupBy("genre", "rating_year")
         .agg(
-            F.count("*").alias("n"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.avg("rating").alias("avg_rating"),
+            F.sum(n).alias("n"),
+            F.count("user_id").alias("n_users"),
+            (F.sum("total") / F.sum(n)).alias("avg_rating"),
         )
     )
-    n = F.col("n")
     whole_year = F.max(F.when(F.col("genre").isNull(), n)).over(Window.partitionBy("rating_year"))
     year_before = Window.partitionBy("genre").orderBy("rating_year").rangeBetween(-1, -1)
     return (

@@ -9,7 +9,7 @@ from starmill.functions.catalog import genre_tokens
 from starmill.functions.ratings import has_stars, stars
 from starmill.functions.values import clip_upper, present
 from starmill.operators.distributions import histogram
-from starmill.operators.entities import per_entity
+from starmill.operators.entities import aggregate_per_entity
 from starmill.operators.ranking import first_rows, numbered
 from starmill.operators.tables import union_all
 from starmill.schemas import MOVIE, USER, Entity
@@ -87,12 +87,8 @@ def genre_token_counts(movies: DataFrame) -> DataFrame:
 def distinct_counts(ratings: DataFrame) -> DataFrame:
     """The exact numbers of distinct users, movies and pairs of both, from one scan."""
     pairs = ratings.select("user_id", "movie_id").distinct()
-    partners = (
-        per_entity(pairs, present("user_id", "movie_id").alias("complete"))
-        .where(present("entity_id"))
-        .groupBy("entity", "entity_id")
-        .agg(F.count_if("complete").alias("partners"))
-    )
+    complete_pairs = F.count_if(present("user_id", "movie_id"))
+    partners = aggregate_per_entity(pairs, complete_pairs.alias("partners"))
     is_user = F.col("entity") == USER.name
     return partners.agg(
         F.count_if(is_user).alias("n_users"),

@@ -106,10 +106,10 @@ def popularity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.activity_deciles(read_table(spark, data_dir, "ratings"))
 
 
-def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_genre_audience(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Estimated distinct raters of each genre per year and overall, from stored sketches."""
     yearly = sketches.audience_sketches(*read_tables(spark, data_dir, "ratings", "movies"))
-    stored = VersionedTable(spark, work_folder(spark, "audience-sketches")).replace(yearly)
+    stored = VersionedTable(spark, root or work_folder(spark, "audience-sketches")).replace(yearly)
     return sketches.audience_estimates(stored)
 
 

@@ -1,9 +1,10 @@
 """Checks on the raw tables, to run before features are built from them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.ratings import HALF_STEPS, on_scale, stars
+from starmill.functions.time import day_number
 from starmill.functions.values import present
 from starmill.operators.tables import union_all
 from starmill.quality.checks import as_report
@@ -59,3 +60,38 @@ def movie_coverage(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> Da
             F.count_if(source == "tags").alias("tag_rows"),
         )
     )
+
+
+def find_bursts(
+    ratings: DataFrame, days: int = 30, factor: int = 5, min_raters: int = 3
+) -> DataFrame:
+    """Days on which a movie drew ``factor`` times its usual raters, as a campaign would cause.
+
+    Usual is the daily mean of the ``days`` before, with one rater added so that it is never zero.
+    A user counts once a day, by the mean of their ratings, so no single account makes a burst.
+    ``rating_shift`` is the day's mean rating minus that of all earlier days.
+    """
+    daily = (
+        ratings.where(present("user_id", "movie_id", "ts") & on_scale())
+        .groupBy("movie_id", day_number("ts").alias("day"), "user_id")
+        .agg(F.avg("rating").alias("rating"))
+        .groupBy("movie_id", "day")
+        .agg(F.count("*").alias("raters"), F.sum("rating").alias("total"))
+    )
+    by_day = Window.partitionBy("movie_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    recent_raters = F.zeroifnull(F.sum("raters").over(by_day.rangeBetween(-days, -1))) + 1
+    earlier_mean = F.sum("total").over(earlier) / F.sum("raters").over(earlier)
+    raters = F.col("raters")
+    return (
+        daily.withColumns({"recent_raters": recent_raters, "earlier_mean": earlier_mean})
+        .where((raters >= min_raters) & (raters * days >= factor * F.col("recent_raters")))
+        .select(
+            "movie_id",
+            F.date_from_unix_date("day").alias("rating_day"),
+            raters,
+            (F.col("recent_raters") / days).alias("usual_raters"),
+            (F.col("total") / raters).alias("avg_rating"),
+            (F.col("total") / raters - F.col("earlier_mean")).alias("rating_shift"),
+        )
+    )

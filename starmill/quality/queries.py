@@ -34,6 +34,11 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.movie_coverage(*read_tables(spark, data_dir, "movies", "ratings", "tags"))
 
 
+def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a movie drew far more raters than usual, and which way they pushed its mean."""
+    return inputs.find_bursts(read_table(spark, data_dir, "ratings"))
+
+
 def check_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing fields and impossible values in the serving store's records."""
     return serving.check_records(read_table(spark, data_dir, "online_store"))
@@ -44,6 +49,12 @@ def check_against_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.reconcile(*read_tables(spark, data_dir, "ratings", "online_store"))
 
 
+def lookup_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much of the request traffic got stale features or none, and how wrong."""
+    tables = read_tables(spark, data_dir, "feature_requests", "ratings", "online_store")
+    return serving.served_staleness(*tables)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each user feature has moved between the serving store and a fresh build."""
     entries = read_table(spark, data_dir, "online_store")

@@ -1,18 +1,18 @@
 """Checks on what the serving store holds: is it sound, is it current, and has it drifted?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.payloads import entity_key
 from starmill.functions.ratings import stars
 from starmill.functions.values import present
 from starmill.operators.distributions import ks_distances
-from starmill.operators.entities import per_entity
+from starmill.operators.entities import aggregate_per_entity
 from starmill.operators.tables import union_all
 from starmill.quality import checks, feature_tables
 from starmill.schemas import ENTITIES, MOVIE, USER, Entity
 from starmill.storage.scratch import materialize
-from starmill.store.lookups import stored_records
+from starmill.store.lookups import daily_demand, stored_records
 
 DRIFT_DECIMALS = 6
 
@@ -37,12 +37,8 @@ def check_records(entries: DataFrame) -> DataFrame:
 
 def reconcile(ratings: DataFrame, entries: DataFrame) -> DataFrame:
     """Compare every stored mean with the ratings: match, differs, missing or orphan."""
-    source = (
-        per_entity(ratings, stars().alias("rating"))
-        .where(present("entity_id"))
-        .groupBy("entity", "entity_id")
-        .agg(F.avg("rating").alias("source_mean"), F.lit(True).alias("rated"))
-        .withColumn("store_key", entity_key(F.col("entity"), "entity_id"))
+    source = aggregate_per_entity(ratings, F.avg(stars()).alias("source_mean")).withColumns(
+        {"store_key": entity_key(F.col("entity"), "entity_id"), "rated": F.lit(True)}
     )
     stored = union_all(
         stored_records(entries, entity, [entity.mean_column]).toDF("store_key", "stored_mean")
@@ -59,6 +55,33 @@ def reconcile(ratings: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def served_staleness(requests: DataFrame, ratings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per day and entity, how many lookups a refresh of the store would have answered better.
+
+    Keys count as often as they are asked for, since a stale key matters only if it is read.
+    ``stale`` lookups got a mean that differs from the ratings, and ``missing`` ones no record
+    although there are ratings. ``mean_error`` is the mean absolute error of the served means.
+    """
+    lookups, error = F.col("count"), F.abs(F.col("stored_mean") - F.col("source_mean"))
+
+    def lookups_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, lookups).otherwise(0))
+
+    return (
+        daily_demand(requests)
+        .join(reconcile(ratings, entries), "store_key", "left")
+        .groupBy("request_day", "entity")
+        .agg(
+            F.sum(lookups).alias("lookups"),
+            lookups_where(F.col("status") == "differs").alias("stale"),
+            lookups_where(F.col("status") == "missing").alias("missing"),
+            F.try_divide(F.sum(lookups * error), lookups_where(error.isNotNull())).alias(
+                "mean_error"
+            ),
+        )
+    )
+
+
 def measure_drift(features: DataFrame, entries: DataFrame, entity: Entity) -> DataFrame:
     """How far each numeric feature's distribution differs between the store and a fresh build."""
     stored = feature_tables.numeric_cells(stored_records(entries, entity), entity)

@@ -1,7 +1,7 @@
 """The quality reports stated in DuckDB SQL; the tests compare the Spark jobs with these."""
 
 from starmill.features.sql import MOVIE_FEATURES, USER_FEATURES
-from starmill.functions.sql import STARS, payload_fields
+from starmill.functions.sql import STARS, payload_fields, utc_date
 from starmill.schemas import GENRE_FLAGS, MOVIE, USER, Entity
 
 
@@ -121,6 +121,26 @@ FROM (SELECT movie_id FROM movies UNION SELECT movie_id FROM ratings
 WHERE movie_id IS NOT NULL
 """
 
+RATING_BURSTS = f"""
+WITH votes AS (
+    SELECT movie_id, {utc_date("ts")} AS rating_day, user_id, avg(rating) AS rating FROM ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
+      AND rating BETWEEN 0.5 AND 5
+    GROUP BY ALL),
+busy AS (
+    SELECT movie_id, rating_day, count(*) AS raters, avg(rating) AS avg_rating
+    FROM votes GROUP BY ALL HAVING raters >= 3),
+compared AS (
+    SELECT busy.*, 1 + count(*) FILTER (votes.rating_day >= busy.rating_day - 30) AS recent,
+           avg(votes.rating) AS earlier_mean
+    FROM busy
+    LEFT JOIN votes ON votes.movie_id = busy.movie_id AND votes.rating_day < busy.rating_day
+    GROUP BY ALL)
+SELECT movie_id, rating_day, raters, recent / 30 AS usual_raters, avg_rating,
+       avg_rating - earlier_mean AS rating_shift
+FROM compared WHERE raters * 30 >= 5 * recent
+"""
+
 CHECK_AGAINST_SOURCE = f"""
 WITH rated AS (
     SELECT 'user:' || user_id AS store_key, avg({STARS}) AS source_mean
@@ -136,6 +156,17 @@ SELECT store_key, source_mean, stored_mean,
 FROM rated FULL JOIN served USING (store_key)
 """
 
+LOOKUP_STALENESS = f"""
+SELECT {utc_date("ts")} AS request_day, entity, count(*) AS lookups,
+       count(*) FILTER (status = 'differs') AS stale,
+       count(*) FILTER (status = 'missing') AS missing,
+       avg(abs(stored_mean - source_mean)) AS mean_error
+FROM (SELECT ts, 'user' AS entity, 'user:' || user_id AS store_key FROM feature_requests
+      UNION ALL SELECT ts, 'movie', 'movie:' || movie_id FROM feature_requests)
+LEFT JOIN ({CHECK_AGAINST_SOURCE}) USING (store_key)
+GROUP BY 1, 2
+"""
+
 FEATURE_SUMMARY = (
     _description(USER, USER_FEATURES, list(USER.features))
     + " UNION ALL "

@@ -29,7 +29,7 @@ def similar_user_pairs(
     )
     members = _list_members(pairs, min_movies)
     lists = members.where(F.col("user_id") == F.col("list_id"))
-    entries = lookup_join(pairs, lists, "user_id", "inner").select("list_id", "size", "movie_id")
+    entries = _rarest_first(pairs, lists)
 
     candidates = materialize(_candidates(entries, threshold))
     with_itself = lists.select(
@@ -62,6 +62,18 @@ def _list_members(pairs: DataFrame, min_movies: int) -> DataFrame:
     return materialize(lookup_join(users, lists, fingerprint).select("user_id", "list_id", "size"))
 
 
+def _rarest_first(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """The movies of each list that anyone else has rated, with how many entries lie ``behind``."""
+    popularity = materialize(
+        pairs.groupBy("movie_id").agg(F.count("*").alias("popularity")).where("popularity > 1")
+    )
+    listed = lookup_join(pairs, lists, "user_id", "inner").drop("user_id")
+    shared = lookup_join(listed, popularity, "movie_id", "inner", keys_from=pairs)
+    from_the_end = numbered(shared, ["list_id"], [F.desc("popularity"), F.desc("movie_id")])
+    behind = F.col("pos") - 1
+    return materialize(from_the_end.select("movie_id", "list_id", "size", behind.alias("behind")))
+
+
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a list and a longer ``other_list`` that pass the filter.
 
@@ -79,15 +91,7 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
 
     size, other_size = F.col("size"), F.col("other_size")
     behind, other_behind = F.col("behind"), F.col("other_behind")
-    popularity = entries.groupBy("movie_id").agg(F.count("*").alias("popularity"))
-    in_order = numbered(
-        lookup_join(entries, popularity, "movie_id"), ["list_id"], ["popularity", "movie_id"]
-    )
-    prefixes = materialize(
-        in_order.where(F.col("popularity") > 1)
-        .select("movie_id", "list_id", size, (size - F.col("pos")).alias("behind"))
-        .where(behind >= needed_behind(size * threshold, size))
-    )
+    prefixes = entries.where(behind >= needed_behind(size * threshold, size))
     as_shorter = prefixes.where(behind >= needed_behind(size, size))
     as_longer = prefixes.toDF("movie_id", "other_list", "other_size", "other_behind")
     is_shorter = (size < other_size) | (size == other_size) & (
@@ -105,7 +109,12 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
 
 
 def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    other_entries = entries.select(F.col("list_id").alias("other_list"), "movie_id")
+    other_entries = lookup_join(
+        entries.select(F.col("list_id").alias("other_list"), "movie_id"),
+        candidates.select("other_list").distinct(),
+        "other_list",
+        "left_semi",
+    )
     common = F.count("*")
     similarity = common / (F.max(F.col("size") + F.col("other_size")) - common)
     return (

@@ -40,6 +40,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def options(job: Job) -> list[str]:
+    """The names of a job's optional parameters."""
+    return list(inspect.signature(job).parameters)[2:]
+
+
 def sql_statements() -> dict[str, str]:
     """The DuckDB SQL of every job that has one, over views named like the tables."""
     names = (f"starmill.{package}.sql" for package in PACKAGES)

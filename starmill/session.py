@@ -14,6 +14,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Past this many groups, a task sorts its rows before it updates sketches or collects lists.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs repeat the same stages; a larger cache saves compiling them again.

@@ -106,7 +106,9 @@ def load_csv(
 
 def read_accepted(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
     """The well-formed records, for a job that reads them only once and keeps no quarantine."""
-    return read_csv(spark, paths, layout).where(F.isnull("rejected_text")).drop("rejected_text")
+    # Spark would push a filter below the parsing and repeat the parsing for each of its terms.
+    row_or_none = F.when(F.isnull("rejected_text"), F.array(F.struct("*")))
+    return read_csv(spark, paths, layout).select(F.inline(row_or_none)).drop("rejected_text")
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -14,9 +15,9 @@ def export_entries(
 ) -> int:
     """Set every ``store_key`` to its ``payload`` on a server, and return the number of keys.
 
-    ``connect`` is called on the executors and returns a client with ``mset`` and ``close``, such
-    as ``lambda: redis.Redis(host, port)``. Setting a key twice is harmless, so a failed task or
-    export can be repeated. Readers of the server see the keys change batch by batch.
+    ``connect`` is called on the executors and returns a client with ``mset`` and ``close``.
+    Setting a key twice is harmless, so a failed task or export can be repeated. Readers of the
+    server see the keys change batch by batch.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,3 +30,12 @@ def export_entries(
 
     spread = entries.select("store_key", "payload").repartition(connections, "store_key")
     return spread.mapInArrow(send, "sent bigint").agg(F.sum("sent")).head()[0] or 0
+
+
+def redis_connector(url: str) -> Callable[[], Any]:
+    """A ``connect`` function for a Redis server. Executors need the ``redis`` package too."""
+    try:
+        import redis
+    except ImportError as error:
+        raise RuntimeError("Exporting to Redis needs the extra: starmill[redis]") from error
+    return partial(redis.from_url, url)

@@ -44,18 +44,23 @@ def look_up(
     )
 
 
-def daily_hit_rates(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per day and entity, how many lookups the store can answer and how many ids it lacks."""
-    demand = (
+def daily_demand(requests: DataFrame) -> DataFrame:
+    """The ``count`` of lookups per day and ``store_key``, which is null for a missing id."""
+    return (
         per_entity(requests, utc_date("ts").alias("request_day"))
         .groupBy("request_day", "entity", "entity_id")
         .count()
         .withColumn("store_key", entity_key(F.col("entity"), "entity_id"))
     )
+
+
+def daily_hit_rates(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per day and entity, how many lookups the store can answer and how many ids it lacks."""
     stored_keys = entries.select("store_key", F.lit(True).alias("stored"))
     hit, has_id = present("stored"), present("entity_id")
     return (
-        demand.join(stored_keys, "store_key", "left")
+        daily_demand(requests)
+        .join(stored_keys, "store_key", "left")
         .groupBy("request_day", "entity")
         .agg(
             F.sum("count").alias("lookups"),

@@ -1,4 +1,7 @@
-"""Feature store jobs over the tables of a data folder. Each writes to a store of its own."""
+"""Feature store jobs over the tables of a data folder.
+
+A job that writes uses the store under ``root``, or else a new one in a work folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,39 +15,38 @@ from starmill.storage.scratch import work_folder
 from starmill.store.feature_store import FeatureStore
 from starmill.store.lookups import daily_hit_rates, look_up
 from starmill.store.reports import served_contents, with_actions
-from starmill.store.serving import ServingStore
 
 
-def save_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_user_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The serving store after saving fresh user features over what earlier runs left."""
-    return _save(spark, data_dir, USER, user_features(spark, data_dir))
+    return _save(USER, user_features(spark, data_dir), data_dir, root)
 
 
-def save_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_movie_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The serving store after saving fresh movie features over what earlier runs left."""
-    return _save(spark, data_dir, MOVIE, movie_features(spark, data_dir))
+    return _save(MOVIE, movie_features(spark, data_dir), data_dir, root)
 
 
-def offline_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_load_users(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The offline user snapshot after the history's features were replaced by the feed's."""
-    store = FeatureStore(spark, work_folder(spark, "store"))
+    store = FeatureStore(spark, root or work_folder(spark, "store"))
     store.save_offline(USER, user_features(spark, data_dir))
     feed = distinct_events(read_table(spark, data_dir, "rating_feed"))
     store.save_offline(USER, build_user_features(feed))
     return store.load_offline(USER)
 
 
-def offline_load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_load_movies(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The genre flags of the offline movie snapshot; its other columns are not read."""
-    store = FeatureStore(spark, work_folder(spark, "store"))
+    store = FeatureStore(spark, root or work_folder(spark, "store"))
     store.save_offline(MOVIE, movie_features(spark, data_dir))
     return select_by_prefix(store.load_offline(MOVIE), FLAG_PREFIX, keep=["movie_id"])
 
 
-def serving_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_publish(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each movie's last logged edit, published under ``edit:<id>`` and decoded again."""
     edits = read_table(spark, data_dir, "movie_edits")
-    serving = ServingStore(spark, work_folder(spark, "serving"))
+    serving = FeatureStore(spark, root or work_folder(spark, "store")).serving
     keyed = serving.set_aside_unkeyed(edits, "edit", "movie_id")
     serving.publish(keyed, "edit", "movie_id", order_by="edit_id")
     return with_payload_fields(serving.entries(), dict(edits.dtypes))
@@ -65,11 +67,11 @@ def lookup_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_hit_rates(*read_tables(spark, data_dir, "feature_requests", "online_store"))
 
 
-def _save(spark: SparkSession, data_dir: str, entity: Entity, features: DataFrame) -> DataFrame:
-    entries_before = read_table(spark, data_dir, "online_store")
-    store = FeatureStore(spark, work_folder(spark, "store"))
-    store.serving.restore(entries_before)
-    version_before = store.serving.version()
+def _save(entity: Entity, features: DataFrame, data_dir: str, root: str) -> DataFrame:
+    spark = features.sparkSession
+    store = FeatureStore(spark, root or work_folder(spark, "store"))
+    store.serving.initialize(read_table(spark, data_dir, "online_store"))
+    entries_before, version_before = store.serving.entries(), store.serving.version()
     store.save(entity, features)
     return with_actions(served_contents(store.serving, version_before, [entity]), entries_before)
 

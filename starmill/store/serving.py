@@ -37,6 +37,11 @@ class ServingStore:
         """A number that every completed write raises; 0 for a new store."""
         return len(self._entries.commits())
 
+    def initialize(self, entries: DataFrame) -> None:
+        """Start a new store from a dump. A store that has been written to is left as it is."""
+        if not self.version():
+            self.restore(entries)
+
     def restore(self, entries: DataFrame) -> None:
         """Make a dump of unique keys and their payloads the whole content of the store."""
         self._entries.replace(self._as_part(entries.select("store_key", "payload")))
@@ -58,12 +63,14 @@ class ServingStore:
         order_by: str | None = None,
         fields: Sequence[str] | None = None,
         label: str = "",
+        known_unique: bool = False,
     ) -> None:
         """Store each row's ``fields``, by default all its columns, under ``<prefix>:<id>``.
 
         Of several rows with one id, the one with the greatest ``order_by`` wins. Without
-        ``order_by`` a repeated id fails the publish, and a null id always does. A publish whose
-        ``label`` has completed before is skipped.
+        ``order_by`` a repeated id fails the publish; for rows that were grouped by their id,
+        ``known_unique`` saves that check. A null id always fails it. A publish whose ``label``
+        has completed before is skipped.
         """
         if self._entries.has_label(label):
             return
@@ -74,7 +81,7 @@ class ServingStore:
         )
         part = self._entries.stage(self._as_part(entries))
         written = self._entries.read_parts(part).drop("version")
-        if not order_by:
+        if not (order_by or known_unique):
             _fail_on_repeats(written, f"{id_column} repeats; name the column that orders its rows")
         if self._audit:
             self._audit(prefix, written)

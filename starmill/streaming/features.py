@@ -41,7 +41,7 @@ class LiveUserFeatures(StreamJob):
         return features.select(*LIVE_USER_FIELDS)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._serving.publish(batch, USER.name, USER.id_column)
+        self._serving.publish(batch, USER.name, USER.id_column, known_unique=True)
 
     def result(self) -> DataFrame:
         entries = self._serving.entries().where(has_prefix(USER.name))

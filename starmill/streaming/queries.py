@@ -1,66 +1,70 @@
-"""The streaming jobs run over the tables of a data folder until they have caught up."""
+"""The streaming jobs run over the tables of a data folder until they have caught up.
+
+With a ``root``, a job keeps its checkpoint and outputs there, and its next run reads only the files
+that have arrived since. Without one it starts afresh in a work folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.tables import read_table, stream_table
 from starmill.storage.scratch import work_folder
-from starmill.store.serving import ServingStore
+from starmill.store.feature_store import FeatureStore
 from starmill.streaming.activity import RatingSessions, TrendingMovies
 from starmill.streaming.features import LiveMovieFeatures, LiveUserFeatures
 from starmill.streaming.ingest import RatingIngest
 from starmill.streaming.requests import RequestLookups, RequestOutcomes
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Every feed event once, marked ok, late or invalid, as read back from where it landed."""
-    job = RatingIngest(spark, work_folder(spark, "ingest"))
+    job = RatingIngest(spark, root or work_folder(spark, "ingest"))
     return job.catch_up(stream_table(spark, data_dir, "rating_feed"))
 
 
-def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The user records of a serving store that follows the ratings."""
-    serving = ServingStore(spark, work_folder(spark, "serving"))
-    job = LiveUserFeatures(spark, work_folder(spark, "live-users"), serving)
+    root = root or work_folder(spark, "live-users")
+    job = LiveUserFeatures(spark, root, FeatureStore(spark, root).serving)
     return job.catch_up(stream_table(spark, data_dir, "ratings"))
 
 
-def stream_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movie_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The movie records of a serving store that follows the rating feed."""
-    serving = ServingStore(spark, work_folder(spark, "serving"))
+    root = root or work_folder(spark, "live-movies")
     movies = read_table(spark, data_dir, "movies")
-    job = LiveMovieFeatures(spark, work_folder(spark, "live-movies"), serving, movies)
-    return job.catch_up(_landed_feed(spark, data_dir))
+    job = LiveMovieFeatures(spark, root, FeatureStore(spark, root).serving, movies)
+    return job.catch_up(_landed_feed(spark, data_dir, root))
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_movies(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The ten most rated movies in each sliding one-day period of the feed."""
-    job = TrendingMovies(spark, work_folder(spark, "trending"))
-    return job.catch_up(_landed_feed(spark, data_dir))
+    job = TrendingMovies(spark, root or work_folder(spark, "trending"))
+    return job.catch_up(_landed_feed(spark, data_dir, job.root))
 
 
-def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_sessions(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each user's sessions in the feed."""
-    job = RatingSessions(spark, work_folder(spark, "sessions"))
-    return job.catch_up(_landed_feed(spark, data_dir))
+    job = RatingSessions(spark, root or work_folder(spark, "sessions"))
+    return job.catch_up(_landed_feed(spark, data_dir, job.root))
 
 
-def stream_request_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_lookups(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Every request answered with the stored features of its user and its movie."""
     entries = read_table(spark, data_dir, "online_store")
-    job = RequestLookups(spark, work_folder(spark, "lookups"), entries)
+    job = RequestLookups(spark, root or work_folder(spark, "lookups"), entries)
     return job.catch_up(stream_table(spark, data_dir, "feature_requests"))
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_outcomes(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Every request with the rating, if any, that followed it within an hour."""
-    job = RequestOutcomes(spark, work_folder(spark, "outcomes"))
+    job = RequestOutcomes(spark, root or work_folder(spark, "outcomes"))
     return job.catch_up(
         stream_table(spark, data_dir, "feature_requests"),
         stream_table(spark, data_dir, "rating_feed"),
     )
 
 
-def _landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    ingest = RatingIngest(spark, work_folder(spark, "ingest"))
+def _landed_feed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    ingest = RatingIngest(spark, f"{root}/ingest")
     ingest.start(stream_table(spark, data_dir, "rating_feed")).awaitTermination()
     return ingest.events()

@@ -31,6 +31,8 @@ ODD_PAYLOADS = [
     "[1, 2]",
     '{"total_ratings": 3, "rating_std": 0.5',
     '{"total_ratings": 3} trailing',
+    '{"total_ratings": 3}, "rating_std": 1',
+    '{"total_ratings": 3}, {"total_ratings": 4}',
     '{"total_ratings": "3", "rating_std": "NaN", "title": 5, "release_year": 1999.5}',
     '{"total_ratings": 1.0, "rating_std": NaN, "avg_rating_given": NaN, "title": "a\\n\\u00e9"}',
     '{ "extra" : {"total_ratings": 9}, "total_ratings" : 1, "rating_std" : null, "genre_war": 2 }',

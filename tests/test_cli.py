@@ -2,7 +2,10 @@
 
 import json
 import logging
+import sys
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmill import registry
@@ -10,7 +13,7 @@ from starmill.cli import main
 from starmill.schemas import MOVIE, USER
 from starmill.storage.versioned import VersionedTable
 from starmill.store.feature_store import FeatureStore
-from tests.support import assert_rows, data_folder, tuples
+from tests.support import arrow_table, assert_rows, data_folder, table, tuples
 
 # The exports, with one malformed rating, are made up for the tests.
 EXPORTS = {
@@ -83,6 +86,45 @@ def test_run_writes_the_result_of_a_job(spark, tmp_path):
     assert len(tuples(spark.read.parquet(f"{tmp_path}/out"))) == 10
 
 
+def test_a_job_run_on_the_same_root_reads_only_the_new_files(spark, tmp_path):
+    inbox = tmp_path / "ratings.parquet"
+    inbox.mkdir()
+    for number, stars in enumerate((4.0, 1.0)):
+        pq.write_table(arrow_table("ratings", [(1, 1, stars, 0)]), inbox / f"{number}.parquet")
+        main(["run", "stream_user_features", f"--data={tmp_path}", f"--root={tmp_path}/live"])
+        (inbox / f"{number}.parquet").write_bytes(b"")
+    record = FeatureStore(spark, f"{tmp_path}/live").get(USER, 1)
+    assert (record["total_ratings"], record["avg_rating_given"]) == (2, 2.5)
+
+
+def test_run_passes_options_on_and_refuses_those_that_a_job_lacks(spark, tmp_path, capsys):
+    data = f"--data={data_folder('sf0.001')}"
+    main(["run", "filter_by_entity", data, "--user-id=1", "--movie-id=0", f"--output={tmp_path}/o"])
+    traced = spark.read.parquet(f"{tmp_path}/o")
+    assert_rows(traced.select("entity", "user_id").distinct(), [("user", 1)])
+    with pytest.raises(SystemExit):
+        main(["run", "user_features", data, "--user-id=1"])
+    assert "does not take --user-id" in capsys.readouterr().err
+
+
+def test_export_sends_the_changes_since_a_version(spark, tmp_path, monkeypatch, capsys):
+    def record(values):
+        for key, payload in values.items():
+            (tmp_path / key).write_text(payload)
+
+    # The client stands in for the Redis package, and the address is made up for the test.
+    client = SimpleNamespace(mset=record, close=lambda: None)
+    monkeypatch.setitem(sys.modules, "redis", SimpleNamespace(from_url=lambda url: client))
+    serving = FeatureStore(spark, f"{tmp_path}/store").serving
+    serving.restore(table(spark, "online_store", [("user:1", "{}"), ("user:2", "{}")]))
+    serving.publish(spark.range(2, 4), "user", "id")
+
+    main(["export", f"--store={tmp_path}/store", "--url=redis://nowhere.invalid", "--since=1"])
+    assert json.loads(capsys.readouterr().out) == {"keys": 2, "version": 2}
+    received = {path.name: path.read_text() for path in tmp_path.glob("user:*")}
+    assert received == {"user:2": '{"id":2}', "user:3": '{"id":3}'}
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

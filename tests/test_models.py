@@ -15,6 +15,7 @@ from starmill.models.rating_factors import FactorRatingModel, select_settings
 from starmill.models.two_stage import recommend_in_two_stages
 from starmill.recommend.evaluation import backtest
 from starmill.recommend.popular import most_liked_unseen
+from starmill.recommend.sql import EVALUATE_POPULAR_RANKING as POPULAR_BACKTEST
 from starmill.schemas import GENRES
 from starmill.sources.tables import read_table, read_tables
 from tests.odd_tables import odd_tables
@@ -176,6 +177,14 @@ def test_two_stages_foretell_later_likes_as_well_as_popularity(spark, sample, sa
     assert mean_gain(lambda *_: recommended) > 0.95 * mean_gain(most_liked_unseen)
 
 
+def test_the_comparison_agrees_with_the_back_test_of_popularity(spark, sample):
+    rows = {name: rest for name, *rest in tuples(queries.compare_recommenders(spark, sample))}
+    means = f"SELECT count(*), avg(sign(hits)), avg(recall), avg(ndcg) FROM ({POPULAR_BACKTEST})"
+    assert_rows([tuple(rows["popularity"][:4])], run_sql(sample, means))
+    assert len(rows) == 4
+    assert all(0 < ndcg < 1 and 0 < served <= users for users, *_, ndcg, served, _ in rows.values())
+
+
 def test_factor_neighbours_are_near_and_share_fans(spark, sample, sample_ratings):
     fans = defaultdict(set)
     for user, movie, rating, _ in sample_ratings:
@@ -243,6 +252,10 @@ def test_segments_of_mostly_identical_users(spark, tmp_path, others):
     assert segment_sizes(spark, write_data_folder(tmp_path, ratings=ratings)) == [300] + [1] * others
 
 
+def test_a_single_user_is_a_segment(spark, tmp_path):
+    assert segment_sizes(spark, write_data_folder(tmp_path, ratings=[(1, 1, 3.0, 0)])) == [1]
+
+
 def test_tags_reveal_the_genres_of_held_out_movies(spark, sample):
     labels = {m: labels_of(genres) for m, _, genres in tuples(run_sql(sample, "FROM movies"))}
     rows = tuples(queries.genres_from_tags(spark, sample))

@@ -1,6 +1,7 @@
 """The recommenders on the shapes of data that their shortcuts could get wrong."""
 
 import itertools
+import math
 import random
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from starmill.recommend import sql
 from starmill.recommend.co_likes import co_liked_movies
+from starmill.recommend.evaluation import compare
 from starmill.recommend.queries import recommend_by_genre_taste, recommend_popular_unseen
 from starmill.recommend.similar_users import similar_user_pairs
-from tests.support import assert_rows, run_sql, table, write_data_folder
+from tests.support import NAN, assert_rows, run_sql, table, write_data_folder
 
 
 @pytest.mark.parametrize(
@@ -30,6 +32,35 @@ def test_users_who_have_seen_nearly_everything(spark, tmp_path, job, statement):
     assert_rows(job(spark, data_dir), run_sql(data_dir, statement))
 
 
+def test_users_who_have_used_up_the_head_of_the_ranking(cluster, tmp_path):
+    seen_counts = [1, 246, 247, 256, 257, 395, 400]
+    ratings = [(seen, movie, 5.0, 0) for seen in seen_counts for movie in range(seen)]
+    movies = [(movie, "Film", None) for movie in range(400)]
+    data_dir = write_data_folder(tmp_path, ratings=ratings * 2, movies=movies)
+    expected = run_sql(data_dir, sql.RECOMMEND_POPULAR_UNSEEN)
+    assert_rows(recommend_popular_unseen(cluster, data_dir), expected)
+
+
+def test_a_comparison_counts_unserved_users_as_misses(spark):
+    past = [(1, 10, 1.0, 0), (3, 10, 5.0, 0)]
+    later = [(1, 10, 5.0, 9), (1, 11, 4.0, 9), (1, 12, 4.0, 9), (2, 11, 5.0, 9), (3, 11, NAN, 9)]
+    ratings = table(spark, "ratings", [*past, *later * 2, (None, 11, 5.0, 9), (4, 11, 5.0, None)])
+
+    def offering(*rows):
+        lists = spark.createDataFrame(list(rows), "user_id bigint, pos bigint, movie_id bigint")
+        return lambda _past, _users: lists
+
+    recommenders = {"some": offering((1, 1, 13), (1, 2, 11), (3, 1, 14)), "none": offering()}
+    second_place = 1 / math.log2(3)
+    assert_rows(
+        compare(ratings, recommenders, cutoff_ts=5),
+        [
+            ("some", 2, 0.5, 0.25, second_place / (1 + second_place) / 2, 1, 2),
+            ("none", 2, 0.0, 0.0, 0.0, 0, 0),
+        ],
+    )
+
+
 def test_a_user_who_likes_everything_does_not_pair_everything(spark):
     movies = spark.range(100_000).select(F.col("id").alias("movie_id"))
     likes = movies.withColumn("user_id", F.lit(-1).cast("long")).unionByName(

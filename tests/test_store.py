@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from starmill.schemas import MOVIE, USER
 from starmill.store.export import export_entries
@@ -99,6 +100,26 @@ def test_a_published_value_replaces_the_old_one_whole(spark, tmp_path):
     assert dict(tuples(serving.entries()))["user:2"] == '{"cut'
 
 
+def test_versions_survive_the_merging_of_parts(spark, tmp_path):
+    serving = ServingStore(spark, str(tmp_path))
+    versions = []
+    for number in range(18):
+        versions.append(serving.version())
+        rows = spark.range(number, number + 2, numPartitions=1).withColumn("n", F.lit(number))
+        serving.publish(rows, "user", "id", known_unique=True)
+    assert serving.version() > 18
+    changed = serving.entries(since=versions[15]).select("store_key")
+    assert_rows(changed, [(f"user:{user}",) for user in range(15, 19)])
+    assert [serving.get("user", user)["n"] for user in (0, 16, 17, 18)] == [0, 16, 17, 17]
+
+
+def test_only_a_new_store_is_initialized(spark, tmp_path):
+    serving = ServingStore(spark, str(tmp_path))
+    for key in ("user:1", "user:2"):
+        serving.initialize(table(spark, "online_store", [(key, "{}")]))
+    assert_rows(serving.entries(), [("user:1", "{}")])
+
+
 def test_an_export_sends_every_entry_in_small_batches(spark, tmp_path):
     class RecordingClient:
         def mset(self, values):
