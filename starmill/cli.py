@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill import registry
 from starmill.plans.exploration import explore
@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     materialize = command("materialize", _materialize, "ratings", "movies")
     materialize.add_argument("--store", required=True, help="root folder of the feature store")
     materialize.add_argument("--run-id", default="", help="repeat it to resume a stopped run")
+    materialize.add_argument("--max-rejected", type=float, help="stop above this share of bad rows")
 
     report = command("explore", _explore, "ratings", "movies", "tags")
     report.add_argument("--report", required=True, help="a new folder for the report tables")
@@ -66,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     get.add_argument("id", type=int)
     get.add_argument("--store", required=True, help="root folder of the feature store")
 
+    lookup = command("look-up", _look_up)
+    lookup.add_argument("entity", choices=_ENTITIES)
+    lookup.add_argument("--requests", required=True, help="Parquet table with the entity's id")
+    lookup.add_argument("--store", required=True, help="root folder of the feature store")
+    lookup.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+
     export = command("export", _export)
     export.add_argument("--store", required=True, help="root folder of the feature store")
     export.add_argument("--url", required=True, help="the server, as redis://host:port/database")
@@ -84,7 +91,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _materialize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build both feature tables from CSV, save them offline and publish them."""
-    print(json.dumps(materialize_from_csv(spark, args.ratings, args.movies, args.store, args.run_id)))
+    samples = materialize_from_csv(
+        spark, args.ratings, args.movies, args.store, args.run_id, args.max_rejected
+    )
+    print(json.dumps(samples))
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +118,12 @@ def _get(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(FeatureStore(spark, args.store).get(_ENTITIES[args.entity], args.id)))
 
 
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the served features of a user or movie to every row of a table."""
+    store = FeatureStore(spark, args.store)
+    _deliver(store.look_up(_ENTITIES[args.entity], spark.read.parquet(args.requests)), args.output)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the serving store, or its changes since a version, to a Redis server."""
     serving = FeatureStore(spark, args.store).serving
@@ -118,9 +134,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
-    result = registry.jobs()[args.job](spark, args.data, **_given_options(args))
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(registry.jobs()[args.job](spark, args.data, **_given_options(args)), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 

@@ -15,7 +15,6 @@ from starmill.operators.moments import as_statistics, merge_summaries, summarize
 from starmill.operators.tables import union_all, upsert
 from starmill.schemas import MOVIE, USER
 from starmill.sources.tables import distinct_events
-from starmill.storage.scratch import materialize
 from starmill.storage.versioned import VersionedTable
 
 

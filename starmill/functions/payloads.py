@@ -14,10 +14,7 @@ _PARSED_AS = {"string": "variant", "double": "double", "bigint": "double"}
 _CONVERSIONS = {
     "string": "if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)",
     "double": "nanvl({value}, NULL)",
-    "bigint": (
-        "if({value} = rint({value}),"
-        " nvl2(_exact, try_cast({exact} AS bigint), try_cast({value} AS bigint)), NULL)"
-    ),
+    "bigint": "if({value} % 1 = 0, nvl2(_exact, try_cast({exact} AS long), floor({value})), NULL)",
 }
 
 

@@ -104,9 +104,9 @@ class LikeClassifier(FeatureModel):
 
     def _finish(self, fit: LinearFit) -> LinearModel:
         liked = min(max(fit.label_mean, _SMALLEST_SHARE), 1 - _SMALLEST_SHARE)
-        between_the_classes = liked + fit.explained * (0.5 - liked)
+        midpoint = liked + fit.explained * (0.5 - liked)
         slope = 1 / (max(1 - fit.explained, _SMALLEST_SHARE) * liked * (1 - liked))
-        return fit.model.rescaled(slope, math.log(liked / (1 - liked)) - slope * between_the_classes)
+        return fit.model.rescaled(slope, math.log(liked / (1 - liked)) - slope * midpoint)
 
     def _estimate(self, score: Column) -> Column:
         return 1 / (1 + F.exp(-score))

@@ -38,8 +38,8 @@ class LinearModel(NamedTuple):
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table of ``term`` and ``weight``."""
         terms = {INTERCEPT: self.intercept, **self.weights}
-        rows = spark.createDataFrame(pa.table({"term": list(terms), "weight": list(terms.values())}))
-        VersionedTable(spark, path).replace(rows.coalesce(1))
+        rows = pa.table({"term": list(terms), "weight": list(terms.values())})
+        VersionedTable(spark, path).replace(spark.createDataFrame(rows).coalesce(1))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "LinearModel":
@@ -75,7 +75,8 @@ def fit_ridge(
     variances = of_inputs.diagonal()
     penalties = np.where(variances > _NO_VARIANCE * (1 + means[:-1] ** 2), ridge * variances, 1.0)
     weights = np.linalg.solve(of_inputs + np.diag(penalties), with_label)
-    model = LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(inputs, weights.tolist())))
+    intercept = float(means[-1] - weights @ means[:-1])
+    model = LinearModel(intercept, dict(zip(inputs, weights.tolist())))
     explained = weights @ with_label / max(covariance[-1, -1], _NO_VARIANCE)
     return LinearFit(model, float(means[-1]), float(explained))
 

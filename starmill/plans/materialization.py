@@ -21,18 +21,24 @@ def materialize_from_csv(
     movies_paths: str | Sequence[str],
     store_root: str,
     run_id: str = "",
+    max_rejected: float | None = None,
     sample_id: int = 1,
 ) -> dict[str, dict]:
     """Load both exports, refresh the store, and return a user and a movie as read back from it.
 
     The typed inputs and the rejected records are kept under ``<store_root>/inputs``. A run that
     stopped can simply be started again; with the same ``run_id`` it skips the completed steps.
+    If more than the share ``max_rejected`` of an export is rejected, no feature is changed.
     """
     ratings, movies = run_concurrently(
         spark,
         lambda: load_csv(spark, ratings_paths, RATINGS_CSV, f"{store_root}/inputs/ratings", run_id),
         lambda: load_csv(spark, movies_paths, MOVIES_CSV, f"{store_root}/inputs/movies", run_id),
     )
+    for name, load in (("ratings", ratings), ("movies", movies)):
+        if max_rejected is not None and (share := load.rejected_share()) > max_rejected:
+            raise ValueError(f"{share:.1%} of the {name} were rejected; see {store_root}/inputs")
+
     store = FeatureStore(spark, store_root)
     refresh_store(store, ratings.accepted, movies.accepted, POSITION, run_id)
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.payloads import entity_key
 from starmill.functions.ratings import stars
-from starmill.functions.values import present
 from starmill.operators.distributions import ks_distances
 from starmill.operators.entities import aggregate_per_entity
 from starmill.operators.tables import union_all

@@ -127,7 +127,8 @@ def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _member_pairs(similar_lists: DataFrame, members: DataFrame) -> DataFrame:
     one_side = lookup_join(members, similar_lists, "list_id", "inner")
-    both_sides = lookup_join(members.toDF("other_id", "other_list"), one_side, "other_list", "inner")
+    other_members = members.toDF("other_id", "other_list")
+    both_sides = lookup_join(other_members, one_side, "other_list", "inner")
     users = F.col("user_id"), F.col("other_id")
     once = (F.col("list_id") != F.col("other_list")) | (users[0] < users[1])
     return both_sides.where(once).select(

@@ -83,6 +83,11 @@ class CsvLoad(NamedTuple):
     accepted: DataFrame
     rejected: DataFrame
 
+    def rejected_share(self) -> float:
+        """The share of all records that were rejected."""
+        rejected = self.rejected.count()
+        return rejected / max(rejected + self.accepted.count(), 1)
+
 
 def load_csv(
     spark: SparkSession,

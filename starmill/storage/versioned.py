@@ -9,6 +9,7 @@ deleted. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from starmill.storage import files
 
 Merge = Callable[[Sequence[DataFrame]], DataFrame]
 
+MAX_GROWTH = 4
+
 
 class Commit(NamedTuple):
     """One completed write: the table becomes its oldest ``keeps`` parts, followed by ``part``.
@@ -34,9 +37,10 @@ class VersionedTable:
     """A table made of its last replacement and the parts added since.
 
     ``merge`` turns consecutive parts, oldest first, into the rows that they stand for. Adding a
-    part thus costs only as much as the part. Once there are more than ``max_parts``, the newest
-    are merged into one; a large old part is rewritten only when as much again has been added.
-    Without ``merge`` the table is simply all its parts' rows.
+    part thus costs only as much as the part. To keep reads cheap as well, the newest parts are
+    merged into one when there are more than ``max_parts``, or when all of them together dwarf the
+    largest. A large old part is rewritten only when as much again has been added. Without
+    ``merge`` the table is simply all its parts' rows.
 
     A write may carry a label. A second write with the same label is skipped, which makes it safe
     to replay a batch or restart a job.
@@ -51,6 +55,7 @@ class VersionedTable:
         self._max_parts = max_parts
         self._commits: list[Commit] = []
         self._schemas: dict[str, StructType] = {}
+        self._bytes_of = cache(lambda part: files.total_bytes(spark, f"{self.root}/{part}"))
 
     def commits(self) -> list[Commit]:
         """All completed writes, oldest first."""
@@ -143,8 +148,8 @@ class VersionedTable:
             return
         earlier = self.live_parts()
         self._mark(Commit(len(earlier), part, label))
-        if self._merge and len(earlier) >= self._max_parts:
-            self._merge_newest([*earlier, part])
+        if self._merge and earlier:
+            self._merge_if_due([*earlier, part])
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded and unfinished writes, for a retention job to expire."""
@@ -157,8 +162,10 @@ class VersionedTable:
             return self.read_parts(*parts)
         return self._merge([self.read_parts(part) for part in parts])
 
-    def _merge_newest(self, parts: Sequence[str]) -> None:
-        sizes = [files.total_bytes(self.spark, f"{self.root}/{part}") for part in parts]
+    def _merge_if_due(self, parts: Sequence[str]) -> None:
+        sizes = [self._bytes_of(part) for part in parts]
+        if len(parts) <= self._max_parts and sum(sizes) <= MAX_GROWTH * max(sizes):
+            return
         keeps = 0
         while keeps < len(parts) - 2 and sizes[keeps] > sum(sizes[keeps + 1 :]):
             keeps += 1

@@ -9,7 +9,7 @@ from starmill.functions.payloads import encode_payload, entity_key, has_prefix
 from starmill.schemas import Entity
 from starmill.storage.scratch import materialize
 from starmill.storage.versioned import VersionedTable
-from starmill.store.lookups import look_up
+from starmill.store.lookups import look_up, requested_keys
 from starmill.store.serving import Audit, ServingStore
 
 
@@ -59,7 +59,8 @@ class FeatureStore:
 
     def look_up(self, entity: Entity, requests: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         """Add ``found`` and the served features to every row of ``requests``."""
-        return look_up(requests, self.serving.entries(), entity, fields)
+        entries = self.serving.entries_for(requested_keys(requests, entity))
+        return look_up(requests, entries, entity, fields)
 
     def out_of_step(self, entity: Entity) -> DataFrame:
         """The keys of the offline snapshot that the serving store lacks or serves differently.

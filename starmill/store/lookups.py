@@ -19,6 +19,12 @@ def stored_records(entries: DataFrame, entity: Entity, fields: Sequence[str] = (
     return with_payload_fields(entries.where(has_prefix(entity.name)), types).drop("payload")
 
 
+def requested_keys(requests: DataFrame, entity: Entity) -> DataFrame:
+    """The ``store_key`` of every id that is asked for, once."""
+    ids = requests.select(entity.id_column).distinct()
+    return ids.select(entity_key(entity.name, entity.id_column).alias("store_key"))
+
+
 def requested_records(
     requests: DataFrame, entries: DataFrame, entity: Entity, fields: Sequence[str]
 ) -> DataFrame:
@@ -26,9 +32,8 @@ def requested_records(
 
     No other entry is decoded, and each only once however often it is asked for.
     """
-    ids = requests.select(entity.id_column).distinct()
-    keys = ids.select(entity_key(entity.name, entity.id_column).alias("store_key"))
-    records = stored_records(entries.join(keys, "store_key", "left_semi"), entity, fields)
+    asked_for = entries.join(requested_keys(requests, entity), "store_key", "left_semi")
+    records = stored_records(asked_for, entity, fields)
     own_id = F.substring_index("store_key", ":", -1).try_cast("long")
     return records.select(own_id.alias(entity.id_column), F.lit(True).alias("found"), *fields)
 

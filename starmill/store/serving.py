@@ -50,6 +50,17 @@ class ServingStore:
         """The current keys and payloads; with ``since``, those written after that version."""
         return self.versioned_entries().where(F.col("version") > since).drop("version")
 
+    def entries_for(self, keys: DataFrame) -> DataFrame:
+        """The current entries of the distinct values of ``store_key`` in ``keys``.
+
+        They are picked out before versions are compared, so a few keys shuffle little of the store.
+        """
+        parts = self._entries.live_parts()
+        if not parts:
+            return self.entries()
+        wanted = self._entries.read_parts(*parts).join(keys, "store_key", "left_semi")
+        return latest_per_key(wanted, ["store_key"], ["version"]).drop("version")
+
     def versioned_entries(self) -> DataFrame:
         """All current keys and payloads, each with the ``version`` that wrote it."""
         return self._entries.read(or_empty=f"{TABLES['online_store']}, version int")

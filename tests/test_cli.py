@@ -3,6 +3,7 @@
 import json
 import logging
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -30,7 +31,9 @@ def options(spark, tmp_path):
     return lambda *names: [f"--{name}={tmp_path}/{name}.csv" for name in names]
 
 
-def test_materialize_fills_both_stores_and_a_rerun_changes_nothing(spark, tmp_path, options, capsys):
+def test_materialize_fills_both_stores_and_a_rerun_changes_nothing(
+    spark, tmp_path, options, capsys
+):
     store = FeatureStore(spark, f"{tmp_path}/store")
     command = ["materialize", *options("ratings", "movies"), "--store", store.root]
     main(command)
@@ -58,6 +61,25 @@ def test_materialize_fills_both_stores_and_a_rerun_changes_nothing(spark, tmp_pa
     assert json.loads(capsys.readouterr().out) == samples["user"]
 
 
+def test_too_many_rejected_records_leave_the_store_alone(spark, tmp_path, options):
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    command = ["materialize", *options("ratings", "movies"), "--store", store.root]
+    with pytest.raises(ValueError, match="25.0% of the ratings"):
+        main([*command, "--max-rejected=0.2"])
+    assert store.serving.version() == 0
+
+
+def test_look_up_answers_a_table_of_requests(spark, tmp_path):
+    entries = table(spark, "online_store", [("user:1", '{"total_ratings": 7.0}')])
+    FeatureStore(spark, f"{tmp_path}/store").serving.restore(entries)
+    requests = arrow_table("feature_requests", [(1, 1, 9, 0), (2, 2, 9, 0)])
+    pq.write_table(requests, tmp_path / "requests")
+    paths = [f"--{name}={tmp_path}/{name}" for name in ("store", "requests", "output")]
+    main(["look-up", "user", *paths])
+    answers = spark.read.parquet(f"{tmp_path}/output").select("user_id", "found", "total_ratings")
+    assert_rows(answers, [(1, True, 7), (2, False, None)])
+
+
 def test_explore_delivers_every_table(spark, tmp_path, options):
     main(["explore", *options(*EXPORTS), f"--report={tmp_path}/report"])
     sizes = {p.name: spark.read.parquet(str(p)).count() for p in (tmp_path / "report").iterdir()}
@@ -125,6 +147,11 @@ def test_export_sends_the_changes_since_a_version(spark, tmp_path, monkeypatch,
     assert received == {"user:2": '{"id":2}', "user:3": '{"id":3}'}
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in registry.jobs() if f"`{name}`" not in guide] == []
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

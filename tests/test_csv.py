@@ -16,6 +16,7 @@ from starmill.sources.csv_files import (
 )
 from tests.support import assert_rows, tuples
 
+ID = st.integers(-(2**63), 2**63 - 1)
 TEXT = st.text(alphabet='ab ,"\\\n#é🎬', max_size=6)
 
 
@@ -26,7 +27,7 @@ def write(path, text):
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
-    rows=st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), TEXT, TEXT), min_size=60, max_size=99),
+    rows=st.lists(st.tuples(ID, TEXT, TEXT), min_size=60, max_size=99),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
     line_end=st.sampled_from(["\n", "\r\n"]),
 )
@@ -43,7 +44,9 @@ def test_any_catalog_survives_the_round_trip_in_order(
     assert tuples(read) == expected
 
 
-@pytest.mark.parametrize("header", [RATINGS_CSV.header, '\ufeff"userId","movieId",rating,timestamp'])
+@pytest.mark.parametrize(
+    "header", [RATINGS_CSV.header, '\ufeff"userId","movieId",rating,timestamp']
+)
 def test_ratings_are_typed_and_bad_records_keep_their_text(spark, tmp_path, header):
     bad = ["1,2,3", "1,2,4f,4", '"1",2,four,4', "99999999999999999999,2,3,4"]
     lines = [header, "1,2,3.5,4", "", 'NA,"2",NaN,null', *bad, "1,2,3.5,4"]

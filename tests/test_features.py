@@ -95,7 +95,9 @@ def test_release_year(spark, title, year):
 
 def test_the_genre_encodings_agree(spark):
     genres = F.lit("IMAX||War|Action|War|Sci|Fi")
-    encodings = spark.range(1).select(genre_labels(genres), genre_vector(genres), genre_mask(genres))
+    encodings = spark.range(1).select(
+        genre_labels(genres), genre_vector(genres), genre_mask(genres)
+    )
     [(labels, vector, mask)] = tuples(encodings)
     assert labels == ["Action", "War", "IMAX"]
     assert vector == [int(label in labels) for label in GENRES]

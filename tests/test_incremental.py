@@ -60,7 +60,8 @@ def movie_job(spark, tmp_path):
 
 @pytest.fixture
 def rebuilt_movies(spark):
-    return build_movie_features(table(spark, "ratings", ALL_RATINGS), table(spark, "movies", EDITED))
+    ratings = table(spark, "ratings", ALL_RATINGS)
+    return build_movie_features(ratings, table(spark, "movies", EDITED))
 
 
 def test_movie_features_take_overlapping_changes(spark, movie_job, rebuilt_movies):

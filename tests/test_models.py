@@ -77,7 +77,8 @@ def test_rating_models_beat_the_training_mean(spark, sample, sample_ratings, nam
     )
     actual, predicted = np.array(tuples(scored.select("rating", "prediction"))).T
     assert 0.5 <= predicted.min() and predicted.max() <= 5
-    assert np.linalg.norm(actual - predicted) < error_share * np.linalg.norm(actual - np.mean(stars))
+    error_of_mean = np.linalg.norm(actual - np.mean(stars))
+    assert np.linalg.norm(actual - predicted) < error_share * error_of_mean
 
 
 def test_the_like_model_ranks_likes_first_and_is_calibrated(spark, sample):
@@ -155,7 +156,8 @@ def test_factor_recommendations_are_unseen_and_hit_like_popularity(spark, sample
     assert all(len(movies & fans.keys() - seen[user]) == 10 for user, movies in lists.items())
     popular = {user: set([m for m in by_fans if m not in seen[user]][:10]) for user in likes}
     hits, popular_hits = (
-        sum(bool(offered[user] & later_likes[user]) for user in likes) for offered in (lists, popular)
+        sum(bool(offered[user] & later_likes[user]) for user in likes)
+        for offered in (lists, popular)
     )
     assert hits > 0.9 * popular_hits
 
@@ -190,7 +192,8 @@ def test_factor_neighbours_are_near_and_share_fans(spark, sample, sample_ratings
     for user, movie, rating, _ in sample_ratings:
         if is_like(rating):
             fans[movie].add(user)
-    ids, fan_counts, factors, neighbours = zip(*tuples(queries.movie_factor_neighbours(spark, sample)))
+    rows = tuples(queries.movie_factor_neighbours(spark, sample))
+    ids, fan_counts, factors, neighbours = zip(*rows)
     assert dict(zip(ids, fan_counts)) == {movie: len(users) for movie, users in fans.items()}
 
     vectors = np.array(factors)
@@ -249,7 +252,8 @@ def test_users_fall_into_eight_tight_segments(spark, sample):
 def test_segments_of_mostly_identical_users(spark, tmp_path, others):
     ratings = [(user, 1, 3.0, 0) for user in range(300)]
     ratings += [(1_000 + i, 1, 3.0, 10**i * DAY) for i in range(others)]
-    assert segment_sizes(spark, write_data_folder(tmp_path, ratings=ratings)) == [300] + [1] * others
+    data_dir = write_data_folder(tmp_path, ratings=ratings)
+    assert segment_sizes(spark, data_dir) == [300] + [1] * others
 
 
 def test_a_single_user_is_a_segment(spark, tmp_path):

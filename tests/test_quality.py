@@ -57,7 +57,9 @@ def test_faults_in_movie_features_are_counted(ratings, movie_features):
 
 def test_wrong_columns_are_an_error(ratings, movie_features):
     with pytest.raises(ValueError, match="last_ts"):
-        validate_user_features(build_user_features(ratings).withColumn("last_ts", F.lit(1)), ratings)
+        validate_user_features(
+            build_user_features(ratings).withColumn("last_ts", F.lit(1)), ratings
+        )
     for wrong in (movie_features.drop("genre_war"), movie_features.withColumn("genres", F.lit(""))):
         with pytest.raises(ValueError, match="one flag per genre"):
             validate_movie_features(wrong, ratings)

@@ -51,6 +51,8 @@ def test_loading_flags_reads_no_other_column(plan_of):
     assert "title" not in plan_of("offline_load_movies")
 
 
-@pytest.mark.parametrize("name", ["distinct_entities", "approx_heavy_hitters", "popularity_deciles"])
+@pytest.mark.parametrize(
+    "name", ["distinct_entities", "approx_heavy_hitters", "popularity_deciles"]
+)
 def test_users_and_movies_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1

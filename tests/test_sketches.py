@@ -46,7 +46,8 @@ def test_genre_audience(spark, data_dir):
 def test_audience_sketches_of_separate_loads_merge(spark, data_dir):
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     even, odd = (
-        sketches.audience_sketches(ratings.where(f"pmod(ts, 2) = {half}"), movies) for half in (0, 1)
+        sketches.audience_sketches(ratings.where(f"pmod(ts, 2) = {half}"), movies)
+        for half in (0, 1)
     )
     assert_audiences_are_close(sketches.audience_estimates(even.union(odd)), data_dir)
 

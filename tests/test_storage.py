@@ -62,6 +62,14 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert_rows(stored.read(), list(expected.items()))
 
 
+def test_repeated_full_publishes_do_not_pile_up(spark, tmp_path):
+    stored = keyed_table(spark, tmp_path)
+    for number in "123456":
+        stored.add(entries(spark, a=number, b=number))
+    assert len(stored.live_parts()) <= 3
+    assert_rows(stored.read(), [("a", "6"), ("b", "6")])
+
+
 def test_a_label_cannot_hold_a_path(spark, tmp_path):
     with pytest.raises(ValueError):
         keyed_table(spark, tmp_path).add(entries(spark, a="1"), label="../elsewhere")

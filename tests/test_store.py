@@ -84,7 +84,8 @@ def test_a_publish_with_bad_ids_fails_whole(store, spark, ids, complaint):
 
 
 def test_rows_without_an_id_can_be_set_aside(store, spark):
-    keyed = store.serving.set_aside_unkeyed(users(spark, [(1, 3.0), (None, 4.0)]), "user", "user_id")
+    rows = users(spark, [(1, 3.0), (None, 4.0)])
+    keyed = store.serving.set_aside_unkeyed(rows, "user", "user_id")
     assert_rows(keyed.select("user_id"), [(1,)])
     [(prefix, payload)] = tuples(store.serving.unkeyed())
     assert (prefix, json.loads(payload)[USER.mean_column]) == ("user", 4.0)
