@@ -63,10 +63,12 @@ def numbered(table: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 def _carries(sliced: DataFrame, group: Sequence[str], measures: Measures) -> DataFrame:
     """For each slice that continues a group, the aggregates of the group's earlier slices."""
     if group:
-        # Only a slice's first group can be continued, which leaves one row per slice to broadcast.
-        openers = sliced.groupBy("_slice").agg(F.min(F.struct(*group)).alias("_opener"))
-        opens_a_slice = [F.col(name).eqNullSafe(F.col(f"_opener.{name}")) for name in group]
-        sliced = sliced.join(F.broadcast(openers.select("_opener")), opens_a_slice, "left_semi")
+        # Only a slice's first group can be continued. Those are among the rows that share its
+        # leading key, which leaves one value per slice to broadcast.
+        leading = F.col(group[0])
+        first_key = F.when(F.bool_and(leading.isNotNull()), F.min(leading))
+        openers = sliced.groupBy("_slice").agg(first_key.alias("_opener")).drop("_slice")
+        sliced = sliced.join(F.broadcast(openers), leading.eqNullSafe(F.col("_opener")), "semi")
     slice_totals = sliced.groupBy(*group, "_slice").agg(
         *(combine(name).alias(name) for name, combine in measures.items())
     )
