@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.concurrency import run_concurrently
 from starmill.features.catalog import StoredCatalog
 from starmill.features.movies import with_catalog_features
 from starmill.features.users import with_day_counts
@@ -88,14 +89,20 @@ class IncrementalMovieFeatures:
     def initialize(self, ratings: DataFrame, movies: DataFrame) -> None:
         """Write the state and the feature table of the history, unless that has been done."""
         if not self._features.exists():
-            self._summaries.replace(_movie_summaries(ratings))
-            self._catalog.initialize(movies)
+            run_concurrently(
+                ratings.sparkSession,
+                lambda: self._summaries.replace(_movie_summaries(ratings)),
+                lambda: self._catalog.initialize(movies),
+            )
             self._features.replace(_movie_features(self._summaries.read(), self._catalog.read()))
 
     def apply(self, feed: DataFrame, edits: DataFrame) -> DataFrame:
         """Apply feed events and catalog edits, and return the feature rows written for them."""
-        self._count_new_events(feed)
-        self._catalog.merge(edits)
+        run_concurrently(
+            feed.sparkSession,
+            lambda: self._count_new_events(feed),
+            lambda: self._catalog.merge(edits),
+        )
         touched = feed.select("movie_id").union(edits.select("movie_id")).distinct()
         part = self._features.stage(
             _movie_features(

@@ -1,10 +1,17 @@
-"""The per-movie feature table."""
+"""The per-movie feature table.
+
+A movie that the catalog lacks gets a null title, year 0 and no flags. One that it lists several
+times gives a row for each listing. Further catalog columns pass through.
+"""
 
 from pyspark.sql import DataFrame
 
 from starmill.features.statistics import rating_statistics
 from starmill.functions.catalog import genre_flags, release_year
+from starmill.operators.joins import lookup_join
+from starmill.operators.tables import union_all
 from starmill.schemas import MOVIE
+from starmill.storage.scratch import materialize
 
 
 def build_movie_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -15,14 +22,19 @@ def build_movie_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return with_catalog_features(rating_statistics(ratings, MOVIE), movies)
 
 
+def build_from_listings(ratings: DataFrame, listings: DataFrame) -> DataFrame:
+    """The same table for a raw catalog, in which one id may be listed too often for one task."""
+    statistics = materialize(rating_statistics(ratings, MOVIE))
+    listed = listings.select("movie_id").distinct()
+    unlisted = statistics.select("movie_id").join(listed, "movie_id", "left_anti")
+    rows = lookup_join(union_all([listings, unlisted]), statistics, "movie_id", "inner", listings)
+    return _encoded(rows.select(*statistics.columns, *listings.drop("movie_id").columns))
+
+
 def with_catalog_features(statistics: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add what the catalog knows to a table with one row per movie.
+    """Add what the catalog knows to a table with one row per movie."""
+    return _encoded(statistics.join(movies, "movie_id", "left"))
 
-    A movie that the catalog lacks gets a null title, year 0 and no flags. One that it lists
-    several times gives a row for each listing. Further catalog columns pass through.
-    """
-    return (
-        statistics.join(movies, "movie_id", "left")
-        .select("*", release_year().alias("release_year"), *genre_flags())
-        .drop("genres")
-    )
+
+def _encoded(rows: DataFrame) -> DataFrame:
+    return rows.select("*", release_year().alias("release_year"), *genre_flags()).drop("genres")

@@ -7,11 +7,12 @@ from starmill.graph.bipartite import BipartiteGraph, opposite
 from starmill.schemas import MOVIE, USER
 from starmill.storage.scratch import materialize
 
-STEPS_PER_TABLE = 5
+# With an even number every table has the same plan, which Spark then compiles only once.
+STEPS_PER_TABLE = 4
 
 
 def walk_scores(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``score`` and the ``degree`` of every movie after exactly ``steps`` steps.
+    """The PageRank ``score`` and the ``degree`` of every movie after a fixed number of steps.
 
     The movies' scores depend only on the users' of the step before, and those on the movies' of
     the step before that. So each step computes one side only, which halves the work.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.concurrency import run_concurrently
-from starmill.features.movies import build_movie_features
+from starmill.features.movies import build_from_listings, build_movie_features
 from starmill.features.users import build_user_features
 from starmill.schemas import ENTITIES, MOVIE, USER
 from starmill.sources.csv_files import MOVIES_CSV, POSITION, RATINGS_CSV, load_csv
@@ -60,4 +60,5 @@ def refresh_store(
     Calling again with the same ``run_id`` does only the steps that did not complete.
     """
     store.save(USER, build_user_features(ratings), run_id=run_id)
-    store.save(MOVIE, build_movie_features(ratings, movies), catalog_order, run_id)
+    build = build_from_listings if catalog_order else build_movie_features
+    store.save(MOVIE, build(ratings, movies), catalog_order, run_id)

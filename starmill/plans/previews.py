@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.features.movies import build_movie_features
+from starmill.features.movies import build_from_listings
 from starmill.features.users import build_user_features
 from starmill.operators.ranking import first_rows
 from starmill.schemas import MOVIE, USER, Entity
@@ -32,7 +32,7 @@ def preview_movies(
     rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """Build movie features from CSV, log their number and types, and return the first rows."""
-    features = build_movie_features(
+    features = build_from_listings(
         read_accepted(spark, ratings_paths, RATINGS_CSV),
         read_accepted(spark, movies_paths, MOVIES_CSV),
     )

@@ -14,6 +14,8 @@ from starmill.operators.joins import lookup_join
 from starmill.operators.ranking import numbered
 from starmill.storage.scratch import materialize
 
+POPULARITY_JUMP = 8
+
 _ROUNDING_SLACK = 1e-6
 
 
@@ -70,44 +72,73 @@ def _rarest_first(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     listed = lookup_join(pairs, lists, "user_id", "inner").drop("user_id")
     shared = lookup_join(listed, popularity, "movie_id", "inner", keys_from=pairs)
     from_the_end = numbered(shared, ["list_id"], [F.desc("popularity"), F.desc("movie_id")])
-    behind = F.col("pos") - 1
-    return materialize(from_the_end.select("movie_id", "list_id", "size", behind.alias("behind")))
+    return materialize(from_the_end.withColumn("behind", F.col("pos") - 1).drop("pos"))
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a list and a longer ``other_list`` that pass the filter.
 
-    Lists of ``a <= b`` movies need ``t(a + b) / (1 + t)`` common ones. So their first few common
-    movies must leave enough entries behind them in both lists. Asking for several early matches
-    instead of one discards nearly all pairs that met by chance.
+    The ``i``-th common movie of two similar lists leaves at least the needed overlap minus ``i``
+    entries behind it in both. Asking for several such early matches instead of one discards nearly
+    all pairs that met by chance.
     """
-
-    def early_matches(shorter: Column) -> Column:
-        return 1 + shorter * threshold / 5
-
-    def needed_behind(shorter: Column, longer: Column) -> Column:
-        overlap = (shorter + longer) * threshold / (1 + threshold)
-        return overlap - early_matches(shorter) - _ROUNDING_SLACK
-
     size, other_size = F.col("size"), F.col("other_size")
-    behind, other_behind = F.col("behind"), F.col("other_behind")
-    prefixes = entries.where(behind >= needed_behind(size * threshold, size))
-    as_shorter = prefixes.where(behind >= needed_behind(size, size))
-    as_longer = prefixes.toDF("movie_id", "other_list", "other_size", "other_behind")
+    shortest = size * threshold
+    as_longer = (
+        entries.where(F.col("behind") >= _needed_behind(shortest, size, threshold))
+        .select("movie_id", "list_id", "size", "behind")
+        .toDF("movie_id", "other_list", "other_size", "other_behind")
+    )
     is_shorter = (size < other_size) | (size == other_size) & (
         F.col("list_id") < F.col("other_list")
     )
     return (
-        lookup_join(as_longer, as_shorter, "movie_id", "inner")
+        lookup_join(as_longer, _as_shorter(entries, threshold), "movie_id", "inner")
         .where(is_shorter & (size >= other_size * threshold - _ROUNDING_SLACK))
-        .where(F.least(behind, other_behind) >= needed_behind(size, other_size))
-        .groupBy("list_id", "other_list", size, other_size)
+        .where(F.least("behind", "other_behind") >= _needed_behind(size, other_size, threshold))
+        .groupBy("list_id", "other_list", other_size, "matches_needed")
         .count()
-        .where(F.col("count") >= F.floor(early_matches(size)))
+        .where(F.col("count") >= F.col("matches_needed"))
         .select("list_id", "other_list", other_size)
     )
 
 
+def _as_shorter(entries: DataFrame, threshold: float) -> DataFrame:
+    """The entries on which a list can meet a longer one, and its number of ``matches_needed``.
+
+    Only the entries that can hold the first match are essential. A further one that is far more
+    popular, such as a movie that all new users are shown, would pair up everyone who rated it. It
+    is left out and counted as a match.
+    """
+    size, behind = F.col("size"), F.col("behind")
+    prefixes = entries.where(behind >= _needed_behind(size, size, threshold))
+    limits = (
+        prefixes.where(behind >= _overlap(size, size, threshold) - 1)
+        .groupBy("list_id")
+        .agg((POPULARITY_JUMP * F.max("popularity")).alias("limit"))
+    )
+    limited = materialize(lookup_join(prefixes, limits, "list_id", "inner"))
+    too_popular = F.col("popularity") > F.col("limit")
+    left_out = limited.where(too_popular).groupBy("list_id").count()
+    needed = F.floor(_early_matches(size, threshold)) - F.zeroifnull("count")
+    return lookup_join(limited.where(~too_popular), left_out, "list_id").select(
+        "movie_id", "list_id", size, behind, needed.alias("matches_needed")
+    )
+
+
+def _overlap(shorter: Column, longer: Column, threshold: float) -> Column:
+    """The number of common movies that lists of these sizes need in order to be similar."""
+    return (shorter + longer) * threshold / (1 + threshold) - _ROUNDING_SLACK
+
+
+def _early_matches(shorter: Column, threshold: float) -> Column:
+    return 1 + shorter * threshold / 5
+
+
+def _needed_behind(shorter: Column, longer: Column, threshold: float) -> Column:
+    return _overlap(shorter, longer, threshold) - _early_matches(shorter, threshold)
+
+
 def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     other_entries = lookup_join(
         entries.select(F.col("list_id").alias("other_list"), "movie_id"),

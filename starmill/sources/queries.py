@@ -1,4 +1,7 @@
-"""CSV loads of a data folder's archived exports."""
+"""CSV loads of a data folder's archived exports.
+
+The typed table and the quarantine are written under ``root``, or else to a work folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,23 +11,23 @@ from starmill.sources.csv_files import load_csv
 from starmill.storage.scratch import work_folder
 
 
-def csv_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ratings(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Rating events loaded from CSV, followed by the quarantined records."""
-    return _load(spark, data_dir, "ratings_csv")
+    return _load(spark, data_dir, "ratings_csv", root)
 
 
-def csv_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_movies(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The catalog loaded from CSV with its titles intact, followed by the quarantined records."""
-    return _load(spark, data_dir, "movies_csv")
+    return _load(spark, data_dir, "movies_csv", root)
 
 
-def csv_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_tags(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Free-text tags loaded from CSV, followed by the quarantined records."""
-    return _load(spark, data_dir, "tags_csv")
+    return _load(spark, data_dir, "tags_csv", root)
 
 
-def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
     layout = ARCHIVE_LAYOUTS[name]
     files = restore_export(spark, data_dir, name)
-    load = load_csv(spark, files, layout, work_folder(spark, "load"))
+    load = load_csv(spark, files, layout, root or work_folder(spark, "load"))
     return union_all([load.accepted.select(*layout.columns), load.rejected])

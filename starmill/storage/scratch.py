@@ -8,7 +8,7 @@ else, is removed when the application ends.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,7 +62,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
     Besides cutting lineage, this gives the planner the table's true size and lets later steps
@@ -70,5 +70,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

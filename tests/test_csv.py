@@ -12,6 +12,7 @@ from starmill.sources.csv_files import (
     POSITION,
     RATINGS_CSV,
     load_csv,
+    read_accepted,
     read_csv,
 )
 from tests.support import assert_rows, tuples
@@ -58,6 +59,13 @@ def test_ratings_are_typed_and_bad_records_keep_their_text(spark, tmp_path, head
     assert_rows(load.rejected, [(text,) for text in bad])
 
 
+def test_a_record_is_judged_whole_whichever_columns_are_read(spark, tmp_path):
+    export = write(tmp_path / "movies.csv", f"{MOVIES_CSV.header}\n1,a,b\n2,short\n3,a,b,c\n")
+    assert_rows(read_accepted(spark, export, MOVIES_CSV).select("movie_id"), [(1,)])
+    rejected = read_csv(spark, export, MOVIES_CSV).select("rejected_text").dropna()
+    assert_rows(rejected, [("2,short",), ("3,a,b,c",)])
+
+
 def test_positions_follow_the_names_of_the_files_and_not_their_sizes(spark, tmp_path):
     write(tmp_path / "a.csv", f"{MOVIES_CSV.header}\n1,x,y\n")
     write(tmp_path / "b.csv", f"{MOVIES_CSV.header}\n2,{'long' * 100},y\n3,x,y\n")

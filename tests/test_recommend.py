@@ -86,3 +86,13 @@ def test_similar_users_misses_no_pair(spark, threshold, min_movies):
     ]
     rows = [(user, movie, None, None) for user, movies in enumerate(sets) for movie in movies]
     assert_rows(similar_user_pairs(table(spark, "ratings", rows), threshold, min_movies), expected)
+
+
+def test_a_starter_list_that_everyone_rated_does_not_pair_everyone(spark):
+    # All have ten common movies and six others. Only twins, who share one of those, are similar.
+    users = spark.range(60_000).select(F.col("id").alias("user_id"))
+    user = F.col("user_id")
+    own = [100_000 + 5 * user + i for i in range(5)]
+    movies = F.array(*map(F.lit, range(10)), 10 + F.shiftright(user, 1), *own)
+    twins = [(first, first + 1, 11, 11 / 21) for first in range(0, 60_000, 2)]
+    assert_rows(similar_user_pairs(users.withColumn("movie_id", F.explode(movies))), twins)
