@@ -53,7 +53,7 @@ class IncrementalUserFeatures:
     def features(self) -> DataFrame:
         """The current feature table, with the date of each user's last batch."""
         state = self._state.read()
-        now = state.agg(F.max("last_ts")).scalar()
+        now = self._state.read_parts(*self._state.live_parts()).agg(F.max("last_ts")).scalar()
         statistics = as_statistics(state.where(present("user_id")), USER.mean_column)
         return with_day_counts(statistics, now).select(*USER.columns, "last_batch")
 
