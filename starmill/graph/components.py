@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmill.graph.bipartite import as_nodes
 from starmill.operators.joins import lookup_join
 from starmill.schemas import MOVIE, USER
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # A user only connects movies: merge each user into one of theirs, and go on with the movies.
     users = materialize(edges.groupBy("user_id").agg(F.min("movie_id").alias("root")))
     movies = edges.select("movie_id", F.col("movie_id").alias("root")).distinct()
-    roots = _roots(_distinct_links(lookup_join(edges, users, "user_id"), "movie_id", "root"))
+    roots = component_roots(_distinct_links(lookup_join(edges, users, "user_id"), "movie_id", "root"))
     nodes = materialize(_follow(as_nodes(users, USER).union(as_nodes(movies, MOVIE)), roots))
 
     is_movie = F.col("entity") == MOVIE.name
@@ -36,8 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(nodes, components, "root").drop("root")
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    """For every linked ``node``, a ``root`` that it shares with exactly its component."""
+def component_roots(links: DataFrame) -> DataFrame:
+    """For every linked ``node``, a ``root`` that it shares with exactly its component.
+
+    ``links`` is a stored table of pairs ``a``, ``b`` of different 64-bit nodes.
+    """
     steps = []
     while not links.isEmpty():
         logger.info("Contraction step %d", len(steps) + 1)
@@ -46,11 +49,14 @@ def _roots(links: DataFrame) -> DataFrame:
         moved = links
         for end in ("a", "b"):
             moved = lookup_join(moved, picks.toDF(end, f"new_{end}"), end, keys_from=links)
-        links = _distinct_links(moved, "new_a", "new_b")
+        superseded, links = links, _distinct_links(moved, "new_a", "new_b")
+        if len(steps) > 1:
+            release(superseded)
 
     roots = steps.pop() if steps else links.toDF("node", "root")
     for picks in reversed(steps):
-        roots = materialize(_follow(picks, roots))
+        superseded, roots = roots, materialize(_follow(picks, roots))
+        release(superseded, picks)
     return roots
 
 

@@ -1,8 +1,8 @@
 """File operations through Hadoop, so that a path may be local, on HDFS or in an object store."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,8 +26,20 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and its parents. Fails if the file exists."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file and its parents. Fails if the file exists."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -43,14 +55,20 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def removable_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], object]]:
+    """Create a folder with a new name below ``parent``; return it and a function to remove it."""
+    path, file_system, location = _create_unique_folder(spark, parent)
+    return path, lambda: file_system.delete(location, True)
+
+
 @contextmanager
 def scoped_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name below ``parent``. It is removed when the block ends."""
-    path, file_system, location = _create_unique_folder(spark, parent)
+    path, remove = removable_folder(spark, parent)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove()
 
 
 def _create_unique_folder(spark: SparkSession, parent: str):

@@ -8,9 +8,10 @@ else, is removed when the application ends.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from starmill.storage import files
 _run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def _fallback_root(spark: SparkSession) -> str:
@@ -69,6 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     prune its columns, neither of which a plain checkpoint does.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, remove = files.removable_folder(spark, _scope.get() or _run_folder(spark))
+    rows.write.parquet(f"{folder}/table")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/table")
+    _removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Drop tables from ``materialize`` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
