@@ -36,15 +36,17 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> Sampl
     with few rows leaves its share to the others. Null ids, labels and texts are never drawn.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = labels.groupBy("label").count().limit(MAX_CLASSES + 1).toArrow()
+    sizes = dict(labels.groupBy("label").count().head(MAX_CLASSES + 1))
+    if not sizes:
+        return Sample(pa.array([], pa.string()), [], sizes)
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"The labels have more than {MAX_CLASSES} classes")
 
     # A row's lot is the rank that it can expect within its class.
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 * F.col("count")
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("label")]
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 * size
     drawn = (
-        labels.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "label")
-        .select("doc_id", "label", lot.alias("lot"))
+        labels.withColumn("lot", lot)
         .where(F.col("lot") < limit.rows)
         .distinct()
         .orderBy("lot", "doc_id", "label")
@@ -62,5 +64,4 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> Sampl
         .toArrow()
         .sort_by("bytes")
     )
-    class_sizes = dict(zip(sizes["label"].to_pylist(), sizes["count"].to_pylist()))
-    return Sample(rows["text"].combine_chunks(), rows["label"].to_pylist(), class_sizes)
+    return Sample(rows["text"].combine_chunks(), rows["label"].to_pylist(), sizes)
