@@ -11,7 +11,7 @@ from starmill.functions.sql import (
 from starmill.schemas import GENRE_FLAGS, GENRES, MOVIE, USER, Entity
 
 FEED_EVENTS = "(SELECT DISTINCT * FROM rating_feed)"
-_HISTORY_AND_FEED = f"(FROM ratings UNION ALL BY NAME FROM {FEED_EVENTS})"
+HISTORY_AND_FEED = f"(FROM ratings UNION ALL BY NAME FROM {FEED_EVENTS})"
 _FLAGS = ", ".join(
     f"CAST(coalesce(list_contains(string_split(genres, '|'), '{label}'), false) AS BIGINT) {flag}"
     for label, flag in zip(GENRES, GENRE_FLAGS)
@@ -50,7 +50,7 @@ def _features_at_request(entity: Entity) -> str:
     return f"""
 WITH changes AS (
     SELECT {key}, received_ts, count({STARS}) AS n, sum({STARS}) AS total, max(ts) AS last_ts
-    FROM {_HISTORY_AND_FEED} GROUP BY ALL)
+    FROM {HISTORY_AND_FEED} GROUP BY ALL)
 SELECT request_id, q.{key}, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_ratings,
        sum(total) / sum(n) AS {entity.mean_column},
        {whole_days("q.ts - max(last_ts)")} AS days_since_last_rating
@@ -105,7 +105,7 @@ SELECT movie_id, title, genres, 'kept', NULL FROM movies ANTI JOIN winners USING
 """
 
 INCREMENTAL_USER_FEATURES = f"""
-SELECT * FROM ({user_features_of(_HISTORY_AND_FEED)})
+SELECT * FROM ({user_features_of(HISTORY_AND_FEED)})
 LEFT JOIN (SELECT user_id, max({utc_date("received_ts")}) AS last_batch
            FROM rating_feed GROUP BY user_id) USING (user_id)
 """
@@ -113,7 +113,7 @@ LEFT JOIN (SELECT user_id, max({utc_date("received_ts")}) AS last_batch
 INCREMENTAL_MOVIE_FEATURES = f"""
 SELECT movie_id, if(movie_id IN (SELECT movie_id FROM ratings), 'updated', 'inserted') AS action,
        * EXCLUDE (movie_id)
-FROM ({movie_features_of(_HISTORY_AND_FEED, f"({CATALOG_UPSERT})")})
+FROM ({movie_features_of(HISTORY_AND_FEED, f"({CATALOG_UPSERT})")})
 WHERE movie_id IN (SELECT movie_id FROM rating_feed UNION SELECT movie_id FROM movie_edits)
 """
 

@@ -1,6 +1,7 @@
 """Keys and JSON values of the serving store."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _EXACT_IN_DOUBLE = 2**53
 
-# Spark reads 7.0 into no integer type, and any value into a string. So each type is parsed as one
-# that keeps those cases apart, and then converted.
-_PARSED_AS = {"string": "variant", "double": "double", "bigint": "double"}
+# Spark reads 7.0 into no integer type, the string "Infinity" into a double, and any value into a
+# string. So each type is parsed as one that keeps those cases apart, and then converted.
+_PARSED_AS = {"string": "variant", "double": "variant", "bigint": "double"}
 _CONVERSIONS = {
     "string": "if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)",
-    "double": "nanvl({value}, NULL)",
+    "double": (
+        "if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL,"
+        " nanvl(try_cast({value} AS double), NULL))"
+    ),
     "bigint": "if({value} % 1 = 0, nvl2(_exact, try_cast({exact} AS long), floor({value})), NULL)",
 }
 
@@ -29,9 +33,16 @@ def has_prefix(prefix: str) -> Column:
     return F.col("store_key").startswith(f"{prefix}:")
 
 
-def encode_payload(columns: Iterable[str]) -> Column:
-    """The named columns as a JSON object, with nulls written out."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+def encode_payload(rows: DataFrame, fields: Sequence[str] | None = None) -> Column:
+    """The ``fields``, by default all columns, as a JSON object with nulls written out."""
+    fields = fields or rows.columns
+    payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    floats = [re.escape(name) for name, kind in rows.dtypes if kind in ("float", "double")]
+    if not floats:
+        return payload
+    # Spark writes infinity as a string. A number beyond the range of doubles reads back as one.
+    infinite = f'(?<name>[{{,]"(?:{"|".join(floats)})":)"(?<sign>-?)Infinity"'
+    return F.regexp_replace(payload, infinite, "${name}${sign}1e999")
 
 
 def with_payload_fields(

@@ -59,6 +59,6 @@ def refresh_store(
     ``catalog_order`` names the column that decides which listing of a repeated movie is served.
     Calling again with the same ``run_id`` does only the steps that did not complete.
     """
-    store.save(USER, build_user_features(ratings), run_id=run_id)
+    store.save(USER, build_user_features(ratings), run_id=run_id, known_unique=True)
     build = build_from_listings if catalog_order else build_movie_features
     store.save(MOVIE, build(ratings, movies), catalog_order, run_id)

@@ -15,12 +15,12 @@ from starmill.operators.tables import union_all
 from starmill.plans.exploration import explore
 from starmill.plans.materialization import materialize_from_csv, refresh_store
 from starmill.plans.previews import preview_movies, preview_users
-from starmill.schemas import ENTITIES, GENRE_FLAGS, MOVIE, USER
+from starmill.schemas import ENTITIES, MOVIE, USER
 from starmill.sources.archive import restore_export
 from starmill.sources.tables import read_table, read_tables
 from starmill.storage.scratch import materialize, work_folder
 from starmill.store.feature_store import FeatureStore
-from starmill.store.reports import served_contents
+from starmill.store.reports import served_features
 
 
 def materialize_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -32,19 +32,7 @@ def materialize_features(spark: SparkSession, data_dir: str, root: str = "") ->
     )
     version_before = store.serving.version()
     materialize_from_csv(spark, *exports, store.root)
-    return served_contents(store.serving, version_before, ENTITIES).select(
-        "store_key",
-        "refreshed",
-        F.coalesce(USER.mean_column, MOVIE.mean_column).alias("avg_rating"),
-        "rating_std",
-        "total_ratings",
-        "days_since_last_rating",
-        "activity_span_days",
-        "title",
-        "release_year",
-        F.concat(*(F.col(flag).cast("string") for flag in GENRE_FLAGS)).alias("genre_flags"),
-        "kept_payload",
-    )
+    return served_features(store.serving, version_before)
 
 
 def materialize_restart(spark: SparkSession, data_dir: str) -> DataFrame:

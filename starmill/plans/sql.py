@@ -7,29 +7,19 @@ from starmill.features.sql import (
     user_features_of,
 )
 from starmill.functions.sql import payload_field
-from starmill.schemas import GENRE_FLAGS
 from starmill.sources.sql import ACCEPTED_MOVIES, ACCEPTED_RATINGS, ACCEPTED_TAGS
+from starmill.store.sql import store_after_publishing
 
 _EXPORTED_USERS = user_features_of(ACCEPTED_RATINGS)
 _EXPORTED_MOVIES = movie_features_of(ACCEPTED_RATINGS, ACCEPTED_MOVIES, "record_id")
 
-MATERIALIZE_FEATURES = f"""
-WITH fresh AS (
-    SELECT 'user:' || user_id AS store_key, true AS refreshed, avg_rating_given AS avg_rating,
-           rating_std, total_ratings, days_since_last_rating, activity_span_days
-    FROM ({_EXPORTED_USERS})
-    UNION ALL BY NAME
-    SELECT 'movie:' || movie_id AS store_key, true AS refreshed, avg_rating_received AS avg_rating,
-           rating_std, total_ratings, title, release_year,
-           concat({", ".join(GENRE_FLAGS)}) AS genre_flags
-    FROM ({_EXPORTED_MOVIES})
-    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY record_id DESC) = 1)
-FROM fresh
-UNION ALL BY NAME
-SELECT store_key, false AS refreshed, payload AS kept_payload
-FROM online_store ANTI JOIN fresh USING (store_key)
+_LAST_LISTINGS = f"""
+FROM ({_EXPORTED_MOVIES})
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY record_id DESC) = 1
 """
 
+MATERIALIZE_FEATURES = store_after_publishing(_EXPORTED_USERS, _LAST_LISTINGS)
+
 MATERIALIZE_RESTART = f"""
 WITH fresh AS (
     SELECT 'user:' || user_id AS store_key, true AS is_user, total_ratings FROM ({USER_FEATURES})

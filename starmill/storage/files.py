@@ -24,9 +24,23 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its parents. Fails if the file exists."""
-    write_bytes(spark, path, b"")
+def claim_folder(spark: SparkSession, path: str, marker: str) -> bool:
+    """Create a folder that holds one empty file, in one step. False if another did so first.
+
+    Renaming a folder never replaces one that has files in it, so of several claims only one puts
+    its marker directly into ``path``.
+    """
+    prepared, file_system, location = _create_unique_folder(spark, path.rpartition("/")[0])
+    write_bytes(spark, f"{prepared}/{marker}", b"")
+    file_system.rename(location, _resolve(spark, path)[1])
+    return file_system.exists(_resolve(spark, f"{path}/{marker}")[1])
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

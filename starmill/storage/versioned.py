@@ -1,18 +1,19 @@
 """A Parquet table whose changes become visible whole or not at all.
 
 Every write goes to a new folder and takes effect when an empty marker file names that folder.
-Creating one file is atomic on HDFS and on object stores alike, so a reader never sees half a
-write, and a job that dies leaves only a folder that nobody refers to. Nothing is overwritten or
-deleted. A table has one writer at a time.
+So a reader never sees half a write, and a job that dies leaves only a folder that nobody refers
+to. Nothing is overwritten or deleted. Each version number can be claimed once, so a write fails
+if another has completed since it began.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmill.storage import files
@@ -22,6 +23,10 @@ Merge = Callable[[Sequence[DataFrame]], DataFrame]
 MAX_GROWTH = 4
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table during a write, which therefore had no effect."""
+
+
 class Commit(NamedTuple):
     """One completed write: the table becomes its oldest ``keeps`` parts, followed by ``part``.
 
@@ -62,14 +67,18 @@ class VersionedTable:
         commits = self._commits
         while True:
             # Markers never change, so after the first listing only the next number is looked for.
-            unseen = f"{len(commits):010d}.*" if commits else "[0-9]*"
-            markers = files.list_names(self.spark, f"{self.root}/_commits/{unseen}")
+            unseen = f"{len(commits):010d}" if commits else "[0-9]*"
+            markers = files.list_names(self.spark, f"{self.root}/_commits/{unseen}/[0-9]*")
             if not markers:
                 self._commits = commits
                 return list(commits)
             fields = (marker.split(".") for marker in markers)
             commits = commits + [Commit(int(keeps), *rest) for _, keeps, *rest in fields]
 
+    def version(self) -> int:
+        """The number of completed writes."""
+        return len(self.commits())
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.commits())
@@ -87,6 +96,13 @@ class VersionedTable:
             parts[commit.keeps :] = [commit.part]
         return parts
 
+    def current_folder(self) -> str:
+        """The folder with all files of a table that is only ever replaced. It never changes."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been saved at {self.root}")
+        [part] = self.live_parts()
+        return f"{self.root}/{part}"
+
     def read(self, or_empty: str | None = None) -> DataFrame:
         """The table as of now; later writes do not affect the returned DataFrame.
 
@@ -112,27 +128,38 @@ class VersionedTable:
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return the table as stored."""
         if not self.has_label(label):
-            self._mark(Commit(0, self.stage(rows, partition_by), label))
+            base = self.version()
+            self.replace_by(self.stage(rows, partition_by), label, base)
         return self.read()
 
+    def replace_by(self, part: str, label: str, base: int) -> None:
+        """Make a staged part the whole table, provided that its version is still ``base``."""
+        self._mark(base, Commit(0, part, label))
+
+    def replace_with_files(self, write: Callable[[str], None]) -> None:
+        """Make whatever ``write`` puts into the folder that it is given the whole content."""
+        base, part = self.version(), _new_part_name()
+        write(f"{self.root}/{part}")
+        self.replace_by(part, "", base)
+
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` as a new part."""
         if not self.has_label(label):
-            self.commit(self.stage(rows), label)
+            base = self.version()
+            self.commit(self.stage(rows), label, base)
 
-    def add_each(self, rows: DataFrame, label_column: str) -> list[str]:
-        """Add one part per value of a column, labelled with it, and return the labels in order.
+    def add_each(self, rows: DataFrame, label: Column) -> list[str]:
+        """Add one part per value of ``label``, and return the labels in order.
 
         All parts are written in one pass over ``rows`` and then committed one after the other.
         """
         prefix = _new_part_name()
-        labelled = rows.withColumn(prefix, rows[label_column].cast("string"))
-        labelled.write.parquet(self.root, mode="append", partitionBy=prefix)
+        rows.withColumn(prefix, label).write.parquet(self.root, mode="append", partitionBy=prefix)
         parts = files.list_names(self.spark, f"{self.root}/{prefix}=*")
         labels = [part.removeprefix(f"{prefix}=") for part in parts]
-        for part, label in zip(parts, labels):
+        for part, part_label in zip(parts, labels):
             self._schemas[part] = rows.schema
-            self.commit(part, label)
+            self.commit(part, part_label)
         return labels
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -142,14 +169,17 @@ class VersionedTable:
         self._schemas[part] = rows.schema
         return part
 
-    def commit(self, part: str, label: str = "") -> None:
-        """Add a staged part to the table."""
+    def commit(self, part: str, label: str = "", base: int | None = None) -> None:
+        """Add a staged part to the table, provided that its version is still ``base``."""
+        base = self.version() if base is None else base
         if self.has_label(label):
             return
         earlier = self.live_parts()
-        self._mark(Commit(len(earlier), part, label))
+        self._mark(base, Commit(len(earlier), part, label))
         if self._merge and earlier:
-            self._merge_if_due([*earlier, part])
+            # If another writer gets in first, the merging is left to that one.
+            with suppress(ConcurrentWriteError):
+                self._merge_if_due([*earlier, part], base + 1)
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded and unfinished writes, for a retention job to expire."""
@@ -162,18 +192,20 @@ class VersionedTable:
             return self.read_parts(*parts)
         return self._merge([self.read_parts(part) for part in parts])
 
-    def _merge_if_due(self, parts: Sequence[str]) -> None:
+    def _merge_if_due(self, parts: Sequence[str], base: int) -> None:
         sizes = [self._bytes_of(part) for part in parts]
         if len(parts) <= self._max_parts and sum(sizes) <= MAX_GROWTH * max(sizes):
             return
         keeps = 0
         while keeps < len(parts) - 2 and sizes[keeps] > sum(sizes[keeps + 1 :]):
             keeps += 1
-        self._mark(Commit(keeps, self.stage(self._merged(parts[keeps:])), ""))
+        self._mark(base, Commit(keeps, self.stage(self._merged(parts[keeps:])), ""))
 
-    def _mark(self, commit: Commit) -> None:
-        marker = ".".join([f"{len(self.commits()):010d}", *map(str, commit)])
-        files.create_marker(self.spark, f"{self.root}/_commits/{marker}")
+    def _mark(self, base: int, commit: Commit) -> None:
+        marker = ".".join([f"{base:010d}", *map(str, commit)])
+        folder = f"{self.root}/_commits/{base:010d}"
+        if self.version() != base or not files.claim_folder(self.spark, folder, marker):
+            raise ConcurrentWriteError(f"{self.root} has changed since version {base}; try again")
 
 
 def _new_part_name() -> str:

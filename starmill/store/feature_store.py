@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.payloads import encode_payload, entity_key, has_prefix
 from starmill.schemas import Entity
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 from starmill.storage.versioned import VersionedTable
-from starmill.store.lookups import look_up, requested_keys
+from starmill.store.lookups import look_up, requested_keys, stored_records
 from starmill.store.serving import Audit, ServingStore
 
 
@@ -26,32 +26,64 @@ class FeatureStore:
         self._snapshots: dict[str, VersionedTable] = {}
 
     def save(
-        self, entity: Entity, features: DataFrame, order_by: str | None = None, run_id: str = ""
+        self,
+        entity: Entity,
+        features: DataFrame,
+        order_by: str | None = None,
+        run_id: str = "",
+        known_unique: bool = False,
     ) -> None:
         """Replace the entity's offline snapshot, then publish its rows to the serving store.
 
         ``order_by`` names a helper column, stored in neither place, that decides which row of a
         repeated id is served. With a ``run_id``, a step that completed under the same id is not
-        run again, so a restarted job goes on where it stopped.
+        run again, so a restarted job goes on where it stopped. ``known_unique`` saves the check for
+        repeated ids.
         """
         label = run_id and f"{run_id}-{entity.name}"
         fields = [name for name in features.columns if name != order_by]
         if order_by:
             rows = materialize(features)
-            self._snapshot(entity).replace(rows.select(*fields), label)
+            self.snapshot(entity).replace(rows.select(*fields), label)
         else:
-            rows = self._snapshot(entity).replace(features, label)
+            rows = self.snapshot(entity).replace(features, label)
         self.serving.publish(
-            rows, entity.name, entity.id_column, order_by=order_by, fields=fields, label=label
+            rows,
+            entity.name,
+            entity.id_column,
+            order_by=order_by,
+            fields=fields,
+            label=label,
+            known_unique=known_unique,
         )
 
+    def update(self, entity: Entity, features: DataFrame) -> None:
+        """Like ``save`` for one row per id, but publish only rows that are served differently."""
+        snapshot = self.snapshot(entity).replace(features.select(*entity.columns))
+        is_stale = entity_key(entity.name, entity.id_column) == F.col("store_key")
+        changed = materialize(snapshot.join(self.out_of_step(entity), is_stale, "left_semi"))
+        if not changed.isEmpty():
+            self.serving.publish(changed, entity.name, entity.id_column, known_unique=True)
+        release(changed)
+
     def save_offline(self, entity: Entity, features: DataFrame) -> None:
         """Replace the entity's offline snapshot and leave the serving store alone."""
-        self._snapshot(entity).replace(features)
+        self.snapshot(entity).replace(features)
 
     def load_offline(self, entity: Entity) -> DataFrame:
         """The entity's offline snapshot. Raises ``FileNotFoundError`` if none was saved."""
-        return self._snapshot(entity).read()
+        return self.snapshot(entity).read()
+
+    def snapshot_folder(self, entity: Entity) -> str:
+        """A folder of plain Parquet files that holds the current snapshot and nothing else.
+
+        Later saves leave it as it is. Raises ``FileNotFoundError`` if no snapshot was saved.
+        """
+        return self.snapshot(entity).current_folder()
+
+    def state_folder(self, entity: Entity) -> str:
+        """Where the incremental and live jobs keep what they have counted for this store."""
+        return f"{self.root}/state/{entity.name}_features"
 
     def get(self, entity: Entity, entity_id: int) -> dict:
         """The served features of one user or movie; empty on a miss."""
@@ -62,6 +94,11 @@ class FeatureStore:
         entries = self.serving.entries_for(requested_keys(requests, entity))
         return look_up(requests, entries, entity, fields)
 
+    def records_for(self, entity: Entity, requests: DataFrame) -> DataFrame:
+        """A stored table of the served features of the ids that occur in ``requests``."""
+        entries = self.serving.entries_for(requested_keys(requests, entity))
+        return materialize(stored_records(entries, entity).select(*entity.columns))
+
     def out_of_step(self, entity: Entity) -> DataFrame:
         """The keys of the offline snapshot that the serving store lacks or serves differently.
 
@@ -70,7 +107,7 @@ class FeatureStore:
         snapshot = self.load_offline(entity)
         expected = snapshot.select(
             entity_key(entity.name, entity.id_column).alias("store_key"),
-            F.xxhash64(encode_payload(snapshot.columns)).alias("expected"),
+            F.xxhash64(encode_payload(snapshot)).alias("expected"),
         )
         entries = self.serving.entries().where(has_prefix(entity.name))
         served = entries.select("store_key", F.xxhash64("payload").alias("served"))
@@ -82,6 +119,7 @@ class FeatureStore:
             .select("store_key")
         )
 
-    def _snapshot(self, entity: Entity) -> VersionedTable:
+    def snapshot(self, entity: Entity) -> VersionedTable:
+        """The table that holds the entity's offline snapshot."""
         path = f"{self.root}/offline/{entity.name}_features"
         return self._snapshots.setdefault(entity.name, VersionedTable(self._spark, path))

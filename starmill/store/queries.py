@@ -5,16 +5,23 @@ A job that writes uses the store under ``root``, or else a new one in a work fol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.features.movies import build_movie_features
 from starmill.features.queries import movie_features, user_features
 from starmill.features.users import build_user_features
 from starmill.functions.payloads import with_payload_fields
-from starmill.operators.tables import select_by_prefix
+from starmill.graph.bipartite import as_nodes
+from starmill.operators.tables import select_by_prefix, union_all
 from starmill.schemas import FLAG_PREFIX, MOVIE, USER, Entity
 from starmill.sources.tables import distinct_events, read_table, read_tables
 from starmill.storage.scratch import work_folder
 from starmill.store.feature_store import FeatureStore
 from starmill.store.lookups import daily_hit_rates, look_up
-from starmill.store.reports import served_contents, with_actions
+from starmill.store.reports import (
+    served_contents,
+    served_features,
+    shared_feature_columns,
+    with_actions,
+)
 
 
 def save_user_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -52,6 +59,34 @@ def serving_publish(spark: SparkSession, data_dir: str, root: str = "") -> DataF
     return with_payload_fields(serving.entries(), dict(edits.dtypes))
 
 
+def compact_serving_store(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
+    """Every key, with its file's key range, after two publishes and a compaction."""
+    serving = FeatureStore(spark, root or work_folder(spark, "store")).serving
+    serving.initialize(read_table(spark, data_dir, "online_store"))
+    version_before = serving.version()
+    for entity, features in _both_tables(*read_tables(spark, data_dir, "ratings", "movies")):
+        serving.publish(features, entity.name, entity.id_column, known_unique=True)
+    serving.compact()
+    shown = "store_key", "refreshed", "avg_rating", "total_ratings", "kept_payload"
+    contents = served_features(serving, version_before).select(*shown)
+    return contents.join(serving.key_ranges(), "store_key")
+
+
+def export_offline_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A handover drill: both snapshots as plain Parquet, after an update and a stopped save."""
+    store = FeatureStore(spark, work_folder(spark, "store"))
+    ratings, movies, feed = read_tables(spark, data_dir, "ratings", "movies", "rating_feed")
+    updates = _both_tables(union_all([ratings, distinct_events(feed)]), movies)
+    delivered = []
+    for (entity, original), (_, updated) in zip(_both_tables(ratings, movies), updates):
+        store.save_offline(entity, original)
+        superseded = store.load_offline(entity)
+        store.save_offline(entity, updated)
+        store.snapshot(entity).stage(superseded)
+        delivered.append(as_nodes(spark.read.parquet(store.snapshot_folder(entity)), entity))
+    return union_all(delivered).select("entity", "entity_id", *shared_feature_columns())
+
+
 def lookup_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user features for every request, with misses marked."""
     return _look_up(spark, data_dir, USER)
@@ -67,12 +102,16 @@ def lookup_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_hit_rates(*read_tables(spark, data_dir, "feature_requests", "online_store"))
 
 
+def _both_tables(ratings: DataFrame, movies: DataFrame) -> list[tuple[Entity, DataFrame]]:
+    return [(USER, build_user_features(ratings)), (MOVIE, build_movie_features(ratings, movies))]
+
+
 def _save(entity: Entity, features: DataFrame, data_dir: str, root: str) -> DataFrame:
     spark = features.sparkSession
     store = FeatureStore(spark, root or work_folder(spark, "store"))
     store.serving.initialize(read_table(spark, data_dir, "online_store"))
     entries_before, version_before = store.serving.entries(), store.serving.version()
-    store.save(entity, features)
+    store.save(entity, features, known_unique=True)
     return with_actions(served_contents(store.serving, version_before, [entity]), entries_before)
 
 

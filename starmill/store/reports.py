@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.payloads import with_payload_fields
-from starmill.schemas import Entity
+from starmill.schemas import ENTITIES, GENRE_FLAGS, MOVIE, USER, Entity
 from starmill.store.serving import ServingStore
 
 
@@ -26,6 +26,26 @@ def served_contents(serving: ServingStore, since: int, entities: Sequence[Entity
     )
 
 
+def shared_feature_columns() -> list[Column | str]:
+    """The features of users and movies in one layout, with the genre flags as one string."""
+    return [
+        F.coalesce(USER.mean_column, MOVIE.mean_column).alias("avg_rating"),
+        "rating_std",
+        "total_ratings",
+        "days_since_last_rating",
+        "activity_span_days",
+        "title",
+        "release_year",
+        F.concat(*(F.col(flag).cast("string") for flag in GENRE_FLAGS)).alias("genre_flags"),
+    ]
+
+
+def served_features(serving: ServingStore, since: int) -> DataFrame:
+    """``served_contents`` for users and movies, in their shared layout."""
+    contents = served_contents(serving, since, ENTITIES)
+    return contents.select("store_key", "refreshed", *shared_feature_columns(), "kept_payload")
+
+
 def with_actions(contents: DataFrame, entries_before: DataFrame) -> DataFrame:
     """Replace ``refreshed`` by what happened to each key: inserted, replaced or kept."""
     old_keys = entries_before.select("store_key", F.lit(True).alias("existed"))

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from starmill.functions.payloads import encode_payload, entity_key
 from starmill.functions.values import present
-from starmill.operators.tables import latest_per_key, upsert
+from starmill.operators.joins import lookup_join
+from starmill.operators.tables import latest_per_key
 from starmill.schemas import TABLES
+from starmill.storage.layouts import KeyedTable
 from starmill.storage.versioned import VersionedTable
 
 Audit = Callable[[str, DataFrame], None]
 
+FEW_KEYS = 1_000
+
+_DUMP_LABEL = "initial-dump"
+_ENTRIES = f"{TABLES['online_store']}, version int"
+
 
 class ServingStore:
     """Keys and JSON values on shared storage.
@@ -23,28 +30,32 @@ class ServingStore:
     publish before they become visible, and stops the publish by raising.
 
     Every write raises the store's version and stamps its entries with it, so that a copy of the
-    store can be brought up to date from ``entries(since=...)`` alone.
+    store can be brought up to date from ``entries(since=...)`` alone. Of two writes that overlap
+    in time, the later to finish raises ``ConcurrentWriteError`` and can simply be made again.
     """
 
     def __init__(self, spark: SparkSession, root: str, audit: Audit | None = None):
         self._audit = audit
-        self._entries = VersionedTable(
-            spark, f"{root}/entries", lambda parts: upsert(parts, ["store_key"])
-        )
+        self._entries = KeyedTable(spark, f"{root}/entries", "store_key")
         self._unkeyed = VersionedTable(spark, f"{root}/unkeyed")
 
     def version(self) -> int:
         """A number that every completed write raises; 0 for a new store."""
-        return len(self._entries.commits())
+        return self._entries.version()
 
     def initialize(self, entries: DataFrame) -> None:
         """Start a new store from a dump. A store that has been written to is left as it is."""
         if not self.version():
-            self.restore(entries)
+            self.restore(entries, _DUMP_LABEL)
 
-    def restore(self, entries: DataFrame) -> None:
+    def dump_version(self) -> int:
+        """The version of the entries that ``initialize`` took over; 0 if there were none."""
+        return int(self._entries.has_label(_DUMP_LABEL))
+
+    def restore(self, entries: DataFrame, label: str = "") -> None:
         """Make a dump of unique keys and their payloads the whole content of the store."""
-        self._entries.replace(self._as_part(entries.select("store_key", "payload")))
+        stamped = _stamped(entries.select("store_key", "payload"), self.version())
+        self._entries.replace(stamped, label)
 
     def entries(self, since: int = 0) -> DataFrame:
         """The current keys and payloads; with ``since``, those written after that version."""
@@ -53,17 +64,19 @@ class ServingStore:
     def entries_for(self, keys: DataFrame) -> DataFrame:
         """The current entries of the distinct values of ``store_key`` in ``keys``.
 
-        They are picked out before versions are compared, so a few keys shuffle little of the store.
+        A few keys open only the files that can hold them. Entries are picked out before versions
+        are compared, so that no others are shuffled.
         """
         parts = self._entries.live_parts()
-        if not parts:
-            return self.entries()
-        wanted = self._entries.read_parts(*parts).join(keys, "store_key", "left_semi")
+        some = [row.store_key for row in keys.where(present("store_key")).head(FEW_KEYS + 1)]
+        many = parts and len(some) > FEW_KEYS
+        stored = self._entries.read_parts(*parts) if many else self._read_files_with(some)
+        wanted = stored.join(keys, "store_key", "left_semi")
         return latest_per_key(wanted, ["store_key"], ["version"]).drop("version")
 
     def versioned_entries(self) -> DataFrame:
         """All current keys and payloads, each with the ``version`` that wrote it."""
-        return self._entries.read(or_empty=f"{TABLES['online_store']}, version int")
+        return self._entries.read(or_empty=_ENTRIES)
 
     def publish(
         self,
@@ -81,28 +94,42 @@ class ServingStore:
         Of several rows with one id, the one with the greatest ``order_by`` wins. Without
         ``order_by`` a repeated id fails the publish; for rows that were grouped by their id,
         ``known_unique`` saves that check. A null id always fails it. A publish whose ``label``
-        has completed before is skipped.
+        has completed before is skipped. ``rows`` is read twice, first to choose the key ranges.
         """
         if self._entries.has_label(label):
             return
         no_id = F.raise_error(f"Cannot publish a row without {id_column}")
         entries = (latest_per_key(rows, [id_column], [order_by]) if order_by else rows).select(
             F.coalesce(entity_key(prefix, id_column), no_id).alias("store_key"),
-            encode_payload(fields or rows.columns).alias("payload"),
+            encode_payload(rows, fields).alias("payload"),
         )
-        part = self._entries.stage(self._as_part(entries))
+        base = self.version()
+        part = self._entries.stage(_stamped(entries, base))
         written = self._entries.read_parts(part).drop("version")
         if not (order_by or known_unique):
             _fail_on_repeats(written, f"{id_column} repeats; name the column that orders its rows")
         if self._audit:
             self._audit(prefix, written)
-        self._entries.commit(part, label)
+        self._entries.commit(part, label, base)
+
+    def compact(self) -> None:
+        """Hold each key once, in files of disjoint key ranges, so that a read opens one file."""
+        self._entries.compact()
+
+    def key_ranges(self) -> DataFrame:
+        """For each key of a compacted store, the ``file_first_key`` and ``file_last_key``."""
+        [part] = self._entries.live_parts()
+        keys = self._entries.read_parts(part).select("store_key", "_metadata.file_name")
+        ranges = keys.groupBy("file_name").agg(
+            F.min("store_key").alias("file_first_key"), F.max("store_key").alias("file_last_key")
+        )
+        return lookup_join(keys, ranges, "file_name").drop("file_name")
 
     def set_aside_unkeyed(self, rows: DataFrame, prefix: str, id_column: str) -> DataFrame:
         """Keep the rows without an id for inspection, and return those that can be published."""
         self._unkeyed.add(
             rows.where(~present(id_column)).select(
-                F.lit(prefix).alias("prefix"), encode_payload(rows.columns).alias("payload")
+                F.lit(prefix).alias("prefix"), encode_payload(rows).alias("payload")
             )
         )
         return rows.where(present(id_column))
@@ -113,21 +140,21 @@ class ServingStore:
 
     def get(self, prefix: str, entity_id: int) -> dict:
         """The record of one id; empty if the key is absent or its value is no JSON object."""
-        parts = self._entries.live_parts()
-        if not parts:
-            return {}
-        is_wanted = F.col("store_key") == f"{prefix}:{int(entity_id)}"
-        entry = self._entries.read_parts(*parts).where(is_wanted).orderBy(F.desc("version")).head()
+        key = f"{prefix}:{int(entity_id)}"
+        versions = self._read_files_with([key]).where(F.col("store_key") == key)
+        entry = versions.orderBy(F.desc("version")).head()
         try:
             record = json.loads(entry.payload) if entry else {}
         except json.JSONDecodeError:
             return {}
         return record if isinstance(record, dict) else {}
 
-    def _as_part(self, entries: DataFrame) -> DataFrame:
-        """Sorted files let Parquet's page index answer a lookup of one key from one page each."""
-        in_key_order = entries.sortWithinPartitions("store_key")
-        return in_key_order.withColumn("version", F.lit(self.version() + 1))
+    def _read_files_with(self, keys: Sequence[str]) -> DataFrame:
+        return self._entries.spark.read.schema(_ENTRIES).parquet(*self._entries.files_with(keys))
+
+
+def _stamped(entries: DataFrame, base: int) -> DataFrame:
+    return entries.withColumn("version", F.lit(base + 1))
 
 
 def _fail_on_repeats(entries: DataFrame, complaint: str) -> None:

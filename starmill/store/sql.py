@@ -1,8 +1,15 @@
 """The feature store jobs stated in DuckDB SQL; the tests compare the Spark jobs with these."""
 
-from starmill.features.sql import FEED_EVENTS, MOVIE_FEATURES, USER_FEATURES, user_features_of
+from starmill.features.sql import (
+    FEED_EVENTS,
+    HISTORY_AND_FEED,
+    MOVIE_FEATURES,
+    USER_FEATURES,
+    movie_features_of,
+    user_features_of,
+)
 from starmill.functions.sql import payload_fields, utc_date
-from starmill.schemas import MOVIE, USER, Entity
+from starmill.schemas import GENRE_FLAGS, MOVIE, USER, Entity
 
 
 def _save(entity: Entity, features: str) -> str:
@@ -26,6 +33,34 @@ LEFT JOIN (SELECT store_key, {payload_fields(entity.features)} FROM online_store
 """
 
 
+def _side_by_side(users: str, movies: str) -> str:
+    return f"""
+SELECT 'user' AS entity, user_id AS entity_id, avg_rating_given AS avg_rating, rating_std,
+       total_ratings, days_since_last_rating, activity_span_days
+FROM ({users})
+UNION ALL BY NAME
+SELECT 'movie' AS entity, movie_id AS entity_id, avg_rating_received AS avg_rating, rating_std,
+       total_ratings, title, release_year, concat({", ".join(GENRE_FLAGS)}) AS genre_flags
+FROM ({movies})
+"""
+
+
+def store_after_publishing(users: str, movies: str) -> str:
+    """The dumped store after two feature tables have been published to it."""
+    return f"""
+WITH fresh AS (
+    SELECT entity || ':' || entity_id AS store_key, true AS refreshed, * EXCLUDE (entity, entity_id)
+    FROM ({_side_by_side(users, movies)}))
+FROM fresh
+UNION ALL BY NAME
+SELECT store_key, false AS refreshed, payload AS kept_payload
+FROM online_store ANTI JOIN fresh USING (store_key)
+"""
+
+
+EXPORT_OFFLINE_SNAPSHOTS = _side_by_side(
+    user_features_of(HISTORY_AND_FEED), movie_features_of(HISTORY_AND_FEED, "movies")
+)
 SAVE_USER_FEATURES = _save(USER, USER_FEATURES)
 SAVE_MOVIE_FEATURES = _save(MOVIE, MOVIE_FEATURES)
 LOOKUP_USER_FEATURES = _lookup(USER)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from starmill.operators.tables import upsert
-from starmill.storage.scratch import materialize, work_folder
+from starmill.storage.scratch import materialize, release, work_folder
 from starmill.storage.versioned import VersionedTable
 from tests.support import assert_rows, table
 
@@ -81,6 +81,15 @@ def test_intermediate_tables_go_below_the_configured_checkpoint_folder(spark):
     assert not os.path.exists(work_folder(spark, "unused"))
 
 
+def test_only_intermediate_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    stored = materialize(given)
+    paths = [table.inputFiles()[0].removeprefix("file://") for table in (given, stored)]
+    release(given, stored, stored)
+    assert [os.path.exists(path) for path in paths] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

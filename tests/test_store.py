@@ -1,19 +1,34 @@
 """Saving, publishing and looking up features."""
 
 import json
+import math
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from starmill.features.sql import MOVIE_FEATURES, USER_FEATURES
+from starmill.functions.payloads import with_payload_fields
 from starmill.schemas import MOVIE, USER
+from starmill.storage import files
+from starmill.storage.versioned import ConcurrentWriteError
 from starmill.store.export import export_entries
 from starmill.store.feature_store import FeatureStore
-from starmill.store.queries import serving_publish
+from starmill.store.queries import compact_serving_store, serving_publish
 from starmill.store.serving import ServingStore
+from starmill.store.sql import store_after_publishing
 from tests.odd_tables import odd_tables
-from tests.support import BIG_ID, assert_rows, table, tuples, write_data_folder
+from tests.support import (
+    BIG_ID,
+    assert_rows,
+    data_folder,
+    run_sql,
+    table,
+    tuples,
+    write_data_folder,
+)
 
 
 def users(spark, means):
@@ -144,3 +159,72 @@ def test_the_last_logged_edit_survives_the_round_trip_exactly(cluster, tmp_path)
     assert_rows(published.drop("payload"), [(key, *edit) for key, edit in winners.items()])
     for key, payload, *_ in tuples(published):
         assert json.loads(payload) == dict(zip(published.columns[2:], winners[key]))
+
+
+def test_numbers_are_decoded_by_their_token_type(spark):
+    expected = {
+        **dict.fromkeys(['"Infinity"', '"-INF"', '"NaN"', '"3.5"', '"7"'], (None, None)),
+        **dict.fromkeys(["NaN", "true", "null", "[1]", '{"a": 1}'], (None, None)),
+        "7.0": (7.0, 7),
+        "7": (7.0, 7),
+        "0.1": (0.1, None),
+        "25e-1": (2.5, None),
+    }
+    payloads = [(token, f'{{"real": {token}, "whole": {token}, "next": 1}}') for token in expected]
+    fields = {"real": "double", "whole": "bigint", "next": "bigint"}
+    decoded = with_payload_fields(table(spark, "online_store", payloads), fields).drop("payload")
+    assert_rows(decoded, [(token, *values, 1) for token, values in expected.items()])
+
+
+def test_an_infinite_feature_is_published_as_a_number(store, spark):
+    store.save(USER, users(spark, [(1, math.inf), (2, -math.inf)]))
+    assert_rows(served_means(store, spark, 1, 2), [(1, True, math.inf), (2, True, -math.inf)])
+    assert store.get(USER, 1)[USER.mean_column] == math.inf
+
+
+def test_the_snapshot_folder_holds_only_the_current_rows(store, spark):
+    with pytest.raises(FileNotFoundError):
+        store.snapshot_folder(USER)
+    for mean in (1.0, 2.0):
+        store.save_offline(USER, users(spark, [(1, mean), (2, mean)]))
+    store.snapshot(USER).stage(users(spark, [(3, 3.0)]))
+    read = pd.read_parquet(store.snapshot_folder(USER))
+    assert list(read.columns) == list(USER.columns)
+    assert sorted(zip(read.user_id, read[USER.mean_column])) == [(1, 2.0), (2, 2.0)]
+
+
+def test_compaction_keeps_every_value_and_a_key_is_then_in_one_file(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    compacted = compact_serving_store(spark, folder, str(tmp_path))
+    shown = ", ".join(compacted.columns[:5])
+    expected = f"SELECT {shown} FROM ({store_after_publishing(USER_FEATURES, MOVIE_FEATURES)})"
+    assert_rows(compacted.select(compacted.columns[:5]), run_sql(folder, expected))
+    ranges = sorted(tuples(compacted.groupBy("file_first_key", "file_last_key").count()))
+    assert all(earlier[1] < later[0] for earlier, later in zip(ranges, ranges[1:]))
+    assert max(count for *_, count in ranges) < compacted.count() / 2
+
+    serving = FeatureStore(spark, str(tmp_path)).serving
+    before = serving.entries()
+    serving.compact()
+    assert_rows(serving.entries(), before)
+    for key, opened in (("user:1", 1), ("zzz", 0)):
+        wanted = serving.entries_for(spark.createDataFrame([(key,)], "store_key string"))
+        assert len(wanted.inputFiles()) == wanted.count() == opened
+
+
+@pytest.mark.parametrize("write", ["compact", "publish"])
+def test_a_write_that_is_overtaken_fails_and_loses_nothing(spark, tmp_path, monkeypatch, write):
+    ours, theirs = (ServingStore(spark, str(tmp_path)) for _ in range(2))
+    ours.publish(spark.range(1), "user", "id")
+    claim_folder = files.claim_folder
+
+    def overtake_at_the_last_moment(*arguments):
+        monkeypatch.undo()
+        theirs.publish(spark.range(1), "movie", "id")
+        return claim_folder(*arguments)
+
+    monkeypatch.setattr(files, "claim_folder", overtake_at_the_last_moment)
+    with pytest.raises(ConcurrentWriteError):
+        ours.compact() if write == "compact" else ours.publish(spark.range(5), "user", "id")
+    for reader in (ours, ServingStore(spark, str(tmp_path))):
+        assert_rows(reader.entries().select("store_key"), [("user:0",), ("movie:0",)])
