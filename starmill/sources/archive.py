@@ -1,9 +1,10 @@
 """Raw exports that were archived as a table with one CSV record per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.sources.csv_files import MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
+from starmill.sources.csv_files import MOVIES_CSV, QUOTED_FIELD, RATINGS_CSV, TAGS_CSV, CsvLayout
+from starmill.sources.csv_records import MAX_RECORD_LINES
 from starmill.sources.tables import read_table
 from starmill.storage.scratch import work_folder
 
@@ -18,14 +19,20 @@ def restore_files(records: DataFrame, layout: CsvLayout, folder: str) -> None:
 
     Each task writes one file, however large the original ones were. Only an ordered export takes
     a shuffle, after which its files hold the records in their original order when taken by name.
+    The ``unrestorable`` records are left out.
     """
     text = F.col("raw_text")
-    records = records.where(text != layout.header)
+    records = records.where((text != layout.header) & _keeps_its_bounds(layout))
     if layout.ordered:
         records = records.repartitionByRange("record_id").sortWithinPartitions("record_id")
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     lines = records.select(F.concat_ws("\n", F.when(opens_file, layout.header), text))
-    lines.write.option("maxRecordsPerFile", 0).text(folder)
+    lines.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
+
+
+def unrestorable(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """As ``rejected_text``, the malformed records whose end could not be told in a file."""
+    return records.where(~_keeps_its_bounds(layout)).select("raw_text").toDF("rejected_text")
 
 
 def restore_export(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -33,3 +40,14 @@ def restore_export(spark: SparkSession, data_dir: str, name: str) -> str:
     folder = work_folder(spark, name)
     restore_files(read_table(spark, data_dir, name), ARCHIVE_LAYOUTS[name], folder)
     return folder
+
+
+def _keeps_its_bounds(layout: CsvLayout) -> Column:
+    """Whether every quoted field is closed, and line breaks lie only where they may."""
+    text = F.col("raw_text")
+    field = f'(?:{QUOTED_FIELD}|(?!")[^,\\n]*+)'
+    well_formed = text.rlike(f"\\A{field}(?:,{field})*+\\z")
+    one_line = ~text.contains("\n") & ~text.contains("\r")
+    few_lines = F.regexp_count(text, F.lit("\n")) < MAX_RECORD_LINES
+    plain = one_line & ~text.contains('"')
+    return plain | well_formed & (few_lines if layout.has_text else one_line)

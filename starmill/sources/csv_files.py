@@ -9,15 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.tables import union_all
+from starmill.sources.csv_records import POSITION, read_records
 from starmill.storage.versioned import VersionedTable
 
 # The ways in which the exports write a missing value.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-POSITION = "file_position"
 
-# A quote inside a field is doubled, and a backslash is an ordinary character.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_text"}
+# A quote inside a quoted field is doubled, and a backslash is an ordinary character.
+QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_FIELD_AND_COMMA = f'\\G({QUOTED_FIELD}|(?!")[^,]*+),'
 
 
 class CsvField(NamedTuple):
@@ -32,13 +34,11 @@ class CsvField(NamedTuple):
 class CsvLayout:
     """The declared schema of an export.
 
-    With ``multiline``, quoted fields may hold line breaks, and the unit of parallelism is the
-    file; without it, files of any size are split. With ``ordered``, every record carries its
-    place in the files, taken in name order, as a sortable ``file_position``.
+    With ``ordered``, every record carries its place in the files, taken in name order, as a
+    sortable ``file_position``.
     """
 
     fields: tuple[CsvField, ...]
-    multiline: bool = False
     ordered: bool = False
 
     @property
@@ -56,10 +56,10 @@ class CsvLayout:
         """Whether any field is free text."""
         return any(field.kind == "string" for field in self.fields)
 
-    def schema(self, as_text: bool = False) -> str:
-        """The fields as a DDL string, followed by a column for the text of a bad record."""
-        fields = (f"{f.header} {'string' if as_text else f.kind}" for f in self.fields)
-        return ", ".join([*fields, "raw_text string"])
+    @property
+    def schema(self) -> str:
+        """The fields as a DDL string."""
+        return ", ".join(f"{field.header} {field.kind}" for field in self.fields)
 
 
 _USER_ID = CsvField("userId", "user_id", "bigint")
@@ -69,12 +69,9 @@ _TIMESTAMP = CsvField("timestamp", "ts", "bigint")
 RATINGS_CSV = CsvLayout((_USER_ID, _MOVIE_ID, CsvField("rating", "rating", "double"), _TIMESTAMP))
 MOVIES_CSV = CsvLayout(
     (_MOVIE_ID, CsvField("title", "title", "string"), CsvField("genres", "genres", "string")),
-    multiline=True,
     ordered=True,
 )
-TAGS_CSV = CsvLayout(
-    (_USER_ID, _MOVIE_ID, CsvField("tag", "tag", "string"), _TIMESTAMP), multiline=True
-)
+TAGS_CSV = CsvLayout((_USER_ID, _MOVIE_ID, CsvField("tag", "tag", "string"), _TIMESTAMP))
 
 
 class CsvLoad(NamedTuple):
@@ -95,14 +92,34 @@ def load_csv(
     layout: CsvLayout,
     destination: str,
     run_id: str = "",
+    malformed: DataFrame | None = None,
 ) -> CsvLoad:
-    """Parse the files once into a typed table and a quarantine, which appear together.
+    """Parse the files into a typed table and a quarantine, which appear together.
 
-    A load that completed under the same ``run_id`` is reused.
+    ``malformed`` holds the ``rejected_text`` of records that never made it into the files. A load
+    that completed under the same ``run_id`` is reused.
     """
-    outcome = F.when(F.col("rejected_text").isNull(), "accepted").otherwise("rejected")
-    records = read_csv(spark, paths, layout).withColumn("outcome", outcome)
-    stored = VersionedTable(spark, destination).replace(records, run_id, partition_by=["outcome"])
+    table = VersionedTable(spark, destination)
+    rejected_text = F.col("rejected_text")
+
+    def stage(by_line: bool) -> str:
+        records = read_csv(spark, paths, layout, by_line)
+        records = records if malformed is None else union_all([records, malformed])
+        outcome = F.when(rejected_text.isNull(), "accepted").otherwise("rejected")
+        return table.stage(records.withColumn("outcome", outcome), ["outcome"])
+
+    def has_open_quote(part: str) -> bool:
+        unpaired = F.regexp_count(rejected_text, F.lit('"')) % 2 == 1
+        return not table.read_parts(part).where("outcome = 'rejected'").where(unpaired).isEmpty()
+
+    if not table.has_label(run_id):
+        # Without free text only a bad record spans lines, and its first line gives it away.
+        base, by_line = table.version(), not (layout.has_text or layout.ordered)
+        part = stage(by_line)
+        if by_line and has_open_quote(part):
+            part = stage(by_line=False)
+        table.replace_by(part, run_id, base)
+    stored = table.read()
     return CsvLoad(
         accepted=stored.where(F.col("outcome") == "accepted").drop("outcome", "rejected_text"),
         rejected=stored.where(F.col("outcome") == "rejected").select("rejected_text"),
@@ -116,55 +133,48 @@ def read_accepted(spark: SparkSession, paths: str | Sequence[str], layout: CsvLa
     return read_csv(spark, paths, layout).select(F.inline(row_or_none)).drop("rejected_text")
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout, by_line: bool = False
+) -> DataFrame:
     """One row per record other than headers and empty lines.
 
     A record with the declared number of fields, each missing or of its declared type, gives its
-    values. Any other gives nulls and its own text as ``rejected_text``.
+    values. Any other gives nulls and its own text as ``rejected_text``. ``by_line`` takes every
+    line for a record, which is faster.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    records = (_read_records if layout.multiline else _read_lines)(spark, paths, layout)
-    if layout.ordered:
-        position = F.struct(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        records = records.withColumn(POSITION, position)
-    return _parse_raw_text(records, layout)
-
-
-def _read_records(spark: SparkSession, paths: list[str], layout: CsvLayout) -> DataFrame:
-    """Typed fields, or ``raw_text`` where Spark's reader could not make them out."""
-    reader = spark.read.schema(layout.schema()).options(**_DIALECT)
-    return reader.csv(paths, header=True, enforceSchema=False, multiLine=layout.multiline)
-
-
-def _read_lines(spark: SparkSession, paths: list[str], layout: CsvLayout) -> DataFrame:
-    """Every line as ``raw_text``, because Spark's reader takes ``4f`` or ``Inf`` for a number."""
+    if not by_line:
+        return _parse(read_records(spark, paths, layout.header), layout)
     # Fails on an export with another header before any work is spent on it.
-    _read_records(spark, paths, layout).head()
-    unparsed = {field.header: F.lit(None).cast(field.kind) for field in layout.fields}
-    return spark.read.schema("raw_text string").text(paths).withColumns(unparsed)
+    spark.read.csv(paths, layout.schema, header=True, enforceSchema=False).head()
+    return _parse(spark.read.schema("raw_text string").text(paths), layout)
 
 
-def _parse_raw_text(records: DataFrame, layout: CsvLayout) -> DataFrame:
+def _parse(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Spark's own parser is not used, as it takes ``4f`` or ``Inf`` for a number."""
     raw_text = F.col("raw_text")
     skipped = (raw_text == "") | (F.replace(raw_text, F.lit('"')) == layout.header)
-    split = _split_quoted if layout.has_text else _split_plain
-
-    values, conditions = {}, [raw_text.isNull() | F.col("complete")]
-    for field in layout.fields:
-        text, typed = F.col(f"{field.header}_text"), F.col(field.header)
+    has_quote = raw_text.contains('"')
+    quoted_fields = F.regexp_extract_all(F.concat(raw_text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    fields = F.when(has_quote, quoted_fields).otherwise(F.split(raw_text, ","))
+    nothing_left_over = ~has_quote | (F.array_join("fields", ",") == raw_text)
+
+    texts, values = {}, {}
+    conditions = [F.size("fields") == len(layout.fields), nothing_left_over]
+    for number, field in enumerate(layout.fields):
+        texts[f"text_{number}"] = _unquoted(F.get("fields", number))
+        text = F.col(f"text_{number}")
         if field.kind == "string":
-            values[field.column] = _unless_missing(F.coalesce(text, typed))
+            values[field.column] = _unless_missing(text)
         else:
-            values[field.column] = F.coalesce(_as_number(text, field.kind), typed)
+            values[field.column] = _as_number(text, field.kind)
             conditions.append(F.col(field.column).isNotNull() | _unless_missing(text).isNull())
 
     accepted = F.col("accepted")
     return (
-        split(records.where(raw_text.isNull() | ~skipped), layout)
+        records.where(~skipped)
+        .withColumn("fields", fields)
+        .withColumns(texts)
         .withColumns(values)
         .withColumn("accepted", reduce(and_, conditions))
         .select(
@@ -175,24 +185,9 @@ def _parse_raw_text(records: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
-def _split_quoted(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add each field's text, and whether the record is ``complete`` with no field to spare."""
-    fields = F.from_csv("raw_text", layout.schema(as_text=True), _DIALECT)
-    texts = {f"{field.header}_text": F.col(f"fields.{field.header}") for field in layout.fields}
-    complete = F.col("fields.raw_text").isNull()
-    return records.withColumn("fields", fields).withColumns({**texts, "complete": complete})
-
-
-def _split_plain(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Like ``_split_quoted`` but much faster, for records in which no valid field has a comma."""
-
-    def unquoted(text: Column) -> Column:
-        return F.when(text.like('"%"'), text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
-
-    texts = {f"{f.header}_text": unquoted(F.get("fields", i)) for i, f in enumerate(layout.fields)}
-    complete = F.size("fields") == len(layout.fields)
-    fields = F.split("raw_text", ",")
-    return records.withColumn("fields", fields).withColumns({**texts, "complete": complete})
+def _unquoted(text: Column) -> Column:
+    inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.startswith('"'), inside).otherwise(text)
 
 
 def _as_number(text: Column, kind: str) -> Column:

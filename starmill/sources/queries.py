@@ -6,8 +6,9 @@ The typed table and the quarantine are written under ``root``, or else to a work
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.tables import union_all
-from starmill.sources.archive import ARCHIVE_LAYOUTS, restore_export
+from starmill.sources.archive import ARCHIVE_LAYOUTS, restore_export, unrestorable
 from starmill.sources.csv_files import load_csv
+from starmill.sources.tables import read_table
 from starmill.storage.scratch import work_folder
 
 
@@ -29,5 +30,6 @@ def csv_tags(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
 def _load(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
     layout = ARCHIVE_LAYOUTS[name]
     files = restore_export(spark, data_dir, name)
-    load = load_csv(spark, files, layout, root or work_folder(spark, "load"))
+    malformed = unrestorable(read_table(spark, data_dir, name), layout)
+    load = load_csv(spark, files, layout, root or work_folder(spark, "load"), malformed=malformed)
     return union_all([load.accepted.select(*layout.columns), load.rejected])

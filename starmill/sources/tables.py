@@ -21,8 +21,16 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow a table as a stream of its files, old and new, about ``batch_bytes`` per batch."""
+    return stream_path(spark, f"{data_dir}/{name}.parquet", name, batch_bytes)
+
+
+def stream_path(
+    spark: SparkSession, path: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Follow any file or folder that has the schema of the table ``name``."""
     # A file source accepts a single file only when it is named by a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+    parent, slash, last = path.rstrip("/").rpartition("/")
+    pattern = f"{parent}{slash}{{{last}}}"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 

@@ -1,21 +1,24 @@
 """Reading CSV files as other tools write them. Malformed records are made up for the tests."""
 
 import csv
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmill.sources import csv_records, queries
 from starmill.sources.csv_files import (
     MISSING_TOKENS,
     MOVIES_CSV,
     POSITION,
     RATINGS_CSV,
+    TAGS_CSV,
     load_csv,
     read_accepted,
     read_csv,
 )
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, tuples, write_data_folder
 
 ID = st.integers(-(2**63), 2**63 - 1)
 TEXT = st.text(alphabet='ab ,"\\\n#é🎬', max_size=6)
@@ -79,3 +82,50 @@ def test_an_export_with_its_columns_in_another_order_is_refused(spark, tmp_path,
     export = write(tmp_path / "export.csv", f"{header}\n{','.join('1' * len(layout.fields))}\n")
     with pytest.raises(Exception, match="header"):
         read_csv(spark, export, layout).collect()
+
+
+STRAY_QUOTE = ['0,"Unclosed,Drama', *(f"{n},Film {n},War" for n in range(1_000)), '9,"A, B",']
+BROKEN_RATING = '1,2,"x\n7,8,4.0,9\ny",5'
+
+
+def loaded(spark, folder, source, layout, name, records):
+    """The rows of a load of the records, from a file or from an archive table."""
+    lines = [layout.header, *records]
+    if source == "archive":
+        archive = [(number, "file.csv", line) for number, line in enumerate(lines)]
+        job = getattr(queries, f"csv_{name}")
+        return tuples(job(spark, write_data_folder(folder, **{f"{name}_csv": archive})))
+    load = load_csv(spark, write(folder / "file.csv", "\n".join(lines)), layout, f"{folder}/load")
+    rows = load.accepted.select(*layout.columns).unionByName(load.rejected, True)
+    return tuples(rows)
+
+
+@pytest.mark.parametrize("source", ["file", "archive"])
+def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path, source):
+    rows = loaded(spark, tmp_path, source, MOVIES_CSV, "movies", STRAY_QUOTE)
+    assert [row[-1] for row in rows if row[-1]] == STRAY_QUOTE[:1]
+    assert len(rows) == 1_002 and (9, "A, B", None, None) in rows
+
+
+@pytest.mark.parametrize("source", ["file", "archive"])
+def test_a_rating_record_of_several_lines_is_rejected_whole(spark, tmp_path, source):
+    rows = loaded(spark, tmp_path, source, RATINGS_CSV, "ratings", [BROKEN_RATING, "3,4,5,6"])
+    assert_rows(rows, [(None, None, None, None, BROKEN_RATING), (3, 4, 5.0, 6, None)])
+
+
+@pytest.mark.parametrize(("split_bytes", "record_lines"), [(150, 10_000), (2_000, 12)])
+def test_one_file_is_read_by_many_tasks_wherever_its_splits_fall(
+    spark, tmp_path, monkeypatch, split_bytes, record_lines
+):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", record_lines)
+    chance = random.Random(1)
+    tags = ["".join(chance.choices('a,"\n\n\r\0', k=chance.randint(1, 9))) for _ in range(300)]
+    rows = [(n, 1, tag, 2) for n, tag in enumerate([*tags, *["plain"] * 200, "long\n" * 9, *tags])]
+    with open(tmp_path / "tags.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([TAGS_CSV.header.split(","), *rows])
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    assert_rows(read_csv(session, str(tmp_path), TAGS_CSV), [(*row, None) for row in rows])
