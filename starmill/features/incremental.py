@@ -19,46 +19,72 @@ from starmill.sources.tables import distinct_events
 from starmill.storage.versioned import VersionedTable
 
 
+class EventLog(VersionedTable):
+    """Every feed event once. Each part holds the events that were new in one delivery."""
+
+    def record(self, feed: DataFrame) -> None:
+        """Add the events that have not been logged yet."""
+        base, events = self.version(), distinct_events(feed)
+        if base:
+            # A redelivery keeps its received_ts, so older parts of the log need not be read.
+            earliest = feed.agg(F.min("received_ts")).head()[0]
+            logged = self.read().where(F.col("received_ts") >= earliest)
+            events = events.join(logged, "event_id", "left_anti")
+        self.commit(self.stage(events), "", base)
+
+
 class IncrementalUserFeatures:
     """User features fed by daily batches, always equal to a rebuild over all rows so far.
 
-    The state is a mergeable summary per user. A batch adds the summaries of its own users under
-    the label of its day, so it costs as much as the batch and cannot be counted twice. Rows
+    The state is a mergeable summary per user, and a log of the feed events counted so far. A
+    batch is the new events of one day in one delivery, so a day may come in any number of pieces.
+    It adds the summaries of its own users under its own label, and cannot be counted twice. Rows
     without a user keep a summary of their own, since they too can move "now".
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._state = VersionedTable(spark, root, _merge_user_state)
+        self._events = EventLog(spark, f"{root}/events")
+        self._state = VersionedTable(spark, f"{root}/summaries", _merge_user_state)
 
     def initialize(self, ratings: DataFrame) -> None:
         """Start from the rating history, unless that has been done."""
         self._state.add(_user_state(ratings, None), label="history")
 
     def apply_batch(self, day: datetime.date, events: DataFrame) -> None:
-        """Apply all the feed events received on ``day``, unless that day has been applied."""
-        self._state.add(_user_state(distinct_events(events), day), label=day.isoformat())
+        """Apply those feed events received on ``day`` that have not been applied."""
+        self.catch_up(events.where(utc_date("received_ts") == day))
 
     def catch_up(self, feed: DataFrame) -> list[datetime.date]:
-        """Apply the days of a feed that are still missing, and return them.
+        """Apply the events of a feed that are still missing, and return their days.
 
-        The feed must hold complete days. It is read once however many are missing, and each day
-        is then committed as a batch of its own, in date order.
+        The days are summarized in one pass, and then committed one by one in date order.
         """
+        self._events.record(feed)
         applied = [commit.label for commit in self._state.commits()]
-        day = utc_date("received_ts")
-        events = distinct_events(feed.where(~day.cast("string").isin(applied)))
-        labels = self._state.add_each(_user_state(events, day), label_column="last_batch")
-        return [datetime.date.fromisoformat(label) for label in labels]
-
-    def features(self) -> DataFrame:
-        """The current feature table, with the date of each user's last batch."""
+        logged = self._events.live_parts()
+        # Parts are counted in order, so only the last that was begun can be unfinished.
+        begun = {label.partition("_")[2] for label in applied}
+        resume_at = max((n for n, part in enumerate(logged) if part in begun), default=0)
+        days = set()
+        for part in logged[resume_at:]:
+            label = F.concat_ws("_", "last_batch", F.lit(part))
+            state = _user_state(self._events.read_parts(part), utc_date("received_ts"))
+            missing = state.where(~label.isin([done for done in applied if done.endswith(part)]))
+            days |= {added.partition("_")[0] for added in self._state.add_each(missing, label)}
+        return sorted(map(datetime.date.fromisoformat, days))
+
+    def features(self, users: DataFrame | None = None) -> DataFrame:
+        """The current features of all or some ``users``, with the date of their last batch."""
         state = self._state.read()
-        now = self._state.read_parts(*self._state.live_parts()).agg(F.max("last_ts")).scalar()
+        unmerged = self._state.read_parts(*self._state.live_parts())
+        if users is not None:
+            state = _merge_user_state([unmerged.join(users, "user_id", "left_semi")])
         statistics = as_statistics(state.where(present("user_id")), USER.mean_column)
+        now = unmerged.agg(F.max("last_ts")).scalar()
         return with_day_counts(statistics, now).select(*USER.columns, "last_batch")
 
 
-def _user_state(ratings: DataFrame, day: Column | datetime.date | None) -> DataFrame:
+def _user_state(ratings: DataFrame, day: Column | None) -> DataFrame:
     return summarize(ratings, ["user_id", F.lit(day).cast("date").alias("last_batch")])
 
 
@@ -76,7 +102,7 @@ class IncrementalMovieFeatures:
 
     def __init__(self, spark: SparkSession, root: str):
         self._catalog = StoredCatalog(spark, f"{root}/catalog")
-        self._events = VersionedTable(spark, f"{root}/events")
+        self._events = EventLog(spark, f"{root}/events")
         self._summaries = VersionedTable(
             spark,
             f"{root}/summaries",
@@ -118,14 +144,7 @@ class IncrementalMovieFeatures:
         return self._features.read()
 
     def _count_new_events(self, feed: DataFrame) -> None:
-        events = distinct_events(feed)
-        if self._events.exists():
-            # A redelivery keeps its received_ts, so older parts of the log need not be read.
-            earliest = feed.agg(F.min("received_ts")).head()[0]
-            logged = self._events.read().where(F.col("received_ts") >= earliest)
-            events = events.join(logged, "event_id", "left_anti")
-        self._events.add(events)
-
+        self._events.record(feed)
         counted = {commit.label for commit in self._summaries.commits()}
         for commit in self._events.commits():
             if commit.part not in counted:

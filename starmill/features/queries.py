@@ -13,8 +13,9 @@ from starmill.features.statistics import rating_statistics
 from starmill.features.users import build_user_features, user_statistics
 from starmill.schemas import MOVIE, USER
 from starmill.sources.tables import read_table, read_tables
-from starmill.storage.scratch import work_folder
+from starmill.storage.scratch import materialize, work_folder
 from starmill.storage.versioned import VersionedTable
+from starmill.store.feature_store import FeatureStore
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +72,30 @@ def catalog_upsert(spark: SparkSession, data_dir: str, root: str = "") -> DataFr
 
 
 def incremental_user_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
-    """User features after applying the rating feed to the history one day at a time."""
-    job = IncrementalUserFeatures(spark, root or work_folder(spark, "user-state"))
+    """User features after applying the rating feed to the history one day at a time.
+
+    ``root`` is a feature store, whose snapshot and served records are brought up to date.
+    """
+    store = FeatureStore(spark, root or work_folder(spark, "store"))
+    job = IncrementalUserFeatures(spark, store.state_folder(USER))
     job.initialize(read_table(spark, data_dir, "ratings"))
     job.catch_up(read_table(spark, data_dir, "rating_feed"))
-    return job.features()
+    features = materialize(job.features())
+    store.update(USER, features)
+    return features
 
 
 def incremental_movie_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
-    """The movie feature rows that the rating feed and the catalog edits update or insert."""
-    job = IncrementalMovieFeatures(spark, root or work_folder(spark, "movie-state"))
+    """The movie feature rows that the rating feed and the catalog edits update or insert.
+
+    ``root`` is a feature store, whose snapshot and served records are brought up to date.
+    """
+    store = FeatureStore(spark, root or work_folder(spark, "store"))
+    job = IncrementalMovieFeatures(spark, store.state_folder(MOVIE))
     job.initialize(*read_tables(spark, data_dir, "ratings", "movies"))
     before = job.features().select("movie_id", F.lit("updated").alias("action"))
     refreshed = job.apply(*read_tables(spark, data_dir, "rating_feed", "movie_edits"))
+    store.update(MOVIE, job.features())
     action = F.coalesce("action", F.lit("inserted"))
     return refreshed.join(before, "movie_id", "left").select(
         "movie_id", action.alias("action"), *MOVIE.features

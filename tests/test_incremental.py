@@ -51,6 +51,28 @@ def test_user_features_resume_between_batches_and_ignore_repeated_ones(spark, tm
     assert last_batches == {1: day(10), 2: day(11), 3: None, 4: day(11)}
 
 
+def test_a_day_may_arrive_in_pieces_with_redeliveries_and_a_stop(spark, tmp_path, monkeypatch):
+    later_that_day = [(8, 1, 11, 2.0, 3, 10 * DAY + 5), (9, 5, 11, 2.0, 4, 10 * DAY + 6)]
+    job = IncrementalUserFeatures(spark, str(tmp_path))
+    job.initialize(table(spark, "ratings", HISTORY))
+    job.catch_up(table(spark, "rating_feed", FEED[:1]))
+    commit = VersionedTable.commit
+
+    def stop_before_the_second_day(self, part, label="", base=None):
+        if label.startswith(day(11).isoformat()):
+            raise OSError("storage is gone")
+        commit(self, part, label, base)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(VersionedTable, "commit", stop_before_the_second_day)
+        job.catch_up(table(spark, "rating_feed", FEED + later_that_day))
+
+    restarted = IncrementalUserFeatures(spark, str(tmp_path))
+    assert restarted.catch_up(table(spark, "rating_feed", later_that_day)) == [day(11), day(12)]
+    everything = table(spark, "ratings", ALL_RATINGS + [event[1:5] for event in later_that_day])
+    assert_rows(restarted.features().drop("last_batch"), build_user_features(everything))
+
+
 @pytest.fixture
 def movie_job(spark, tmp_path):
     job = IncrementalMovieFeatures(spark, str(tmp_path))
