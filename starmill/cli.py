@@ -14,8 +14,10 @@ from starmill.plans.materialization import materialize_from_csv
 from starmill.plans.previews import PREVIEW_ROWS, preview_movies, preview_users
 from starmill.schemas import ENTITIES
 from starmill.session import build_session
+from starmill.sources.tables import stream_path
 from starmill.store.export import export_entries, redis_connector
 from starmill.store.feature_store import FeatureStore
+from starmill.streaming.features import LiveFeatureStore
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _JOB_OPTIONS = ("root", "cutoff_ts", "user_id", "movie_id")
@@ -78,6 +80,20 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--url", required=True, help="the server, as redis://host:port/database")
     export.add_argument("--since", type=int, default=0, help="the version that it last received")
 
+    follow = command("follow", _follow)
+    follow.add_argument("--store", required=True, help="root folder of the feature store")
+    follow.add_argument("--history", required=True, help="Parquet table of the ratings so far")
+    follow.add_argument("--catalog", required=True, help="Parquet table of the movies")
+    follow.add_argument("--feed", required=True, help="folder in which new ratings arrive")
+    follow.add_argument("--edits", required=True, help="folder in which catalog edits arrive")
+
+    compact = command("compact", _compact)
+    compact.add_argument("--store", required=True, help="root folder of the feature store")
+
+    snapshot = command("snapshot", _snapshot)
+    snapshot.add_argument("entity", choices=_ENTITIES)
+    snapshot.add_argument("--store", required=True, help="root folder of the feature store")
+
     run = command("run", _run)
     run.add_argument("job", choices=registry.jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
@@ -132,6 +148,25 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"keys": sent, "version": version}))
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a store up to date with new ratings and edits; the first run reads the history."""
+    job = LiveFeatureStore(spark, args.store)
+    job.initialize(spark.read.parquet(args.history), spark.read.parquet(args.catalog))
+    feed = stream_path(spark, args.feed, "rating_feed")
+    job.catch_up(feed, stream_path(spark, args.edits, "movie_edits"))
+    print(json.dumps({"version": job.store.serving.version()}))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the serving store so that reading a key opens one file."""
+    FeatureStore(spark, args.store).serving.compact()
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folder of the current offline snapshot, which any Parquet reader can open."""
+    print(FeatureStore(spark, args.store).snapshot_folder(_ENTITIES[args.entity]))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
     _deliver(registry.jobs()[args.job](spark, args.data, **_given_options(args)), args.output)

@@ -25,39 +25,48 @@ class FeatureModel(ABC):
     """A model that is saved in a folder together with the feature tables it was trained on.
 
     Training takes one pass over the rows once the features are built, and scoring always uses the
-    saved model. Each model needs a folder of its own.
+    saved model. Each model needs a folder of its own, but several can share a feature ``store``.
     """
 
     output: str
     untrained: LinearModel
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, store: FeatureStore | None = None):
         self._spark = spark
-        self._features = FeatureStore(spark, f"{folder}/features")
+        self._features = store or FeatureStore(spark, f"{folder}/features")
         self._model_path = f"{folder}/model"
 
-    def fit(self, training: DataFrame, movies: DataFrame) -> None:
-        """Build the feature tables from the training rows, train on those rows, and save."""
+    def fit(self, training: DataFrame, movies: DataFrame) -> float | None:
+        """Build the feature tables from the training rows, and ``train`` on those rows."""
         run_concurrently(
             self._spark,
             lambda: self._features.save_offline(USER, build_user_features(training)),
             lambda: self._features.save_offline(MOVIE, build_movie_features(training, movies)),
         )
+        return self.train(training)
+
+    def train(self, training: DataFrame) -> float | None:
+        """Train on rows that the offline snapshots cover, save, and return the label's mean."""
         inputs = _model_inputs(own_rating=F.col("rating"))
-        fit = fit_ridge(self._with_features(training), inputs, self._label(), RIDGE)
+        fit = fit_ridge(with_both_sides(training, *self._snapshots()), inputs, self._label(), RIDGE)
         model = self._finish(fit) if fit else self.untrained
         model.save(self._spark, self._model_path)
+        return fit.label_mean if fit else None
+
+    def predict(self, rows: DataFrame, online: bool = False) -> DataFrame:
+        """Add ``cold``, true if the user or the movie has no features, and the estimate.
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``cold``, true if the user or the movie had no training row, and the estimate."""
+        The features come from the offline snapshots or, if ``online``, from the serving store.
+        """
         score = LinearModel.load(self._spark, self._model_path).score(_model_inputs())
         cold = F.isnull("user_total_ratings") | F.isnull("movie_total_ratings")
-        return self._with_features(rows).select(
+        served = (self._features.records_for(side, rows) for side in ENTITIES)
+        return with_both_sides(rows, *(served if online else self._snapshots())).select(
             *rows.columns, cold.alias("cold"), self._estimate(score).alias(self.output)
         )
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        return with_both_sides(rows, *(self._features.load_offline(side) for side in ENTITIES))
+    def _snapshots(self) -> list[DataFrame]:
+        return [self._features.load_offline(side) for side in ENTITIES]
 
     @abstractmethod
     def _label(self) -> Column:
@@ -130,18 +139,20 @@ def _model_inputs(own_rating: Column | None = None) -> dict[str, Column]:
     """The inputs by name, without nulls, from the feature columns.
 
     A training row's own rating is taken out of the means. Otherwise the mean of a movie rated
-    once would be the label itself, and the model would learn to trust such means.
+    once would be the label itself, and the model would learn to trust such means. A store's
+    features may include ratings far off the scale, which must not dominate the fit.
     """
     inputs = {}
     for side in ENTITIES:
         n = F.coalesce(f"{side.name}_total_ratings", F.lit(0))
-        total = n * F.col(f"{side.name}_{side.mean_column}")
+        total = n * clamp_to_scale(F.nanvl(f"{side.name}_{side.mean_column}", F.lit(None)))
         if own_rating is not None:
             n, total = n - 1, total - own_rating
         inputs[f"{side.name}_evidence"] = total / (n + PRIOR_RATINGS)
         inputs[f"{side.name}_doubt"] = PRIOR_RATINGS / (n + PRIOR_RATINGS)
         inputs[f"{side.name}_volume"] = F.log1p(n)
-        inputs[f"{side.name}_spread"] = F.col(f"{side.name}_rating_std")
+        spread = F.col(f"{side.name}_rating_std")
+        inputs[f"{side.name}_spread"] = F.when(spread <= MAX_STARS, spread)
     year = F.col("movie_release_year")
     inputs["idle_time"] = F.log1p("user_days_since_last_rating")
     inputs["active_time"] = F.log1p("user_activity_span_days")

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.ratings import has_stars, stars
+from starmill.functions.time import DAY_SECONDS, day_number
 from starmill.functions.values import present
 from starmill.operators.ranking import top_k
 from starmill.operators.sessions import SESSION_GAP_SECONDS, sessionize, stitch
 from starmill.operators.tables import latest_per_key, union_all
+from starmill.storage.layouts import DailyTable
 from starmill.storage.versioned import VersionedTable
-from starmill.streaming.ingest import MAX_DELAY_SECONDS, on_time
+from starmill.streaming.ingest import on_time
 from starmill.streaming.job import StreamJob
 
+PERIOD_STEP = DAY_SECONDS // 4
+
+_COUNTS = "period_start bigint, movie_id bigint, n bigint, total double, day bigint"
 _LEADERS = "period_start bigint, pos bigint, movie_id bigint, n bigint, avg_rating double"
 _SESSIONS = (
     "user_id bigint, first_ts bigint, last_ts bigint, n_events bigint, n_rated bigint, total double"
@@ -23,40 +28,32 @@ _SESSIONS = (
 class TrendingMovies(StreamJob):
     """The ``k`` most rated movies of every one-day period, with a new period every six hours.
 
-    Counts only grow, so a period's new leaders are among its old leaders and the counts that just
-    changed. A batch therefore stores no more than ``k`` rows per period.
-
-    For a live feed, set ``disorder_seconds`` to how far it may stray from ``received_ts`` order;
-    a watermark then frees the state of closed periods. Leave it unset to replay stored events,
-    whose order is arbitrary.
+    The stream itself keeps no state. Each batch adds its counts to a table that is laid out by the
+    day on which a period starts, and ranks again only the days that it touched. So no event is
+    too late, and a batch costs the same however long the job has run.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, root: str, k: int = 10, disorder_seconds: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, k: int = 10):
         super().__init__(spark, root)
         self._k = k
-        self._disorder_seconds = disorder_seconds
+        self._counts = DailyTable(spark, f"{root}/counts", _COUNTS, _summed_counts)
         self._leaders = VersionedTable(spark, f"{root}/leaders", self._merge_leaders)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        counted = events.where(present("movie_id") & has_stars() & on_time()).withColumn(
-            "event_time", F.timestamp_seconds("ts")
-        )
-        if self._disorder_seconds is not None:
-            delay = MAX_DELAY_SECONDS + self._disorder_seconds
-            counted = counted.withWatermark("event_time", f"{delay} seconds")
+        newest = F.col("ts") - F.pmod("ts", F.lit(PERIOD_STEP))
+        starts = F.sequence(newest - DAY_SECONDS + PERIOD_STEP, newest, F.lit(PERIOD_STEP))
         return (
-            counted.groupBy(F.window("event_time", "24 hours", "6 hours"), "movie_id")
-            .agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"))
-            .withColumn("period_start", F.unix_seconds("window.start"))
+            events.where(present("movie_id") & has_stars() & on_time())
+            .select("movie_id", F.explode(starts), F.lit(1), "rating")
+            .toDF("movie_id", "period_start", "n", "total")
+            .withColumn("day", day_number("period_start"))
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        # A replayed batch must run again to commit its state; merging it twice changes nothing.
-        self._leaders.add(self._top(batch))
+        self._counts.add(_summed_counts([batch]), label)
+        touched = self._counts.read_days(batch.agg(F.collect_set("day")).head()[0])
+        means = touched.withColumn("avg_rating", F.col("total") / F.col("n"))
+        self._leaders.add(self._top(means), label)
 
     def result(self) -> DataFrame:
         return self._leaders.read(or_empty=_LEADERS)
@@ -69,6 +66,11 @@ class TrendingMovies(StreamJob):
         return leaders.select("period_start", "pos", "movie_id", "n", "avg_rating")
 
 
+def _summed_counts(parts: Sequence[DataFrame]) -> DataFrame:
+    groups = union_all(parts).groupBy("day", "period_start", "movie_id")
+    return groups.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
 class RatingSessions(StreamJob):
     """Every user's sessions, open ones included, whatever order the events arrive in.
 

@@ -6,12 +6,20 @@ harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from starmill.concurrency import run_concurrently
+from starmill.features.incremental import IncrementalMovieFeatures, IncrementalUserFeatures
 from starmill.features.movies import with_catalog_features
 from starmill.features.statistics import rating_statistics
 from starmill.features.users import activity_span_days, user_statistics
 from starmill.functions.payloads import has_prefix, with_payload_fields
-from starmill.schemas import MOVIE, USER
+from starmill.functions.values import present
+from starmill.operators.tables import union_all
+from starmill.schemas import MOVIE, TABLES, USER, Entity
+from starmill.storage.scratch import materialize
+from starmill.store.feature_store import FeatureStore
 from starmill.store.lookups import stored_records
 from starmill.store.serving import ServingStore
 from starmill.streaming.job import StreamJob
@@ -23,46 +31,116 @@ LIVE_USER_FIELDS = {
 }
 
 
-class LiveUserFeatures(StreamJob):
-    """User features under ``user:<id>``.
+class LiveFeatureStore(StreamJob):
+    """A whole feature store that starts from the history and follows the feed and catalog edits.
 
-    Records hold ``last_ts`` in place of recency, which would change for every idle user with
-    every batch.
+    Each batch publishes the users and movies that it touches. ``settle`` then moves the recency of
+    idle users and renews the offline snapshots; ``catch_up`` ends with it.
     """
 
+    def __init__(self, spark: SparkSession, store_root: str):
+        super().__init__(spark, f"{store_root}/live")
+        self.store = FeatureStore(spark, store_root)
+        self._users = IncrementalUserFeatures(spark, self.store.state_folder(USER))
+        self._movies = IncrementalMovieFeatures(spark, self.store.state_folder(MOVIE))
+
+    def initialize(self, ratings: DataFrame, movies: DataFrame) -> None:
+        """Count the history and publish its features. A job that has run before skips this."""
+        if not self.has_run():
+            run_concurrently(
+                self.spark,
+                lambda: self._users.initialize(ratings),
+                lambda: self._movies.initialize(ratings, movies),
+            )
+            self.settle()
+
+    def transform(self, feed: DataFrame, edits: DataFrame) -> DataFrame:
+        return union_all([feed, edits])
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        feed = batch.where(present("event_id")).to(StructType.fromDDL(TABLES["rating_feed"]))
+        edits = batch.where(present("edit_id"))
+
+        def touched_users() -> DataFrame:
+            self._users.catch_up(feed)
+            features = self._users.features(feed.select("user_id").distinct())
+            return materialize(features.select(*USER.columns))
+
+        changes = run_concurrently(
+            self.spark, touched_users, lambda: self._movies.apply(feed, edits)
+        )
+        for entity, rows in zip((USER, MOVIE), changes):
+            self.store.serving.publish(rows, entity.name, entity.id_column, known_unique=True)
+
+    def catch_up(self, *sources: DataFrame) -> DataFrame:
+        self.start(*sources).awaitTermination()
+        self.settle()
+        return self.result()
+
+    def settle(self) -> None:
+        """Bring all served records and both snapshots in step. Call it while no batch runs."""
+        self.store.update(USER, self._users.features())
+        self.store.update(MOVIE, self._movies.features())
+
+    def result(self) -> DataFrame:
+        return self.store.serving.entries()
+
+
+class _CountingFromZero(StreamJob):
+    """A job whose features cover its own stream only, and which so must own its keys."""
+
     output_mode = "update"
+    entity: Entity
 
     def __init__(self, spark: SparkSession, root: str, serving: ServingStore):
         super().__init__(spark, root)
         self._serving = serving
 
+    def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
+        own_keys = self._serving.entries().where(has_prefix(self.entity.name))
+        if not self.has_run() and self._serving.version() and not own_keys.isEmpty():
+            raise ValueError(
+                f"The store has {self.entity.name} records, whose history this job would replace;"
+                " use LiveFeatureStore to go on from them"
+            )
+        return super().start(*sources, every=every)
+
+
+class LiveUserFeatures(_CountingFromZero):
+    """User features under ``user:<id>``.
+
+    Records hold ``last_ts`` in place of recency, which would change for every idle user with
+    every batch.
+    """
+
+    entity = USER
+
     def transform(self, ratings: DataFrame) -> DataFrame:
         features = user_statistics(ratings).withColumn("activity_span_days", activity_span_days())
         return features.select(*LIVE_USER_FIELDS)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._serving.publish(batch, USER.name, USER.id_column, known_unique=True)
+        self._serving.publish(materialize(batch), USER.name, USER.id_column, known_unique=True)
 
     def result(self) -> DataFrame:
         entries = self._serving.entries().where(has_prefix(USER.name))
         return with_payload_fields(entries, LIVE_USER_FIELDS).select(*LIVE_USER_FIELDS)
 
 
-class LiveMovieFeatures(StreamJob):
+class LiveMovieFeatures(_CountingFromZero):
     """Full movie features under ``movie:<id>``; only changed movies are joined to the catalog."""
 
-    output_mode = "update"
+    entity = MOVIE
 
     def __init__(self, spark: SparkSession, root: str, serving: ServingStore, movies: DataFrame):
-        super().__init__(spark, root)
-        self._serving = serving
+        super().__init__(spark, root, serving)
         self._movies = movies
 
     def transform(self, ratings: DataFrame) -> DataFrame:
         return rating_statistics(ratings, MOVIE)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        features = with_catalog_features(batch, self._movies)
+        features = materialize(with_catalog_features(batch, self._movies))
         self._serving.publish(features, MOVIE.name, MOVIE.id_column)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmill.storage import files
 from starmill.storage.scratch import scratch_scope
 
 
@@ -33,6 +34,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def has_run(self) -> bool:
+        """Whether a batch has ever been begun under this root."""
+        return bool(files.list_names(self.spark, f"{self.root}/checkpoint/offsets/[0-9]*"))
+
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It runs a batch ``every`` interval, or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

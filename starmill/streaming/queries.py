@@ -6,11 +6,12 @@ that have arrived since. Without one it starts afresh in a work folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.sources.tables import read_table, stream_table
+from starmill.sources.tables import read_table, read_tables, stream_table
 from starmill.storage.scratch import work_folder
 from starmill.store.feature_store import FeatureStore
+from starmill.store.reports import served_features
 from starmill.streaming.activity import RatingSessions, TrendingMovies
-from starmill.streaming.features import LiveMovieFeatures, LiveUserFeatures
+from starmill.streaming.features import LiveFeatureStore, LiveMovieFeatures, LiveUserFeatures
 from starmill.streaming.ingest import RatingIngest
 from starmill.streaming.requests import RequestLookups, RequestOutcomes
 
@@ -36,6 +37,15 @@ def stream_movie_features(spark: SparkSession, data_dir: str, root: str = "") ->
     return job.catch_up(_landed_feed(spark, data_dir, root))
 
 
+def live_feature_store(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
+    """A serving store that starts from the history and follows the feed and the catalog edits."""
+    job = LiveFeatureStore(spark, root or work_folder(spark, "store"))
+    job.store.serving.initialize(read_table(spark, data_dir, "online_store"))
+    job.initialize(*read_tables(spark, data_dir, "ratings", "movies"))
+    job.catch_up(*(stream_table(spark, data_dir, name) for name in ("rating_feed", "movie_edits")))
+    return served_features(job.store.serving, since=job.store.serving.dump_version())
+
+
 def stream_trending_movies(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The ten most rated movies in each sliding one-day period of the feed."""
     job = TrendingMovies(spark, root or work_folder(spark, "trending"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.functions.ratings import has_stars
+from starmill.functions.time import DAY_SECONDS, day_number
 from starmill.functions.values import floor_div, present
 from starmill.operators.entities import with_both_sides
 from starmill.operators.joins import lookup_join
 from starmill.operators.ranking import running
 from starmill.operators.tables import union_all
-from starmill.schemas import MOVIE, USER
+from starmill.schemas import MOVIE, TABLES, USER
+from starmill.storage.layouts import DailyTable
 from starmill.storage.versioned import VersionedTable
 from starmill.store.lookups import requested_records
 from starmill.streaming.job import StreamJob
@@ -30,6 +32,7 @@ _ANSWER_NAMES = {
     "movie_total_ratings": "movie_ratings",
     "movie_title": "title",
 }
+_LOG = f"{TABLES['feature_requests']}, event_id bigint, rating double, day bigint"
 _OUTCOMES = (
     "request_id bigint, outcome struct<wait_seconds: bigint, event_id: bigint, rating: double>"
 )
@@ -67,18 +70,18 @@ class RequestOutcomes(StreamJob):
 
     A stream-stream join would need a watermark, which drops late events, and would pair every
     request of a hot user and movie with every one of their ratings. Instead both streams go to
-    one log. Each batch matches again the rows of the log that it can affect, and the stored
-    outcome of a request is the earliest match that any batch found.
+    one log, laid out by day. Each batch opens the days that it can affect and matches their rows
+    again, and the stored outcome of a request is the earliest match that any batch found.
     """
 
     def __init__(self, spark: SparkSession, root: str, within_seconds: int = OUTCOME_SECONDS):
         super().__init__(spark, root)
         self._within = within_seconds
-        self._log = VersionedTable(spark, f"{root}/log", union_all)
+        self._log = DailyTable(spark, f"{root}/log", _LOG)
         self._outcomes = VersionedTable(spark, f"{root}/outcomes", _earliest_outcomes)
 
     def transform(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
-        return request_timeline(requests, feed)
+        return request_timeline(requests, feed).withColumn("day", day_number("ts"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         if self._log.has_label(label):
@@ -103,9 +106,9 @@ class RequestOutcomes(StreamJob):
             return F.xxhash64("user_id", "movie_id", slot + offset)
 
         touched = batch.select(F.explode(F.array(*map(place, (-1, 0, 1)))).alias("place"))
-        start, end = batch.agg(F.min("ts") - self._within, F.max("ts") + self._within).head()
-        in_range = self._log.read().where(F.col("ts").between(start, end))
-        placed = in_range.withColumn("place", place(0))
+        reach = (floor_div(F.col("ts") + sign * self._within, DAY_SECONDS) for sign in (-1, 1))
+        days = batch.select(F.explode(F.sequence(*reach))).agg(F.collect_set("col")).head()[0]
+        placed = self._log.read_days(days).withColumn("place", place(0))
         return lookup_join(placed, touched.distinct(), "place", "left_semi").drop("place")
 
 

@@ -1,11 +1,23 @@
 """The final results of the streams stated in DuckDB SQL; the tests compare the jobs with these."""
 
-from starmill.features.sql import FEED_EVENTS, USER_RATING_STATS, movie_features_of, sessions_of
+from starmill.features.sql import (
+    CATALOG_UPSERT,
+    FEED_EVENTS,
+    HISTORY_AND_FEED,
+    USER_RATING_STATS,
+    movie_features_of,
+    sessions_of,
+    user_features_of,
+)
 from starmill.functions.sql import STARS, utc_date, whole_days
-from starmill.store.sql import LOOKUP_MOVIE_FEATURES, LOOKUP_USER_FEATURES
+from starmill.store.sql import LOOKUP_MOVIE_FEATURES, LOOKUP_USER_FEATURES, store_after_publishing
 
 _TIMELY_EVENTS = f"(FROM {FEED_EVENTS} WHERE received_ts - ts BETWEEN 0 AND 86400)"
 
+LIVE_FEATURE_STORE = store_after_publishing(
+    user_features_of(HISTORY_AND_FEED), movie_features_of(HISTORY_AND_FEED, f"({CATALOG_UPSERT})")
+)
+
 STREAM_INGEST_RATINGS = f"""
 SELECT event_id, user_id, movie_id, {STARS} AS rating, ts,
        {utc_date("received_ts")} AS received_day,

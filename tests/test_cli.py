@@ -11,7 +11,9 @@ import pytest
 
 from starmill import registry
 from starmill.cli import main
+from starmill.plans.materialization import refresh_store
 from starmill.schemas import MOVIE, USER
+from starmill.sources.tables import read_tables
 from starmill.storage.versioned import VersionedTable
 from starmill.store.feature_store import FeatureStore
 from tests.support import arrow_table, assert_rows, data_folder, table, tuples
@@ -147,6 +149,30 @@ def test_export_sends_the_changes_since_a_version(spark, tmp_path, monkeypatch,
     assert received == {"user:2": '{"id":2}', "user:3": '{"id":3}'}
 
 
+@pytest.mark.parametrize("way", ["follow", "incremental jobs"])
+def test_a_store_built_from_the_history_is_kept_current(spark, tmp_path, capsys, way):
+    data, store = data_folder("sf0.001"), FeatureStore(spark, str(tmp_path))
+    refresh_store(store, *read_tables(spark, data, "ratings", "movies"))
+    version = store.serving.version()
+    assert store.get(MOVIE, 1)["total_ratings"] == 251
+
+    if way == "follow":
+        inputs = dict(history="ratings", catalog="movies", feed="rating_feed", edits="movie_edits")
+        paths = [f"--{option}={data}/{name}.parquet" for option, name in inputs.items()]
+        main(["follow", f"--store={tmp_path}", *paths])
+    else:
+        for job in ("incremental_user_features", "incremental_movie_features"):
+            main(["run", job, f"--data={data}", f"--root={tmp_path}"])
+    main(["compact", f"--store={tmp_path}"])
+    assert store.get(MOVIE, 1)["total_ratings"] == 301
+    assert {"user:1", "movie:1"} <= dict(tuples(store.serving.entries(since=version))).keys()
+
+    capsys.readouterr()
+    main(["snapshot", "movie", f"--store={tmp_path}"])
+    snapshot = pq.read_table(capsys.readouterr().out.strip(), filters=[("movie_id", "=", 1)])
+    assert snapshot["total_ratings"].to_pylist() == [301]
+
+
 def test_the_guide_describes_every_job():
     guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
     assert [name for name in registry.jobs() if f"`{name}`" not in guide] == []

@@ -4,13 +4,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmill.sources.tables import read_table, stream_table
+from starmill.models.feature_models import RatingRegression
+from starmill.models.holdout import rating_examples
+from starmill.plans.materialization import refresh_store
+from starmill.schemas import ENTITIES
+from starmill.sources.tables import read_table, read_tables, stream_table
+from starmill.store.feature_store import FeatureStore
+from starmill.store.reports import served_features
 from starmill.store.serving import ServingStore
 from starmill.streaming import sql
 from starmill.streaming.activity import RatingSessions, TrendingMovies
-from starmill.streaming.features import LiveMovieFeatures, LiveUserFeatures
+from starmill.streaming.features import LiveFeatureStore, LiveMovieFeatures, LiveUserFeatures
 from starmill.streaming.ingest import RatingIngest
 from starmill.streaming.requests import RequestLookups, RequestOutcomes
+from starmill.streaming.scoring import RequestScores
 from tests.odd_tables import odd_tables
 from tests.support import DAY, arrow_table, assert_rows, run_sql, write_data_folder
 
@@ -42,7 +49,7 @@ class Inbox:
     def run_with_crash(self, new_job, sources):
         """Restart the job for each delivery; one run dies after writing, before its checkpoint."""
         for number in range(DELIVERIES):
-            for name in ("ratings", "rating_feed", "feature_requests"):
+            for name in ("ratings", "rating_feed", "feature_requests", "movie_edits"):
                 self.deliver(name, number, TABLES[name][number::DELIVERIES])
             if number == 1:
                 with pytest.raises(StreamingQueryException, match="lost the machine"):
@@ -132,12 +139,55 @@ def test_request_outcomes(cluster, inbox, whole):
     assert_rows(result, run_sql(whole, sql.STREAM_REQUEST_OUTCOMES))
 
 
-def test_a_watermark_frees_the_state_of_closed_periods_and_keeps_their_leaders(cluster, inbox):
-    for number in range(3):
-        moment = (10 + 5 * number) * DAY
-        inbox.deliver("rating_feed", number, [(number, 1, 7, 4.0, moment, moment)])
-        job = TrendingMovies(cluster, inbox.root, disorder_seconds=60)
-        query = job.start(inbox.stream("rating_feed"))
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
-    assert job.result().count() == 12
+def test_live_feature_store(cluster, inbox, whole):
+    def new_job():
+        job = LiveFeatureStore(cluster, inbox.root)
+        job.store.serving.initialize(read_table(cluster, whole, "online_store"))
+        job.initialize(*read_tables(cluster, whole, "ratings", "movies"))
+        return job
+
+    inbox.run_with_crash(new_job, lambda: map(inbox.stream, ("rating_feed", "movie_edits")))
+    store = new_job().store
+    assert_rows(served_features(store.serving, since=1), run_sql(whole, sql.LIVE_FEATURE_STORE))
+    assert all(store.out_of_step(entity).isEmpty() for entity in ENTITIES)
+
+
+def test_a_job_that_counts_from_zero_refuses_a_store_with_history(cluster, inbox, whole):
+    inbox.serving.restore(read_table(cluster, whole, "online_store"))
+    movies = read_table(cluster, whole, "movies")
+    job = LiveMovieFeatures(cluster, inbox.root, inbox.serving, movies)
+    with pytest.raises(ValueError, match="LiveFeatureStore"):
+        job.start(stream_table(cluster, whole, "rating_feed"))
+
+
+def test_request_scores(cluster, inbox, whole):
+    store = FeatureStore(cluster, f"{inbox.folder}/store")
+    ratings, movies, requests = read_tables(cluster, whole, "ratings", "movies", "feature_requests")
+    refresh_store(store, ratings, movies)
+    model = RatingRegression(cluster, inbox.root, store)
+    model.train(rating_examples(ratings))
+    result = inbox.run_with_crash(
+        lambda: RequestScores(cluster, inbox.root, model),
+        lambda: [inbox.stream("feature_requests")],
+    )
+    assert_rows(result, model.predict(requests.drop("ts")))
+
+
+@pytest.mark.parametrize("kind", [TrendingMovies, RequestOutcomes])
+def test_a_batch_opens_only_the_stored_days_that_it_touches(cluster, inbox, kind):
+    def catch_up(number, *days):
+        moments = [(10 * number + day, day * DAY + DAY // 2) for day in days]
+        inbox.deliver("rating_feed", number, [(n, 1, 7, 4.0, ts, ts) for n, ts in moments])
+        inbox.deliver("feature_requests", number, [(n, 1, 7, ts) for n, ts in moments])
+        sources = ["rating_feed"] if kind is TrendingMovies else ["feature_requests", "rating_feed"]
+        return kind(cluster, inbox.root).catch_up(*map(inbox.stream, sources))
+
+    catch_up(0, 100, 150)
+    # The stored rows of the day in between are deliberately corrupted.
+    [untouched] = inbox.folder.glob("job/*/part-*/day=150/*.parquet")
+    untouched.write_bytes(b"unreadable")
+    result = catch_up(1, 100, 200)
+    if kind is TrendingMovies:
+        assert sorted(row.n for row in result.collect()) == [1] * 8 + [2] * 4
+    else:
+        assert_rows(result.select("request_id", "event_id").where("request_id = 110"), [(110, 100)])
