@@ -64,7 +64,7 @@ def fit_ridge(
     The penalty is ``ridge`` times an input's variance, so the inputs need no scaling.
     """
     columns = [F.lit(1), *inputs.values(), label]
-    products = _summed_products(rows.select(*(c.alias(f"x{i}") for i, c in enumerate(columns))))
+    products = summed_products(rows.select(*(c.alias(f"x{i}") for i, c in enumerate(columns))))
     if not products[0, 0]:
         return None
     means = products[0, 1:] / products[0, 0]
@@ -81,7 +81,7 @@ def fit_ridge(
     return LinearFit(model, float(means[-1]), float(explained))
 
 
-def _summed_products(numbers: DataFrame) -> np.ndarray:
+def summed_products(numbers: DataFrame) -> np.ndarray:
     """For every two columns, the sum over all rows of their product."""
     width = len(numbers.columns)
     cells = numbers.mapInArrow(_products_of_task, "cell bigint, total double")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmill.features.queries import user_features
 from starmill.functions.catalog import genre_labels
-from starmill.functions.ratings import is_like
+from starmill.functions.ratings import is_like, on_scale
 from starmill.functions.time import START_OF_2024
+from starmill.functions.values import present
 from starmill.models import holdout
 from starmill.models.factors import FactorSettings
 from starmill.models.feature_models import LikeClassifier, RatingRegression, area_under_roc
@@ -24,16 +25,19 @@ from starmill.models.rating_factors import FactorRatingModel, select_settings
 from starmill.models.segments import segment_users
 from starmill.models.tag_genres import TagGenreModel, tagged_movies
 from starmill.models.two_stage import recommend_in_two_stages
+from starmill.operators.joins import lookup_join
+from starmill.plans.materialization import refresh_store
 from starmill.recommend.co_likes import co_like_recommendations
 from starmill.recommend.evaluation import compare
 from starmill.recommend.genres import genre_taste_recommendations
 from starmill.recommend.interactions import Interactions, fan_counts, liked_movies
 from starmill.recommend.popular import most_liked_unseen
 from starmill.recommend.publishing import publish_lists, published_lists
-from starmill.sources.tables import read_table, read_tables
+from starmill.sources.tables import distinct_events, read_table, read_tables, stream_table
 from starmill.storage.scratch import materialize, work_folder
 from starmill.storage.versioned import VersionedTable
 from starmill.store.feature_store import FeatureStore
+from starmill.streaming.scoring import RequestScores
 
 
 def factor_rating_model(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -64,7 +68,7 @@ def two_stage_recommendations(spark: SparkSession, data_dir: str, root: str = ""
     """Ten published recommendations per user, retrieved three ways and ranked by a model."""
     folder = root or work_folder(spark, "two-stage")
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return _published(recommend_in_two_stages(ratings, movies), folder)
+    return _published(recommend_in_two_stages(ratings, movies, folder=f"{folder}/ranker"), folder)
 
 
 def compare_recommenders(
@@ -72,11 +76,13 @@ def compare_recommenders(
 ) -> DataFrame:
     """How well each recommender foretells the likes after the cutoff, and how varied it is."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    earlier = ratings.where(F.col("ts") < cutoff_ts)
     recommenders = {
         "popularity": most_liked_unseen,
         "genre_taste": lambda past, _users: genre_taste_recommendations(past, movies),
         "co_likes": lambda past, _users: co_like_recommendations(past),
         "factors": lambda past, _users: factor_based_recommendations(past),
+        "two_stage": lambda _past, _users: recommend_in_two_stages(earlier, movies),
     }
     return compare(ratings, recommenders, cutoff_ts)
 
@@ -94,13 +100,33 @@ def feature_rating_model(
     folder = root or work_folder(spark, "rating-regression")
     training, held_out = holdout.split(_examples(spark, data_dir), F.col("ts") >= cutoff_ts)
     model = RatingRegression(spark, folder)
-    model.fit(training, read_table(spark, data_dir, "movies"))
+    training_mean = model.fit(training, read_table(spark, data_dir, "movies"))
     scored = materialize(model.predict(held_out))
-    training_mean = training.agg(F.avg("rating")).head()[0]
     holdout.report_metrics(spark, folder, holdout.prediction_errors(scored, training_mean))
     return scored
 
 
+def score_requests(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
+    """Each request scored live from the serving store, beside its score from the snapshots."""
+    store = FeatureStore(spark, root or work_folder(spark, "store"))
+    folder = f"{store.root}/scoring"
+    ratings, movies, feed = read_tables(spark, data_dir, "ratings", "movies", "rating_feed")
+    refresh_store(store, ratings, movies, run_id="scoring")
+    model = RatingRegression(spark, folder, store)
+    training_mean = model.train(ratings.where(present("user_id", "movie_id") & on_scale()))
+
+    requests = stream_table(spark, data_dir, "feature_requests")
+    scored = RequestScores(spark, folder, model).catch_up(requests)
+    per_pair = scored.groupBy("user_id", "movie_id").agg(F.avg("prediction").alias("prediction"))
+    outcomes = lookup_join(
+        distinct_events(feed.where(on_scale())), per_pair, ["user_id", "movie_id"], "inner", feed
+    )
+    holdout.report_metrics(spark, folder, holdout.prediction_errors(outcomes, training_mean))
+
+    online = scored.withColumnsRenamed({"cold": "online_cold", "prediction": "online"})
+    return model.predict(online).drop("cold").toDF(*scored.columns, "offline_prediction")
+
+
 def like_probability_model(
     spark: SparkSession, data_dir: str, root: str = "", cutoff_ts: int = START_OF_2024
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Support for the few operators that run NumPy inside Spark tasks."""
 
+import math
 import sys
 
 import numpy as np
@@ -25,6 +26,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flatten_lists(vectors)[1].to_numpy().reshape(len(vectors), -1)
 
 
+def as_lists(values: np.ndarray) -> pa.ListArray:
+    """One flat list per entry of an array's first axis."""
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * math.prod(values.shape[1:])
+    return pa.ListArray.from_arrays(offsets, values.ravel())
+
+
 def best_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Indices of each row's ``k`` highest positive scores in a sparse matrix.
 

@@ -58,12 +58,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Give the context a checkpoint folder if it has none; MLlib cuts its lineage there."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 

@@ -49,7 +49,7 @@ def test_job_matches_its_sql(results, folders, data, name):
 def test_job_without_sql_copes_with_empty_tables(results, data, name):
     fixed_rows = {
         "approx_activity_quantiles": 12,
-        "compare_recommenders": 4,
+        "compare_recommenders": 5,
         "factor_model_selection": 12,
         "genre_rating_effects": 20,
     }

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from starmill.features.queries import user_features
 from starmill.functions.time import START_OF_2024
 from starmill.models import holdout, queries
-from starmill.models.factors import FactorSettings
+from starmill.models.factors import FactorSettings, factorize
 from starmill.models.feature_models import area_under_roc
 from starmill.models.rating_factors import FactorRatingModel, select_settings
-from starmill.models.two_stage import recommend_in_two_stages
+from starmill.models.two_stage import RANKER_INPUTS, load_ranker, recommend_in_two_stages
 from starmill.recommend.evaluation import backtest
 from starmill.recommend.popular import most_liked_unseen
 from starmill.recommend.sql import EVALUATE_POPULAR_RANKING as POPULAR_BACKTEST
 from starmill.schemas import GENRES
 from starmill.sources.tables import read_table, read_tables
+from starmill.storage.versioned import VersionedTable
 from tests.odd_tables import odd_tables
 from tests.support import BIG_ID, DAY, assert_rows, data_folder, run_sql, tuples, write_data_folder
 
@@ -119,12 +120,37 @@ def test_a_model_with_next_to_no_training_still_answers(spark, tmp_path, name, t
     assert 0 <= estimate <= 5
 
 
-def test_training_hot_ids_in_shards_keeps_the_accuracy(cluster, sample):
-    examples = holdout.rating_examples(read_table(cluster, sample, "ratings"))
-    training, held_out = holdout.split(examples, holdout.every_fifth_second())
-    model = FactorRatingModel.fit(training, FactorSettings(), max_degree=100)
-    errors = holdout.prediction_errors(model.predict(held_out), model.global_mean)
-    assert errors["rmse"] < 0.78 * errors["rmse_of_training_mean"]
+@pytest.mark.parametrize("confidence", [None, 5.0], ids=["ratings", "likes"])
+def test_splitting_hot_ids_changes_no_factor(spark, cluster, confidence):
+    rng = np.random.default_rng(0)
+    has_row = rng.random((60, 40)) < 0.15
+    has_row[0], has_row[:, 0] = True, True
+    values = has_row * (1.0 if confidence else rng.normal(size=has_row.shape))
+    rows = [(BIG_ID + int(u), int(m), float(values[u, m])) for u, m in np.argwhere(has_row)]
+    model = FactorSettings(rank=3, iterations=2, confidence=confidence)
+
+    def fitted(session, **options):
+        pairs = session.createDataFrame(rows, "user_id bigint, movie_id bigint, value double")
+        sides = factorize(pairs, [model], **options)
+        return [np.array([factors for _, factors in sorted(tuples(side))]) for side in sides]
+
+    users, movies = fitted(cluster, pairs_per_piece=7)
+    for split, whole in zip((users, movies), fitted(spark)):
+        np.testing.assert_allclose(split, whole, atol=1e-9)
+
+    # The users were solved last, so the slope of the damped, weighted error is zero for them.
+    weights = 1 + confidence * has_row if confidence else has_row
+    slope = weights * (users @ movies.T - values) @ movies
+    np.testing.assert_allclose(slope, -model.damping * has_row.sum(1)[:, None] * users, atol=1e-9)
+
+
+def test_requests_are_scored_alike_online_and_offline_and_beat_the_mean(spark, sample, tmp_path):
+    scored = queries.score_requests(spark, sample, str(tmp_path))
+    requests = read_table(spark, sample, "feature_requests").drop("ts")
+    assert_rows(scored.select(requests.columns), requests)
+    assert scored.where("NOT abs(prediction - offline_prediction) < 1e-9").isEmpty()
+    errors = VersionedTable(spark, f"{tmp_path}/scoring/metrics").read().head()
+    assert errors.rmse < 0.9 * errors.rmse_of_training_mean
 
 
 def test_selection_records_every_trial_and_keeps_the_better_model(spark, sample, tmp_path):
@@ -162,9 +188,13 @@ def test_factor_recommendations_are_unseen_and_hit_like_popularity(spark, sample
     assert hits > 0.9 * popular_hits
 
 
-def test_two_stages_foretell_later_likes_as_well_as_popularity(spark, sample, sample_ratings):
+def test_two_stages_foretell_later_likes_better_than_popularity(
+    spark, sample, sample_ratings, tmp_path
+):
     ratings, movies = read_tables(spark, sample, "ratings", "movies")
-    recommended = recommend_in_two_stages(ratings.where(F.col("ts") < START_OF_2024), movies)
+    earlier = ratings.where(F.col("ts") < START_OF_2024)
+    recommended = recommend_in_two_stages(earlier, movies, folder=str(tmp_path))
+    assert load_ranker(spark, str(tmp_path)).numFeatures == len(RANKER_INPUTS)
     recommended = spark.createDataFrame(recommended.toArrow())
 
     past = {row[:2] for row in sample_ratings if row[3] is not None and row[3] < START_OF_2024}
@@ -176,14 +206,14 @@ def test_two_stages_foretell_later_likes_as_well_as_popularity(spark, sample, sa
         scores = backtest(ratings, recommend, START_OF_2024)
         return scores.join(recommended, "user_id", "left_semi").agg(F.avg("ndcg")).head()[0]
 
-    assert mean_gain(lambda *_: recommended) > 0.95 * mean_gain(most_liked_unseen)
+    assert mean_gain(lambda *_: recommended) > mean_gain(most_liked_unseen)
 
 
 def test_the_comparison_agrees_with_the_back_test_of_popularity(spark, sample):
     rows = {name: rest for name, *rest in tuples(queries.compare_recommenders(spark, sample))}
     means = f"SELECT count(*), avg(sign(hits)), avg(recall), avg(ndcg) FROM ({POPULAR_BACKTEST})"
     assert_rows([tuple(rows["popularity"][:4])], run_sql(sample, means))
-    assert len(rows) == 4
+    assert len(rows) == 5
     assert all(0 < ndcg < 1 and 0 < served <= users for users, *_, ndcg, served, _ in rows.values())
 
 
