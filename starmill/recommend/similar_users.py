@@ -1,39 +1,49 @@
 """Pairs of users who rated largely the same movies.
 
-This is a set-similarity join with prefix filtering (Xiao, Wang, Lin and Yu, 2008). If every
-user's movies are listed from the rarest to the most popular, two similar lists must share some of
-their first entries. Only those entries are joined, so the popular movies, on which nearly all
-users would meet, stay out of the join. Unlike hashing, the filter misses no pair.
+Two users are compared if a band of their MinHash signatures agrees (Broder, 1997), which happens
+by chance only with the fourth power of their similarity. Reported similarities are exact.
+
+A crowded bucket, such as one that a list of starter movies fills, is split by the rarest movies
+of its users. Similar users must share one of those (Xiao, Wang, Lin and Yu, 2008), so the split
+loses no pair.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.values import present
+from starmill.functions.values import bucket_of, present
 from starmill.operators.joins import lookup_join
 from starmill.operators.ranking import numbered
+from starmill.operators.sizing import shuffle_partitions
 from starmill.storage.scratch import materialize
 
-POPULARITY_JUMP = 8
+HASHES_PER_BAND = 4
+CROWDED_BUCKET = 64
+MOVIES_PER_ROW = 4_096
 
 _ROUNDING_SLACK = 1e-6
 
 
 def similar_user_pairs(
-    ratings: DataFrame, threshold: float = 0.5, min_movies: int = 10
+    ratings: DataFrame, threshold: float = 0.5, min_movies: int = 10, miss_rate: float = 0.01
 ) -> DataFrame:
     """Pairs of users with ``min_movies`` each whose Jaccard similarity reaches ``threshold``.
 
-    Users with identical movies are compared once, as a single list.
+    A pair right at the threshold is missed with the chance ``miss_rate``, and closer ones far less
+    often. At 0 all users share one bucket and no pair is missed, at a cost that grows with the
+    square of a movie's raters. Users with identical movies are compared once, as a single list.
     """
     pairs = materialize(
         ratings.where(present("user_id", "movie_id")).select("user_id", "movie_id").distinct()
     )
     members = _list_members(pairs, min_movies)
     lists = members.where(F.col("user_id") == F.col("list_id"))
-    entries = _rarest_first(pairs, lists)
+    chunks = _chunks(pairs, lists)
+    buckets = _buckets(chunks, threshold, miss_rate)
+    candidates = materialize(bucket_matches(buckets, chunks, threshold).distinct())
 
-    candidates = materialize(_candidates(entries, threshold))
     with_itself = lists.select(
         "list_id",
         F.col("list_id").alias("other_list"),
@@ -41,13 +51,38 @@ def similar_user_pairs(
         F.lit(1.0).alias("similarity"),
     )
     similar_lists = materialize(
-        _similarities(candidates, entries)
+        _similarities(candidates, chunks)
         .where(F.col("similarity") >= threshold)
         .unionByName(with_itself)
     )
     return _member_pairs(similar_lists, members.select("user_id", "list_id"))
 
 
+def bucket_matches(buckets: DataFrame, chunks: DataFrame, threshold: float) -> DataFrame:
+    """A list and a longer ``other_list``, once for each bucket or part of one that they share."""
+    sizes = buckets.groupBy("bucket").count()
+    shared = materialize(
+        lookup_join(buckets, materialize(sizes.where(F.col("count") > 1)), "bucket", "inner")
+    )
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    roomy, crowded = shared.where(~is_crowded), shared.where(is_crowded)
+    matches = _meetings(roomy, roomy, threshold)
+    if crowded.isEmpty():
+        return matches
+
+    # The first movie that two similar lists share leaves all their other common ones behind it.
+    entries = _rarest_first(chunks, crowded.select("list_id").distinct())
+    overlap = F.col("behind") + 1 + _ROUNDING_SLACK
+    prefixes = entries.where(overlap >= F.col("size") * threshold)
+    as_longer = materialize(
+        lookup_join(prefixes, crowded.select("list_id", "bucket"), "list_id", "inner").select(
+            "list_id", "size", "behind", F.xxhash64("bucket", "movie_id").alias("bucket")
+        )
+    )
+    as_shorter = as_longer.where(overlap >= F.col("size") * 2 * threshold / (1 + threshold))
+    return matches.union(_meetings(as_shorter, as_longer, threshold))
+
+
 def _list_members(pairs: DataFrame, min_movies: int) -> DataFrame:
     """Each user's ``size`` and ``list_id``, the least user with the same 128-bit fingerprint."""
     fingerprint = ["size", "high", "low"]
@@ -64,93 +99,64 @@ def _list_members(pairs: DataFrame, min_movies: int) -> DataFrame:
     return materialize(lookup_join(users, lists, fingerprint).select("user_id", "list_id", "size"))
 
 
-def _rarest_first(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """The movies of each list that anyone else has rated, with how many entries lie ``behind``."""
-    popularity = materialize(
-        pairs.groupBy("movie_id").agg(F.count("*").alias("popularity")).where("popularity > 1")
+def _chunks(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``movies`` of each list, in one row or, if it is very long, in several."""
+    chunk = bucket_of(F.ceil(F.col("size") / MOVIES_PER_ROW), "movie_id")
+    return materialize(
+        lookup_join(pairs, lists, "user_id", "inner")
+        .withColumn("chunk", chunk)
+        .repartition(shuffle_partitions(pairs.sparkSession), "list_id", "chunk")
+        .groupBy("list_id", "chunk", "size")
+        .agg(F.collect_list("movie_id").alias("movies"))
+        .drop("chunk")
     )
-    listed = lookup_join(pairs, lists, "user_id", "inner").drop("user_id")
-    shared = lookup_join(listed, popularity, "movie_id", "inner", keys_from=pairs)
-    from_the_end = numbered(shared, ["list_id"], [F.desc("popularity"), F.desc("movie_id")])
-    return materialize(from_the_end.withColumn("behind", F.col("pos") - 1).drop("pos"))
-
 
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a list and a longer ``other_list`` that pass the filter.
 
-    The ``i``-th common movie of two similar lists leaves at least the needed overlap minus ``i``
-    entries behind it in both. Asking for several such early matches instead of one discards nearly
-    all pairs that met by chance.
-    """
-    size, other_size = F.col("size"), F.col("other_size")
-    shortest = size * threshold
-    as_longer = (
-        entries.where(F.col("behind") >= _needed_behind(shortest, size, threshold))
-        .select("movie_id", "list_id", "size", "behind")
-        .toDF("movie_id", "other_list", "other_size", "other_behind")
-    )
-    is_shorter = (size < other_size) | (size == other_size) & (
-        F.col("list_id") < F.col("other_list")
-    )
-    return (
-        lookup_join(as_longer, _as_shorter(entries, threshold), "movie_id", "inner")
-        .where(is_shorter & (size >= other_size * threshold - _ROUNDING_SLACK))
-        .where(F.least("behind", "other_behind") >= _needed_behind(size, other_size, threshold))
-        .groupBy("list_id", "other_list", other_size, "matches_needed")
-        .count()
-        .where(F.col("count") >= F.col("matches_needed"))
-        .select("list_id", "other_list", other_size)
+def _buckets(chunks: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """The ``bucket`` of each band of each list."""
+    if not miss_rate:
+        return chunks.select("list_id", "size", F.lit(0).alias("bucket")).distinct()
+    bands = math.ceil(-math.log(miss_rate) / threshold**HASHES_PER_BAND)
+    minima = (F.min(F.xxhash64("hash", F.lit(n))) for n in range(HASHES_PER_BAND))
+    return materialize(
+        chunks.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("movie_id", F.explode("movies"))
+        .withColumn("hash", F.xxhash64("movie_id", "band"))
+        .groupBy("list_id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
 
 
-def _as_shorter(entries: DataFrame, threshold: float) -> DataFrame:
-    """The entries on which a list can meet a longer one, and its number of ``matches_needed``.
-
-    Only the entries that can hold the first match are essential. A further one that is far more
-    popular, such as a movie that all new users are shown, would pair up everyone who rated it. It
-    is left out and counted as a match.
-    """
-    size, behind = F.col("size"), F.col("behind")
-    prefixes = entries.where(behind >= _needed_behind(size, size, threshold))
-    limits = (
-        prefixes.where(behind >= _overlap(size, size, threshold) - 1)
-        .groupBy("list_id")
-        .agg((POPULARITY_JUMP * F.max("popularity")).alias("limit"))
-    )
-    limited = materialize(lookup_join(prefixes, limits, "list_id", "inner"))
-    too_popular = F.col("popularity") > F.col("limit")
-    left_out = limited.where(too_popular).groupBy("list_id").count()
-    needed = F.floor(_early_matches(size, threshold)) - F.zeroifnull("count")
-    return lookup_join(limited.where(~too_popular), left_out, "list_id").select(
-        "movie_id", "list_id", size, behind, needed.alias("matches_needed")
+def _meetings(as_shorter: DataFrame, as_longer: DataFrame, threshold: float) -> DataFrame:
+    shorter = as_shorter.select("bucket", "size", "list_id")
+    longer = as_longer.select(*shorter.columns).toDF("bucket", "other_size", "other_list")
+    return (
+        longer.join(shorter, "bucket")
+        .where(F.struct("size", "list_id") < F.struct("other_size", "other_list"))
+        .where(F.col("size") >= F.col("other_size") * threshold - _ROUNDING_SLACK)
+        .select("list_id", "other_list")
     )
 
 
-def _overlap(shorter: Column, longer: Column, threshold: float) -> Column:
-    """The number of common movies that lists of these sizes need in order to be similar."""
-    return (shorter + longer) * threshold / (1 + threshold) - _ROUNDING_SLACK
-
-
-def _early_matches(shorter: Column, threshold: float) -> Column:
-    return 1 + shorter * threshold / 5
-
-
-def _needed_behind(shorter: Column, longer: Column, threshold: float) -> Column:
-    return _overlap(shorter, longer, threshold) - _early_matches(shorter, threshold)
+def _rarest_first(chunks: DataFrame, lists: DataFrame) -> DataFrame:
+    """The movies of some lists that another of them has, with how many such lie ``behind``."""
+    entries = chunks.join(lists, "list_id").select(
+        "list_id", "size", F.explode("movies").alias("movie_id")
+    )
+    popularity = materialize(entries.groupBy("movie_id").count().where(F.col("count") > 1))
+    shared = lookup_join(entries, popularity, "movie_id", "inner")
+    from_the_end = numbered(shared, ["list_id"], [F.desc("count"), F.desc("movie_id")])
+    return materialize(from_the_end.withColumn("behind", F.col("pos") - 1).drop("pos", "count"))
 
 
-def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    other_entries = lookup_join(
-        entries.select(F.col("list_id").alias("other_list"), "movie_id"),
-        candidates.select("other_list").distinct(),
-        "other_list",
-        "left_semi",
-    )
-    common = F.count("*")
+def _similarities(candidates: DataFrame, chunks: DataFrame) -> DataFrame:
+    other_chunks = chunks.toDF("other_list", "other_size", "other_movies")
+    common = F.sum(F.size(F.array_intersect("movies", "other_movies")))
     similarity = common / (F.max(F.col("size") + F.col("other_size")) - common)
+    one_side = lookup_join(candidates, chunks, "list_id", "inner")
     return (
-        lookup_join(entries, candidates, "list_id", "inner")
-        .join(other_entries, ["other_list", "movie_id"])
+        lookup_join(one_side, other_chunks, "other_list", "inner", keys_from=candidates)
         .groupBy("list_id", "other_list")
         .agg(common.alias("common_movies"), similarity.alias("similarity"))
     )

@@ -7,12 +7,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.recommend import sql
+from starmill.recommend import co_likes, sql
 from starmill.recommend.co_likes import co_liked_movies
 from starmill.recommend.evaluation import compare
-from starmill.recommend.queries import recommend_by_genre_taste, recommend_popular_unseen
+from starmill.recommend.queries import (
+    recommend_by_genre_taste,
+    recommend_popular_unseen,
+    similar_movies_by_audience,
+)
 from starmill.recommend.similar_users import similar_user_pairs
-from tests.support import NAN, assert_rows, run_sql, table, write_data_folder
+from tests.support import NAN, assert_rows, run_sql, table, tuples, write_data_folder
 
 
 @pytest.mark.parametrize(
@@ -70,8 +74,23 @@ def test_a_user_who_likes_everything_does_not_pair_everything(spark):
     assert_rows(co_liked_movies(likes, k=10), twins)
 
 
+@pytest.mark.parametrize("max_blocks", [2, 200])
+def test_co_likes_do_not_depend_on_how_hot_users_and_movies_are_cut(
+    cluster, tmp_path, monkeypatch, max_blocks
+):
+    monkeypatch.setattr(co_likes, "PRODUCTS_PER_TILE", 400)
+    monkeypatch.setattr(co_likes, "LIKES_PER_ROW", 20)
+    monkeypatch.setattr(co_likes, "MAX_BLOCKS", max_blocks)
+    rng, catalog = random.Random(1), [-(2**63), 2**63 - 1, *range(-40, 40)]
+    lists = [catalog, catalog[:70], *([0, *rng.sample(catalog, 5)] for _ in range(200))]
+    ratings = [(user, movie, 5.0, 0) for user, movies in enumerate(lists) for movie in movies]
+    data_dir = write_data_folder(tmp_path, ratings=ratings)
+    expected = run_sql(data_dir, sql.SIMILAR_MOVIES_BY_AUDIENCE)
+    assert_rows(similar_movies_by_audience(cluster, data_dir), expected)
+
+
 @pytest.mark.parametrize(("threshold", "min_movies"), [(0.5, 10), (0.25, 1), (0.8, 5)])
-def test_similar_users_misses_no_pair(spark, threshold, min_movies):
+def test_similar_users_against_comparing_all_pairs(spark, threshold, min_movies):
     rng = random.Random(5)
     originals = [rng.sample(range(150), rng.randint(1, 70)) for _ in range(25)]
     sets = [
@@ -85,7 +104,12 @@ def test_similar_users_misses_no_pair(spark, threshold, min_movies):
         if min(len(x), len(y)) >= min_movies and len(x & y) / len(x | y) >= threshold
     ]
     rows = [(user, movie, None, None) for user, movies in enumerate(sets) for movie in movies]
-    assert_rows(similar_user_pairs(table(spark, "ratings", rows), threshold, min_movies), expected)
+    ratings = table(spark, "ratings", rows)
+    assert_rows(similar_user_pairs(ratings, threshold, min_movies, miss_rate=0), expected)
+
+    hashed = tuples(similar_user_pairs(ratings, threshold, min_movies))
+    assert len(set(hashed)) == len(hashed) >= 0.97 * len(expected)
+    assert set(hashed) <= set(expected)
 
 
 def test_a_starter_list_that_everyone_rated_does_not_pair_everyone(spark):
@@ -95,4 +119,8 @@ def test_a_starter_list_that_everyone_rated_does_not_pair_everyone(spark):
     own = [100_000 + 5 * user + i for i in range(5)]
     movies = F.array(*map(F.lit, range(10)), 10 + F.shiftright(user, 1), *own)
     twins = [(first, first + 1, 11, 11 / 21) for first in range(0, 60_000, 2)]
-    assert_rows(similar_user_pairs(users.withColumn("movie_id", F.explode(movies))), twins)
+    ratings = users.withColumn("movie_id", F.explode(movies))
+    assert_rows(similar_user_pairs(ratings, miss_rate=0), twins)
+
+    hashed = set(tuples(similar_user_pairs(ratings.where(user < 10_000))))
+    assert hashed <= set(twins) and len(hashed) >= 0.97 * 5_000
