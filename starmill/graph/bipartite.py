@@ -8,7 +8,7 @@ from starmill.operators.entities import entity_row_counts
 from starmill.operators.joins import SALT, HotKeys
 from starmill.operators.sizing import broadcast_limit, task_count
 from starmill.schemas import MOVIE, USER, Entity
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 
 BYTES_PER_NODE = 32
 
@@ -40,7 +40,7 @@ class BipartiteGraph:
     their sender, hot senders split into pieces, and a step shuffles node values and partial sums.
 
     The layouts are cached copies of a stored table, from which a lost executor's share is
-    rebuilt. Use the graph as a context manager to release them.
+    rebuilt. Use the graph as a context manager to release both, and store results before it ends.
     """
 
     def __init__(self, edges: DataFrame):
@@ -58,6 +58,7 @@ class BipartiteGraph:
     def __exit__(self, *_error) -> None:
         for layout in self._layouts.values():
             layout.unpersist()
+        release(self.edges)
 
     def degrees(self, side: Entity) -> DataFrame:
         """The id and ``degree`` of every node of one side."""

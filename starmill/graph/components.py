@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # A user only connects movies: merge each user into one of theirs, and go on with the movies.
     users = materialize(edges.groupBy("user_id").agg(F.min("movie_id").alias("root")))
     movies = edges.select("movie_id", F.col("movie_id").alias("root")).distinct()
-    roots = component_roots(_distinct_links(lookup_join(edges, users, "user_id"), "movie_id", "root"))
+    links = _distinct_links(lookup_join(edges, users, "user_id"), "movie_id", "root")
+    roots = component_roots(links)
     nodes = materialize(_follow(as_nodes(users, USER).union(as_nodes(movies, MOVIE)), roots))
 
     is_movie = F.col("entity") == MOVIE.name

@@ -1,35 +1,71 @@
 """The dense core of the rating graph, where every feature rests on enough ratings."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.graph.bipartite import BipartiteGraph, as_nodes
-from starmill.operators.tables import union_all
-from starmill.schemas import MOVIE, USER, Entity
-from starmill.storage.scratch import materialize
+from starmill.graph.bipartite import as_nodes, opposite
+from starmill.operators.entities import entity_row_counts
+from starmill.operators.joins import lookup_join
+from starmill.operators.tables import union_all, upsert
+from starmill.schemas import ENTITIES, Entity
+from starmill.storage.scratch import materialize, release
+
+logger = logging.getLogger(__name__)
+
+NODE = ["entity", "entity_id"]
+SHRINK_AT_SHARE = 0.25
 
 
 def dense_core(edges: DataFrame, min_degree: int = 10) -> DataFrame:
     """The largest set of nodes in which each has ``min_degree`` edges to others of the set.
 
-    The two sides take turns dropping their nodes with too few remaining partners, until a step
-    drops no user.
+    In each step, only the nodes that have just dropped out tell their partners, and only degrees
+    that have changed are written. Once a quarter of the edges is gone, the rest is stored anew.
     """
-    with BipartiteGraph(edges) as graph:
-
-        def supported_by(side: Entity, remaining: DataFrame) -> DataFrame:
-            partners = F.count("*").alias("core_degree")
-            reached = graph.send(side, remaining.select(side.id_column), partners)
-            return reached.where(F.col("core_degree") >= min_degree)
-
-        users = graph.degrees(USER).where(F.col("degree") >= min_degree)
-        before, after = None, users.count()
-        while after != before:
-            movies = supported_by(USER, users)
-            users = materialize(supported_by(MOVIE, movies))
-            before, after = after, users.count()
-
-        return union_all(
-            as_nodes(core.join(graph.degrees(side), side.id_column), side)
-            for side, core in ((USER, users), (MOVIE, materialize(movies)))
-        ).withColumnRenamed("degree", "full_degree")
+    edges = materialize(edges)
+    full = degrees = materialize(entity_row_counts(edges))
+    while True:
+        changed, finished = _peel(edges, degrees, min_degree)
+        remaining = upsert([degrees, changed.select(*NODE, "n")], NODE)
+        core = materialize(remaining.where(F.col("n") >= min_degree))
+        if finished:
+            release(edges, changed)
+            return core.toDF(*NODE, "core_degree").join(full.toDF(*NODE, "full_degree"), NODE)
+        superseded = [edges, changed, core, *([] if degrees is full else [degrees])]
+        for side in ENTITIES:
+            edges = _edges_of(core, side, edges)
+        edges = materialize(edges)
+        degrees = materialize(entity_row_counts(edges))
+        release(*superseded)
+
+
+def _peel(edges: DataFrame, degrees: DataFrame, min_degree: int) -> tuple[DataFrame, bool]:
+    """The new degrees of the nodes that lost partners, and whether no more will drop out."""
+    edges_to_go = SHRINK_AT_SHARE * edges.count()
+    dropped, changed = degrees.where(F.col("n") < min_degree), degrees.limit(0)
+    just_dropped = F.col("n").between(min_degree - F.col("lost"), min_degree - 1)
+    while True:
+        partners = union_all(
+            as_nodes(_edges_of(dropped, side, edges).drop(side.id_column), opposite(side))
+            for side in ENTITIES
+        )
+        losses = partners.groupBy(*NODE).agg(F.count("*").alias("lost")).join(degrees, NODE)
+        lost = F.zeroifnull(F.sum("lost"))
+        both = union_all([losses, changed.select(*NODE, "n")]).groupBy(*NODE)
+        superseded = changed
+        changed = materialize(both.agg((F.min("n") - lost).alias("n"), lost.alias("lost")))
+        release(superseded)
+
+        messages, dropouts = changed.agg(lost, F.count_if(just_dropped)).head()
+        logger.info("A step sent %d messages, and %d nodes dropped out", messages, dropouts)
+        edges_to_go -= messages
+        if not dropouts or edges_to_go <= 0:
+            return changed, not dropouts
+        dropped = changed.where(just_dropped)
+
+
+def _edges_of(nodes: DataFrame, side: Entity, edges: DataFrame) -> DataFrame:
+    ids = nodes.where(F.col("entity") == side.name).select(F.col("entity_id").alias(side.id_column))
+    return lookup_join(edges, ids, side.id_column, "left_semi")

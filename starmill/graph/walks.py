@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.graph.bipartite import BipartiteGraph, opposite
 from starmill.schemas import MOVIE, USER
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 
 # With an even number every table has the same plan, which Spark then compiles only once.
 STEPS_PER_TABLE = 4
@@ -21,10 +21,12 @@ def walk_scores(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> Dat
         even_share = 1 / max(graph.node_count, 1)
         score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("degree"))
         side = USER if steps % 2 else MOVIE
-        nodes = graph.degrees(side).withColumn("score", F.lit(even_share))
+        nodes = stored = graph.degrees(side).withColumn("score", F.lit(even_share))
         for remaining in reversed(range(steps)):
             nodes = graph.send(side, nodes, F.count("*").alias("degree"), score.alias("score"))
             side = opposite(side)
             if remaining % STEPS_PER_TABLE == 0:
-                nodes = materialize(nodes)
+                superseded, stored = stored, materialize(nodes)
+                release(superseded)
+                nodes = stored
         return nodes

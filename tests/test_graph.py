@@ -72,10 +72,13 @@ def test_long_chains_contract_in_few_steps(spark, tmp_path, caplog):
     assert_rows(components, components_by_search(neighbours_in(data_dir)))
 
 
-def test_a_band_unravels_from_its_ends_and_leaves_only_the_dense_block(spark, tmp_path):
+def test_a_band_unravels_from_its_ends_and_leaves_only_the_dense_block(spark, tmp_path, caplog):
     band = [(user, user + step) for user in range(24) for step in range(10)]
     block = [(user, movie) for user in range(100, 110) for movie in [5, *range(100, 109)]]
     data_dir = write_data_folder(tmp_path, ratings=[(*pair, 3.0, 0) for pair in band + block])
     expected = core_by_peeling(neighbours_in(data_dir))
     assert len(expected) == 20
-    assert_rows(rating_graph_core(spark, data_dir), expected)
+    with caplog.at_level(logging.INFO, "starmill.graph.core"):
+        assert_rows(rating_graph_core(spark, data_dir), expected)
+    # However many steps there are, each end of an edge of the band sends one message at most.
+    assert sum(record.args[0] for record in caplog.records) <= 2 * len(band)
