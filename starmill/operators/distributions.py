@@ -10,17 +10,18 @@ from starmill.operators.ranking import running
 from starmill.storage.scratch import materialize
 
 
-def histogram(table: DataFrame, value: Column, bins: int) -> DataFrame:
+def histogram(table: DataFrame, value: Column, bins: int, times: Column | int = 1) -> DataFrame:
     """Count the finite values in ``bins`` equal-width bins over their observed range.
 
     Bins are half-open except for the last, and empty ones are listed. A range of a single value
-    is widened by 0.5 on each side, and the range of no values is 0 to 1.
+    is widened by 0.5 on each side, and the range of no values is 0 to 1. A row counts ``times``.
     """
     x = F.col("x")
-    values = table.select(value.cast("double").alias("x")).where(F.abs(x) < float("inf"))
+    values = table.select(value.cast("double").alias("x"), F.lit(times).alias("times"))
+    values = values.where(F.abs(x) < float("inf"))
     margin = F.when(F.min(x) == F.max(x), 0.5).otherwise(0.0)
     # The range is taken from the counts, which Spark computes once if both uses need ``n``.
-    counts = values.groupBy(x).agg(F.count("*").alias("n")).where(F.col("n") > 0)
+    counts = values.groupBy(x).agg(F.sum("times").alias("n")).where(F.col("n") > 0)
     span = counts.agg(
         F.struct(
             F.coalesce(F.min(x) - margin, F.lit(0.0)).alias("lo"),

@@ -59,7 +59,7 @@ def report_tables(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "metrics": _metrics(inputs, activity, popularity),
         "previews": overview.previews(inputs),
         "rating_distribution": distribution,
-        "rating_histogram": overview.rating_bins(ratings),
+        "rating_histogram": overview.rating_bins(distribution, times=F.col("n")),
         "user_activity_histogram": overview.row_count_bins(activity, overview.USER_ACTIVITY_CAP),
         "movie_popularity_histogram": overview.row_count_bins(
             popularity, overview.MOVIE_POPULARITY_CAP

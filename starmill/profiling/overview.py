@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.catalog import genre_tokens
@@ -48,9 +48,9 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return numbered(counts, [], ["rating"])
 
 
-def rating_bins(ratings: DataFrame, bins: int = RATING_BINS) -> DataFrame:
-    """A histogram of the ratings."""
-    return histogram(ratings, F.col("rating"), bins)
+def rating_bins(ratings: DataFrame, bins: int = RATING_BINS, times: Column | int = 1) -> DataFrame:
+    """A histogram of the ratings, each row of which stands for ``times`` of them."""
+    return histogram(ratings, F.col("rating"), bins, times)
 
 
 def row_counts(ratings: DataFrame, entity: Entity) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks on the raw tables, to run before features are built from them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,11 +65,15 @@ def movie_coverage(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> Da
 
 
 def find_bursts(
-    ratings: DataFrame, days: int = 30, factor: int = 5, min_raters: int = 3
+    ratings: DataFrame, days: int = 30, factor: int = 5, max_chance: float = 1e-6
 ) -> DataFrame:
     """Days on which a movie drew ``factor`` times its usual raters, as a campaign would cause.
 
     Usual is the daily mean of the ``days`` before, with one rater added so that it is never zero.
+    The movie must have been rated that long ago, and steady traffic must explain the day with a
+    chance below ``max_chance``: were each rater as likely to come on any of these days, the day's
+    share would be binomial, and the Chernoff bound limits its tail.
+
     A user counts once a day, by the mean of their ratings, so no single account makes a burst.
     ``rating_shift`` is the day's mean rating minus that of all earlier days.
     """
@@ -82,10 +88,16 @@ def find_bursts(
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     recent_raters = F.zeroifnull(F.sum("raters").over(by_day.rangeBetween(-days, -1))) + 1
     earlier_mean = F.sum("total").over(earlier) / F.sum("raters").over(earlier)
-    raters = F.col("raters")
+    age = F.col("day") - F.min("day").over(by_day)
+    raters, before = F.col("raters"), F.col("recent_raters") - 1
+    expected = (raters + before) / (days + 1)
+    surprise = raters * F.ln(raters / expected)
+    surprise += F.zeroifnull(before * F.ln(before / (days * expected)))
     return (
         daily.withColumns({"recent_raters": recent_raters, "earlier_mean": earlier_mean})
-        .where((raters >= min_raters) & (raters * days >= factor * F.col("recent_raters")))
+        .withColumn("age", age)
+        .where((F.col("age") >= days) & (raters * days >= factor * F.col("recent_raters")))
+        .where(surprise > -math.log(max_chance))
         .select(
             "movie_id",
             F.date_from_unix_date("day").alias("rating_day"),

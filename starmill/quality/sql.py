@@ -132,13 +132,15 @@ busy AS (
     FROM votes GROUP BY ALL HAVING raters >= 3),
 compared AS (
     SELECT busy.*, 1 + count(*) FILTER (votes.rating_day >= busy.rating_day - 30) AS recent,
-           avg(votes.rating) AS earlier_mean
+           avg(votes.rating) AS earlier_mean, min(votes.rating_day) AS first_day
     FROM busy
     LEFT JOIN votes ON votes.movie_id = busy.movie_id AND votes.rating_day < busy.rating_day
     GROUP BY ALL)
 SELECT movie_id, rating_day, raters, recent / 30 AS usual_raters, avg_rating,
        avg_rating - earlier_mean AS rating_shift
-FROM compared WHERE raters * 30 >= 5 * recent
+FROM (SELECT *, recent - 1 AS others, (raters + others) / 31 AS expected FROM compared)
+WHERE raters * 30 >= 5 * recent AND first_day <= rating_day - 30
+  AND raters * ln(raters / expected) + others * ln(greatest(others, 1) / (30 * expected)) > ln(1e6)
 """
 
 CHECK_AGAINST_SOURCE = f"""
