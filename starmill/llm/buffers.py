@@ -53,6 +53,12 @@ def concatenate_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return list_array(lists.flatten(), list_offsets(lists)[bounds])
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo a split of rows in two: take from ``first`` where the mask is set, else ``second``."""
+    places = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def slices(column: pa.Array, size: int) -> Iterator[slice]:
     """Cut rows into runs of at most ``size`` bytes or list elements; a larger row stands alone."""
     offsets = list_offsets(column) if pa.types.is_list(column.type) else flat_bytes(column)[1]

@@ -10,6 +10,7 @@ from starmill.llm import bpe, chat_trees, search, token_files
 from starmill.llm.chat_template import ChatTemplate
 from starmill.llm.corpus import store_step, text_bytes
 from starmill.llm.decontamination import find_overlaps
+from starmill.llm.document_tokenizer import DocumentTokenizer
 from starmill.llm.language import fit_language_model, identify_languages
 from starmill.llm.licenses import scan_licenses
 from starmill.llm.quality import fit_quality_model, score_quality
@@ -105,7 +106,7 @@ def token_dataset(
     """Write all documents as token files, and report on each as it reads back."""
     root = root or work_folder(spark, "tokens")
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    tokenizer = token_files.DocumentTokenizer(path, END_OF_TEXT_ID, by_word=True)
+    tokenizer = DocumentTokenizer(path, END_OF_TEXT_ID, by_word=True)
     token_files.write_tokens(read_table(spark, data_dir, "documents"), root, tokenizer)
     return token_files.read_tokens(spark, root, packed=True).select(
         "doc_id",

@@ -17,32 +17,20 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from functools import cached_property, partial
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starmill.llm import corpus
-from starmill.llm.buffers import (
-    binary_array,
-    concatenate_lists,
-    list_array,
-    list_offsets,
-    offsets_of,
-    run_starts,
-    slices,
-    small_batches,
-)
+from starmill.llm.buffers import binary_array, list_array, offsets_of, run_starts, small_batches
 from starmill.llm.corpus import ROW_KEY, Shared
-from starmill.llm.piece_cache import PieceCache
+from starmill.llm.document_tokenizer import DocumentTokenizer
 from starmill.llm.sampling import SampleLimit, draw_sample
 from starmill.operators.sizing import shuffle_partitions
 from starmill.storage import files
@@ -53,71 +41,11 @@ DICTIONARY_SAMPLE = SampleLimit(rows=2_000, bytes=2**22)
 MIN_TRAINING_ARRAYS = 16
 COMPRESSION_LEVEL = 3
 TOKENIZED_AT_ONCE = 2**22
-LIBRARY_CALL_BYTES = 2**15
 IDS_READ_AT_ONCE = 2**21
 
 INDEX = "doc_id long, start long, n_tokens long, shard string, offset long, length long"
 
 
-class DocumentTokenizer:
-    """A local ``tokenizers`` file, applied without special tokens, and the id that ends a text.
-
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then tokenized once, which gives the same ids several times as fast.
-    """
-
-    def __init__(self, path: str, end_id: int, by_word: bool = False):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._end_id = end_id
-        self._by_word = by_word
-
-    def __getstate__(self) -> dict:
-        return {name: vars(self)[name] for name in ("_definition", "_end_id", "_by_word")}
-
-    @cached_property
-    def _words(self) -> PieceCache:
-        return PieceCache()
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def id_type(self) -> str:
-        """The NumPy type that holds every id."""
-        return "<u2" if max(self._end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
-
-    def serialize(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids and the end id, as an array of ``id_type``."""
-        ids = self._encode_by_word(texts) if self._by_word else self._encode(texts)
-        offsets = list_offsets(ids)
-        values = np.insert(ids.flatten().to_numpy().astype(self.id_type), offsets[1:], self._end_id)
-        offsets = (offsets + np.arange(len(offsets))) * values.itemsize
-        return binary_array(values, offsets).to_pylist()
-
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array((encode(text).ids for text in texts.to_pylist()), pa.list_(pa.int32()))
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        ids = self._words.ids_of(coded.dictionary, self._encode_words).take(coded.indices)
-        return concatenate_lists(ids, list_offsets(words))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = []
-        for rows in slices(words, LIBRARY_CALL_BYTES):
-            some = words[rows].cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            parts.append(list_array(np.array(encoding.ids, dtype=np.int32), offsets))
-        return pa.concat_arrays(parts)
-
-
 class TokenReader:
     """Reads documents of a dataset by their index entries. It needs no Spark session."""
 

@@ -2,32 +2,44 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starmill.llm import queries
+from starmill.llm.document_tokenizer import DocumentTokenizer
 from starmill.llm.tables import WORD_TOKENIZER, read_table, tokenizer_file
-from starmill.llm.token_files import (
-    DocumentTokenizer,
-    TokenReader,
-    read_index,
-    read_tokens,
-    write_tokens,
-)
+from starmill.llm.token_files import TokenReader, read_index, read_tokens, write_tokens
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import data_folder
 
+TRICKY_PIECES = [*"as'.!,)1 \n\x0b\x1c\xa0\u0301\u0338éΣ", "The", "ll", "<|endoftext|>"]
+
 
 def library_ids(name, texts, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
+@pytest.fixture(scope="module")
+def by_word_and_whole():
+    return [DocumentTokenizer(tokenizer_file(WORD_TOKENIZER), 2, flag) for flag in (True, False)]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(TRICKY_PIECES), max_size=12).map("".join), max_size=5))
+def test_tokenizing_by_word_changes_no_id(by_word_and_whole, texts):
+    by_word, whole = (way.serialize(pa.array(texts, pa.string())) for way in by_word_and_whole)
+    assert by_word == whole
+
+
 @pytest.mark.parametrize(
     "name, end_id, by_word", [(WORD_TOKENIZER, 2, True), ("byte_bpe_50k.json", 70_000, False)]
 )
 def test_odd_rows_read_back_in_id_order(cluster, tmp_path, name, end_id, by_word):
-    rows = [(-5, prose(20_000, 0)), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "z")]
+    rows = [(-5, prose(20_000, 0)), *enumerate(ODD_TEXTS), *[(50, "twice")] * 2, (None, "z")]
     tokenizer = DocumentTokenizer(tokenizer_file(name), end_id, by_word)
     root = str(tmp_path / "token files")
     write_tokens(with_clashes(documents(cluster, rows)), root, tokenizer)
