@@ -20,6 +20,8 @@ ROW_KEY = ["id", "digest"]
 SLICE_BYTES = 2**20
 MAX_SHARED_BYTES = 2**26
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**22
 
 
 def text_bytes() -> Column:
@@ -63,6 +65,15 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in fields}).drop(*key, found)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session sets a limit of its own.
+
+    A batch is held several times over, outside the heap of the JVM and in the Python worker.
+    """
+    if spark.conf.get(ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def annotate(
     table: DataFrame,
     inputs: Sequence[Column],
@@ -74,6 +85,7 @@ def annotate(
 
     ``compute`` gets as many rows at a time as keep the first input within ``slice_size``.
     """
+    limit_batches(table.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -104,6 +116,7 @@ def spread(table: DataFrame) -> DataFrame:
 
 def store_step(rows: DataFrame) -> DataFrame:
     """Store a step's result in the shared folder, and free its shuffle files right away."""
+    limit_batches(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")

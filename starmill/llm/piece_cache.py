@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CAPACITY_BYTES = 40 * 2**20
+CAPACITY_BYTES = 24 * 2**20
 
 
 class PieceCache:

@@ -40,8 +40,8 @@ DICTIONARY_BYTES = 2**16
 DICTIONARY_SAMPLE = SampleLimit(rows=2_000, bytes=2**22)
 MIN_TRAINING_ARRAYS = 16
 COMPRESSION_LEVEL = 3
-TOKENIZED_AT_ONCE = 2**22
-IDS_READ_AT_ONCE = 2**21
+TOKENIZED_AT_ONCE = 2**21
+IDS_READ_AT_ONCE = 2**19
 
 INDEX = "doc_id long, start long, n_tokens long, shard string, offset long, length long"
 
