@@ -20,6 +20,7 @@ from starmill.llm.buffers import (
     binary_array,
     concatenate_lists,
     flat_bytes,
+    interleave,
     list_offsets,
     matrix_rows,
 )
@@ -27,7 +28,7 @@ from starmill.llm.perfect_hash import PerfectHash
 from starmill.llm.piece_cache import PieceCache
 from starmill.llm.pretokens import STANDARD_PATTERN, PatternSplitter, StandardSplitter, splitter_for
 
-ENCODED_AT_ONCE = 2**22
+ENCODED_AT_ONCE = 3 * 2**19
 
 
 class BytePairCodec:
@@ -53,8 +54,7 @@ class BytePairCodec:
         missed = numbers < 0
         whole = matrix_rows(self._whole_ids[numbers[~missed], None])
         merged = self._merged.ids_of(coded.dictionary.filter(missed), self._merge_all)
-        places = np.where(missed, len(whole) + missed.cumsum(), (~missed).cumsum()) - 1
-        ids = pa.concat_arrays([whole, merged]).take(places[coded.indices.to_numpy()])
+        ids = interleave(missed, merged, whole).take(coded.indices)
         return concatenate_lists(ids, list_offsets(pretokens))
 
     def decode(self, ids: pa.ListArray, special_tokens: Sequence[bytes] = ()) -> pa.Array:
@@ -122,3 +122,20 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return corpus.annotate(
         encoded, [F.col("ids")], "decoded binary", lambda ids: [shared.value.decode(ids)]
     )
+
+
+def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    shared = corpus.Shared(docs.sparkSession, codec)
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    return corpus.annotate(
+        corpus.spread(docs),
+        [corpus.valid_text()],
+        "ids array<int>, decoded binary",
+        there_and_back,
+        ENCODED_AT_ONCE,
+    )

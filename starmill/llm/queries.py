@@ -76,8 +76,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode every document and decode its ids again."""
     codec = bpe.load_codec(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), codec)
-    return bpe.decode(encoded, codec).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
