@@ -74,7 +74,7 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     languages: list[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that score at least ``min_score`` in a wanted language (default: any)."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any."""
     packed = docs.select("text", F.struct("*").alias("row"))
     wanted = F.col("lang_pred").isin(model.languages if languages is None else languages)
     identified = wanted & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.llm.corpus import store_step, valid_text
+from starmill.storage.scratch import release
+
 MAX_CLASSES = 1_000
 
 
@@ -14,7 +17,7 @@ MAX_CLASSES = 1_000
 class SampleLimit:
     """The most rows and text bytes that are brought to one machine, however large the corpus.
 
-    Texts are taken whole, so one that alone exceeds a sixteenth of ``bytes`` is not drawn.
+    Texts are taken whole, so an id that alone exceeds a sixteenth of either is not drawn.
     """
 
     rows: int = 4_000
@@ -52,16 +55,28 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> Sampl
         .orderBy("lot", "doc_id", "label")
         .limit(limit.rows)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = texts.where(F.octet_length("text").between(1, limit.bytes // 16))
-    so_far = Window.orderBy("lot", "label", "text").rowsBetween(Window.unboundedPreceding, 0)
-    rows = (
-        texts.select("lot", "label", F.make_valid_utf8("text").alias("text"))
-        .orderBy("lot", "label", "text")
-        .limit(limit.rows)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= limit.bytes)
-        .toArrow()
-        .sort_by("bytes")
+    texts = store_step(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .where(F.col("text") != "")
+        .select("lot", "label", valid_text().alias("text"))
     )
+    rows = texts.join(F.broadcast(_lots_that_fit(texts, limit)), "lot").toArrow()
+    release(texts)
+    rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
     return Sample(rows["text"].combine_chunks(), rows["label"].to_pylist(), sizes)
+
+
+def _lots_that_fit(texts: DataFrame, limit: SampleLimit) -> DataFrame:
+    """The lowest lots whose texts stay within the limit together. Only their sizes are moved."""
+    rows, size = F.col("rows"), F.col("size")
+    so_far = Window.orderBy("lot")
+    fits = (F.sum(rows).over(so_far) <= limit.rows) & (F.sum(size).over(so_far) <= limit.bytes)
+    return (
+        texts.groupBy("lot")
+        .agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size"))
+        .where((size <= limit.bytes // 16) & (rows <= max(1, limit.rows // 16)))
+        .withColumn("fits", fits)
+        .where("fits")
+        .select("lot")
+    )
