@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmill.functions.values import bucket_of
@@ -30,6 +30,10 @@ class Tiling:
     tile_candidates: int = 4_096
     fan_in: int = 16
 
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError("A merge needs a fan_in of at least 2")
+
 
 def quantize(vector: Column, scale: float) -> Column:
     """Each component as ``floor(scale * x)``, within 64 bits; null unless all are finite."""
@@ -59,16 +63,21 @@ def top_k(
     blocks = max(1, math.ceil(query_values / tiling.block_values))
     idle_cores = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / blocks)
     shards = max(idle_cores, math.ceil(candidate_values / tiling.block_values))
-
-    def by_tile(rows: DataFrame, own: str, owns: int, other: str, others: int):
-        dealt = rows.withColumn(own, bucket_of(owns, "row").cast("int"))
-        repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        tasks = min(2 * blocks * shards, shuffle_partitions(rows.sparkSession))
-        return repeated.repartition(tasks, "block", "shard").groupBy("block", "shard")
+    tasks = min(blocks * shards, shuffle_partitions(queries.sparkSession))
+    task = ((F.col("block").cast("long") * shards + F.col("shard")) % tasks).cast("int")
+
+    def paired(rows: DataFrame, own: str, owns: int, other: str, others: int) -> GroupedData:
+        return (
+            rows.withColumn(own, bucket_of(owns, "row"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+            .withColumn("task", task)
+            .repartitionById(tasks, "task")
+            .groupBy("task", "block", "shard")
+        )
 
     wanted = k + skip_own_row
-    lists = by_tile(queries, "block", blocks, "shard", shards).cogroup(
-        by_tile(candidates, "shard", shards, "block", blocks)
+    lists = paired(queries, "block", blocks, "shard", shards).cogroup(
+        paired(candidates, "shard", shards, "block", blocks)
     )
     entry = "struct<negated_score: long, vec_id: long>"
     lists = lists.applyInArrow(
