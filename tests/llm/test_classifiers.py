@@ -32,7 +32,8 @@ def test_windows_hold_every_place_that_a_filter_can_see():
 def test_gradients_match_finite_differences():
     network = ByteConvNet(3, Design(window_bytes=16, filters_per_width=3, embedding_size=4))
     network._weights = [weights.astype(float) for weights in network._weights]
-    windows, labels = Windows(pa.array(["a first window", "short"]), network.design), np.array([2, 0])
+    windows = Windows(pa.array(["a first window", "short"]), network.design)
+    labels = np.array([2, 0])
 
     def loss():
         return -np.log(network.probabilities(windows)[[0, 1], labels]).mean()
@@ -68,8 +69,8 @@ def test_language_depends_on_the_whole_text_and_needs_a_letter(spark):
     assert model.languages == sorted(names)
 
     mostly_greek = f"{prose(2_000, 0, ALPHABETS['latin'])} {prose(20_000, 0, ALPHABETS['greek'])}"
-    mixed = " ".join(prose(500, 1, letters).encode()[:2_000].decode(errors="ignore")
-                     for letters in ALPHABETS.values())
+    thirds = (prose(500, 1, letters).encode()[:2_000] for letters in ALPHABETS.values())
+    mixed = b" ".join(thirds).decode(errors="ignore")
     texts = [*ODD_TEXTS[:3], "12 34 !!", mostly_greek, "АБВ ГДЕЖ ЗАБ", mixed]
     docs = with_clashes(documents(spark, list(enumerate(texts)))).withColumn("score", F.lit("mine"))
     found = sorted(identify_languages(docs, model).collect())

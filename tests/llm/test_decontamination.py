@@ -41,7 +41,8 @@ def test_edited_passages_match_brute_force_however_full_the_filter(
         words = chance.choice(items).split()[chance.randint(0, 1) :]
         for _ in range(chance.randint(0, len(words) // 3)):
             words[chance.randrange(len(words))] = "changed"
-        texts.append(f"{prose(number % 4, -number)} {', '.join(words).title()} {prose(number % 3, 0)}")
+        passage = ", ".join(words).title()
+        texts.append(f"{prose(number % 4, -number)} {passage} {prose(number % 3, 0)}")
 
     docs = documents(cluster, list(enumerate(texts)))
     rows = find_overlaps(docs, benchmark(cluster, items)).collect()

@@ -13,12 +13,16 @@ from tests.support import data_folder
 VECTORS = "vec_id long, vector array<long>"
 
 
+def product(one, other):
+    return max(-MAX_SCORE, min(MAX_SCORE, sum(a * b for a, b in zip(one, other))))
+
+
 def brute_force(rows, every, k):
     results = []
     for own, (query_id, query) in enumerate(rows):
         if query_id % every == 0:
             scored = sorted(
-                (-max(-MAX_SCORE, min(MAX_SCORE, sum(a * b for a, b in zip(query, vector)))), vec_id)
+                (-product(query, vector), vec_id)
                 for place, (vec_id, vector) in enumerate(rows)
                 if place != own
             )

@@ -47,7 +47,8 @@ def test_chains_of_edits_hot_copies_and_odd_texts_match_brute_force(cluster):
     for step in range(60):
         words[step * 10] = f"edit{step}"
         drifting.append(" ".join(words))
-    texts = [*drifting, *[prose(40, 1)] * 40, *ODD_TEXTS, "Two WORDS", "two\nwords", prose(40_000, 2)]
+    texts = [*drifting, *[prose(40, 1)] * 40, *ODD_TEXTS]
+    texts += ["Two WORDS", "two\nwords", prose(40_000, 2)]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     groups = simhash.near_duplicate_groups(documents(cluster, rows)).collect()
     assert {(i, value % 2**64, group) for i, value, group in groups} == plain_groups(rows)
