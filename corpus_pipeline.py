@@ -22,10 +22,13 @@ from starmill.storage.scratch import release
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are not mainly in one language of ``lang``.
 
-    A row's own ``lang`` may be null. If all are, there is nothing to judge by, and all rows stay.
+    A row's own ``lang`` may be null. If all are, no language can be learned, and only the texts
+    without a letter go.
     """
     model = fit_language_model(docs)
-    return keep_identified(docs, model) if model.languages else docs
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``ids``, and whether they decode to its text. A null text has no ids."""
     codec = bpe.load_codec(tokenizer_file(BYTE_PAIR_RANKS))
-    return bpe.decode(bpe.encode(docs, codec), codec).select(
+    return bpe.round_trip(docs, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
