@@ -46,7 +46,7 @@ def test_comment_marks_and_edits_lower_the_coverage_only(index):
     edited[10] = edited[30] = "other"
     text = " *\n# ".join(edited).upper()
     [[match], truncated] = index.scan([text, " ".join(words[:40])])
-    assert match == ("MIT", pytest.approx(1 - 5 / len(words)), 0, len(text) - 1)
+    assert match == ("MIT", pytest.approx(1 - 5 / len(words)), 0, len(text))
     assert truncated == []
 
 
