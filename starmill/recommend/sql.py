@@ -53,7 +53,7 @@ SELECT movie_id,
 FROM scored LEFT JOIN popularity USING (other_id) QUALIFY pos <= 10
 """
 
-APPROX_SIMILAR_USERS = f"""
+ALL_SIMILAR_USER_PAIRS = f"""
 WITH {_interactions()},
 sized AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM seen QUALIFY n >= 10)
 SELECT a.user_id, b.user_id AS other_id, count(*) AS common_movies,

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.sizing import BUCKET_BYTES, planned_bytes
 from starmill.operators.tables import union_all, upsert
 from starmill.storage import files
 from starmill.storage.versioned import Merge, VersionedTable
@@ -71,7 +72,10 @@ class KeyedTable(VersionedTable):
             self.replace_by(part, "", base)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        return self._stage_ranges(rows.repartitionByRange(self._key))
+        # A small part is one file, which saves the pass that samples the keys.
+        is_small = planned_bytes(rows) <= BUCKET_BYTES
+        ranged = rows.repartition(1) if is_small else rows.repartitionByRange(self._key)
+        return self._stage_ranges(ranged)
 
     def _stage_ranges(self, ranged: DataFrame) -> str:
         part = super().stage(ranged.sortWithinPartitions(self._key))

@@ -94,7 +94,7 @@ class ServingStore:
         Of several rows with one id, the one with the greatest ``order_by`` wins. Without
         ``order_by`` a repeated id fails the publish; for rows that were grouped by their id,
         ``known_unique`` saves that check. A null id always fails it. A publish whose ``label``
-        has completed before is skipped. ``rows`` is read twice, first to choose the key ranges.
+        has completed before is skipped. Many ``rows`` are read twice, first to choose key ranges.
         """
         if self._entries.has_label(label):
             return

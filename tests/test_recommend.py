@@ -11,12 +11,14 @@ from starmill.recommend import co_likes, sql
 from starmill.recommend.co_likes import co_liked_movies
 from starmill.recommend.evaluation import compare
 from starmill.recommend.queries import (
+    approx_similar_users,
     recommend_by_genre_taste,
     recommend_popular_unseen,
     similar_movies_by_audience,
 )
 from starmill.recommend.similar_users import similar_user_pairs
-from tests.support import NAN, assert_rows, run_sql, table, tuples, write_data_folder
+from tests.odd_tables import odd_tables
+from tests.support import NAN, assert_rows, data_folder, run_sql, table, tuples, write_data_folder
 
 
 @pytest.mark.parametrize(
@@ -112,6 +114,16 @@ def test_similar_users_against_comparing_all_pairs(spark, threshold, min_movies)
     assert set(hashed) <= set(expected)
 
 
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_the_similar_users_job_finds_nearly_all_pairs_and_no_wrong_one(spark, tmp_path, data):
+    folder = data_folder("sf0.001")
+    if data == "odd":
+        folder = write_data_folder(tmp_path, ratings=odd_tables()["ratings"])
+    expected = set(tuples(run_sql(folder, sql.ALL_SIMILAR_USER_PAIRS)))
+    found = tuples(approx_similar_users(spark, folder))
+    assert set(found) <= expected and len(set(found)) == len(found) >= 0.97 * len(expected)
+
+
 def test_a_starter_list_that_everyone_rated_does_not_pair_everyone(spark):
     # All have ten common movies and six others. Only twins, who share one of those, are similar.
     users = spark.range(60_000).select(F.col("id").alias("user_id"))
