@@ -14,6 +14,11 @@ def spark(tmp_path_factory):
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs gain nothing from large pages or an optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
