@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.arrays import ship_with_tasks
+from starmill.operators.sizing import planned_bytes
 from starmill.storage.scratch import materialize
 
 POSITION = "file_position"
 MAX_RECORD_LINES = 10_000
+ONE_TASK_BYTES = 2**21
 
 _INSIDE = '(?:[^"]|"")*'
 _FIELD = f'(?:"{_INSIDE}"|[^",][^,]*|)'
@@ -38,19 +40,30 @@ _SETTLED, _UNSETTLED, _ENDS_UNSETTLED_RUN = range(3)
 def read_records(spark: SparkSession, paths: list[str], header: str) -> DataFrame:
     """The ``raw_text`` and sortable position of every record. Each file must have the header."""
     start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-    lines = spark.read.text(paths, lineSep="\n").select(
+    files = spark.read.text(paths, lineSep="\n")
+    lines = files.select(
         "_metadata.file_path",
         start,
         F.monotonically_increasing_id().alias("row"),
         F.col("value").cast("binary").alias("text"),
         (start + length < F.col("_metadata.file_size")).alias("file_goes_on"),
     )
-    most = MAX_RECORD_LINES
-    scanned = materialize(lines.mapInArrow(partial(_scan_splits, header, most), _RECORDS))
-    is_settled = F.col("state") == _SETTLED
-    at_borders = scanned.where(~is_settled).repartition("file_path").sortWithinPartitions(*_PLACE)
-    mended = at_borders.mapInArrow(partial(_mend_borders, most), _RECORDS)
-    records = scanned.where(is_settled).union(mended)
+    scan = partial(_scan_splits, header, MAX_RECORD_LINES)
+    if planned_bytes(files) <= ONE_TASK_BYTES:
+        # One task sees a small export whole, and so has no borders to mend.
+        whole_files = {
+            "file_block_start": F.lit(0).cast("long"),
+            "row": F.monotonically_increasing_id(),
+            "file_goes_on": F.lit(False),
+        }
+        in_order = lines.coalesce(1).sortWithinPartitions(*_PLACE)
+        records = in_order.withColumns(whole_files).mapInArrow(scan, _RECORDS)
+    else:
+        scanned = materialize(lines.mapInArrow(scan, _RECORDS))
+        settled = F.col("state") == _SETTLED
+        at_borders = scanned.where(~settled).repartition("file_path").sortWithinPartitions(*_PLACE)
+        mended = at_borders.mapInArrow(partial(_mend_borders, MAX_RECORD_LINES), _RECORDS)
+        records = scanned.where(settled).union(mended)
     return records.select(
         _without_carriage_return(F.col("text").cast("string")).alias("raw_text"),
         F.struct(*_PLACE).alias(POSITION),

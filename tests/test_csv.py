@@ -113,10 +113,14 @@ def test_a_rating_record_of_several_lines_is_rejected_whole(spark, tmp_path, sou
     assert_rows(rows, [(None, None, None, None, BROKEN_RATING), (3, 4, 5.0, 6, None)])
 
 
-@pytest.mark.parametrize(("split_bytes", "record_lines"), [(150, 10_000), (2_000, 12)])
-def test_one_file_is_read_by_many_tasks_wherever_its_splits_fall(
-    spark, tmp_path, monkeypatch, split_bytes, record_lines
+@pytest.mark.parametrize(
+    ("split_bytes", "record_lines", "one_task_bytes"),
+    [(150, 10_000, 0), (2_000, 12, 0), (150, 10_000, 2**21)],
+)
+def test_a_file_gives_the_same_records_wherever_its_splits_fall(
+    spark, tmp_path, monkeypatch, split_bytes, record_lines, one_task_bytes
 ):
+    monkeypatch.setattr(csv_records, "ONE_TASK_BYTES", one_task_bytes)
     monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", record_lines)
     chance = random.Random(1)
     tags = ["".join(chance.choices('a,"\n\n\r\0', k=chance.randint(1, 9))) for _ in range(300)]
