@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.features.sql import MOVIE_FEATURES, USER_FEATURES
 from starmill.functions.payloads import with_payload_fields
 from starmill.schemas import MOVIE, USER
-from starmill.storage import files
+from starmill.storage import files, layouts
 from starmill.storage.versioned import ConcurrentWriteError
 from starmill.store.export import export_entries
 from starmill.store.feature_store import FeatureStore
@@ -193,6 +193,17 @@ def test_the_snapshot_folder_holds_only_the_current_rows(store, spark):
     assert sorted(zip(read.user_id, read[USER.mean_column])) == [(1, 2.0), (2, 2.0)]
 
 
+def test_a_large_publish_is_laid_out_so_that_a_key_is_in_one_file(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "BUCKET_BYTES", 0)
+    serving = ServingStore(cluster, str(tmp_path))
+    serving.publish(cluster.range(900), "user", "id")
+    assert len(serving.entries().inputFiles()) == 3
+    for user in (0, 450, 899):
+        key = cluster.createDataFrame([(f"user:{user}",)], "store_key string")
+        assert len(serving.entries_for(key).inputFiles()) == 1
+        assert serving.get("user", user) == {"id": user}
+
+
 def test_compaction_keeps_every_value_and_a_key_is_then_in_one_file(spark, tmp_path):
     folder = data_folder("sf0.01")
     compacted = compact_serving_store(spark, folder, str(tmp_path))
