@@ -17,6 +17,7 @@ from starmill.session import build_session
 from starmill.sources.tables import stream_path
 from starmill.store.export import export_entries, redis_connector
 from starmill.store.feature_store import FeatureStore
+from starmill.store.retention import RETENTION_DAYS, erase_idle
 from starmill.streaming.features import LiveFeatureStore
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
@@ -90,6 +91,12 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("--store", required=True, help="root folder of the feature store")
 
+    erase = command("erase", _erase)
+    erase.add_argument("--store", required=True, help="root folder of the feature store")
+    erase.add_argument("--successor", required=True, help="a new root; repeat it to resume")
+    erase.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
+    erase.add_argument("--output", help="a new folder for the report; without it, rows are shown")
+
     snapshot = command("snapshot", _snapshot)
     snapshot.add_argument("entity", choices=_ENTITIES)
     snapshot.add_argument("--store", required=True, help="root folder of the feature store")
@@ -162,6 +169,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     FeatureStore(spark, args.store).serving.compact()
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a successor of the store that holds nothing of long-idle users."""
+    stores = (FeatureStore(spark, root) for root in (args.store, args.successor))
+    _deliver(erase_idle(*stores, args.retention_days), args.output)
+
+
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folder of the current offline snapshot, which any Parquet reader can open."""
     print(FeatureStore(spark, args.store).snapshot_folder(_ENTITIES[args.entity]))

@@ -20,7 +20,7 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, audit: Audit | None = None):
-        self._spark = spark
+        self.spark = spark
         self.root = root
         self.serving = ServingStore(spark, f"{root}/serving", audit)
         self._snapshots: dict[str, VersionedTable] = {}
@@ -122,4 +122,8 @@ class FeatureStore:
     def snapshot(self, entity: Entity) -> VersionedTable:
         """The table that holds the entity's offline snapshot."""
         path = f"{self.root}/offline/{entity.name}_features"
-        return self._snapshots.setdefault(entity.name, VersionedTable(self._spark, path))
+        return self._snapshots.setdefault(entity.name, VersionedTable(self.spark, path))
+
+    def input(self, name: str) -> VersionedTable:
+        """The stored copy of an input that the features were built from, such as ``ratings``."""
+        return VersionedTable(self.spark, f"{self.root}/inputs/{name}")

@@ -5,6 +5,7 @@ A job that writes uses the store under ``root``, or else a new one in a work fol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.concurrency import run_concurrently
 from starmill.features.movies import build_movie_features
 from starmill.features.queries import movie_features, user_features
 from starmill.features.users import build_user_features
@@ -13,6 +14,7 @@ from starmill.graph.bipartite import as_nodes
 from starmill.operators.tables import select_by_prefix, union_all
 from starmill.schemas import FLAG_PREFIX, MOVIE, USER, Entity
 from starmill.sources.tables import distinct_events, read_table, read_tables
+from starmill.storage.files import scoped_folder
 from starmill.storage.scratch import work_folder
 from starmill.store.feature_store import FeatureStore
 from starmill.store.lookups import daily_hit_rates, look_up
@@ -22,6 +24,7 @@ from starmill.store.reports import (
     shared_feature_columns,
     with_actions,
 )
+from starmill.store.retention import erase_idle
 
 
 def save_user_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -87,6 +90,29 @@ def export_offline_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(delivered).select("entity", "entity_id", *shared_feature_columns())
 
 
+def erase_idle_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A retention drill: what becomes of each key when users idle for five years are erased."""
+    ratings, tags, movies = read_tables(spark, data_dir, "ratings", "tags", "movies")
+    folder = work_folder(spark, "stores")
+    successor = FeatureStore(spark, f"{folder}/successor")
+    with scoped_folder(spark, folder) as first_root:
+        store = FeatureStore(spark, first_root)
+
+        def save_features() -> None:
+            for entity, features in _both_tables(ratings, movies):
+                store.save(entity, features, known_unique=True)
+
+        run_concurrently(
+            spark,
+            save_features,
+            lambda: store.input("ratings").replace(ratings),
+            lambda: store.input("tags").replace(tags),
+        )
+        report = erase_idle(store, successor)
+    shown = "store_key", "avg_rating", "rating_std", "total_ratings"
+    return report.join(served_features(successor.serving, 0).select(*shown), "store_key", "left")
+
+
 def lookup_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user features for every request, with misses marked."""
     return _look_up(spark, data_dir, USER)

@@ -68,6 +68,29 @@ LOOKUP_MOVIE_FEATURES = _lookup(MOVIE)
 OFFLINE_LOAD_USERS = user_features_of(FEED_EVENTS)
 OFFLINE_LOAD_MOVIES = f"SELECT movie_id, COLUMNS('^genre_') FROM ({MOVIE_FEATURES})"
 
+ERASE_IDLE_USERS = f"""
+WITH idle AS (SELECT user_id FROM ({USER_FEATURES}) WHERE days_since_last_rating >= 1825),
+remaining AS (FROM ratings ANTI JOIN idle USING (user_id)),
+removed AS (
+    SELECT unnest(['user:' || user_id, 'movie:' || movie_id]) AS store_key, is_rating
+    FROM (SELECT user_id, movie_id, true AS is_rating FROM ratings
+          UNION ALL SELECT user_id, movie_id, false FROM tags)
+    SEMI JOIN idle USING (user_id)),
+losses AS (
+    SELECT entity, entity_id, count(*) FILTER (is_rating) AS removed_ratings,
+           count(*) FILTER (NOT is_rating) AS removed_tags
+    FROM ({_side_by_side(USER_FEATURES, MOVIE_FEATURES)})
+    LEFT JOIN removed ON store_key = entity || ':' || entity_id
+    GROUP BY ALL),
+rebuilt AS (
+    {_side_by_side(user_features_of("remaining"), movie_features_of("remaining", "movies"))})
+SELECT entity || ':' || entity_id AS store_key,
+       CASE WHEN total_ratings IS NULL THEN 'deleted'
+            WHEN removed_ratings > 0 THEN 'replaced' ELSE 'kept' END AS action,
+       removed_ratings, removed_tags, avg_rating, rating_std, total_ratings
+FROM losses LEFT JOIN rebuilt USING (entity, entity_id)
+"""
+
 LOOKUP_HIT_RATES = f"""
 SELECT {utc_date("ts")} AS request_day, entity, count(*) AS lookups, count(store_key) AS hits,
        count(*) - count(id) AS null_ids,
