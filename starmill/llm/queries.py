@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import bpe, chat_trees, search, token_files
 from starmill.llm.chat_template import ChatTemplate
-from starmill.llm.corpus import store_step, text_bytes
+from starmill.llm.corpus import text_bytes
 from starmill.llm.decontamination import find_overlaps
 from starmill.llm.document_tokenizer import DocumentTokenizer
 from starmill.llm.language import fit_language_model, identify_languages
@@ -29,7 +29,7 @@ NEIGHBOURS = 20
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as prefix trees, and digest each as it reads back from its tree."""
     template = ChatTemplate(bpe.load_codec(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir)))
-    trees = store_step(chat_trees.build_trees(turns, template))
+    trees = chat_trees.build_trees(turns, template)
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     learned = F.array_join("learned_texts", "")
     return chat_trees.read_conversations(trees, template).select(
