@@ -2,7 +2,8 @@
 
 Sorting conversations by the hashes of their turns puts them in depth-first order of the prefix
 tree. The sort is range-partitioned, so a first turn that a third of all conversations share is
-spread over many tasks, each of which fills one bounded tree after another.
+spread over many tasks, each of which fills one bounded tree after another. A conversation whose
+first turn no other has is a tree by itself, and is left out of the sort.
 
 A tree is one training sequence. A token's position id is its place within its conversations. It
 attends to the earlier tokens of its own node and to the intervals in the node's ``ancestors``.
@@ -47,6 +48,9 @@ CONVERSATIONS = """
     n_tokens long
 """
 
+# A key that could be null would add a filter to some scans, which then share no shuffle.
+_KEY = ["id", "has_id"]
+
 
 def build_trees(
     turns: DataFrame,
@@ -64,13 +68,14 @@ def build_trees(
     are ordered by role and text, and null ones come last. Rows with a null id form one
     conversation. Other columns are ignored.
     """
-    said = [corpus.valid_text(name).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.transform(in_order, lambda turn: F.array(turn.role, turn.text)).alias("turns")
+    conversations = _conversations(turns)
+    lone = _lone_openers(conversations).hint("shuffle_hash")
+    depth_first = (
+        conversations.join(lone, _KEY, "anti")
+        .repartitionByRange("path", *_KEY)
+        .sortWithinPartitions("path", *_KEY)
     )
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    depth_first = conversations.withColumn("path", path).repartitionByRange("path", "conv_id")
+    ordered = depth_first.union(conversations.join(lone, _KEY, "semi"))
     schema = StructType.fromDDL(TREES)
     grow = partial(
         _grow_trees,
@@ -78,7 +83,8 @@ def build_trees(
         new_tree=partial(_Tree, max_tokens, max_conversations),
         schema=to_arrow_schema(schema),
     )
-    return depth_first.sortWithinPartitions("path", "conv_id").drop("path").mapInArrow(grow, schema)
+    conv_id = F.when(F.col("has_id"), F.col("id")).alias("conv_id")
+    return ordered.select(conv_id, "turns").mapInArrow(grow, schema)
 
 
 def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -92,6 +98,26 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     return trees.select(*StructType.fromDDL(TREES).names).mapInArrow(read, schema)
 
 
+def _conversations(turns: DataFrame) -> DataFrame:
+    """Per conversation, its ``turns`` in order and the ``path`` of their hashes."""
+    conv_id = F.col("conv_id").cast("long")
+    key = F.coalesce(conv_id, F.lit(0)).alias("id"), conv_id.isNotNull().alias("has_id")
+    said = [corpus.valid_text(name).alias(name) for name in ("role", "text")]
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
+    conversations = turns.groupBy(*key).agg(
+        F.transform(in_order, lambda turn: F.array(turn.role, turn.text)).alias("turns")
+    )
+    return conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+
+
+def _lone_openers(conversations: DataFrame) -> DataFrame:
+    """The keys of the conversations that share their first turn with no other."""
+    openings = conversations.groupBy(F.col("path")[0]).agg(
+        F.count("*").alias("uses"), *(F.max(name).alias(name) for name in _KEY)
+    )
+    return openings.where(F.col("uses") == 1).select(*_KEY)
+
+
 @dataclass
 class _Node:
     turn: Turn
