@@ -30,16 +30,16 @@ def materialize_from_csv(
     stopped can simply be started again; with the same ``run_id`` it skips the completed steps.
     If more than the share ``max_rejected`` of an export is rejected, no feature is changed.
     """
+    store = FeatureStore(spark, store_root)
     ratings, movies = run_concurrently(
         spark,
-        lambda: load_csv(spark, ratings_paths, RATINGS_CSV, f"{store_root}/inputs/ratings", run_id),
-        lambda: load_csv(spark, movies_paths, MOVIES_CSV, f"{store_root}/inputs/movies", run_id),
+        lambda: load_csv(spark, ratings_paths, RATINGS_CSV, store.input("ratings").root, run_id),
+        lambda: load_csv(spark, movies_paths, MOVIES_CSV, store.input("movies").root, run_id),
     )
     for name, load in (("ratings", ratings), ("movies", movies)):
         if max_rejected is not None and (share := load.rejected_share()) > max_rejected:
             raise ValueError(f"{share:.1%} of the {name} were rejected; see {store_root}/inputs")
 
-    store = FeatureStore(spark, store_root)
     refresh_store(store, ratings.accepted, movies.accepted, POSITION, run_id)
 
     samples = {entity.name: store.get(entity, sample_id) for entity in ENTITIES}

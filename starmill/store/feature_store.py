@@ -56,6 +56,7 @@ class FeatureStore:
             label=label,
             known_unique=known_unique,
         )
+        release(rows)
 
     def update(self, entity: Entity, features: DataFrame) -> None:
         """Like ``save`` for one row per id, but publish only rows that are served differently."""
