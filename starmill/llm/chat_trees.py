@@ -3,7 +3,8 @@
 Sorting conversations by the hashes of their turns puts them in depth-first order of the prefix
 tree. The sort is range-partitioned, so a first turn that a third of all conversations share is
 spread over many tasks, each of which fills one bounded tree after another. A conversation whose
-first turn no other has is a tree by itself, and is left out of the sort.
+first turn no other has is a tree by itself, and is left out of the sort. One that is too long for
+a row is cut into parts by a running sum that is range-partitioned too.
 
 A tree is one training sequence. A token's position id is its place within its conversations. It
 attends to the earlier tokens of its own node and to the intervals in the node's ``ancestors``.
@@ -25,9 +26,13 @@ from starmill.llm import corpus
 from starmill.llm.buffers import small_batches
 from starmill.llm.chat_template import ChatTemplate, Turn, parse, unescape
 from starmill.llm.corpus import Shared
+from starmill.operators.joins import lookup_join
+from starmill.operators.ranking import running
 
 MAX_TOKENS = 8_192
 MAX_CONVERSATIONS = 1_024
+PART_BYTES = 2**22
+MARKER_BYTES = 32
 TURNS_AT_ONCE = 2**12
 TOKENS_AT_ONCE = 2**19
 
@@ -38,10 +43,11 @@ TREES = """
     nodes array<struct<
         start: int, end: int, weight: int, ancestors: array<struct<start: int, end: int>>
     >>,
-    conversations array<struct<conv_id: long, last_node: int>>
+    conversations array<struct<conv_id: long, part: long, last_node: int>>
 """
 CONVERSATIONS = """
     conv_id long,
+    part long,
     formatted string,
     turns array<struct<role: string, text: string>>,
     learned_texts array<string>,
@@ -57,6 +63,7 @@ def build_trees(
     template: ChatTemplate,
     max_tokens: int = MAX_TOKENS,
     max_conversations: int = MAX_CONVERSATIONS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Merge rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of ``TREES``.
 
@@ -64,18 +71,14 @@ def build_trees(
     by which its loss can be scaled. A tree that is full is continued by another, which repeats
     the shared turns. A conversation longer than ``max_tokens`` is kept whole.
 
+    Only beyond ``part_bytes``, about a million tokens, is a conversation cut between turns into
+    parts of that size. Each is a sequence of its own, with a ``part`` number that rises along the
+    conversation, and lies in a tree whose column ``cut`` is true. No turn is lost.
+
     A null role or text is empty. Every row is a turn, also a repeated one; equal turn numbers
     are ordered by role and text, and null ones come last. Rows with a null id form one
     conversation. Other columns are ignored.
     """
-    conversations = _conversations(turns)
-    lone = _lone_openers(conversations).hint("shuffle_hash")
-    depth_first = (
-        conversations.join(lone, _KEY, "anti")
-        .repartitionByRange("path", *_KEY)
-        .sortWithinPartitions("path", *_KEY)
-    )
-    ordered = depth_first.union(conversations.join(lone, _KEY, "semi"))
     schema = StructType.fromDDL(TREES)
     grow = partial(
         _grow_trees,
@@ -83,12 +86,24 @@ def build_trees(
         new_tree=partial(_Tree, max_tokens, max_conversations),
         schema=to_arrow_schema(schema),
     )
-    conv_id = F.when(F.col("has_id"), F.col("id")).alias("conv_id")
-    return ordered.select(conv_id, "turns").mapInArrow(grow, schema)
+
+    def trees_of(conversations: DataFrame, cut: bool) -> DataFrame:
+        conv_id = F.when(F.col("has_id"), F.col("id")).alias("conv_id")
+        trees = conversations.select(conv_id, "part", "turns").mapInArrow(grow, schema)
+        return trees.withColumn("cut", F.lit(cut))
+
+    rows = _sized_turns(turns)
+    sizes = rows.groupBy(*_KEY).agg(F.sum("size").alias("size"))
+    overlong = corpus.store_step(sizes.where(F.col("size") > part_bytes).select(*_KEY))
+    if overlong.isEmpty():
+        return trees_of(_depth_first(_conversations(rows)), cut=False)
+    whole = _conversations(lookup_join(rows, overlong, _KEY, "anti"))
+    parts = _conversations(_in_parts(lookup_join(rows, overlong, _KEY, "semi"), part_bytes))
+    return trees_of(_depth_first(whole), cut=False).union(trees_of(parts, cut=True))
 
 
 def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each conversation as its last token sees it, as a row of ``CONVERSATIONS``.
+    """Each conversation or part as its last token sees it, as a row of ``CONVERSATIONS``.
 
     ``learned_texts`` are the unescaped runs of text under the loss mask.
     """
@@ -98,18 +113,49 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     return trees.select(*StructType.fromDDL(TREES).names).mapInArrow(read, schema)
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
-    """Per conversation, its ``turns`` in order and the ``path`` of their hashes."""
+def _sized_turns(turns: DataFrame) -> DataFrame:
+    """Each turn with its conversation's key and its ``size`` in bytes, all in part 0."""
     conv_id = F.col("conv_id").cast("long")
-    key = F.coalesce(conv_id, F.lit(0)).alias("id"), conv_id.isNotNull().alias("has_id")
-    said = [corpus.valid_text(name).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
-    conversations = turns.groupBy(*key).agg(
+    size = F.octet_length(F.concat_ws("", "role", "text")).cast("long") + MARKER_BYTES
+    return turns.select(
+        F.coalesce(conv_id, F.lit(0)).alias("id"),
+        conv_id.isNotNull().alias("has_id"),
+        F.lit(0).cast("long").alias("part"),
+        "turn",
+        *(corpus.valid_text(name).alias(name) for name in ("role", "text")),
+        size.alias("size"),
+    )
+
+
+def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Put each turn in the part in which it begins."""
+    # The last sort key lets the copies of one turn be dealt to several tasks.
+    order = [F.asc_nulls_last("turn"), "role", "text", "source_task"]
+    rows = rows.withColumns({"end": F.col("size"), "source_task": F.spark_partition_id()})
+    placed = running(rows, _KEY, order, {"end": F.sum})
+    return placed.withColumn("part", F.floor((F.col("end") - F.col("size")) / part_bytes))
+
+
+def _conversations(rows: DataFrame) -> DataFrame:
+    """Per conversation and part, its ``turns`` in order and the ``path`` of their hashes."""
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    conversations = rows.groupBy(*_KEY, "part").agg(
         F.transform(in_order, lambda turn: F.array(turn.role, turn.text)).alias("turns")
     )
     return conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
 
 
+def _depth_first(conversations: DataFrame) -> DataFrame:
+    """The same rows, laid out so that those with the same first turns follow each other."""
+    lone = _lone_openers(conversations).hint("shuffle_hash")
+    return (
+        conversations.join(lone, _KEY, "anti")
+        .repartitionByRange("path", *_KEY)
+        .sortWithinPartitions("path", *_KEY)
+        .union(conversations.join(lone, _KEY, "semi"))
+    )
+
+
 def _lone_openers(conversations: DataFrame) -> DataFrame:
     """The keys of the conversations that share their first turn with no other."""
     openings = conversations.groupBy(F.col("path")[0]).agg(
@@ -150,9 +196,9 @@ class _Tree:
     size: int = 0
     nodes: list[_Node] = field(default_factory=list)
     branch: list[_Node] = field(default_factory=list)
-    conversations: list[tuple[int, int]] = field(default_factory=list)
+    conversations: list[tuple[int, int, int]] = field(default_factory=list)
 
-    def add(self, conv_id: int, turns: list[Turn], tokens: dict[Turn, tuple]) -> bool:
+    def add(self, conv_id: int, part: int, turns: list[Turn], tokens: dict[Turn, tuple]) -> bool:
         """Add the next conversation in depth-first order, unless it belongs in a new tree."""
         shared, most = 0, min(len(turns), len(self.branch))
         while shared < most and self.branch[shared].turn == turns[shared]:
@@ -172,7 +218,7 @@ class _Tree:
             self.size = node.end
         for node in self.branch:
             node.weight += 1
-        self.conversations.append((conv_id, self.branch[-1].number))
+        self.conversations.append((conv_id, part, self.branch[-1].number))
         return True
 
     def as_row(self) -> dict:
@@ -197,8 +243,9 @@ def _grow_trees(
         distinct = list({turn for turns in conversations for turn in turns})
         tokens = dict(zip(distinct, template.value.tokenize(distinct)))
         finished = []
-        for conv_id, turns in zip(batch["conv_id"].to_pylist(), conversations):
-            while not tree.add(conv_id, turns, tokens):
+        keys = (batch[name].to_pylist() for name in ("conv_id", "part"))
+        for conv_id, part, turns in zip(*keys, conversations):
+            while not tree.add(conv_id, part, turns, tokens):
                 finished.append(tree.as_row())
                 tree = new_tree()
         yield pa.RecordBatch.from_pylist(finished, schema)
@@ -222,6 +269,7 @@ def _read_trees(
 
 class _Branch(NamedTuple):
     conv_id: int
+    part: int
     ids: np.ndarray
     learned_runs: list[np.ndarray]
 
@@ -239,7 +287,8 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Branch]:
                 if not np.array_equal(positions[seen], np.arange(len(seen))):
                     raise ValueError(f"The position ids of {conversation} are not consecutive")
                 edges = np.flatnonzero(np.diff(mask[seen], prepend=False))
-                yield _Branch(conversation["conv_id"], ids[seen], np.split(ids[seen], edges)[1::2])
+                learned = np.split(ids[seen], edges)[1::2]
+                yield _Branch(conversation["conv_id"], conversation["part"], ids[seen], learned)
 
 
 def _render(branches: list[_Branch], template: ChatTemplate, schema: pa.Schema) -> pa.RecordBatch:
@@ -247,6 +296,7 @@ def _render(branches: list[_Branch], template: ChatTemplate, schema: pa.Schema)
     learned = iter(template.render([run for branch in branches for run in branch.learned_runs]))
     columns = {
         "conv_id": [branch.conv_id for branch in branches],
+        "part": [branch.part for branch in branches],
         "formatted": formatted,
         "turns": [parse(text) for text in formatted],
         "learned_texts": [

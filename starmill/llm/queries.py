@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm import bpe, chat_trees, search, token_files
+from starmill.llm.chat_reports import digest_conversations
 from starmill.llm.chat_template import ChatTemplate
 from starmill.llm.corpus import text_bytes
 from starmill.llm.decontamination import find_overlaps
@@ -29,18 +30,7 @@ NEIGHBOURS = 20
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as prefix trees, and digest each as it reads back from its tree."""
     template = ChatTemplate(bpe.load_codec(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir)))
-    trees = chat_trees.build_trees(turns, template)
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    learned = F.array_join("learned_texts", "")
-    return chat_trees.read_conversations(trees, template).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "n_tokens",
-    )
+    return digest_conversations(chat_trees.build_trees(turns, template), template)
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
