@@ -7,12 +7,18 @@ every window of every document with every window of the benchmark.
 
 A Bloom filter of bounded size keeps hopeless seeds out of the shuffle. A benchmark too large for
 it lets more of them through and changes nothing else.
+
+A stock phrase would pair every item that holds it with every document that does. Such a *crowded*
+seed is therefore extended, on both sides, by masks that cover a whole window but for its possible
+substitutions. Items that share an extended seed are equally good matches, so one stands for all.
+The comparisons thus grow with the sum of hits and items, and never with their product.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +37,20 @@ from starmill.storage.scratch import release
 MAX_FILTER_WORDS = 2**22
 FILTER_SHIFTS = (34, 40, 46, 52, 58)
 SEEDS_AT_ONCE = 2**14
+CROWDED_ROWS = 256
 
-_SEEDS = "id long, digest long, position int, length int, seed long, context array<long>"
+_SEEDS = "id long, digest long, position int, length int, mask int, seed long, context array<long>"
 _OVERLAPS = "id long, digest long, item_id long, start int, end int"
 
 
+class Extensions(NamedTuple):
+    """Masks over a seed's context: where each one's window starts, its width, and its ones."""
+
+    starts: np.ndarray
+    widths: np.ndarray
+    ones: np.ndarray
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """What counts as an overlap, and the masks that find it.
@@ -53,6 +68,8 @@ class OverlapRule:
     def __post_init__(self):
         if min(map(len, self.masks)) > self.min_words or self.min_words > self.window:
             raise ValueError("min_words must lie between the shortest mask and the window")
+        if max(map(len, self.masks)) > self.window:
+            raise ValueError("No mask may be longer than the window")
         placements = [
             {start + n for n, digit in enumerate(mask) if digit == "1"}
             for mask in self.masks
@@ -67,6 +84,21 @@ class OverlapRule:
         """The positions, relative to a seed, of all words in the windows that can hold it."""
         return np.arange(min(map(len, self.masks)) - self.window, self.window)
 
+    def extensions(self, mask: str) -> Extensions:
+        """A mask for each way in which an overlap can lie around a seed and differ outside it."""
+        found = []
+        for width in range(max(self.min_words, len(mask)), self.window + 1):
+            most = self.substitutions if width == self.window else 0
+            for start in range(len(mask) - width, 1):
+                window = set(range(start, start + width))
+                free = window - {n for n, digit in enumerate(mask) if digit == "1"}
+                found += [
+                    (start - self.context[0], width, np.isin(self.context, [*window - {*changed}]))
+                    for count in range(most + 1)
+                    for changed in combinations(sorted(free), count)
+                ]
+        return Extensions(*map(np.array, zip(*found)))
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
@@ -102,15 +134,17 @@ def _overlaps_by_document(docs: DataFrame, benchmark: DataFrame, rule: OverlapRu
     item_seeds = items.toDF(*ROW_KEY, "text").mapInArrow(list_seeds, _SEEDS)
     width = F.least("length", F.lit(rule.window)).alias("width")
     index = corpus.store_step(
-        item_seeds.groupBy("seed", F.col("context").alias("item_context"), width).agg(
-            F.min("id").alias("item_id")
-        )
+        item_seeds.where(F.col("length") >= rule.min_words)
+        .groupBy("seed", "mask", "context", width)
+        .agg(F.min("id").alias("item_id"))
     )
 
     texts = corpus.spread(docs.select(*corpus.row_key(), text))
     wanted = Shared(spark, _bloom_filter(index))
     hits = corpus.store_step(texts.mapInArrow(partial(list_seeds, wanted=wanted), _SEEDS))
-    candidates = lookup_join(hits.drop("length"), index, "seed", "inner")
+    hits, index = _extend_crowded_seeds(hits, index, rule)
+    entries = index.drop("mask").withColumnRenamed("context", "item_context")
+    candidates = lookup_join(hits.drop("length", "mask"), entries, "seed", "inner")
     verified = candidates.mapInArrow(partial(_verify, rule=rule), _OVERLAPS)
 
     found = verified.groupBy(*ROW_KEY).agg(
@@ -123,6 +157,34 @@ def _overlaps_by_document(docs: DataFrame, benchmark: DataFrame, rule: OverlapRu
     return found
 
 
+def _extend_crowded_seeds(
+    hits: DataFrame, index: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, DataFrame]:
+    """Replace both stored tables by ones in which no seed has many rows on both sides."""
+    in_hits, in_index = (
+        side.groupBy("seed").count().where(F.col("count") > CROWDED_ROWS) for side in (hits, index)
+    )
+    crowded = corpus.store_step(in_index.join(in_hits, "seed", "semi").select("seed"))
+    if crowded.isEmpty():
+        release(crowded)
+        return hits, index
+
+    def extended(side: DataFrame, wanted: Shared[np.ndarray] | None = None) -> DataFrame:
+        rows = lookup_join(side, crowded, "seed", "semi")
+        return rows.mapInArrow(partial(_extend_seeds, rule=rule, wanted=wanted), rows.schema)
+
+    def replaced(side: DataFrame, rows: DataFrame) -> DataFrame:
+        return corpus.store_step(lookup_join(side, crowded, "seed", "anti").unionByName(rows))
+
+    entry = F.struct(*index.drop("seed").columns)
+    first = F.min_by(entry, F.struct(F.isnull("item_id"), "item_id")).alias("first")
+    firsts = extended(index).groupBy("seed").agg(first).select("seed", "first.*")
+    new_index = replaced(index, firsts)
+    new_hits = replaced(hits, extended(hits, Shared(hits.sparkSession, _bloom_filter(new_index))))
+    release(hits, index, crowded)
+    return new_hits, new_index
+
+
 def _bloom_filter(index: DataFrame) -> np.ndarray:
     """A blocked Bloom filter of the seeds, built by an aggregate of at most 32 MiB."""
     size = min(MAX_FILTER_WORDS, 2 ** (2 * index.count()).bit_length())
@@ -160,17 +222,22 @@ def _list_seeds(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", SLICE_BYTES):
         words = splitter.value.split(batch["text"].to_pylist())
-        for mask in rule.masks:
+        for number, mask in enumerate(rule.masks):
             seeds = _spaced_seeds(words.hashes, mask)
             at = _in_filter(wanted.value, seeds) if wanted else np.arange(len(seeds))
             at = at[words.rows_of(at) == words.rows_of(at + len(mask) - 1)]
             for first in range(0, len(at), SEEDS_AT_ONCE):
                 some = at[first : first + SEEDS_AT_ONCE]
-                yield _seed_rows(batch, words, some, seeds[some], rule.context)
+                yield _seed_rows(batch, words, some, number, seeds[some], rule.context)
 
 
 def _seed_rows(
-    batch: pa.RecordBatch, words: Words, at: np.ndarray, seeds: np.ndarray, context: np.ndarray
+    batch: pa.RecordBatch,
+    words: Words,
+    at: np.ndarray,
+    mask: int,
+    seeds: np.ndarray,
+    context: np.ndarray,
 ) -> pa.RecordBatch:
     """Seeds with the hashes of the words around them; 0 stands for a place outside the text."""
     rows = words.rows_of(at)
@@ -182,12 +249,35 @@ def _seed_rows(
         | {
             "position": (at - first).astype(np.int32),
             "length": (end - first).astype(np.int32),
+            "mask": np.full(len(at), mask, dtype=np.int32),
             "seed": seeds,
             "context": matrix_rows(words.hashes.view(np.int64).take(around, mode="clip") * inside),
         }
     )
 
 
+def _extend_seeds(
+    batches: Iterator[pa.RecordBatch], rule: OverlapRule, wanted: Shared[np.ndarray] | None
+) -> Iterator[pa.RecordBatch]:
+    """Repeat each row under its extended seeds: an item's of its width, a hit's that are wanted."""
+    extensions = [rule.extensions(mask) for mask in rule.masks]
+    for batch in small_batches(batches, "context", SEEDS_AT_ONCE):
+        masks = batch["mask"].to_numpy()
+        for mask in np.unique(masks):
+            rows, (starts, widths, ones) = batch.filter(masks == mask), extensions[mask]
+            words = as_matrix(rows["context"]).view(np.uint64)
+            placed = mix(words + np.arange(words.shape[1], dtype=np.uint64) * GOLDEN)
+            sums = placed @ ones.T.astype(np.uint64) + np.arange(len(ones), dtype=np.uint64)
+            seeds = mix(sums).view(np.int64) ^ rows["seed"].to_numpy()[:, None]
+            usable = (words[:, starts] != 0) & (words[:, starts + widths - 1] != 0)
+            if wanted:
+                at = np.flatnonzero(usable)[_in_filter(wanted.value, seeds[usable])]
+            else:
+                at = np.flatnonzero(usable & (widths == rows["width"].to_numpy()[:, None]))
+            column = rows.schema.get_field_index("seed")
+            yield rows.take(at // len(ones)).set_column(column, "seed", pa.array(seeds.flat[at]))
+
+
 def _verify(batches: Iterator[pa.RecordBatch], rule: OverlapRule) -> Iterator[pa.RecordBatch]:
     """For each hit with an overlap around it, the range from its first to its last equal word."""
     for batch in batches:

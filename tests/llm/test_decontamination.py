@@ -8,7 +8,7 @@ from starmill.llm.decontamination import OverlapRule, decontaminate, find_overla
 from starmill.llm.tables import read_table
 from starmill.llm.words import word_splitter
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
-from tests.support import data_folder
+from tests.support import assert_rows, data_folder
 
 
 def benchmark(spark, texts):
@@ -52,6 +52,43 @@ def test_edited_passages_match_brute_force_however_full_the_filter(
     assert 50 < sum(row.contaminated for row in rows) < 250
 
 
+def test_extended_seeds_find_the_same_items_and_spans(cluster, monkeypatch):
+    chance, stock = random.Random(0), prose(18, "stock").split()
+
+    def variant(most_changes):
+        words = stock[chance.randint(0, 5) :][: chance.randint(7, 18)]
+        for _ in range(chance.randint(0, most_changes)):
+            words[chance.randrange(len(words))] = chance.choice(["this", "that"])
+        return " ".join(words)
+
+    items = [variant(3) for _ in range(40)]
+    texts = [*ODD_TEXTS, *(f"{prose(n % 3, n)} {variant(5)} {prose(n % 2, 0)}" for n in range(300))]
+    tables = documents(cluster, list(enumerate(texts))), benchmark(cluster, items)
+    plain = find_overlaps(*tables).toArrow()
+    expected = [min(matching_items(text, items), default=None) for text in texts]
+    assert plain.sort_by("doc_id")["first_item"].to_pylist() == expected
+    for crowded_rows in (0, 5):
+        monkeypatch.setattr(decontamination, "CROWDED_ROWS", crowded_rows)
+        assert_rows(find_overlaps(*tables), plain)
+
+
+def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark, monkeypatch):
+    compared, verify = spark.sparkContext.accumulator(0), decontamination._verify
+
+    def counting(batches, rule):
+        for batch in batches:
+            compared.add(len(batch))
+            yield from verify([batch], rule)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    phrase = prose(9, "phrase")
+    items = [f"{phrase} {prose(8, number)}" for number in range(300)]
+    texts = [items[5], *(f"{phrase} {prose(8, f'text {number}')}" for number in range(600))]
+    found = find_overlaps(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    assert_rows(found.where("contaminated").select("doc_id", "first_item"), [(0, 5)])
+    assert 0 < compared.value < len(items) + len(texts)
+
+
 def test_spans_cover_the_passages_of_a_long_text(spark):
     item = prose(30, "item")
     edited = " ".join("other" if at % 7 == 3 else word for at, word in enumerate(item.split()))
