@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.values import bucket_of
-from starmill.operators.sizing import fits_broadcast, fits_hash_join
+from starmill.operators.sizing import fits_broadcast, fits_hash_join, shuffle_partitions
 
 SALT = "_salt"
-MAX_HOT_KEYS = 1_000
-MAX_PIECES = 4_096
+MIN_SLOTS = 1_000
+SLOTS_PER_PARTITION = 4
 ROWS_PER_PIECE = 5_000
 SAMPLES_PER_PIECE = 25
 
@@ -45,12 +45,14 @@ def lookup_join(
 class HotKeys:
     """The most frequent keys of a table, each with the number of pieces to split it into.
 
-    They are estimated once, from a sample, and affect only how rows are spread over tasks. There
-    are at most ``MAX_HOT_KEYS``, so they are safe to broadcast. Any other key holds less than a
-    thousandth of the rows and is joined in one piece.
+    They are estimated once, from a sample, and affect only how rows are spread over tasks. The
+    number of keys, and of each one's pieces, is limited to four per shuffle partition or a
+    thousand. So they are safe to broadcast whatever the data, and on a cluster of any size a key
+    that is left out holds at most a quarter of an average partition's rows.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
+        slots = max(MIN_SLOTS, SLOTS_PER_PARTITION * shuffle_partitions(table.sparkSession))
         share = min(1.0, SAMPLES_PER_PIECE / ROWS_PER_PIECE)
         pieces = F.ceil(F.col("count") / (share * ROWS_PER_PIECE))
         found = (
@@ -60,8 +62,8 @@ class HotKeys:
             .count()
             .where(pieces > 1)
             .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .withColumn("_pieces", F.least(pieces, F.lit(MAX_PIECES)).cast("int"))
+            .limit(slots)
+            .withColumn("_pieces", F.least(pieces, F.lit(slots)).cast("int"))
             .drop("count")
             .toArrow()
         )

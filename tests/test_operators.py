@@ -39,6 +39,13 @@ def test_salting_spreads_exact_copies_and_null_keys(skewed):
     assert largest_piece <= 100
 
 
+def test_a_larger_cluster_splits_more_keys(cluster):
+    larger = cluster.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", "400")
+    tables = (session.range(60_000).selectExpr("id % 2000 AS key") for session in (cluster, larger))
+    assert [joins.HotKeys(rows, ["key"]).count for rows in tables] == [1_000, 1_600]
+
+
 def test_only_a_dimension_within_the_threshold_is_broadcast(spark):
     facts = spark.range(100_000).select((F.col("id") % 2).alias("id"))
     assert joins.SALT not in physical_plan(joins.lookup_join(facts, spark.range(100), "id"))
