@@ -96,10 +96,10 @@ def build_trees(
     sizes = rows.groupBy(*_KEY).agg(F.sum("size").alias("size"))
     overlong = corpus.store_step(sizes.where(F.col("size") > part_bytes).select(*_KEY))
     if overlong.isEmpty():
-        return trees_of(_depth_first(_conversations(rows)), cut=False)
-    whole = _conversations(lookup_join(rows, overlong, _KEY, "anti"))
-    parts = _conversations(_in_parts(lookup_join(rows, overlong, _KEY, "semi"), part_bytes))
-    return trees_of(_depth_first(whole), cut=False).union(trees_of(parts, cut=True))
+        return trees_of(_depth_first(rows), cut=False)
+    whole = _depth_first(lookup_join(rows, overlong, _KEY, "anti"))
+    parts = _in_parts(lookup_join(rows, overlong, _KEY, "semi"), part_bytes)
+    return trees_of(whole, cut=False).union(trees_of(parts, cut=True))
 
 
 def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -114,13 +114,12 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _sized_turns(turns: DataFrame) -> DataFrame:
-    """Each turn with its conversation's key and its ``size`` in bytes, all in part 0."""
+    """Each turn with its conversation's key and its ``size`` in bytes."""
     conv_id = F.col("conv_id").cast("long")
     size = F.octet_length(F.concat_ws("", "role", "text")).cast("long") + MARKER_BYTES
     return turns.select(
         F.coalesce(conv_id, F.lit(0)).alias("id"),
         conv_id.isNotNull().alias("has_id"),
-        F.lit(0).cast("long").alias("part"),
         "turn",
         *(corpus.valid_text(name).alias(name) for name in ("role", "text")),
         size.alias("size"),
@@ -128,25 +127,27 @@ def _sized_turns(turns: DataFrame) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Put each turn in the part in which it begins."""
+    """One row per part of each conversation. A turn belongs to the part in which it begins."""
     # The last sort key lets the copies of one turn be dealt to several tasks.
     order = [F.asc_nulls_last("turn"), "role", "text", "source_task"]
     rows = rows.withColumns({"end": F.col("size"), "source_task": F.spark_partition_id()})
     placed = running(rows, _KEY, order, {"end": F.sum})
-    return placed.withColumn("part", F.floor((F.col("end") - F.col("size")) / part_bytes))
+    part = F.floor((F.col("end") - F.col("size")) / part_bytes)
+    return _gathered(placed.withColumn("part", part), [*_KEY, "part"])
 
 
-def _conversations(rows: DataFrame) -> DataFrame:
-    """Per conversation and part, its ``turns`` in order and the ``path`` of their hashes."""
+def _gathered(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, its ``turns`` in order."""
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    conversations = rows.groupBy(*_KEY, "part").agg(
+    return rows.groupBy(*key).agg(
         F.transform(in_order, lambda turn: F.array(turn.role, turn.text)).alias("turns")
     )
-    return conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
 
 
-def _depth_first(conversations: DataFrame) -> DataFrame:
-    """The same rows, laid out so that those with the same first turns follow each other."""
+def _depth_first(rows: DataFrame) -> DataFrame:
+    """One row per conversation, as part 0. Those with the same first turns follow each other."""
+    path = F.transform("turns", lambda turn: F.xxhash64(turn))
+    conversations = _gathered(rows, _KEY).withColumns({"path": path, "part": F.lit(0)})
     lone = _lone_openers(conversations).hint("shuffle_hash")
     return (
         conversations.join(lone, _KEY, "anti")

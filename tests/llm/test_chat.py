@@ -84,6 +84,8 @@ def test_lone_and_shared_conversations_come_from_one_scan(cluster, template, tmp
     assert lone == [0] and sorted(sum(shared, [])) == list(range(1, 31))
     assert len(shared) <= shuffle_partitions(cluster)
     assert final_plan(trees).count("FileScan") == 1
+    # The turns are hashed to tasks once; the other two exchanges carry only keys.
+    assert final_plan(trees).count("- Exchange hashpartitioning") == 3
 
 
 def test_a_hot_conversation_is_cut_into_bounded_parts_and_reads_back_whole(cluster, template):
