@@ -1,16 +1,10 @@
-"""The user-movie graph, laid out once for algorithms that pass values along its edges."""
+"""The nodes and edges of the user-movie graph."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.values import present
-from starmill.operators.entities import entity_row_counts
-from starmill.operators.joins import SALT, HotKeys
-from starmill.operators.sizing import broadcast_limit, task_count
 from starmill.schemas import MOVIE, USER, Entity
-from starmill.storage.scratch import materialize, release
-
-BYTES_PER_NODE = 32
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
@@ -30,68 +24,3 @@ def as_nodes(table: DataFrame, side: Entity) -> DataFrame:
         F.col(side.id_column).alias("entity_id"),
         *table.drop(side.id_column).columns,
     )
-
-
-class BipartiteGraph:
-    """Distinct ``user_id``-``movie_id`` edges that stay in place while node values move.
-
-    While the counted nodes fit the broadcast limit, their values are broadcast, and edges lie
-    with their receiver, whose degree is then within the same limit. Beyond it, edges lie with
-    their sender, hot senders split into pieces, and a step shuffles node values and partial sums.
-
-    The layouts are cached copies of a stored table, from which a lost executor's share is
-    rebuilt. Use the graph as a context manager to release both, and store results before it ends.
-    """
-
-    def __init__(self, edges: DataFrame):
-        self.edges = materialize(edges)
-        self._degrees = materialize(entity_row_counts(self.edges))
-        self.node_count = self._degrees.count()
-        node_bytes = self.node_count * BYTES_PER_NODE
-        self._fits_broadcast = node_bytes <= broadcast_limit(edges.sparkSession)
-        self._layouts: dict[str, DataFrame] = {}
-        self._hot_nodes: dict[str, HotKeys] = {}
-
-    def __enter__(self) -> "BipartiteGraph":
-        return self
-
-    def __exit__(self, *_error) -> None:
-        for layout in self._layouts.values():
-            layout.unpersist()
-        release(self.edges)
-
-    def degrees(self, side: Entity) -> DataFrame:
-        """The id and ``degree`` of every node of one side."""
-        return self._degrees.where(F.col("entity") == side.name).select(
-            F.col("entity_id").alias(side.id_column), F.col("n").alias("degree")
-        )
-
-    def send(self, side: Entity, values: DataFrame, *aggregates) -> DataFrame:
-        """Pass one side's ``values`` along their nodes' edges and aggregate them per receiver.
-
-        The aggregates may use the columns of both the values and the edges.
-        """
-        key = [side.id_column]
-        edges = self._layout(side)
-        if self._fits_broadcast:
-            messages = edges.join(F.broadcast(values), key)
-        else:
-            repeated = self._hot_nodes[side.name].repeat(values)
-            messages = edges.join(repeated.hint("shuffle_hash"), [*key, SALT])
-        return messages.groupBy(opposite(side).id_column).agg(*aggregates)
-
-    def _layout(self, sender: Entity) -> DataFrame:
-        if sender.name not in self._layouts:
-            partitions = task_count(self.edges)
-            key, receiver = sender.id_column, opposite(sender).id_column
-            # A task's own nodes are few. Sorting by the others makes it visit each of them once.
-            if self._fits_broadcast:
-                layout = self.edges.repartition(partitions, receiver).sortWithinPartitions(key)
-            else:
-                hot = self._hot_nodes[sender.name] = HotKeys(self.edges, [key])
-                pieces = hot.split(self.edges).repartition(partitions, key, SALT)
-                layout = pieces.sortWithinPartitions(receiver)
-            self._layouts[sender.name] = layout.persist()
-            # The planner relies on a cached table's partitioning only once it is filled.
-            layout.count()
-        return self._layouts[sender.name]

@@ -1,15 +1,17 @@
 """How central each movie is in the graph of who likes what."""
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.graph.bipartite import BipartiteGraph, opposite
+from starmill.graph.blocks import BlockEdges, alternate
+from starmill.operators.arrays import ship_with_tasks
+from starmill.operators.entities import entity_row_counts
 from starmill.schemas import MOVIE, USER
 from starmill.storage.scratch import materialize, release
 
-# With an even number every table has the same plan, which Spark then compiles only once.
-STEPS_PER_TABLE = 4
-
 
 def walk_scores(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` and the ``degree`` of every movie after a fixed number of steps.
@@ -17,16 +19,37 @@ def walk_scores(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> Dat
     The movies' scores depend only on the users' of the step before, and those on the movies' of
     the step before that. So each step computes one side only, which halves the work.
     """
-    with BipartiteGraph(edges) as graph:
-        even_share = 1 / max(graph.node_count, 1)
-        score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("degree"))
-        side = USER if steps % 2 else MOVIE
-        nodes = stored = graph.degrees(side).withColumn("score", F.lit(even_share))
-        for remaining in reversed(range(steps)):
-            nodes = graph.send(side, nodes, F.count("*").alias("degree"), score.alias("score"))
-            side = opposite(side)
-            if remaining % STEPS_PER_TABLE == 0:
-                superseded, stored = stored, materialize(nodes)
-                release(superseded)
-                nodes = stored
-        return nodes
+    edges = materialize(edges.select("user_id", "movie_id"))
+    walk = _Walk(1 / max(entity_row_counts(edges).count(), 1), damping)
+    sides = (USER, MOVIE) if steps % 2 else (MOVIE, USER)
+    movies = alternate(edges, sides, walk, steps + 1)[steps % 2]
+    release(edges)
+    values = F.col("values")
+    return movies.select(
+        "movie_id", values[1].cast("long").alias("degree"), values[2].alias("score")
+    )
+
+
+class _Walk(NamedTuple):
+    """What a node gives each neighbour, its degree and its score. The first step starts evenly."""
+
+    even_share: float
+    damping: float
+    width: int = 1
+    needs_gram: bool = False
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        return np.zeros((len(ids), 1))
+
+    def sums(self, edges: BlockEdges, known: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        received = np.add.reduceat(known[edges.partners, 0], edges.firsts)
+        return [(np.arange(len(received)), np.column_stack([received, edges.counts]))]
+
+    def finish(self, sums: np.ndarray, step: int, gram: np.ndarray) -> np.ndarray:
+        received, degree = sums.T
+        damping = self.damping if step else 0.0
+        score = (1 - damping) * self.even_share + damping * received
+        return np.column_stack([score / degree, degree, score])
+
+
+ship_with_tasks(__name__)
