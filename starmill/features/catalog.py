@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmill.functions.catalog import genre_mask, genre_tokens, genre_vector, release_year
 from starmill.functions.ratings import stars
 from starmill.functions.values import present
-from starmill.operators.joins import lookup_join
+from starmill.operators.joins import SALT, HotKeys, lookup_join
+from starmill.operators.sizing import bounded_tasks
 from starmill.operators.tables import latest_per_key, union_all
 from starmill.schemas import GENRES
 from starmill.storage.versioned import VersionedTable
@@ -39,23 +40,35 @@ def genre_totals(ratings: DataFrame, movies: DataFrame, keys: Sequence[str]) ->
 
     These form the array ``by_genre``. Its last entry has a null genre and covers all of the key's
     ratings, labelled or not. The labels are summed side by side, so that no rating is repeated
-    once per label.
+    once per label. Such sums are wide, so the narrow ratings are first dealt by key to tasks of
+    bounded size, those of a hot key in pieces.
     """
-
-    def entry(label: str | None, rating: Column) -> Column:
-        sums = F.count(rating).alias("n"), F.sum(rating).alias("total")
-        return F.struct(F.lit(label).alias("genre"), *sums)
-
-    entries = [
-        entry(label, F.expr(f"if(getbit(mask, {bit}) = 1, rating, NULL)"))
-        for bit, label in enumerate(GENRES)
-    ]
+    rows = ratings.select(*keys, "movie_id", "rating")
     masks = movies.select("movie_id", genre_mask().alias("mask"))
-    return (
-        lookup_join(ratings.select(*keys, "movie_id", "rating"), masks, "movie_id")
-        .groupBy(*keys)
-        .agg(F.array(*entries, entry(None, F.col("rating"))).alias("by_genre"))
+    tasks, hot = bounded_tasks(rows), HotKeys(rows, keys)
+    labelled, pieces = lookup_join(rows, masks, "movie_id"), list(keys)
+    if hot.count:
+        labelled, pieces = hot.split(labelled), [*keys, SALT]
+
+    counted = [f"if(getbit(mask, {bit}) = 1, rating, NULL)" for bit in range(len(GENRES))]
+    sums = {}
+    for place, rating in enumerate(map(F.expr, [*counted, "rating"])):
+        sums |= {f"n_{place}": F.count(rating), f"total_{place}": F.sum(rating)}
+    totals = (
+        labelled.repartition(tasks, *pieces)
+        .groupBy(*pieces)
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
+    if hot.count:
+        by_key = totals.repartition(tasks, *keys).groupBy(*keys)
+        totals = by_key.agg(*(F.sum(name).alias(name) for name in sums))
+
+    def entry(place: int, label: str | None) -> Column:
+        own = (F.col(f"{name}_{place}").alias(name) for name in ("n", "total"))
+        return F.struct(F.lit(label).alias("genre"), *own)
+
+    entries = (entry(place, label) for place, label in enumerate([*GENRES, None]))
+    return totals.select(*keys, F.array(*entries).alias("by_genre"))
 
 
 class StoredCatalog:
