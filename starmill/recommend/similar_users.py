@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmill.functions.values import bucket_of, present
 from starmill.operators.joins import lookup_join
 from starmill.operators.ranking import numbered
-from starmill.operators.sizing import shuffle_partitions
+from starmill.operators.sizing import bounded_tasks
 from starmill.storage.scratch import materialize
 
 HASHES_PER_BAND = 4
@@ -35,14 +35,14 @@ def similar_user_pairs(
     often. At 0 all users share one bucket and no pair is missed, at a cost that grows with the
     square of a movie's raters. Users with identical movies are compared once, as a single list.
     """
-    pairs = materialize(
-        ratings.where(present("user_id", "movie_id")).select("user_id", "movie_id").distinct()
-    )
+    rows = ratings.where(present("user_id", "movie_id")).select("user_id", "movie_id")
+    pairs = materialize(_dealt(rows, "user_id", "movie_id").distinct())
     members = _list_members(pairs, min_movies)
     lists = members.where(F.col("user_id") == F.col("list_id"))
     chunks = _chunks(pairs, lists)
     buckets = _buckets(chunks, threshold, miss_rate)
-    candidates = materialize(bucket_matches(buckets, chunks, threshold).distinct())
+    matches = materialize(bucket_matches(buckets, chunks, threshold))
+    candidates = materialize(_dealt(matches, "list_id", "other_list").distinct())
 
     with_itself = lists.select(
         "list_id",
@@ -60,7 +60,7 @@ def similar_user_pairs(
 
 def bucket_matches(buckets: DataFrame, chunks: DataFrame, threshold: float) -> DataFrame:
     """A list and a longer ``other_list``, once for each bucket or part of one that they share."""
-    sizes = buckets.groupBy("bucket").count()
+    sizes = _dealt(buckets.select("bucket"), "bucket").groupBy("bucket").count()
     shared = materialize(
         lookup_join(buckets, materialize(sizes.where(F.col("count") > 1)), "bucket", "inner")
     )
@@ -83,6 +83,11 @@ def bucket_matches(buckets: DataFrame, chunks: DataFrame, threshold: float) -> D
     return matches.union(_meetings(as_shorter, as_longer, threshold))
 
 
+def _dealt(rows: DataFrame, *keys: str, weight: float = 1) -> DataFrame:
+    """The rows in tasks of bounded size, for grouping by ``keys`` that are nearly all different."""
+    return rows.repartition(bounded_tasks(rows, weight), *keys)
+
+
 def _list_members(pairs: DataFrame, min_movies: int) -> DataFrame:
     """Each user's ``size`` and ``list_id``, the least user with the same 128-bit fingerprint."""
     fingerprint = ["size", "high", "low"]
@@ -105,7 +110,7 @@ def _chunks(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     return materialize(
         lookup_join(pairs, lists, "user_id", "inner")
         .withColumn("chunk", chunk)
-        .repartition(shuffle_partitions(pairs.sparkSession), "list_id", "chunk")
+        .repartition(bounded_tasks(pairs), "list_id", "chunk")
         .groupBy("list_id", "chunk", "size")
         .agg(F.collect_list("movie_id").alias("movies"))
         .drop("chunk")
@@ -117,15 +122,22 @@ def _buckets(chunks: DataFrame, threshold: float, miss_rate: float) -> DataFrame
     if not miss_rate:
         return chunks.select("list_id", "size", F.lit(0).alias("bucket")).distinct()
     bands = math.ceil(-math.log(miss_rate) / threshold**HASHES_PER_BAND)
-    minima = (F.min(F.xxhash64("hash", F.lit(n))) for n in range(HASHES_PER_BAND))
-    return materialize(
-        chunks.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("movie_id", F.explode("movies"))
-        .withColumn("hash", F.xxhash64("movie_id", "band"))
-        .groupBy("list_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )
+    minima = [F.min(F.xxhash64("hash", F.lit(n))) for n in range(HASHES_PER_BAND)]
+
+    def of_lists(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+            .withColumn("movie_id", F.explode("movies"))
+            .withColumn("hash", F.xxhash64("movie_id", "band"))
+            .groupBy("list_id", "size", "band")
+            .agg(F.xxhash64(*minima).alias("bucket"))
+            .drop("band")
+        )
+
+    # A list of one row is hashed where it lies. Only the minima of longer ones are shuffled.
+    is_whole = F.col("size") <= MOVIES_PER_ROW
+    whole = _dealt(chunks.where(is_whole), "list_id", weight=bands)
+    return materialize(of_lists(whole).union(of_lists(chunks.where(~is_whole))))
 
 
 def _meetings(as_shorter: DataFrame, as_longer: DataFrame, threshold: float) -> DataFrame:
