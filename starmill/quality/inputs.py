@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from starmill.functions.ratings import HALF_STEPS, on_scale, stars
 from starmill.functions.time import day_number
-from starmill.functions.values import present
+from starmill.functions.values import bucket_of, present
+from starmill.operators.sizing import bounded_tasks
 from starmill.operators.tables import union_all
 from starmill.quality.checks import as_report
 
+PIECES_PER_DAY = 64
+
 
 def check_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Count missing values, bad stars, unknown movies and repeated rows in one scan.
@@ -77,12 +80,21 @@ def find_bursts(
     A user counts once a day, by the mean of their ratings, so no single account makes a burst.
     ``rating_shift`` is the day's mean rating minus that of all earlier days.
     """
+    rows = ratings.where(present("user_id", "movie_id", "ts") & on_scale()).select(
+        "movie_id", day_number("ts").alias("day"), "user_id", "rating"
+    )
+    # Nearly every row is a group of its own, so rows are dealt out before they are aggregated.
+    tasks, piece = bounded_tasks(rows), ["movie_id", "day", "piece"]
     daily = (
-        ratings.where(present("user_id", "movie_id", "ts") & on_scale())
-        .groupBy("movie_id", day_number("ts").alias("day"), "user_id")
+        rows.withColumn("piece", bucket_of(PIECES_PER_DAY, "user_id"))
+        .repartition(tasks, *piece)
+        .groupBy(*piece, "user_id")
         .agg(F.avg("rating").alias("rating"))
-        .groupBy("movie_id", "day")
+        .groupBy(*piece)
         .agg(F.count("*").alias("raters"), F.sum("rating").alias("total"))
+        .repartition(tasks, "movie_id")
+        .groupBy("movie_id", "day")
+        .agg(F.sum("raters").alias("raters"), F.sum("total").alias("total"))
     )
     by_day = Window.partitionBy("movie_id").orderBy("day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
