@@ -1,11 +1,13 @@
 """Made-up ratings, and ways to see how much a job moves."""
 
 import random
+from collections.abc import Callable
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from starmill.storage.scratch import materialize
 from tests.support import BIG_ID
 
 
@@ -32,6 +34,30 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def scattered_ratings(spark: SparkSession, rows: int, users: int, movies: int) -> DataFrame:
+    """A stored table of made-up ratings, with ids and stars drawn by hash."""
+    drawn = spark.range(rows, numPartitions=2).selectExpr(
+        f"pmod(xxhash64(id, 1), {users}) AS user_id",
+        f"pmod(xxhash64(id, 2), {movies}) AS movie_id",
+        "(1 + pmod(xxhash64(id, 3), 10)) / 2 AS rating",
+        "id AS ts",
+    )
+    return materialize(drawn)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the shuffles of an action write."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 @contextmanager
 def counting_writes():
     """Yields a mock whose ``call_count`` is the number of Parquet tables written."""
