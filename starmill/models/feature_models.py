@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ class FeatureModel(ABC):
     def train(self, training: DataFrame) -> float | None:
         """Train on rows that the offline snapshots cover, save, and return the label's mean."""
         inputs = _model_inputs(own_rating=F.col("rating"))
-        fit = fit_ridge(with_both_sides(training, *self._snapshots()), inputs, self._label(), RIDGE)
+        rows = _with_features(training.select("user_id", "movie_id", "rating"), self._snapshots())
+        fit = fit_ridge(rows, inputs, self._label(), RIDGE)
         model = self._finish(fit) if fit else self.untrained
         model.save(self._spark, self._model_path)
         return fit.label_mean if fit else None
@@ -61,7 +63,7 @@ class FeatureModel(ABC):
         score = LinearModel.load(self._spark, self._model_path).score(_model_inputs())
         cold = F.isnull("user_total_ratings") | F.isnull("movie_total_ratings")
         served = (self._features.records_for(side, rows) for side in ENTITIES)
-        return with_both_sides(rows, *(served if online else self._snapshots())).select(
+        return _with_features(rows, served if online else self._snapshots()).select(
             *rows.columns, cold.alias("cold"), self._estimate(score).alias(self.output)
         )
 
@@ -135,6 +137,12 @@ def area_under_roc(scored: DataFrame, decimals: int = 5) -> float | None:
     return wins.agg(F.try_divide(F.sum("wins"), F.sum("likes") * F.sum("others"))).head()[0]
 
 
+def _with_features(rows: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+    """Add the numeric features from the user table and the movie table."""
+    numbers = (table.select(*side.columns).drop("title") for side, table in zip(ENTITIES, tables))
+    return with_both_sides(rows, *numbers)
+
+
 def _model_inputs(own_rating: Column | None = None) -> dict[str, Column]:
     """The inputs by name, without nulls, from the feature columns.
 

@@ -15,6 +15,7 @@ from starmill.operators.ranking import running
 from starmill.operators.tables import union_all
 from starmill.schemas import MOVIE, TABLES, USER
 from starmill.storage.layouts import DailyTable
+from starmill.storage.scratch import materialize
 from starmill.storage.versioned import VersionedTable
 from starmill.store.lookups import requested_records
 from starmill.streaming.job import StreamJob
@@ -55,7 +56,7 @@ class RequestLookups(StreamJob):
         movie_fields = [MOVIE.mean_column, "total_ratings", "title"]
         movies = requested_records(batch, entries, MOVIE, movie_fields)
         answers = (
-            with_both_sides(batch, users, movies)
+            with_both_sides(batch, materialize(users), materialize(movies))
             .withColumnsRenamed(_ANSWER_NAMES)
             .fillna({"user_found": False, "movie_found": False})
         )
