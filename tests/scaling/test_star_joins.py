@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starmill.operators import joins, parcels
+from starmill.operators import joins, parcels, star_joins
 from starmill.operators.entities import with_both_sides
 from starmill.operators.star_joins import star_join
 from tests.scaling.support import scattered_ratings, shuffled_bytes
@@ -25,6 +25,37 @@ def test_user_features_do_not_travel_with_every_row(cluster, monkeypatch):
     assert shuffled_bytes(cluster, join) < 20 * rows
 
 
+def test_bytes_per_row_do_not_grow_with_the_tables(cluster, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 5_000)
+    monkeypatch.setattr(parcels, "ROWS_PER_BUCKET", 40_000)
+    features = [F.xxhash64("id", F.lit(n)).alias(f"f{n}") for n in range(12)]
+
+    def bytes_per_row(rows):
+        ids = rows // 50
+        ratings = scattered_ratings(cluster, rows, ids, ids)
+        users, movies = (
+            cluster.range(ids, numPartitions=1).select(F.col("id").alias(key), *features)
+            for key in ("user_id", "movie_id")
+        )
+        writer = with_both_sides(ratings, users, movies).write.format("noop").mode("append")
+        return shuffled_bytes(cluster, writer.save) / rows
+
+    assert bytes_per_row(400_000) < 1.1 * bytes_per_row(100_000)
+
+
+def test_facts_stream_past_a_dimension_that_arrives_in_several_batches(cluster, monkeypatch):
+    monkeypatch.setattr(parcels, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(star_joins, "ROWS_PER_SHARE", 10)
+    session = cluster.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    facts = scattered_ratings(session, 1_000, 40, 150)
+    users = session.range(30, numPartitions=3).selectExpr("id AS user_id", "-id AS u")
+    movies = session.range(110, numPartitions=3).selectExpr("id AS movie_id", "2 * id AS m")
+    expected = facts.join(users, "user_id", "left").join(movies, "movie_id", "left")
+    assert_rows(star_join(facts, {"user_id": users, "movie_id": movies}), tuples(expected))
+
+
 def test_hot_null_unknown_and_repeated_keys_join_as_usual(cluster, monkeypatch):
     monkeypatch.setattr(parcels, "ROWS_PER_BUCKET", 100)
 
